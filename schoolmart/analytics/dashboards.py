@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from schoolmart.functions.arithmetic import money_total, percent, positive, ratio, total
@@ -13,7 +13,7 @@ from schoolmart.operators.joins import null_safe_join
 from schoolmart.operators.ranking import top_per_group
 from schoolmart.scratch import materialize
 from schoolmart.sources.extracts import ACTIVE_FLAG
-from schoolmart.warehouse.views import YEAR, school_totals
+from schoolmart.warehouse.views import YEAR
 
 GEO_LEVELS = ("nation", "area", "region", "province")
 
@@ -33,15 +33,16 @@ def teachers_drill_down(teachers_view: DataFrame) -> DataFrame:
     return totals.select(YEAR, "geo_level", *places, "men", "women", "total", share)
 
 
-def enrollment_cube(enrollment: DataFrame, schools: DataFrame) -> DataFrame:
+def enrollment_cube(school_totals: DataFrame) -> DataFrame:
     """Students and exact school counts for every subset of year, area, level and active flag.
 
-    ``rolled_up`` adds 8, 4, 2 and 1 for those left out. A school has one area and one flag, so
-    after a cube on year and level within each school a plain count gives the distinct schools.
+    Takes the school totals by year and level. ``rolled_up`` adds 8, 4, 2 and 1 for the columns left
+    out. A school has one area and one flag, so after a cube on year and level within each school a
+    plain count gives the distinct schools.
     """
     area, level = "area_geografica", "ordine_scuola"
     school = ["codice_scuola", area, ACTIVE_FLAG]
-    per_school = _cube_within(school_totals(enrollment, schools, YEAR, level), school, YEAR, level).agg(
+    per_school = _cube_within(school_totals, school, YEAR, level).agg(
         (F.grouping(YEAR) * 8 + F.grouping(level) * 2).alias("slice"),
         F.sum("numero_alunni").alias("students"),
     )
@@ -57,7 +58,7 @@ def enrollment_cube(enrollment: DataFrame, schools: DataFrame) -> DataFrame:
     return cube.select(rolled_up, YEAR, area, level, ACTIVE_FLAG, "students", "schools")
 
 
-def _cube_within(rows: DataFrame, fixed: list[str], first: str, second: str):
+def _cube_within(rows: DataFrame, fixed: list[str], first: str, second: str) -> GroupedData:
     sets = [[*fixed, *kept] for kept in ([first, second], [first], [second], [])]
     return rows.groupingSets(sets, *fixed, first, second)
 
@@ -74,12 +75,12 @@ def top_schools_per_province(students_view: DataFrame, k: int = 10) -> DataFrame
 
 
 def area_scorecard(
-    enrollment: DataFrame, projects: DataFrame, schools: DataFrame, teachers_view: DataFrame
+    students_view: DataFrame, teachers_view: DataFrame, projects: DataFrame, schools: DataFrame
 ) -> DataFrame:
     """Students, teachers and EU money per macro-area and year, with the ratios between them."""
     areas = schools.select("codice_scuola", macro_area("regione").alias("area"))
     year = start_year(YEAR).alias("start_year")
-    students = school_totals(enrollment, areas, YEAR).select("area", year, "numero_alunni")
+    students = students_view.select(macro_area("regione").alias("area"), year, "totale_alunni")
     teachers = teachers_view.select(F.col("area_geografica").alias("area"), year, "totale_docenti")
     money = (
         projects.groupBy(
@@ -94,7 +95,7 @@ def area_scorecard(
         union_all([students, teachers, money])
         .groupBy("area", "start_year")
         .agg(
-            total("numero_alunni").alias("students"),
+            total("totale_alunni").alias("students"),
             total("totale_docenti").alias("teachers"),
             money_total("importo_autorizzato").alias("authorised"),
             money_total("importo_erogato").alias("disbursed"),

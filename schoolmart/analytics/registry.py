@@ -83,6 +83,6 @@ def changes(registry: DataFrame, updates: DataFrame) -> DataFrame:
     starting_rows = registered_schools(registry, *fields).join(
         distinct_keys(updates, SCHOOL_CODE), SCHOOL_CODE, "left_semi"
     )
-    versions = union_all([updates.dropDuplicates(["update_id"]), starting_rows])
+    versions = union_all([updates.distinct(), starting_rows])
     order = [F.asc_nulls_first("issued_at"), "update_id"]
     return field_changes(versions, SCHOOL_CODE, order, fields).drop("issued_at")

@@ -31,13 +31,13 @@ from schoolmart.sources.extracts import SCHOOL_CODE
 
 RULES = ("same_code", "same_type", "same_territory")
 
-_CODE_PARTS = r"\A([A-Z]+)([A-Z]{2})([0-9]{1,18})"
+_CODE_PARTS = r"\A(([A-Z]+)[A-Z]{2})([0-9]{1,18})"
 
 
 def restated_history(enrollment: DataFrame, feed: DataFrame) -> DataFrame:
     """``students`` per school and ``start_year``. Where the feed restates a year, it wins."""
     earlier = yearly_students(enrollment).withColumn("restated", F.lit(False))
-    later = yearly_students(feed.dropDuplicates(["record_id"])).withColumn("restated", F.lit(True))
+    later = yearly_students(feed.select("record_id", SCHOOL_CODE, "annoscolastico", "alunni").distinct()).withColumn("restated", F.lit(True))
     return (
         earlier.unionByName(later)
         .groupBy(SCHOOL_CODE, "start_year")
@@ -45,39 +45,37 @@ def restated_history(enrollment: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def _listed(schools: DataFrame, rule: str, year: Column | None = None) -> DataFrame:
-    """Enter schools in the ``block`` within which a rule compares their ``serial`` numbers."""
-    code = strip_white_space(F.upper(F.substring_index(SCHOOL_CODE, "/", 1)))
-    territory, kind, digits = (
-        F.nullif(F.regexp_extract(code, _CODE_PARTS, part), F.lit("")) for part in (1, 2, 3)
-    )
-    shared = {"same_code": [code], "same_type": [territory, kind], "same_territory": [territory]}
-    parts = [F.lit(f"{rule}:"), *shared[rule], *([] if year is None else [year.cast("string")])]
-    listed = schools.withColumns(
-        {
-            "rule": F.lit(RULES.index(rule)),
-            "block": F.concat(*parts),
-            "serial": F.coalesce(digits.cast("bigint"), F.lit(0)),
-        }
+def _with_code_parts(schools: DataFrame) -> DataFrame:
+    """Take each code apart into what the rules compare, and its ``serial`` number."""
+    cleaned = schools.withColumn("same_code", strip_white_space(F.upper(F.substring_index(SCHOOL_CODE, "/", 1))))
+    stem, territory, digits = (
+        F.nullif(F.regexp_extract("same_code", _CODE_PARTS, part), F.lit("")) for part in (1, 2, 3)
     )
+    serial = F.zeroifnull(digits.cast("bigint"))
+    return cleaned.withColumns({"same_type": stem, "same_territory": territory, "serial": serial})
+
+
+def _listed(schools: DataFrame, rule: str, year: Column | None = None) -> DataFrame:
+    """Enter schools in the ``block`` within which a rule compares their serial numbers."""
+    number = RULES.index(rule)
+    block = F.concat(F.lit(str(number)), F.col(rule), F.lit("") if year is None else year.cast("string"))
+    listed = schools.withColumns({"rule": F.lit(number), "block": block}).drop(*RULES)
     return without_nulls(listed, "block")
 
 
 def _candidates(history: DataFrame, registry: DataFrame) -> DataFrame:
-    """Registered schools with a province, at most one per block and serial number."""
-    schools = without_nulls(registered_schools(registry, "provincia"), "provincia")
+    """The registered schools that have a province, entered once per rule and year of teaching."""
+    located = without_nulls(registered_schools(registry, "provincia"), "provincia")
+    schools = materialize(_with_code_parts(located))
     year_before = Window.partitionBy(SCHOOL_CODE).orderBy("start_year").rangeBetween(-1, -1)
-    gain = F.col("students") - F.coalesce(F.sum("students").over(year_before), F.lit(0))
+    gain = F.col("students") - F.zeroifnull(F.sum("students").over(year_before))
     teaching = history.withColumn("gain", gain).where(F.col("students") > 0).join(schools, SCHOOL_CODE)
-    listed = union_all(
-        [
-            _listed(schools, "same_code"),
-            _listed(teaching, "same_type", F.col("start_year")),
-            _listed(schools, "same_territory"),
-        ]
-    )
-    first = F.min(F.struct(SCHOOL_CODE, "provincia", "gain")).alias("school")
-    return listed.groupBy("block", "serial").agg(first).select("block", "serial", "school.*")
+    listed = [
+        _listed(schools, "same_code"),
+        _listed(teaching, "same_type", F.col("start_year")),
+        _listed(schools, "same_territory"),
+    ]
+    return union_all(listed).select("block", "serial", SCHOOL_CODE, "provincia", "gain")
 
 
 def suggest_successors(enrollment: DataFrame, registry: DataFrame, feed: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ def suggest_successors(enrollment: DataFrame, registry: DataFrame, feed: DataFra
     )
     enrolled = union_all(distinct_keys(rows, SCHOOL_CODE) for rows in (enrollment, feed))
     vanished = materialize(
-        missing_keys(enrolled, registry, SCHOOL_CODE).join(last_seen, SCHOOL_CODE, "left")
+        _with_code_parts(missing_keys(enrolled, registry, SCHOOL_CODE)).join(last_seen, SCHOOL_CODE, "left")
     )
     seekers = union_all(
         [
@@ -101,7 +99,7 @@ def suggest_successors(enrollment: DataFrame, registry: DataFrame, feed: DataFra
             _listed(vanished, "same_territory"),
         ]
     ).select(SCHOOL_CODE, "rule", "block", "serial")
-    options = neighbours(seekers, _candidates(history, registry), "block", "serial").select(
+    options = neighbours(seekers, _candidates(history, registry), "block", "serial", SCHOOL_CODE).select(
         SCHOOL_CODE,
         "rule",
         F.col("candidate")[SCHOOL_CODE].alias("successor_code"),
@@ -112,4 +110,4 @@ def suggest_successors(enrollment: DataFrame, registry: DataFrame, feed: DataFra
     )
     preference = ["rule", "code_distance", F.desc("successor_gain"), "successor_code"]
     best = keep_first(options, SCHOOL_CODE, *preference).drop("rule")
-    return vanished.join(best, SCHOOL_CODE, "left")
+    return vanished.drop(*RULES, "serial").join(best, SCHOOL_CODE, "left")

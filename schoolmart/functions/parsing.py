@@ -41,5 +41,7 @@ def to_integer(text: Column | str) -> Column:
 
     The fraction is cut off: spreadsheets write a column of counts with gaps as ``3.0``.
     """
-    digits = F.regexp_extract(text, _INTEGER, 1)
-    return F.nullif(digits, F.lit("")).try_cast("int")
+    text = as_column(text)
+    # Nearly all values are plain digits, which a cast confirms far faster than the pattern does.
+    plain = ~text.contains(".") & (text.try_cast("int").cast("string") == text)
+    return F.when(plain, text).otherwise(F.regexp_extract(text, _INTEGER, 1)).try_cast("int")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolmart.operators.validation import REASON, check_values
+from schoolmart.operators.validation import REASON, Checked
 from schoolmart.sources import files
 from schoolmart.sources.csv_text import parse_delivery
 from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, STAFF
@@ -37,10 +37,10 @@ def run(delivery: DataFrame, dataset: str, output_folder: str) -> Ingested:
     extract, table = _TARGETS[dataset]
     parsed = parse_delivery(delivery.where(F.col("dataset") == dataset), extract)
     faulty = F.col(REASON).isNotNull()
-    records = check_values(parsed, table.required, limits={}).select(
+    records = Checked.of(parsed).require(table.required).labelled().select(
         "file_id",
         "record_no",
-        *(table.renamed() if table is DIM_SCHOOL else extract.columns),
+        *(map(F.expr, table.renamed) if table is DIM_SCHOOL else extract.columns),
         REASON,
         F.when(faulty, F.col("record")).alias("record"),
         F.when(faulty, "rejected").otherwise("accepted").alias("outcome"),

@@ -6,33 +6,29 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schoolmart import scratch
 from schoolmart.analytics.workforce import row_metrics
 from schoolmart.jobs import staff_analysis
 from schoolmart.jobs.csv_layout import cleaned_path, raw_path
+from schoolmart.operators.sizing import use_all_cores
 from schoolmart.parallel import run_together
 from schoolmart.sources.csv_folder import write_csv
-from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, REGISTRY, STAFF, Extract
+from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, LINE_NO, REGISTRY, STAFF, Extract
 from schoolmart.warehouse.dimensions import repair_registry
 from schoolmart.warehouse.loads import load_tables
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import DIMENSIONS, TABLES, Table
 
 
-def _read(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:
-    if extract is FLAGGED_REGISTRY:
-        return repair_registry(REGISTRY.read(spark, folder), ENROLLMENT.read(spark, folder))
-    return extract.read(spark, folder)
-
-
 def load(warehouse: Warehouse, folder: str, tables: Collection[Table] = TABLES) -> None:
     """Load the chosen tables, repairing the registry on the way.
 
     Facts are checked against the dimensions that are among the chosen tables.
     """
     dimensions = [dimension for dimension in DIMENSIONS if dimension in tables]
-    load_tables(warehouse, partial(_read, warehouse.spark, folder), tables, against=dimensions)
+    load_tables(warehouse, lambda extract: extract.read(warehouse.spark, folder), tables, against=dimensions)
 
 
 def trial_load(spark: SparkSession, folder: str, tables: Collection[Table]) -> Warehouse:
@@ -42,10 +38,15 @@ def trial_load(spark: SparkSession, folder: str, tables: Collection[Table]) -> W
     return warehouse
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Text is far slower to write and parse than Parquet, so even a small extract is shared out."""
+    return use_all_cores(rows, F.shiftright(LINE_NO, 12))
+
+
 def export_raw(spark: SparkSession, folder: str, csv_folder: str, *extracts: Extract) -> None:
     """Write whole extracts as the raw CSV files that the cleaning jobs take."""
     exports = [
-        partial(write_csv, extract.read(spark, folder), raw_path(csv_folder, extract))
+        partial(write_csv, _spread(extract.read(spark, folder)), raw_path(csv_folder, extract))
         for extract in extracts
     ]
     run_together(spark, *exports)
@@ -53,13 +54,17 @@ def export_raw(spark: SparkSession, folder: str, csv_folder: str, *extracts: Ext
 
 def export_cleaned_staff(spark: SparkSession, folder: str, csv_folder: str) -> None:
     """Write the cleaned staff file, as the staff job does from raw CSV."""
-    staff_analysis.write_cleaned(STAFF.read(spark, folder).withColumns(row_metrics()), csv_folder)
+    staff = _spread(STAFF.read(spark, folder))
+    staff_analysis.write_cleaned(staff.withColumns(row_metrics()), csv_folder)
 
 
 def export_cleaned(spark: SparkSession, folder: str, csv_folder: str) -> None:
     """Write the three cleaned files that the warehouse load takes, without going through raw CSV."""
-    exports = [
-        partial(write_csv, _read(spark, folder, extract), cleaned_path(csv_folder, extract))
-        for extract in (ENROLLMENT, FLAGGED_REGISTRY)
-    ]
-    run_together(spark, partial(export_cleaned_staff, spark, folder, csv_folder), *exports)
+    enrollment = ENROLLMENT.read(spark, folder)
+    repaired = repair_registry(REGISTRY.read(spark, folder), enrollment)
+    run_together(
+        spark,
+        partial(export_cleaned_staff, spark, folder, csv_folder),
+        partial(write_csv, _spread(enrollment), cleaned_path(csv_folder, ENROLLMENT)),
+        partial(write_csv, repaired, cleaned_path(csv_folder, FLAGGED_REGISTRY)),
+    )

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from schoolmart.jobs.reporting import report
 from schoolmart.operators.frames import union_all, union_labelled
 from schoolmart.operators.profiling import row_counts
-from schoolmart.operators.validation import REASON, any_of, flag_unknown_keys, rejected
+from schoolmart.operators.validation import REASON, Checked
 from schoolmart.parallel import run_together
 from schoolmart.scratch import materialize
 from schoolmart.sources import files
 from schoolmart.sources.extracts import EU_COST_LINES, LINE_NO, REGISTRY
 from schoolmart.warehouse.dimensions import school_candidates
-from schoolmart.warehouse.facts import KnownKeys, check_fact
+from schoolmart.warehouse.facts import KnownKeys, check_fact, check_keys
 from schoolmart.warehouse.loads import FACT_SOURCES
 from schoolmart.warehouse.tables import COST_FACTS, DIM_PROVINCE, DIM_SCHOOL, DIM_TIME, Fact
 from schoolmart.warehouse.virtual import VirtualStar
@@ -34,12 +34,8 @@ class KeyCheck:
 
 def split_by_foreign_keys(rows: DataFrame, fact: Fact, known: KnownKeys) -> KeyCheck:
     """Test each of a fact's foreign keys on its raw rows. A null key passes."""
-    flagged = rows
-    for column, dimension in fact.foreign_keys.items():
-        source = fact.source_of(column)
-        flagged = flag_unknown_keys(flagged, source, known[dimension], dimension.unknown_reason)
-    violates = any_of(F.col(dimension.unknown_reason) for dimension in fact.foreign_keys.values())
-    return KeyCheck(flagged.where(~violates).select(*rows.columns), flagged.where(violates))
+    checked = check_keys(Checked.of(rows), fact, known)
+    return KeyCheck(checked.accepted(), checked.rows.where(~checked.passed))
 
 
 def _store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -95,7 +91,7 @@ def find_rejects(spark: SparkSession, extract_folder: str, output_folder: str) -
         **{e.name: check_fact(sources[e.name], fact, known) for fact, e in FACT_SOURCES.items()},
         REGISTRY.name: school_candidates(sources[REGISTRY.name]),
     }
-    stored = _store_all(spark, {name: rejected(rows) for name, rows in checked.items()}, output_folder)
+    stored = _store_all(spark, {name: rows.rejected() for name, rows in checked.items()}, output_folder)
     counts = row_counts(sources).join(row_counts(stored).toDF("table_name", "rejected"), "table_name")
     accepted = (F.col("row_count") - F.col("rejected")).alias("accepted")
     report(load_preview=counts.select("table_name", accepted, "rejected"))

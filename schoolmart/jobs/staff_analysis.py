@@ -42,7 +42,7 @@ def run(spark: SparkSession, input_folder: str, output_folder: str, multiline: b
         metrics = workforce.row_metrics(to_integer(MEN), to_integer(WOMEN))
         profile, _, _ = run_together(
             spark,
-            partial(report, staff_profile=profile_columns(staff)),
+            partial(report, staff_profile=profile_columns({STAFF.name: staff})),
             partial(write_cleaned, records.drop(REASON).withColumns(metrics), output_folder),
             partial(write_summaries, staff, output_folder),
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from schoolmart import scratch
 from schoolmart.functions.arithmetic import total
 from schoolmart.jobs.csv_layout import CLEANED_FILES, cleaned_path, require
-from schoolmart.jobs.reporting import Report, report
+from schoolmart.jobs.reporting import report
 from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.frames import union_labelled
 from schoolmart.operators.validation import REASON
@@ -37,20 +37,30 @@ PEOPLE = {FACT_STAFF: "totale_docenti", FACT_ENROLLMENT: "numero_alunni"}
 LOADED_TABLES = (*DIMENSIONS, *PEOPLE)
 
 
-def run(warehouse: Warehouse, csv_folder: str) -> Report:
-    """Load, publish the views, and report the stored counts and three rankings as a check."""
-    load(warehouse, csv_folder)
-    views.publish(warehouse)
+def run(warehouse: Warehouse, csv_folder: str, multiline: bool = True) -> DataFrame:
+    """Load, publish the views, and report the stored counts and three rankings as a check.
+
+    Returns the :func:`load_summary`.
+    """
+    load(warehouse, csv_folder, multiline=multiline)
     teachers = views.teachers_by_province(warehouse.read(FACT_STAFF), warehouse.read(DIM_PROVINCE))
-    return report(
-        stored=load_summary(warehouse),
-        top_areas=views.top_areas_by_teachers(teachers),
-        top_levels=views.top_levels_by_students(warehouse.read(FACT_ENROLLMENT)),
-        top_province_years=views.top_province_years(teachers),
+    summary, _, _ = run_together(
+        warehouse.spark,
+        lambda: scratch.materialize(load_summary(warehouse).coalesce(1)),
+        lambda: views.publish(warehouse),
+        lambda: report(
+            top_areas=views.top_areas_by_teachers(teachers),
+            top_levels=views.top_levels_by_students(warehouse.read(FACT_ENROLLMENT)),
+            top_province_years=views.top_province_years(teachers),
+        ),
     )
+    report(stored=summary)
+    return summary
 
 
-def load(warehouse: Warehouse, csv_folder: str, facts: Sequence[Fact] = tuple(PEOPLE)) -> None:
+def load(
+    warehouse: Warehouse, csv_folder: str, facts: Sequence[Fact] = tuple(PEOPLE), multiline: bool = True
+) -> None:
     """Load the dimensions and then the chosen facts. Nothing is written if an input is missing.
 
     Dimensions only gain absent keys and facts replace the years being loaded. A load that stopped
@@ -62,7 +72,7 @@ def load(warehouse: Warehouse, csv_folder: str, facts: Sequence[Fact] = tuple(PE
     with scratch.temporary_folder(spark, "load") as landing:
 
         def parse(extract: Extract) -> DataFrame:
-            text = scan_extract(spark, cleaned_path(csv_folder, extract), extract)
+            text = scan_extract(spark, cleaned_path(csv_folder, extract), extract, multiline)
             typed = convert_numbers(text.withColumn("as_delivered", F.struct(*extract.columns)), extract)
             if_faulty = F.when(F.col(REASON).isNotNull(), F.to_csv("as_delivered"))
             rows = typed.withColumn("as_delivered", if_faulty)

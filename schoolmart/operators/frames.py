@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import functools
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,11 +31,10 @@ def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A typed frame without rows, which the optimizer removes from joins and unions."""
-    fields = StructType.fromDDL(schema)
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) LIMIT 0")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It comes from file sizes and runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def literal_frame(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few rows as a frame. Unlike ``createDataFrame`` it needs no Python worker to be read."""
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))

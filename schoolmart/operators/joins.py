@@ -7,19 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolmart.operators.frames import estimated_bytes
+from schoolmart.operators.sizing import fits_broadcast
 
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 20_000
 MAX_HOT_KEYS = 20_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per ``key``.
 

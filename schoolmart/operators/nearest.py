@@ -10,13 +10,15 @@ from schoolmart.operators.joins import lookup_join
 from schoolmart.operators.numbering import number_sorted
 
 
-def neighbours(seekers: DataFrame, candidates: DataFrame, block: str, position: str) -> DataFrame:
+def neighbours(
+    seekers: DataFrame, candidates: DataFrame, block: str, position: str, name: str
+) -> DataFrame:
     """Pair each seeker with the candidates of its block just below or at, and just above, it.
 
     The nearest candidate is always one of these two. Each comes as a struct column ``candidate``;
-    candidates must be unique by block and position. Both sides are sorted together and a running
-    count of candidates tells each seeker the numbers of its two, so a block of any size is spread
-    over many tasks.
+    the column ``name`` orders candidates that share a position. Both sides are sorted together and
+    a running count of candidates tells each seeker the numbers of its two, so a block of any size is
+    spread over many tasks.
     """
     together = union_all(
         [
@@ -24,7 +26,7 @@ def neighbours(seekers: DataFrame, candidates: DataFrame, block: str, position:
             seekers.select(block, position, F.struct("*").alias("seeker")),
         ]
     ).withColumn("candidates", F.col("candidate").isNotNull().cast("bigint"))
-    order = [block, position, F.desc("candidates")]
+    order = [block, position, F.desc("candidates"), F.col("candidate")[name].desc()]
     ordered = number_sorted(together, order, "_row", accumulate=["candidates"])
     passed = F.col("cumulative_candidates")
     numbered = ordered.where(F.col("candidates") == 1).select(passed.alias("_number"), "candidate")

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from schoolmart.operators.joins import null_safe_join
+from schoolmart.operators.sizing import measured
 from schoolmart.scratch import materialize
 
 _BLOCK_BITS = 14
 _SECTION_BITS = 25
+_LAST_POSITION = 2**63 - 1
 
 
 def _sum_before(value: str, window: WindowSpec) -> Column:
@@ -28,9 +30,10 @@ def number_by_position(rows: DataFrame, position: str, name: str, after: int = 0
 
     The high bits of the position name a block, and those of the block a section. Whatever the
     values, no window then sees more than 2^14 rows or 2^25 summaries. The rows are shuffled once
-    and nothing is stored, which makes this the choice for fact tables.
+    and nothing is stored, which makes this the choice for fact tables. Null positions come last.
     """
-    blocked = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
+    block = F.shiftright(F.coalesce(position, F.lit(_LAST_POSITION)), _BLOCK_BITS)
+    blocked = rows.withColumn("_block", block)
     blocks = blocked.groupBy("_block").count()
     blocks = blocks.withColumn("_section", F.shiftright("_block", _SECTION_BITS))
     sections = (
@@ -83,7 +86,7 @@ def number_segments(
         *[F.sum(column).over(group).alias(f"overall_{column}") for column in accumulate],
     )
     so_far = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
-    return null_safe_join(stored, offsets, keys).select(
+    return null_safe_join(stored, measured(offsets), keys).select(
         *rows.columns,
         (F.col("_offset") + F.col("_slot")).alias(name),
         *[

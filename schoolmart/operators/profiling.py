@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from schoolmart.functions.arithmetic import positive, total
-from schoolmart.operators.frames import union_labelled, without_nulls
+from schoolmart.operators.frames import literal_frame, union_labelled, without_nulls
 from schoolmart.operators.numbering import number_sorted
 from schoolmart.operators.ranking import top
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+_COLUMN = ["table_name", "column_name"]
+
 
 def preview(rows: DataFrame, position: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows by ``position``, however the table is split into files."""
@@ -27,9 +29,16 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled("table_name", counted)
 
 
-def column_values(rows: DataFrame, *columns: str) -> DataFrame:
-    """Turn columns of compatible types into rows of ``column_name`` and ``column_value``."""
-    return rows.unpivot([], list(columns), "column_name", "column_value")
+def value_frequencies(rows: DataFrame, *columns: str) -> DataFrame:
+    """The ``row_count`` of each ``column_value``, null included, of columns of compatible types."""
+    if len(columns) == 1:
+        values = rows.select(F.lit(0), *columns)
+    else:
+        values = rows.select(F.posexplode(F.array(*columns)))
+    # Grouping by a column's number is much cheaper than by its name.
+    counted = values.toDF("index", "column_value").groupBy("index", "column_value").count()
+    name = F.lit(list(columns))[F.col("index")].alias("column_name")
+    return counted.select(name, "column_value", F.col("count").alias("row_count"))
 
 
 def distinct_count(rows: DataFrame, column: str) -> DataFrame:
@@ -39,84 +48,77 @@ def distinct_count(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def value_counts(values: DataFrame) -> DataFrame:
-    """Rank all non-null :func:`column_values` of each column by their number of rows."""
-    counts = (
-        values.where(F.col("column_value").isNotNull())
-        .groupBy("column_name", "column_value")
-        .agg(F.count("*").alias("row_count"))
-    )
-    return number_sorted(counts, [F.desc("row_count"), "column_value"], "rank_no", ["column_name"])
+def rank_values(frequencies: DataFrame) -> DataFrame:
+    """Rank the non-null values of each column in :func:`value_frequencies`, the commonest first."""
+    order = [F.desc("row_count"), "column_value"]
+    return number_sorted(without_nulls(frequencies, "column_value"), order, "rank_no", ["column_name"])
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Type, row count, filled values and exact distinct values of every column, in one scan."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(name).alias("non_null"),
-            F.count_distinct(name).alias("distinct_count"),
-        )
-        for name, data_type in rows.dtypes
+def _column_list(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column with its type, so that the columns of an empty table are reported too."""
+    columns = [
+        {"table_name": table, "column_name": column, "data_type": data_type}
+        for table, rows in tables.items()
+        for column, data_type in rows.dtypes
     ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    spark = next(iter(tables.values())).sparkSession
+    return literal_frame(spark, "table_name string, column_name string, data_type string", columns)
 
 
-def profile_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column.
+def _frequencies(tables: Mapping[str, DataFrame]) -> DataFrame:
+    per_table = {name: value_frequencies(rows, *rows.columns) for name, rows in tables.items()}
+    return union_labelled("table_name", per_table)
 
-    Spark's ``percentile`` gathers all distinct values of a column in one task. Here the values are
-    counted, the counts are accumulated across tasks, and each quartile is read off where the
-    running count passes its position.
-    """
-    column = ["table_name", "column_name"]
-    values = union_labelled(
-        "table_name", {name: column_values(rows, *_numeric(rows)) for name, rows in tables.items()}
-    )
-    histogram = values.groupBy(*column, "column_value").agg(F.count("column_value").alias("rows"))
-    ordered = number_sorted(histogram, ["column_value"], "_rank", column, accumulate=["rows"])
 
-    value = F.col("column_value").cast("double")
-    means = ordered.groupBy(*column).agg(
-        F.try_divide(F.sum(value * F.col("rows")), F.sum("rows")).alias("mean_value")
-    )
-    squares = F.sum(F.pow(value - F.col("mean_value"), 2) * F.col("rows"))
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Type, row count, filled values and exact distinct values of every column, in one scan."""
+    as_text = {
+        name: rows.selectExpr(*[f"CAST(`{column}` AS STRING)" for column in rows.columns])
+        for name, rows in tables.items()
+    }
     measured = (
-        ordered.join(means, column)
-        .groupBy(*column)
+        _frequencies(as_text)
+        .groupBy(*_COLUMN)
         .agg(
-            total("rows").alias("n"),
-            F.max("mean_value").alias("mean_value"),
-            F.sqrt(squares / positive(F.sum("rows") - 1)).alias("std_value"),
-            F.min("column_value").alias("min_value"),
-            *[_quantile(value, q).alias(name) for name, q in QUARTILES.items()],
-            F.max("column_value").alias("max_value"),
+            F.sum("row_count").alias("row_count"),
+            total(F.when(F.isnotnull("column_value"), F.col("row_count"))).alias("non_null"),
+            F.count("column_value").alias("distinct_count"),
         )
     )
-    return _numeric_column_list(tables).join(measured, column, "left").fillna({"n": 0})
-
+    return _column_list(tables).join(measured, _COLUMN, "left").fillna(0)
 
-def _numeric(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
+def profile_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column.
 
-def _numeric_column_list(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per numeric column, so that the columns of an empty table are reported too."""
-    names = [
-        F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"))
-        for table, rows in tables.items()
-        for column in _numeric(rows)
-    ]
-    return next(iter(tables.values())).sparkSession.tvf.inline(F.array(*names))
+    Spark's ``percentile`` gathers all distinct values of a column in one task. Here the values are
+    counted, the counts are accumulated across tasks, and each quartile is read off where the
+    running count passes its position.
+    """
+    numbers = {
+        name: rows.select(*[f.name for f in rows.schema if isinstance(f.dataType, NumericType)])
+        for name, rows in tables.items()
+    }
+    value, rows = F.col("column_value").cast("double"), F.col("row_count")
+    histogram = without_nulls(_frequencies(numbers), "column_value").withColumn("sum", value * rows)
+    ordered = number_sorted(histogram, ["column_value"], "_rank", _COLUMN, ["row_count", "sum"])
+    mean = F.col("overall_sum") / F.col("overall_row_count")
+    measured = ordered.groupBy(*_COLUMN).agg(
+        F.sum(rows).alias("n"),
+        F.max(mean).alias("mean_value"),
+        F.sqrt(F.sum(F.pow(value - mean, 2) * rows) / positive(F.sum(rows) - 1)).alias("std_value"),
+        F.min("column_value").alias("min_value"),
+        *[_quantile(value, q).alias(name) for name, q in QUARTILES.items()],
+        F.max("column_value").alias("max_value"),
+    )
+    return _column_list(numbers).drop("data_type").join(measured, _COLUMN, "left").fillna({"n": 0})
 
 
 def _quantile(value: Column, q: float) -> Column:
     """Aggregate over an accumulated histogram: the linearly interpolated quantile ``q``."""
-    position = (F.col("overall_rows") - 1) * q
-    below = F.min(F.when(F.col("cumulative_rows") > F.floor(position), value))
-    above = F.min(F.when(F.col("cumulative_rows") > F.ceil(position), value))
+    position = (F.col("overall_row_count") - 1) * q
+    below = F.min(F.when(F.col("cumulative_row_count") > F.floor(position), value))
+    above = F.min(F.when(F.col("cumulative_row_count") > F.ceil(position), value))
     return below + (above - below) * F.max(position - F.floor(position))
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import functools
 import operator
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart.operators.dedupe import distinct_keys, keep_first
-from schoolmart.operators.joins import fits_broadcast, lookup_join, null_safe_join
+from schoolmart.operators.joins import lookup_join, null_safe_join
+from schoolmart.operators.sizing import fits_broadcast
 from schoolmart.scratch import materialize
 
 REASON = "reject_reason"
@@ -21,62 +23,91 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.or_, conditions, F.lit(False))
 
 
-def reject_where(rows: DataFrame, **faults: Column) -> DataFrame:
-    """Set ``reject_reason`` to the name of the first fault that holds. An earlier reason stays."""
-    earlier = F.col(REASON) if REASON in rows.columns else F.lit(None).cast("string")
-    found = [F.when(condition, reason) for reason, condition in faults.items()]
-    return rows.withColumn(REASON, F.coalesce(earlier, *found))
+@dataclass(frozen=True)
+class Checked:
+    """Rows together with the checks made on them. The first check that a row fails is its reason.
 
-
-def accepted(checked: DataFrame) -> DataFrame:
-    """The rows that passed every check."""
-    return checked.where(F.col(REASON).isNull()).drop(REASON)
-
-
-def rejected(checked: DataFrame) -> DataFrame:
-    """The rows that failed a check, with the reason."""
-    return checked.where(F.col(REASON).isNotNull())
-
-
-def check_values(rows: DataFrame, required: Iterable[str], limits: Mapping[str, int]) -> DataFrame:
-    """Reject rows that lack a required value, then rows with text over its limit in characters."""
-    return reject_where(
-        rows,
-        missing_value=any_of(F.col(name).isNull() for name in required),
-        too_long=any_of(F.length(name) > limit for name, limit in limits.items()),
-    )
-
-
-def check_unique(rows: DataFrame, key: str, position: str) -> DataFrame:
-    """Reject rows without a key, and all but the first row of each key.
-
-    ``position`` orders the rows of a key and must tell them apart. Later copies are found by a join
-    on key and position together, which a much-repeated key cannot unbalance.
+    ``passed`` is kept apart from ``reason`` because it is a plain conjunction. The optimizer can
+    push its parts down to the scan one by one, which it cannot do with a test on the reason.
     """
-    first = keep_first(rows, key, F.asc_nulls_last(position))
-    others = null_safe_join(rows, first.select(key, position), [key, position], "left_anti")
-    return reject_where(first).unionByName(
-        reject_where(others, missing_value=F.col(key).isNull(), duplicate_key=F.lit(True))
-    )
-
-
-def flag_unknown_keys(rows: DataFrame, column: str, known: DataFrame, flag: str) -> DataFrame:
-    """Add a boolean ``flag`` that is true where a non-null ``column`` is not a known key.
 
-    ``known`` is one column of distinct keys. When it is too large to broadcast, the distinct keys
-    of the rows are checked instead. The few that fail usually can be broadcast, so the rows
-    themselves still need no shuffle.
+    rows: DataFrame
+    passed: Column
+    reason: Column
+    helpers: tuple[str, ...] = ()
+    shuffles: bool = False
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Checked:
+        """Start checking. Rows that already carry a ``reject_reason`` keep it."""
+        reason = F.col(REASON) if REASON in rows.columns else F.lit(None).cast("string")
+        return cls(rows, reason.isNull(), reason)
+
+    def reject(self, reason: str, fault: Column) -> Checked:
+        """Reject the rows where ``fault``, which must never be null, is true."""
+        first = F.coalesce(self.reason, F.when(fault, reason))
+        return replace(self, passed=self.passed & ~fault, reason=first)
+
+    def require(self, columns: Iterable[str]) -> Checked:
+        """Reject rows with a null in any of the columns as ``missing_value``."""
+        return self.reject("missing_value", any_of(F.isnull(name) for name in columns))
+
+    def limit_lengths(self, limits: Mapping[str, int]) -> Checked:
+        """Reject rows with a text over its limit in characters as ``too_long``."""
+        # Text has no more characters than bytes, and its bytes need no counting.
+        tests = [
+            f"(`{name}` IS NOT NULL AND octet_length(`{name}`) > {limit} AND length(`{name}`) > {limit})"
+            for name, limit in limits.items()
+        ]
+        return self.reject("too_long", F.expr(" OR ".join(tests) or "false"))
+
+    def foreign_key(self, column: str, known: DataFrame, reason: str) -> Checked:
+        """Reject rows whose key is not in ``known``, a column of distinct keys. Null passes, as in SQL.
+
+        When the known keys are too many to broadcast, the distinct keys of the rows are checked
+        instead. The few that fail usually can be broadcast, so the rows still need no shuffle.
+        ``rows`` gains a boolean column named after the reason.
+        """
+        known = known.toDF(column)
+        if fits_broadcast(known):
+            listed, unlisted = known.withColumn(reason, F.lit(False)), F.isnotnull(column)
+        else:
+            unknown = materialize(distinct_keys(self.rows, column).join(known, column, "left_anti"))
+            listed, unlisted = unknown.withColumn(reason, F.lit(True)), F.lit(False)
+        return replace(
+            self,
+            rows=lookup_join(self.rows, listed, column).withColumn(reason, F.coalesce(reason, unlisted)),
+            helpers=(*self.helpers, reason),
+            shuffles=self.shuffles or not fits_broadcast(listed),
+        ).reject(reason, F.col(reason))
+
+    def for_reuse(self) -> Checked:
+        """Prepare for several passes. Checks that shuffle are run once and stored; others are cheap."""
+        return replace(self, rows=materialize(self.rows), shuffles=False) if self.shuffles else self
+
+    def labelled(self) -> DataFrame:
+        """All rows with a ``reject_reason``, which is null for those that passed."""
+        return self.rows.withColumn(REASON, self.reason).drop(*self.helpers)
+
+    def accepted(self) -> DataFrame:
+        """The rows that passed every check."""
+        return self.rows.where(self.passed).drop(REASON, *self.helpers)
+
+    def rejected(self) -> DataFrame:
+        """The other rows, with their reason."""
+        return replace(self, rows=self.rows.where(~self.passed)).labelled()
+
+
+def label_repeats(labelled: DataFrame, key: str, position: str) -> DataFrame:
+    """Reject all but the first row of each key as ``duplicate_key``, whatever else is wrong with them.
+
+    Rows without a key are rejected too. ``position`` orders the rows of a key, null last, and must
+    tell them apart. Later copies are found by a join on key and position together, which a
+    much-repeated key cannot unbalance.
     """
-    known = known.toDF(column)
-    if fits_broadcast(known):
-        listed, unlisted = known.withColumn(flag, F.lit(False)), F.col(column).isNotNull()
-    else:
-        unknown = materialize(distinct_keys(rows, column).join(known, column, "left_anti"))
-        listed, unlisted = unknown.withColumn(flag, F.lit(True)), F.lit(False)
-    return lookup_join(rows, listed, column).withColumn(flag, F.coalesce(flag, unlisted))
-
-
-def check_foreign_key(rows: DataFrame, column: str, known: DataFrame, reason: str) -> DataFrame:
-    """Reject rows whose key is not among the ``known`` ones. A null key passes, as in SQL."""
-    flagged = flag_unknown_keys(rows, column, known, "_unknown")
-    return reject_where(flagged, **{reason: F.col("_unknown")}).drop("_unknown")
+    first = keep_first(labelled, key, F.asc_nulls_last(position))
+    first_places = labelled.where(F.isnotnull(key)).groupBy(key).agg(F.min(position).alias(position))
+    others = null_safe_join(labelled, first_places, [key, position], "left_anti")
+    keyless = F.coalesce(REASON, F.lit("missing_value"))
+    reason = F.when(F.isnull(key), keyless).otherwise("duplicate_key")
+    return first.unionByName(others.withColumn(REASON, reason))

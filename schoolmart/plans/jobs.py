@@ -68,8 +68,7 @@ def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     with scratch.temporary_folder(spark, "cleaned") as cleaned:
         parquet_extracts.export_cleaned(spark, data_dir, cleaned)
-        warehouse_load.run(warehouse, cleaned)
-    return warehouse_load.load_summary(warehouse)
+        return warehouse_load.run(warehouse, cleaned)
 
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:

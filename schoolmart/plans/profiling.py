@@ -31,11 +31,8 @@ def extract_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, row count, filled values and exact distinct values of every column of the three extracts."""
-    profiles = {
-        extract.name: profiling.profile_columns(extract.read(spark, data_dir).drop(LINE_NO))
-        for extract in (STAFF, ENROLLMENT, REGISTRY)
-    }
-    return union_labelled("table_name", profiles)
+    tables = {e.name: e.read(spark, data_dir).drop(LINE_NO) for e in (STAFF, ENROLLMENT, REGISTRY)}
+    return profiling.profile_columns(tables)
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +42,13 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _codes_and(spark: SparkSession, data_dir: str, *staff_columns: str) -> DataFrame:
-    codes = profiling.column_values(ENROLLMENT.read(spark, data_dir), SCHOOL_CODE)
-    return codes.unionByName(profiling.column_values(STAFF.read(spark, data_dir), *staff_columns))
+    codes = profiling.value_frequencies(ENROLLMENT.read(spark, data_dir), SCHOOL_CODE)
+    return codes.unionByName(profiling.value_frequencies(STAFF.read(spark, data_dir), *staff_columns))
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The school codes, levels, post types and provinces in use, null and stray spellings included."""
-    return _codes_and(spark, data_dir, "ordinescuola", "tipoposto", "provincia").distinct()
+    return _codes_and(spark, data_dir, "ordinescuola", "tipoposto", "provincia").drop("row_count")
 
 
 def distinct_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +60,7 @@ def distinct_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All school codes and provinces ranked by their rows, which exposes dominant and stray values."""
-    return profiling.value_counts(_codes_and(spark, data_dir, "provincia"))
+    return profiling.rank_values(_codes_and(spark, data_dir, "provincia"))
 
 
 def approx_distinct_schools(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ def teachers_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def students_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students per school and school year, with the school's name, place and type."""
-    star = VirtualStar(spark, data_dir)
-    return views.students_by_school(star.enrollment, star.schools)
+    return views.students_by_school(VirtualStar(spark, data_dir).school_totals(views.YEAR))
 
 
 def eu_funds_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +27,8 @@ def eu_funds_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_teacher_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students per teacher for each province and school year."""
-    star = VirtualStar(spark, data_dir)
-    return views.student_teacher_ratio(star.enrollment, star.schools, star.staff)
+    staff = VirtualStar(spark, data_dir).staff
+    return views.student_teacher_ratio(students_by_school(spark, data_dir), staff)
 
 
 def top_areas_by_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +38,7 @@ def top_areas_by_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_levels_by_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five school levels with the most students among the rows that load."""
-    star = VirtualStar(spark, data_dir)
-    per_school = views.school_totals(star.enrollment, star.schools, "ordine_scuola")
-    return views.top_levels_by_students(per_school)
+    return views.top_levels_by_students(VirtualStar(spark, data_dir).school_totals("ordine_scuola"))
 
 
 def top_province_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +53,8 @@ def teachers_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrollment_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students and schools for every dashboard filter on year, area, level and active flag."""
-    star = VirtualStar(spark, data_dir)
-    return dashboards.enrollment_cube(star.enrollment, star.schools)
+    totals = VirtualStar(spark, data_dir).school_totals(views.YEAR, "ordine_scuola")
+    return dashboards.enrollment_cube(totals)
 
 
 def top_schools_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +65,6 @@ def top_schools_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_disparity_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """North, Centre, South and Islands compared year by year on students, teachers and EU funds."""
     star = VirtualStar(spark, data_dir)
+    students = views.students_by_school(star.school_totals(views.YEAR))
     teachers = views.teachers_by_province(star.staff, star.provinces)
-    return dashboards.area_scorecard(star.enrollment, star.projects, star.schools, teachers)
+    return dashboards.area_scorecard(students, teachers, star.projects, star.schools)

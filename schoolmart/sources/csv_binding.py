@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from schoolmart.functions.geography import macro_area
 from schoolmart.functions.parsing import to_integer
-from schoolmart.operators.validation import REASON, any_of, reject_where
+from schoolmart.operators.validation import REASON, Checked, any_of
 from schoolmart.sources.extracts import ACTIVE, ACTIVE_FLAG, Extract
 
 
@@ -43,7 +43,9 @@ def convert_numbers(records: DataFrame, extract: Extract) -> DataFrame:
     parsed = records.withColumns({f"_{name}": to_integer(name) for name in numbers})
     unreadable = any_of(F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in numbers)
     return (
-        reject_where(parsed, bad_number=unreadable)
+        Checked.of(parsed)
+        .reject("bad_number", unreadable)
+        .labelled()
         .withColumns({name: F.col(f"_{name}") for name in numbers})
         .drop(*[f"_{name}" for name in numbers])
     )

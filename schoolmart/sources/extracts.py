@@ -148,6 +148,7 @@ EU_COST_LINES = Extract(
     },
 )
 
+# In the two feeds, rows with the same id are exact copies of one record that was delivered again.
 ENROLLMENT_FEED = Extract(
     "enrollment_feed", {"record_id": "bigint", "sent_at": "timestamp_ntz"}, ENROLLMENT.columns
 )

@@ -13,7 +13,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -36,6 +36,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system, so that it appears at ``target`` all at once."""
+    file_system, origin = _resolve(spark, source)
+    _, destination = _resolve(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder. Only for working folders that this process has made itself."""
     file_system, location = _resolve(spark, folder)

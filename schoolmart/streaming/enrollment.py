@@ -11,7 +11,7 @@ from schoolmart.analytics.registry import with_province
 from schoolmart.functions.arithmetic import percent, total
 from schoolmart.operators.frames import empty_frame, without_nulls
 from schoolmart.operators.reconcile import flag_orphans, loss_severity
-from schoolmart.operators.validation import REASON, accepted, rejected
+from schoolmart.operators.validation import REASON
 from schoolmart.parallel import run_together
 from schoolmart.sources import files
 from schoolmart.sources.extracts import ENROLLMENT_FEED, LINE_NO, SCHOOL_CODE
@@ -48,13 +48,13 @@ class EnrollmentLoad(_ReturnsJob):
         # Counting fills the cache, so the deduplication state is updated once for both writes.
         batch.persist().count()
         try:
-            checked = check_fact(batch, FACT_ENROLLMENT, {DIM_SCHOOL: self._warehouse.keys(DIM_SCHOOL)})
-            renamed = [F.col(field.source_name).alias(field.name) for field in _LOADED_FIELDS]
-            records = checked.select(*self.extract.envelope, *renamed, REASON)
+            schools = {DIM_SCHOOL: self._warehouse.keys(DIM_SCHOOL)}
+            checked = check_fact(batch, FACT_ENROLLMENT, schools).for_reuse()
+            names = {field.source_name: field.name for field in _LOADED_FIELDS}
             run_together(
                 self.spark,
-                partial(append, "accepted", accepted(records)),
-                partial(append, "quarantine", rejected(records)),
+                partial(append, "accepted", checked.accepted().withColumnsRenamed(names)),
+                partial(append, "quarantine", checked.rejected().withColumnsRenamed(names)),
             )
         finally:
             batch.unpersist()

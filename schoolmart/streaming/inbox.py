@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from schoolmart import scratch
-from schoolmart.operators.frames import estimated_bytes
+from schoolmart.operators.joins import lookup_join
+from schoolmart.operators.sizing import measured, tasks_for
 from schoolmart.session import session_settings
 from schoolmart.sources import files
 from schoolmart.sources.extracts import Extract
@@ -22,9 +23,9 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-
-BYTES_PER_PARTITION = 16 * 2**20
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ class StreamJob:
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
-        reader = self.spark.readStream.schema(self.extract.schema)
+        reader = self.spark.readStream.schema(self.extract.schema).option("recursiveFileLookup", True)
         if inbox.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", inbox.files_per_batch)
         records = reader.parquet(inbox.path)
@@ -71,35 +72,40 @@ class StreamJob:
         writer = records.writeStream.foreachBatch(self.process).trigger(**pace)
         settings = dict(_STATE_SETTINGS)
         if inbox.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(inbox.state_partitions)
+            settings[_SHUFFLE_PARTITIONS] = str(inbox.state_partitions)
         with session_settings(self.spark, settings):
             return writer.start(checkpointLocation=files.join(self.folder, "checkpoint"))
 
 
-def partitions_for(rows: DataFrame, at_least: int = 4) -> int:
-    """A number of partitions or buckets that suits the size of a stored table."""
-    return max(at_least, estimated_bytes(rows) // BYTES_PER_PARTITION)
-
-
 def replay(job: StreamJob, folder: str, deliveries: int = 3) -> None:
     """Backfill a stream from the whole of its stored extract, in the order the rows are stored.
 
     The extract arrives in consecutive deliveries. The stream stops after each one and resumes from
     its checkpoint for the next, as it does when it is run on a schedule.
     """
-    rows = job.extract.read(job.spark, folder)
-    placed = rows.select("*", "_metadata.file_path", "_metadata.row_index")
+    spark = job.spark
+    rows = job.extract.read(spark, folder)
+    widest = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    inbox = Inbox(files.join(job.folder, "inbox"), state_partitions=min(tasks_for(rows), widest))
+    with scratch.temporary_folder(spark, "replay") as staged:
+        _with_delivery(rows, deliveries).write.partitionBy("delivery").parquet(staged)
+        for number in range(deliveries):
+            delivery = files.join(staged, f"delivery={number}")
+            if files.exists(spark, delivery):
+                files.move(spark, delivery, files.join(inbox.path, f"backfill-{number}"))
+                job.start(inbox).awaitTermination()
+
+
+def _with_delivery(stored: DataFrame, deliveries: int) -> DataFrame:
+    """Cut a Parquet table into consecutive stretches of equal length, numbered as ``delivery``."""
+    placed = stored.select("*", "_metadata.file_path", "_metadata.row_index")
     earlier_files = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
-    per_file = placed.groupBy("file_path").count().select(
+    per_file = placed.groupBy("file_path").count()
+    offsets = per_file.select(
         "file_path",
         F.coalesce(F.sum("count").over(earlier_files), F.lit(0)).alias("rows_before"),
         F.sum("count").over(Window.partitionBy()).alias("all_rows"),
     )
     arrival = F.col("rows_before") + F.col("row_index")
-    delivery = F.call_function("div", arrival * deliveries, F.col("all_rows"))
-    with scratch.temporary_folder(job.spark, "inbox") as path:
-        inbox = Inbox(path, state_partitions=partitions_for(rows))
-        scheduled = placed.join(scratch.materialize(per_file), "file_path")
-        for number in range(deliveries):
-            scheduled.where(delivery == number).select(*rows.columns).write.parquet(path, mode="append")
-            job.start(inbox).awaitTermination()
+    delivery = F.call_function("div", arrival * deliveries, F.col("all_rows")).alias("delivery")
+    return lookup_join(placed, measured(offsets), "file_path").select(*stored.columns, delivery)

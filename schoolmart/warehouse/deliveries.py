@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart.operators.dedupe import keep_first
-from schoolmart.operators.validation import REASON, rejected
 from schoolmart.parallel import run_together
 from schoolmart.scratch import materialize
 from schoolmart.sources.extracts import (
@@ -35,8 +34,8 @@ def add_new_schools(
     warehouse: Warehouse, updates: DataFrame, source: str = REGISTRY_UPDATES.name
 ) -> None:
     """Insert the first update of each unseen school. Stored rows, placeholders too, never change."""
-    delivery = mark_active(updates.dropDuplicates(["update_id"]))
-    loads.insert_if_absent(warehouse, DIM_SCHOOL, school_candidates(delivery, "update_id"), source)
+    candidates = school_candidates(updates.distinct(), position="update_id")
+    loads.insert_if_absent(warehouse, DIM_SCHOOL, candidates, source)
 
 
 def upsert_schools(
@@ -48,7 +47,7 @@ def upsert_schools(
     ``resolved`` for a placeholder that became a registered school.
     """
     checked = check_constraints(mark_active(updates), DIM_SCHOOL)
-    winners = conform(newest_per_school(checked.where(F.col(REASON).isNull())), DIM_SCHOOL)
+    winners = conform(newest_per_school(checked.accepted()), DIM_SCHOOL)
 
     def merge() -> DataFrame:
         warehouse.recover(DIM_SCHOOL)
@@ -61,7 +60,7 @@ def upsert_schools(
         warehouse.rewrite(DIM_SCHOOL, untouched.unionByName(changes.drop("outcome")))
         return changes.select(DIM_SCHOOL.key, "outcome")
 
-    keep = partial(warehouse.keep_rejects, source, rejected(checked).dropDuplicates(["update_id"]))
+    keep = partial(warehouse.keep_rejects, source, checked.rejected().distinct())
     return run_together(warehouse.spark, merge, keep)[0]
 
 
@@ -88,6 +87,6 @@ def load_returns(
     which the delivered rows are numbered.
     """
     loads.load_years(warehouse, feed)
-    records = materialize(feed.dropDuplicates(["record_id"]))
+    records = materialize(feed.distinct())
     numbered = records.withColumn(LINE_NO, F.col("record_id"))
     return loads.load_fact(warehouse, FACT_ENROLLMENT, numbered, source, append=append)

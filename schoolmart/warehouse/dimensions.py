@@ -1,4 +1,4 @@
-"""Candidate rows for the three dimensions, each with a ``reject_reason`` that is null if it may load."""
+"""The candidate rows of the three dimensions, checked against their tables' constraints."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from schoolmart.functions.school_year import start_year
 from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.frames import union_all
 from schoolmart.operators.reconcile import missing_keys
-from schoolmart.operators.validation import check_unique, check_values
+from schoolmart.operators.validation import Checked, label_repeats
 from schoolmart.sources.extracts import ACTIVE, ACTIVE_FLAG, INACTIVE, LINE_NO, SCHOOL_CODE
 from schoolmart.warehouse.tables import DIM_PROVINCE, DIM_SCHOOL, DIM_TIME, Table
 
@@ -25,9 +25,9 @@ PLACEHOLDER = {
 }
 
 
-def check_constraints(rows: DataFrame, table: Table) -> DataFrame:
+def check_constraints(rows: DataFrame, table: Table) -> Checked:
     """Check source rows against a table's required columns and length limits."""
-    return check_values(rows, table.required, table.limits)
+    return Checked.of(rows).require(table.required).limit_lengths(table.limits)
 
 
 def mark_active(registry: DataFrame) -> DataFrame:
@@ -35,21 +35,34 @@ def mark_active(registry: DataFrame) -> DataFrame:
     return registry.withColumn(ACTIVE_FLAG, F.lit(ACTIVE))
 
 
-def repair_registry(registry: DataFrame, enrollment: DataFrame) -> DataFrame:
-    """Add an inactive placeholder for every enrolled school that the registry lacks.
+def placeholders(registry: DataFrame, enrollment: DataFrame) -> DataFrame:
+    """An inactive stand-in for every enrolled school that the registry lacks.
 
     Schools close or merge between an enrollment year and the registry's. Without a placeholder
     their students would drop out of every join.
     """
-    placeholders = missing_keys(enrollment, registry, SCHOOL_CODE).withColumns(
-        {name: F.lit(value) for name, value in PLACEHOLDER.items()}
-    )
-    return union_all([mark_active(registry), placeholders])
+    values = {name: F.lit(value) for name, value in PLACEHOLDER.items()}
+    return missing_keys(enrollment, registry, SCHOOL_CODE).withColumns(values)
 
 
-def school_candidates(flagged_registry: DataFrame, position: str = LINE_NO) -> DataFrame:
-    """Every registry row. Only a code's first row can load; no later one stands in if it fails."""
-    return check_constraints(check_unique(flagged_registry, SCHOOL_CODE, position), DIM_SCHOOL)
+def repair_registry(registry: DataFrame, enrollment: DataFrame) -> DataFrame:
+    """All registry rows, flagged as active, and the :func:`placeholders`."""
+    return union_all([mark_active(registry), placeholders(registry, enrollment)])
+
+
+def school_candidates(
+    registry: DataFrame, enrollment: DataFrame | None = None, position: str = LINE_NO
+) -> Checked:
+    """Every registry row and, given the ``enrollment``, the placeholders that it calls for.
+
+    Only a code's first row can load, and no later one stands in if it fails.
+    """
+    flagged = registry if ACTIVE_FLAG in registry.columns else mark_active(registry)
+    parts = [label_repeats(check_constraints(flagged, DIM_SCHOOL).labelled(), SCHOOL_CODE, position)]
+    if enrollment is not None:
+        code_limit = {SCHOOL_CODE: DIM_SCHOOL.limits[SCHOOL_CODE]}
+        parts.append(Checked.of(placeholders(registry, enrollment)).limit_lengths(code_limit).labelled())
+    return Checked.of(union_all(parts))
 
 
 def school_years(*extracts: DataFrame) -> DataFrame:
@@ -58,7 +71,7 @@ def school_years(*extracts: DataFrame) -> DataFrame:
     return distinct_keys(years, "annoscolastico")
 
 
-def time_candidates(*extracts: DataFrame) -> DataFrame:
+def time_candidates(*extracts: DataFrame) -> Checked:
     """One row per school year, with the calendar years that it spans."""
     begins = start_year("annoscolastico")
     years = school_years(*extracts).withColumns({"anno_inizio": begins, "anno_fine": begins + 1})
@@ -74,7 +87,7 @@ def province_regions(staff: DataFrame, registry: DataFrame) -> DataFrame:
     return distinct_keys(staff, "provincia").join(listed, "provincia", "left")
 
 
-def province_candidates(staff: DataFrame, registry: DataFrame) -> DataFrame:
+def province_candidates(staff: DataFrame, registry: DataFrame) -> Checked:
     """One row per staff province, with the first region listed for it that fits the column.
 
     Placeholders have no line number and so never supply a region.

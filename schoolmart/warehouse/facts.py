@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart.functions.arithmetic import hundredths_to_rate, rounded_quotient
-from schoolmart.operators.validation import accepted, check_foreign_key, reject_where
+from schoolmart.operators.validation import Checked
 from schoolmart.warehouse.dimensions import check_constraints
 from schoolmart.warehouse.tables import (
     COST_FACTS,
@@ -21,23 +21,28 @@ from schoolmart.warehouse.tables import (
 
 KnownKeys = Mapping[Dimension, DataFrame]
 
+UNKNOWN_FUND = "unknown_fund"
 
-def check_fact(rows: DataFrame, fact: Fact, known: KnownKeys) -> DataFrame:
-    """Check source rows against a fact's constraints and its foreign keys to ``known`` keys."""
-    checked = check_constraints(rows, fact)
+
+def check_keys(checked: Checked, fact: Fact, known: KnownKeys) -> Checked:
+    """Add the checks of those foreign keys of a fact whose dimension is among the ``known``."""
     for column, dimension in fact.foreign_keys.items():
         if dimension in known:
-            checked = check_foreign_key(
-                checked, fact.source_of(column), known[dimension], dimension.unknown_reason
-            )
+            source = fact.source_of(column)
+            checked = checked.foreign_key(source, known[dimension], dimension.unknown_reason)
     return checked
 
 
-def check_cost_lines(lines: DataFrame, known: KnownKeys) -> DataFrame:
+def check_fact(rows: DataFrame, fact: Fact, known: KnownKeys) -> Checked:
+    """Check source rows against a fact's required columns, length limits and foreign keys."""
+    return check_keys(check_constraints(rows, fact), fact, known)
+
+
+def check_cost_lines(lines: DataFrame, known: KnownKeys) -> Checked:
     """Check cost lines of all funds at once. A line that belongs to no table is ``unknown_fund``."""
     routed = F.coalesce(F.col("tipo_fondo").isin(*COST_FACTS), F.lit(False))
     any_cost_fact = next(iter(COST_FACTS.values()))
-    return check_fact(reject_where(lines, unknown_fund=~routed), any_cost_fact, known)
+    return check_fact(Checked.of(lines).reject(UNKNOWN_FUND, ~routed).labelled(), any_cost_fact, known)
 
 
 def _percent_in_hundredths(part: Column, whole: Column) -> Column:
@@ -67,7 +72,7 @@ def project_rates() -> dict[str, Column]:
 _COMPUTED = {FACT_STAFF: staff_measures, FACT_EU_PROJECTS: project_rates}
 
 
-def conform(checked: DataFrame, table: Table) -> DataFrame:
-    """The accepted rows as the table stores them, apart from the id."""
-    rows = accepted(checked).select(*table.renamed())
+def conform(accepted: DataFrame, table: Table) -> DataFrame:
+    """Accepted source rows as the table stores them, apart from the id."""
+    rows = accepted.selectExpr(*table.renamed)
     return rows.withColumns(_COMPUTED[table]()) if table in _COMPUTED else rows

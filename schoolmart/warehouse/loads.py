@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart.operators.numbering import number_by_position, number_sorted, number_unordered
-from schoolmart.operators.validation import REASON, rejected
+from schoolmart.operators.validation import REASON, Checked
 from schoolmart.parallel import run_together
 from schoolmart.sources.extracts import (
+    ACTIVE_FLAG,
     ENROLLMENT,
     EU_COST_LINES,
     EU_PROJECTS,
-    FLAGGED_REGISTRY,
     LINE_NO,
     REGISTRY,
     STAFF,
@@ -59,7 +59,7 @@ def number_new_members(dimension: Dimension, stored: DataFrame, rows: DataFrame)
 
 
 def insert_if_absent(
-    warehouse: Warehouse, dimension: Dimension, candidates: DataFrame, source: str | None
+    warehouse: Warehouse, dimension: Dimension, candidates: Checked, source: str | None
 ) -> None:
     """Add the accepted candidates that have a new key. Stored rows never change.
 
@@ -68,10 +68,10 @@ def insert_if_absent(
 
     def insert() -> None:
         warehouse.recover(dimension)
-        rows = conform(candidates, dimension)
+        rows = conform(candidates.accepted(), dimension)
         warehouse.append(dimension, number_new_members(dimension, warehouse.read(dimension), rows))
 
-    keep = [partial(warehouse.keep_rejects, source, rejected(candidates))] if source else []
+    keep = [partial(warehouse.keep_rejects, source, candidates.rejected())] if source else []
     run_together(warehouse.spark, insert, *keep)
 
 
@@ -86,9 +86,13 @@ def load_provinces(warehouse: Warehouse, staff: DataFrame, registry: DataFrame)
     insert_if_absent(warehouse, DIM_PROVINCE, candidates, PROVINCE_SOURCE)
 
 
-def load_schools(warehouse: Warehouse, repaired_registry: DataFrame) -> None:
-    """Add unseen schools and placeholders to the school dimension."""
-    candidates = dimensions.school_candidates(repaired_registry)
+def load_schools(warehouse: Warehouse, registry: DataFrame, enrollment: DataFrame) -> None:
+    """Add unseen schools to the school dimension.
+
+    A registry that has an active flag is taken as repaired. Any other gets its placeholders here.
+    """
+    repaired = ACTIVE_FLAG in registry.columns
+    candidates = dimensions.school_candidates(registry, None if repaired else enrollment)
     insert_if_absent(warehouse, DIM_SCHOOL, candidates, REGISTRY.name)
 
 
@@ -109,8 +113,8 @@ def load_fact(
     dimensions, or only those named in ``against``.
     """
     parents = [dim for dim in fact.foreign_keys.values() if against is None or dim in against]
-    checked = check_fact(rows, fact, {parent: warehouse.keys(parent) for parent in parents})
-    valid = conform(checked, fact)
+    checked = check_fact(rows, fact, {dim: warehouse.keys(dim) for dim in parents}).for_reuse()
+    valid = conform(checked.accepted(), fact)
 
     def store() -> int:
         staying = warehouse.read(fact)
@@ -125,15 +129,16 @@ def load_fact(
         write(fact, number_by_position(valid, LINE_NO, fact.id_column, after))
         return after
 
-    keep = partial(warehouse.keep_rejects, source, rejected(checked))
+    keep = partial(warehouse.keep_rejects, source, checked.rejected())
     return run_together(warehouse.spark, store, keep)[0]
 
 
 def load_cost_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Route a complete extract of cost lines into the table of each fund, replacing its rows."""
-    checked = check_cost_lines(lines, {DIM_SCHOOL: warehouse.keys(DIM_SCHOOL)})
+    checked = check_cost_lines(lines, {DIM_SCHOOL: warehouse.keys(DIM_SCHOOL)}).labelled()
     routed = checked.withColumn("_fund", F.when(F.col(REASON).isNull(), F.col("tipo_fondo")))
     numbered = number_unordered(routed, "_id", by=["_fund"])
+    rejected = numbered.where(F.isnull("_fund")).drop("_fund", "_id")
 
     def store(fund: str, fact: Fact) -> None:
         rows = numbered.where(F.col("_fund") == fund)
@@ -142,7 +147,7 @@ def load_cost_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     run_together(
         warehouse.spark,
         *[partial(store, fund, fact) for fund, fact in COST_FACTS.items()],
-        partial(warehouse.keep_rejects, EU_COST_LINES.name, rejected(numbered.drop("_fund", "_id"))),
+        partial(warehouse.keep_rejects, EU_COST_LINES.name, rejected),
     )
 
 
@@ -159,7 +164,7 @@ def load_tables(
     dimension_loads = {
         DIM_TIME: lambda: load_years(warehouse, read(STAFF), read(ENROLLMENT)),
         DIM_PROVINCE: lambda: load_provinces(warehouse, read(STAFF), read(REGISTRY)),
-        DIM_SCHOOL: lambda: load_schools(warehouse, read(FLAGGED_REGISTRY)),
+        DIM_SCHOOL: lambda: load_schools(warehouse, read(REGISTRY), read(ENROLLMENT)),
     }
     run_together(warehouse.spark, *[load for dim, load in dimension_loads.items() if dim in tables])
 

@@ -5,9 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from schoolmart.functions.arithmetic import RATE
 from schoolmart.sources.extracts import (
     ACTIVE_FLAG,
@@ -66,14 +63,15 @@ class Table:
         """The greatest length in characters of each source column."""
         return {column.source_name: column.limit for column in self.fields if column.limit}
 
+    @property
+    def renamed(self) -> list[str]:
+        """SQL expressions that select the source columns under their stored names."""
+        return [f"{column.source_name} AS {column.name}" for column in self.fields]
+
     def source_of(self, name: str) -> str:
         """The source column of a stored column."""
         return next(column.source_name for column in self.fields if column.name == name)
 
-    def renamed(self) -> list[Column]:
-        """The source columns under their stored names."""
-        return [F.col(column.source_name).alias(column.name) for column in self.fields]
-
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Dimension(Table):

@@ -53,9 +53,9 @@ def teachers_by_province(staff: DataFrame, provinces: DataFrame) -> DataFrame:
     return totals.join(provinces, "provincia", "left").select(*PLACE, YEAR, *measures)
 
 
-def students_by_school(enrollment: DataFrame, schools: DataFrame) -> DataFrame:
-    """Students per school and year, with the school's name, place and type."""
-    return school_totals(enrollment, schools, YEAR).select(
+def students_by_school(yearly_totals: DataFrame) -> DataFrame:
+    """Students with their school's name, place and type, from :func:`school_totals` by year."""
+    return yearly_totals.select(
         "codice_scuola",
         "denominazione_scuola",
         *PLACE,
@@ -83,17 +83,13 @@ def eu_funds_by_area(projects: DataFrame) -> DataFrame:
     )
 
 
-def student_teacher_ratio(enrollment: DataFrame, schools: DataFrame, staff: DataFrame) -> DataFrame:
+def student_teacher_ratio(students_view: DataFrame, staff: DataFrame) -> DataFrame:
     """Students per teacher by the schools' place and year.
 
     Teachers are known by province only. A province that the registry spells with several regions
     has several rows, each with all its teachers, so ``totale_docenti`` must not be summed.
     """
-    students = (
-        school_totals(enrollment, schools, YEAR)
-        .groupBy(*PLACE, YEAR)
-        .agg(F.sum("numero_alunni").alias("totale_studenti"))
-    )
+    students = students_view.groupBy(*PLACE, YEAR).agg(F.sum("totale_alunni").alias("totale_studenti"))
     teachers = staff.groupBy("provincia", YEAR).agg(F.sum("totale_docenti").alias("totale_docenti"))
     hundredths = rounded_quotient(F.col("totale_studenti") * 100, "totale_docenti")
     return students.join(teachers, ["provincia", YEAR], "left").select(
@@ -127,13 +123,13 @@ def publish(warehouse: Warehouse) -> None:
     A view stores no rows but remembers the tables' files, so jobs publish again after a load.
     """
     stored = {table: warehouse.read(table) for table in TABLES}
-    staff, enrollment, schools = stored[FACT_STAFF], stored[FACT_ENROLLMENT], stored[DIM_SCHOOL]
+    students = students_by_school(school_totals(stored[FACT_ENROLLMENT], stored[DIM_SCHOOL], YEAR))
     definitions = {
         **{table.name: rows for table, rows in stored.items()},
-        TEACHERS_VIEW: teachers_by_province(staff, stored[DIM_PROVINCE]),
-        STUDENTS_VIEW: students_by_school(enrollment, schools),
+        TEACHERS_VIEW: teachers_by_province(stored[FACT_STAFF], stored[DIM_PROVINCE]),
+        STUDENTS_VIEW: students,
         FUNDS_VIEW: eu_funds_by_area(stored[FACT_EU_PROJECTS]),
-        RATIO_VIEW: student_teacher_ratio(enrollment, schools, staff),
+        RATIO_VIEW: student_teacher_ratio(students, stored[FACT_STAFF]),
     }
     for name, rows in definitions.items():
         rows.createOrReplaceTempView(name)

@@ -5,8 +5,20 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-
-from schoolmart.sources.extracts import ENROLLMENT, EU_PROJECTS, REGISTRY, STAFF, Extract
+from pyspark.sql import functions as F
+
+from schoolmart.operators.dedupe import keep_first
+from schoolmart.operators.validation import REASON
+from schoolmart.sources.extracts import (
+    ACTIVE_FLAG,
+    ENROLLMENT,
+    EU_PROJECTS,
+    LINE_NO,
+    REGISTRY,
+    SCHOOL_CODE,
+    STAFF,
+    Extract,
+)
 from schoolmart.warehouse import dimensions
 from schoolmart.warehouse.facts import check_fact, conform
 from schoolmart.warehouse.tables import (
@@ -37,37 +49,52 @@ class VirtualStar:
     def years(self) -> DataFrame:
         """The rows of the time dimension."""
         candidates = dimensions.time_candidates(self._read(STAFF), self._read(ENROLLMENT))
-        return conform(candidates, DIM_TIME)
+        return conform(candidates.accepted(), DIM_TIME)
 
     @cached_property
     def provinces(self) -> DataFrame:
         """The rows of the province dimension."""
         candidates = dimensions.province_candidates(self._read(STAFF), self._read(REGISTRY))
-        return conform(candidates, DIM_PROVINCE)
+        return conform(candidates.accepted(), DIM_PROVINCE)
 
     @cached_property
     def schools(self) -> DataFrame:
         """The rows of the school dimension, placeholders included."""
-        repaired = dimensions.repair_registry(self._read(REGISTRY), self._read(ENROLLMENT))
-        return conform(dimensions.school_candidates(repaired), DIM_SCHOOL)
+        candidates = dimensions.school_candidates(self._read(REGISTRY), self._read(ENROLLMENT))
+        return conform(candidates.accepted(), DIM_SCHOOL)
 
     @cached_property
     def staff(self) -> DataFrame:
         """The rows of the staff fact. Its dimensions come from these very rows, so its keys hold."""
-        return conform(check_fact(self._read(STAFF), FACT_STAFF, {}), FACT_STAFF)
-
-    @cached_property
-    def enrollment(self) -> DataFrame:
-        """The rows of the enrollment fact before the school check.
-
-        Read it through ``views.school_totals``, whose join makes that check on the sums instead of
-        on every row.
-        """
-        return conform(check_fact(self._read(ENROLLMENT), FACT_ENROLLMENT, {}), FACT_ENROLLMENT)
+        return conform(check_fact(self._read(STAFF), FACT_STAFF, {}).accepted(), FACT_STAFF)
 
     @cached_property
     def projects(self) -> DataFrame:
         """The rows of the EU project fact."""
         known = {DIM_SCHOOL: self.schools.select(DIM_SCHOOL.key)}
         checked = check_fact(self._read(EU_PROJECTS), FACT_EU_PROJECTS, known)
-        return conform(checked, FACT_EU_PROJECTS)
+        return conform(checked.accepted(), FACT_EU_PROJECTS)
+
+    def school_totals(self, *grain: str) -> DataFrame:
+        """What ``views.school_totals`` gives for the loaded tables, in one scan of each extract.
+
+        The school key is checked on the sums instead of on every row, and a sum that finds no
+        registry row is by that very fact a placeholder's.
+        """
+        rows = conform(check_fact(self._read(ENROLLMENT), FACT_ENROLLMENT, {}).accepted(), FACT_ENROLLMENT)
+        totals = rows.groupBy(F.col(DIM_SCHOOL.key).alias(SCHOOL_CODE), *grain).agg(
+            F.sum("numero_alunni").alias("numero_alunni")
+        )
+        registry = dimensions.check_constraints(dimensions.mark_active(self._read(REGISTRY)), DIM_SCHOOL)
+        listed = keep_first(registry.labelled(), SCHOOL_CODE, LINE_NO)
+        unlisted = F.isnull(ACTIVE_FLAG)
+        stand_ins = {
+            name: F.when(unlisted, value).otherwise(F.col(name))
+            for name, value in dimensions.PLACEHOLDER.items()
+        }
+        return (
+            totals.join(listed, SCHOOL_CODE, "left")
+            .where(F.isnull(REASON))
+            .withColumns(stand_ins)
+            .selectExpr(*DIM_SCHOOL.renamed, *grain, "numero_alunni")
+        )
