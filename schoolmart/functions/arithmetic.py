@@ -43,21 +43,12 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return ratio(as_column(part) * F.lit(100).cast("bigint"), whole)
 
 
-def rounded_quotient(dividend: Column | str, divisor: Column | str) -> Column:
-    """Quotient to the nearest integer, halves away from zero; null unless the divisor is positive.
+def rounded_ratio(dividend: Column | str, divisor: Column | str) -> Column:
+    """The exact quotient to two places, halves away from zero; null unless the divisor is positive.
 
-    Only integer division is used. In floating point 14.375 can come out just below the half.
+    The last digit is decided by a remainder, because in floating point 14.375 can come out just
+    below the half. Integer arguments give a double, decimal arguments a decimal.
     """
     dividend, divisor = as_column(dividend), positive(divisor)
-    half_step = F.when(dividend < 0, -divisor).otherwise(divisor)
-    return F.call_function("div", dividend * 2 + half_step, divisor * 2)
-
-
-def hundredths_to_rate(hundredths: Column) -> Column:
-    """Turn a whole number of hundredths into a decimal with two places."""
-    return (hundredths.cast("decimal(20,0)") / 100).cast(RATE)
-
-
-def mean_hundredths(hundredths: Column) -> Column:
-    """Aggregate: the exact mean of whole numbers, rounded like :func:`rounded_quotient`."""
-    return rounded_quotient(F.sum(hundredths), F.count(hundredths))
+    shifted = dividend * 200 + F.when(dividend < 0, -divisor).otherwise(divisor)
+    return (shifted - shifted % (divisor * 2)) / (divisor * 200)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolmart.operators.frames import union_labelled
+from schoolmart.operators.frames import empty_frame, union_labelled
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import TABLES, Table
 
@@ -28,9 +28,11 @@ def inspect(warehouse: Warehouse) -> DataFrame:
 
 
 def _steps(warehouse: Warehouse, table: Table) -> DataFrame:
+    if not warehouse.exists(table):
+        return empty_frame(warehouse.spark, "folder_year int, backwards boolean")
     nulls_last = [part for name in table.sort_by for part in (F.isnull(name), F.col(name))]
     year = F.col(table.year_column) if table.year_column else F.lit(None).cast("int")
-    rows = warehouse.spark.read.schema(table.schema).parquet(warehouse.path(table)).select(
+    rows = warehouse.read(table).select(
         year.alias("folder_year"),
         F.xxhash64("_metadata.file_path").alias("file"),
         "_metadata.row_index",

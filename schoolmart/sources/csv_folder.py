@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from schoolmart.functions.parsing import csv_fields
+from schoolmart.functions.parsing import csv_fields, to_integer
 from schoolmart.operators.numbering import number_segments
 from schoolmart.sources.csv_binding import bind_fields
 from schoolmart.sources.extracts import LINE_NO, Extract
@@ -45,11 +45,13 @@ def read_csv(
 ) -> DataFrame:
     """Read an export of :func:`write_csv` by header name, with the types of a DDL ``schema``."""
     text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    columns = [
-        F.col(f"`{_header(field.name, headers)}`").cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(schema)
-    ]
-    return text.select(*columns)
+
+    def typed(field: StructField) -> Column:
+        value = F.col(f"`{_header(field.name, headers)}`")
+        converted = to_integer(value) if field.dataType == IntegerType() else value.cast(field.dataType)
+        return converted.alias(field.name)
+
+    return text.select(*map(typed, StructType.fromDDL(schema)))
 
 
 def scan_extract(

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolmart.functions.arithmetic import hundredths_to_rate, rounded_quotient
+from schoolmart.functions.arithmetic import RATE, rounded_ratio
 from schoolmart.operators.validation import Checked
 from schoolmart.warehouse.dimensions import check_constraints
 from schoolmart.warehouse.tables import (
@@ -45,27 +45,24 @@ def check_cost_lines(lines: DataFrame, known: KnownKeys) -> Checked:
     return check_fact(Checked.of(lines).reject(UNKNOWN_FUND, ~routed).labelled(), any_cost_fact, known)
 
 
-def _percent_in_hundredths(part: Column, whole: Column) -> Column:
-    """The stored rates are 0, not null, where there is nothing to take a share of."""
-    return F.when(whole > 0, rounded_quotient(part * 10_000, whole)).otherwise(0)
+def _stored_rate(part: Column, whole: Column) -> Column:
+    """A percentage to two places that is 0, not null, where there is nothing to take a share of."""
+    return F.when(whole > 0, rounded_ratio(part * 100, whole)).otherwise(0)
 
 
 def staff_measures() -> dict[str, Column]:
-    """A staff row's teachers, and the share of women to two places."""
+    """A staff row's teachers and its share of women."""
     women = F.col("docenti_femmine").cast("bigint")
     teachers = F.col("docenti_maschi") + women
-    return {"totale_docenti": teachers, "perc_femmine": _percent_in_hundredths(women, teachers) / 100}
+    return {"totale_docenti": teachers, "perc_femmine": _stored_rate(women, teachers)}
 
 
 def project_rates() -> dict[str, Column]:
-    """A project's disbursed and certified amounts in percent of the authorised, to two places."""
+    """A project's disbursed and certified amounts as shares of the authorised amount."""
     authorised = F.col("importo_autorizzato")
     return {
-        rate: hundredths_to_rate(_percent_in_hundredths(F.col(amount), authorised))
-        for rate, amount in (
-            ("perc_erogato", "importo_erogato"),
-            ("perc_certificato", "importo_certificato"),
-        )
+        f"perc_{stage}": _stored_rate(F.col(f"importo_{stage}"), authorised).cast(RATE)
+        for stage in ("erogato", "certificato")
     }
 
 

@@ -39,6 +39,10 @@ class Warehouse:
         """The table's folder."""
         return files.join(self.location, table.name)
 
+    def exists(self, table: Table) -> bool:
+        """Whether the table has ever been written."""
+        return files.exists(self.spark, self.path(table))
+
     def read(self, table: Table) -> DataFrame:
         """The stored rows as of now. A table that was never written reads as empty.
 
@@ -46,7 +50,7 @@ class Warehouse:
         """
         if self._half_rewritten(table):
             return self._scan(table, self._pending(table))
-        if not files.exists(self.spark, self.path(table)):
+        if not self.exists(table):
             return empty_frame(self.spark, table.schema)
         return self._scan(table, self.path(table))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolmart.functions.arithmetic import hundredths_to_rate, mean_hundredths, rounded_quotient
+from schoolmart.functions.arithmetic import RATE, rounded_ratio
 from schoolmart.operators.ranking import top
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import (
@@ -42,12 +42,12 @@ def school_totals(enrollment: DataFrame, schools: DataFrame, *grain: str) -> Dat
 
 def teachers_by_province(staff: DataFrame, provinces: DataFrame) -> DataFrame:
     """Teachers per province and year. The female share is the plain mean of the rows' shares."""
-    share = F.rint(F.col("perc_femmine") * 100).cast("bigint")
+    hundredths = F.rint(F.col("perc_femmine") * 100).cast("bigint")
     measures = {
         "totale_docenti": F.sum("totale_docenti"),
         "totale_femmine": F.sum("docenti_femmine"),
         "totale_maschi": F.sum("docenti_maschi"),
-        "media_perc_femmine": mean_hundredths(share) / 100,
+        "media_perc_femmine": rounded_ratio(F.sum(hundredths), F.count(hundredths) * 100),
     }
     totals = staff.groupBy("provincia", YEAR).agg(*[m.alias(name) for name, m in measures.items()])
     return totals.join(provinces, "provincia", "left").select(*PLACE, YEAR, *measures)
@@ -72,7 +72,7 @@ def eu_funds_by_area(projects: DataFrame) -> DataFrame:
         for stage in ("autorizzato", "erogato", "certificato")
     ]
     rates = [
-        hundredths_to_rate(mean_hundredths(F.col(rate) * 100)).alias(f"media_{rate}")
+        rounded_ratio(F.sum(rate), F.count(rate)).cast(RATE).alias(f"media_{rate}")
         for rate in FACT_EU_PROJECTS.computed
     ]
     return projects.groupBy("tipo_fondo", "descrizione_area_territoriale", "anno_avviso").agg(
@@ -91,9 +91,9 @@ def student_teacher_ratio(students_view: DataFrame, staff: DataFrame) -> DataFra
     """
     students = students_view.groupBy(*PLACE, YEAR).agg(F.sum("totale_alunni").alias("totale_studenti"))
     teachers = staff.groupBy("provincia", YEAR).agg(F.sum("totale_docenti").alias("totale_docenti"))
-    hundredths = rounded_quotient(F.col("totale_studenti") * 100, "totale_docenti")
+    per_teacher = rounded_ratio("totale_studenti", "totale_docenti")
     return students.join(teachers, ["provincia", YEAR], "left").select(
-        *students.columns, "totale_docenti", (hundredths / 100).alias("ratio_studenti_docenti")
+        *students.columns, "totale_docenti", per_teacher.alias("ratio_studenti_docenti")
     )
 
 

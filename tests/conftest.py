@@ -9,14 +9,15 @@ from pyspark.sql import SparkSession
 
 from schoolmart.session import build_session, session_settings
 from schoolmart.warehouse.store import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_extracts
+from tests.support import write_extracts
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -56,3 +57,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_extracts())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("empty"), {})
