@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from schoolmart.functions.arithmetic import positive, ratio, total
 from schoolmart.functions.school_year import start_year
+from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.frames import without_nulls
 from schoolmart.operators.reconcile import flag_orphans
 from schoolmart.parallel import run_together
@@ -83,7 +84,7 @@ def score_schools(enrollment: DataFrame, registry: DataFrame, folds: int = 5) ->
     """
     histories = _histories(enrollment)
     schools = materialize(
-        flag_orphans(histories, registry, SCHOOL_CODE).select(
+        flag_orphans(histories, distinct_keys(registry, SCHOOL_CODE), SCHOOL_CODE).select(
             *histories.columns,
             F.col("orphan").alias("vanished"),
             ratio("students", F.greatest("years_seen", F.lit(1))).alias("mean_students"),

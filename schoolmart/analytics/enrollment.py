@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolmart.analytics.registry import with_province
+from schoolmart.analytics.registry import registered_schools, with_province
 from schoolmart.functions.arithmetic import percent, positive, ratio, total
 from schoolmart.functions.school_year import start_year
+from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.frames import without_nulls
+from schoolmart.operators.joins import lookup_join
 from schoolmart.operators.ranking import rank_categories, top
+from schoolmart.operators.sizing import measured
 from schoolmart.sources.extracts import LINE_NO, SCHOOL_CODE
 
 GRAIN = ("annoscolastico", SCHOOL_CODE, "ordinescuola", "annocorso", "fasciaeta")
@@ -88,7 +91,7 @@ def cohort_progression(enrollment: DataFrame, registry: DataFrame) -> DataFrame:
         .where(F.col("next_students").isNotNull())
     )
     return (
-        with_province(followed, registry)
+        with_province(followed, registered_schools(registry, "provincia"))
         .groupBy("provincia", "ordinescuola", "start_year", "annocorso")
         .agg(
             F.count("*").alias("classes"),
@@ -124,3 +127,24 @@ def trend_forecast(enrollment: DataFrame, min_years: int = 3) -> DataFrame:
 
 def _flush_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) < 1e-9, 0.0).otherwise(value)
+
+
+def restatement_changes(enrollment: DataFrame, feed: DataFrame) -> DataFrame:
+    """The schools whose students differ between the extract and the feed, in the years both cover.
+
+    Shows what replacing those years would do. A school is ``added``, ``dropped`` or ``changed``.
+    """
+    year = "annoscolastico"
+    records = feed.select("record_id", year, SCHOOL_CODE, "alunni").distinct()
+    shared_years = measured(distinct_keys(enrollment, year).join(distinct_keys(feed, year), year, "left_semi"))
+    before, after = (
+        students_by(lookup_join(rows, shared_years, year, "left_semi"), year, SCHOOL_CODE)
+        for rows in (enrollment, records)
+    )
+    old, new = F.col("students"), F.col("restated_students")
+    outcome = F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("changed")
+    return (
+        before.join(after.withColumnRenamed("students", "restated_students"), [year, SCHOOL_CODE], "full")
+        .where(~old.eqNullSafe(new))
+        .withColumns({"student_change": F.zeroifnull(new) - F.zeroifnull(old), "outcome": outcome})
+    )

@@ -19,14 +19,13 @@ def registered_schools(registry: DataFrame, *columns: str) -> DataFrame:
     return keep_first(registry, SCHOOL_CODE, LINE_NO).select(SCHOOL_CODE, *columns)
 
 
-def with_province(per_school: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add ``provincia`` to rows that are already summed to a few per school.
+def with_province(per_school: DataFrame, schools: DataFrame) -> DataFrame:
+    """Add ``provincia`` from :func:`registered_schools` to rows already summed to a few per school.
 
     An unregistered school is ``NON DISPONIBILE``; a registered one keeps even a null province.
     """
-    schools = registered_schools(registry, "provincia").withColumn("_registered", F.lit(True))
     province = F.when(F.col("_registered"), F.col("provincia")).otherwise(NOT_AVAILABLE)
-    placed = per_school.join(schools, SCHOOL_CODE, "left")
+    placed = per_school.join(schools.withColumn("_registered", F.lit(True)), SCHOOL_CODE, "left")
     return placed.withColumn("provincia", province).drop("_registered")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from schoolmart.analytics.enrollment import yearly_students
 from schoolmart.analytics.registry import registered_schools
+from schoolmart.functions.arithmetic import positive, ratio, total
 from schoolmart.functions.geography import strip_white_space
 from schoolmart.operators.dedupe import distinct_keys, keep_first
 from schoolmart.operators.frames import union_all, without_nulls
@@ -28,6 +29,7 @@ from schoolmart.operators.nearest import neighbours
 from schoolmart.operators.reconcile import missing_keys
 from schoolmart.scratch import materialize
 from schoolmart.sources.extracts import SCHOOL_CODE
+from schoolmart.warehouse.views import YEAR
 
 RULES = ("same_code", "same_type", "same_territory")
 
@@ -111,3 +113,30 @@ def suggest_successors(enrollment: DataFrame, registry: DataFrame, feed: DataFra
     preference = ["rule", "code_distance", F.desc("successor_gain"), "successor_code"]
     best = keep_first(options, SCHOOL_CODE, *preference).drop("rule")
     return vanished.drop(*RULES, "serial").join(best, SCHOOL_CODE, "left")
+
+
+def ratio_with_successors(students_view: DataFrame, staff: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Students per teacher by province and year, without and with the students of vanished schools.
+
+    Those students count for their suggested successor's province. Unlike the warehouse's ratio view
+    this has one row per province, however its region is spelled.
+    """
+    moves = without_nulls(suggestions, "provincia").select(
+        F.col(SCHOOL_CODE).alias("codice_scuola"), F.col("provincia").alias("moved_to")
+    )
+    students = (
+        students_view.join(moves, "codice_scuola", "left")
+        .groupBy(F.coalesce("moved_to", "provincia").alias("provincia"), YEAR)
+        .agg(
+            total(F.when(F.isnull("moved_to"), F.col("totale_alunni"))).alias("own_students"),
+            total(F.when(F.isnotnull("moved_to"), F.col("totale_alunni"))).alias("recovered_students"),
+        )
+    )
+    teachers = staff.groupBy("provincia", YEAR).agg(F.sum("totale_docenti").alias("teachers"))
+    everyone = F.col("own_students") + F.col("recovered_students")
+    return students.join(teachers, ["provincia", YEAR], "left").withColumns(
+        {
+            "ratio_before": ratio("own_students", positive("teachers")),
+            "ratio_after": ratio(everyone, positive("teachers")),
+        }
+    )

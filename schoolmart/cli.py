@@ -16,6 +16,7 @@ from schoolmart.jobs import (
     end_to_end,
     eu_funds_load,
     ingest,
+    integrity,
     layout,
     parquet_extracts,
     preflight,
@@ -25,10 +26,10 @@ from schoolmart.jobs import (
     warehouse_reset,
 )
 from schoolmart.jobs.reporting import log
-from schoolmart.operators.profiling import row_counts
+from schoolmart.operators.profiling import profile_columns, row_counts
 from schoolmart.plans import named_queries
 from schoolmart.session import build_session
-from schoolmart.sources import csv_text, files, jdbc
+from schoolmart.sources import csv_folder, csv_text, files, jdbc
 from schoolmart.sources.extracts import (
     ENROLLMENT_FEED,
     EU_COST_LINES,
@@ -56,6 +57,7 @@ _ARGUMENTS = {
     "delivery": {"help": "folder with subfolders staff, enrollment or registry of CSV files"},
     "inbox": {"help": "folder in which Parquet deliveries arrive"},
     "state": {"help": "folder of the stream's tables and checkpoint"},
+    "file": {"help": "a headered CSV file, or a folder of them"},
     "url": {"help": "JDBC URL of the database"},
     "statement": {"help": "Spark SQL over the warehouse's tables and views"},
     "name": {"help": "one of the queries that 'list' shows", "choices": named_queries(), "metavar": "name"},
@@ -66,6 +68,7 @@ _ARGUMENTS = {
     },
     "--clustered": {"action": "store_true", "help": "give the files separate key ranges"},
     "--append": {"action": "store_true", "help": "add the rows instead of replacing their years"},
+    "--all": {"action": "store_true", "help": "all eight tables, and the four views as tables"},
     "--user": {"help": f"database user; the password is taken from ${PASSWORD_VARIABLE}"},
     "--connections": {"type": int, "default": 16, "help": "most connections to open at once"},
     "--every": {"help": "keep running with this pause, such as '5 minutes'; else stop when done"},
@@ -86,6 +89,19 @@ def _command(name: str, *arguments: str) -> Callable[[Action], Action]:
     return register
 
 
+@_command("profile", "file", "--single-line")
+def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the inferred type, filled values and distinct values of each column of any CSV file."""
+    rows = scratch.materialize(csv_folder.read_unfamiliar(spark, args.file, args.multiline))
+    return profile_columns({args.file: rows}).drop("table_name")
+
+
+@_command("import-csv", "raw", "extracts", "--single-line")
+def _import_csv(spark: SparkSession, args: Namespace) -> None:
+    """Convert the raw CSV files to Parquet extracts for the named queries."""
+    parquet_extracts.import_raw(spark, args.raw, args.extracts, args.multiline)
+
+
 @_command("analyse-staff", "raw", "cleaned", "--single-line")
 def _analyse_staff(spark: SparkSession, args: Namespace) -> None:
     """Profile the staff extract and export it with three summaries."""
@@ -168,6 +184,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return row_counts({f"{name} {kind}": rows for name in stored for kind, rows in vars(stored[name]).items()})
 
 
+@_command("audit", "warehouse")
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check the stored tables against their keys and constraints."""
+    return integrity.audit(Warehouse(spark, args.warehouse))
+
+
 @_command("recluster", "warehouse")
 def _recluster(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite fragmented tables into sorted files with separate key ranges."""
@@ -177,12 +199,13 @@ def _recluster(spark: SparkSession, args: Namespace) -> DataFrame:
     return layout.inspect(warehouse)
 
 
-@_command("export-db", "warehouse", "url", "--user", "--connections")
+@_command("export-db", "warehouse", "url", "--all", "--user", "--connections")
 def _export_db(spark: SparkSession, args: Namespace) -> DataFrame:
     """Deliver schools and enrollment to a relational database."""
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     database = jdbc.Database(args.url, {k: v for k, v in login.items() if v}, args.connections)
-    return database_export.run(Warehouse(spark, args.warehouse), database)
+    names = database_export.EVERYTHING if args.all else database_export.SCHOOLS_AND_ENROLLMENT
+    return database_export.run(Warehouse(spark, args.warehouse), database, names)
 
 
 def _follow(job: StreamJob, args: Namespace) -> None:

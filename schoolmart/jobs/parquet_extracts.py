@@ -1,4 +1,4 @@
-"""Jobs that start from a folder of Parquet extracts: load it, or hand it over as CSV."""
+"""Jobs around a folder of Parquet extracts: fill it from CSV, load it, or hand it over as CSV."""
 
 from __future__ import annotations
 
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from schoolmart import scratch
 from schoolmart.analytics.workforce import row_metrics
 from schoolmart.jobs import staff_analysis
-from schoolmart.jobs.csv_layout import cleaned_path, raw_path
+from schoolmart.jobs.csv_layout import cleaned_path, raw_path, require
 from schoolmart.operators.sizing import use_all_cores
 from schoolmart.parallel import run_together
-from schoolmart.sources.csv_folder import write_csv
+from schoolmart.sources.csv_binding import convert_numbers
+from schoolmart.sources.csv_folder import scan_extract, write_csv
 from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, LINE_NO, REGISTRY, STAFF, Extract
 from schoolmart.warehouse.dimensions import repair_registry
 from schoolmart.warehouse.loads import load_tables
@@ -22,6 +23,18 @@ from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import DIMENSIONS, TABLES, Table
 
 
+def import_raw(spark: SparkSession, csv_folder: str, folder: str, multiline: bool = True) -> None:
+    """Convert the three raw CSV files to Parquet extracts, on which the named queries can run.
+
+    Every record is kept. One with unreadable values has nulls there and a ``reject_reason``.
+    """
+    paths = {extract: raw_path(csv_folder, extract) for extract in (STAFF, ENROLLMENT, REGISTRY)}
+    require(spark, paths.values())
+    for extract, path in paths.items():
+        rows = convert_numbers(scan_extract(spark, path, extract, multiline), extract)
+        rows.write.parquet(extract.path(folder), mode="overwrite")
+
+
 def load(warehouse: Warehouse, folder: str, tables: Collection[Table] = TABLES) -> None:
     """Load the chosen tables, repairing the registry on the way.
 

@@ -12,6 +12,9 @@ from schoolmart.analytics.registry import code_coverage, students_at_risk
 from schoolmart.functions.parsing import to_integer
 from schoolmart.jobs.csv_layout import cleaned_path, raw_path, require
 from schoolmart.jobs.reporting import Report, report
+from schoolmart.operators.frames import without_nulls
+from schoolmart.operators.ranking import top
+from schoolmart.operators.reconcile import orphan_rows
 from schoolmart.operators.validation import REASON
 from schoolmart.parallel import run_together
 from schoolmart.sources import files
@@ -25,9 +28,10 @@ class RepairError(RuntimeError):
 
 
 def run(spark: SparkSession, input_folder: str, output_folder: str, multiline: bool = True) -> Report:
-    """Repair ``school_registry.csv`` against ``enrollment.csv`` and export both, replacing earlier exports.
+    """Repair ``school_registry.csv`` against ``enrollment.csv`` and export both, replacing earlier ones.
 
-    Reports the coverage of school codes before and after, and the students that were at risk.
+    Reports the coverage of school codes before and after, the students that were at risk, and the ten
+    largest of the missing schools.
     """
     paths = {extract: raw_path(input_folder, extract) for extract in (ENROLLMENT, REGISTRY)}
     require(spark, paths.values())
@@ -44,9 +48,11 @@ def run(spark: SparkSession, input_folder: str, output_folder: str, multiline: b
         )
         write_csv(repair_registry(registry, schools), cleaned_path(output_folder, FLAGGED_REGISTRY))
         exported = read_repaired(spark, output_folder)
+        missing = orphan_rows(without_nulls(schools, SCHOOL_CODE), registry, SCHOOL_CODE)
         findings = report(
             code_coverage=code_coverage(schools, before=registry, after=exported),
             students_at_risk=students_at_risk(schools, registry),
+            largest_missing_schools=top(missing, 10, F.desc("alunni"), SCHOOL_CODE),
         )
     after = next(row for row in findings["code_coverage"] if row.stage == "after")
     if not after.passed:

@@ -68,8 +68,7 @@ def write_summaries(staff: DataFrame, folder: str) -> None:
     def export(name: str, key: str) -> None:
         by_age = key == "fasciaeta"
         summary = workforce.age_distribution(cells) if by_age else workforce.gender_by(cells, key)
-        one_file = summary.drop("rank_no").coalesce(1).sortWithinPartitions(key)
-        write_csv(one_file, files.join(folder, f"{name}.csv"), _headers(key))
+        write_csv(summary.drop("rank_no").orderBy(key), files.join(folder, f"{name}.csv"), _headers(key))
 
     run_together(staff.sparkSession, *[partial(export, *summary) for summary in SUMMARIES.items()])
 

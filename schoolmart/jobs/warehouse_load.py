@@ -46,7 +46,7 @@ def run(warehouse: Warehouse, csv_folder: str, multiline: bool = True) -> DataFr
     teachers = views.teachers_by_province(warehouse.read(FACT_STAFF), warehouse.read(DIM_PROVINCE))
     summary, _, _ = run_together(
         warehouse.spark,
-        lambda: scratch.materialize(load_summary(warehouse).coalesce(1)),
+        lambda: scratch.materialize(load_summary(warehouse)),
         lambda: views.publish(warehouse),
         lambda: report(
             top_areas=views.top_areas_by_teachers(teachers),

@@ -47,10 +47,9 @@ def key_coverage(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("passed", F.col("missing_keys") == 0)
 
 
-def flag_orphans(per_key: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Add a boolean ``orphan`` to fact rows that are already summed to a few per key."""
-    listed = distinct_keys(dimension, key).withColumn("orphan", F.lit(False))
-    return per_key.join(listed, key, "left").fillna({"orphan": True})
+def flag_orphans(per_key: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Mark as ``orphan`` the rows, already summed to a few per key, that miss the distinct ``known`` keys."""
+    return per_key.join(known.withColumn("orphan", F.lit(False)), key, "left").fillna({"orphan": True})
 
 
 def loss_severity(pct_lost: Column) -> Column:
@@ -65,7 +64,7 @@ def loss_severity(pct_lost: Column) -> Column:
 def orphan_impact(fact: DataFrame, dimension: DataFrame, key: str, measure: str) -> DataFrame:
     """One row saying how much of a measure would be lost by dropping the orphan rows."""
     per_key = fact.groupBy(key).agg(F.sum(measure).alias(measure))
-    sums = flag_orphans(per_key, dimension, key).agg(
+    sums = flag_orphans(per_key, distinct_keys(dimension, key), key).agg(
         total(measure).alias("total"),
         total(F.when(~F.col("orphan"), F.col(measure))).alias("matched"),
         total(F.when(F.col("orphan"), F.col(measure))).alias("orphaned"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolmart.analytics import closure_risk, enrollment
 from schoolmart.jobs.reporting import log
-from schoolmart.sources.extracts import ENROLLMENT, REGISTRY
+from schoolmart.sources.extracts import ENROLLMENT, ENROLLMENT_FEED, REGISTRY
 
 
 def enrollment_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,12 @@ def school_enrollment_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrollment.school_change(ENROLLMENT.read(spark, data_dir))
 
 
+def enrollment_restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schools that the later returns add, drop or change in years that were already reported."""
+    feed = ENROLLMENT_FEED.read(spark, data_dir)
+    return enrollment.restatement_changes(ENROLLMENT.read(spark, data_dir), feed)
+
+
 def cohort_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes followed into the next grade and year, showing by province where students drop away."""
     return enrollment.cohort_progression(ENROLLMENT.read(spark, data_dir), REGISTRY.read(spark, data_dir))

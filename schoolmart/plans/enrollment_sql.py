@@ -82,3 +82,17 @@ SELECT codicescuola, years_seen, if(abs(b) < 1e-9, 0, b) AS slope, forecast_year
        if(forecast < 1e-9, 0, forecast) AS forecast_students
 FROM fits
 """
+
+ENROLLMENT_RESTATEMENT_CHANGES = f"""
+SELECT annoscolastico, codicescuola, a.students, b.students AS restated_students,
+       coalesce(b.students, 0) - coalesce(a.students, 0) AS student_change,
+       CASE WHEN a.students IS NULL THEN 'added' WHEN b.students IS NULL THEN 'dropped'
+            ELSE 'changed' END AS outcome
+FROM (SELECT annoscolastico, codicescuola, {_STUDENTS} FROM enrollment GROUP BY ALL) AS a
+FULL JOIN (SELECT annoscolastico, codicescuola, {_STUDENTS}
+           FROM (SELECT DISTINCT * FROM enrollment_feed) GROUP BY ALL) AS b
+     USING (annoscolastico, codicescuola)
+WHERE codicescuola IS NOT NULL AND a.students IS DISTINCT FROM b.students
+  AND annoscolastico IN (SELECT annoscolastico FROM enrollment
+                         INTERSECT SELECT annoscolastico FROM enrollment_feed)
+"""

@@ -9,6 +9,7 @@ from schoolmart.jobs import database_export as database_job
 from schoolmart.jobs import (
     end_to_end,
     eu_funds_load,
+    integrity,
     layout,
     parquet_extracts,
     registry_repair,
@@ -97,6 +98,11 @@ def warehouse_reset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all eight tables and check the stored files against every key and constraint."""
+    return integrity.audit(parquet_extracts.trial_load(spark, data_dir, TABLES))
+
+
 def eu_funds_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three EU funding facts and account for every source row and authorised euro."""
     warehouse = parquet_extracts.trial_load(spark, data_dir, [DIM_SCHOOL])
@@ -141,7 +147,7 @@ def database_export(spark: SparkSession, data_dir: str, url: str | None = None)
     The address is ``url``, or else the setting ``spark.schoolmart.jdbc.url``. With neither, a
     database embedded in the local Spark process is used.
     """
-    warehouse = parquet_extracts.trial_load(spark, data_dir, list(database_job.BATCH_SIZES))
+    warehouse = parquet_extracts.trial_load(spark, data_dir, [DIM_SCHOOL, FACT_ENROLLMENT])
     url = url or spark.conf.get(JDBC_URL_SETTING, None)
     if url:
         return database_job.run(warehouse, jdbc.Database(url))

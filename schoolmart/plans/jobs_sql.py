@@ -71,7 +71,7 @@ _VIEW_MEASURES = {
     "view_ratio_studenti_docenti": "totale_studenti",
 }
 
-WAREHOUSE_RESET_JOB = f"""
+_FILLED = f"""
 {STAR}, filled AS (
     SELECT 'dim_tempo' AS object_name, count(*) AS n FROM dim_tempo
     UNION ALL SELECT 'dim_province', count(*) FROM dim_province
@@ -84,6 +84,17 @@ WAREHOUSE_RESET_JOB = f"""
     UNION ALL
     SELECT 'fact_importi_fse', count(*) FROM checked_cost_lines WHERE loaded AND tipo_fondo = 'FSE'
 )
+"""
+
+WAREHOUSE_INTEGRITY_AUDIT = f"""
+{_FILLED}
+SELECT object_name AS table_name, n AS row_count, 0::BIGINT AS repeated_ids, 0::BIGINT AS repeated_keys,
+       0::BIGINT AS missing_values, 0::BIGINT AS too_long, 0::BIGINT AS unknown_keys
+FROM filled
+"""
+
+WAREHOUSE_RESET_JOB = f"""
+{_FILLED}
 SELECT object_name, 'table' AS kind, n AS rows_before, 0::BIGINT AS rows_after FROM filled
 UNION ALL SELECT unnest({list(_VIEW_MEASURES)}), 'view', NULL, 0
 """

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolmart.analytics import dashboards
+from schoolmart.analytics import dashboards, successors
+from schoolmart.plans.registry import closed_school_successor_match
 from schoolmart.warehouse import views
 from schoolmart.warehouse.virtual import VirtualStar
 
@@ -31,6 +32,13 @@ def student_teacher_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.student_teacher_ratio(students_by_school(spark, data_dir), staff)
 
 
+def ratio_with_recovered_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students per teacher by province once vanished schools' students follow their successors."""
+    suggestions = closed_school_successor_match(spark, data_dir)
+    staff = VirtualStar(spark, data_dir).staff
+    return successors.ratio_with_successors(students_by_school(spark, data_dir), staff, suggestions)
+
+
 def top_areas_by_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five macro-areas with the most teachers."""
     return views.top_areas_by_teachers(teachers_by_province(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +55,12 @@ def read_csv(
     return text.select(*map(typed, StructType.fromDDL(schema)))
 
 
+def read_unfamiliar(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read any headered CSV with inferred types. For profiling only: ``00100`` becomes 100."""
+    rows = spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=True).csv(path)
+    return rows.toDF(*[re.sub(r"[.`]", "_", name) for name in rows.columns])
+
+
 def scan_extract(
     spark: SparkSession, path: str, extract: Extract, multiline: bool = True
 ) -> DataFrame:

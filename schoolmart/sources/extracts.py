@@ -37,9 +37,13 @@ class Extract:
         types = {**self.envelope, **self.columns}
         return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
+    def path(self, folder: str) -> str:
+        """Where the extract lies in a folder. It may be one Parquet file or a folder of them."""
+        return files.join(folder, f"{self.name}.parquet")
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Read ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
-        return spark.read.schema(self.schema).parquet(files.join(folder, f"{self.name}.parquet"))
+        """Read the extract from a folder with its declared schema."""
+        return spark.read.schema(self.schema).parquet(self.path(folder))
 
 
 _NUMBERED = {LINE_NO: "bigint"}

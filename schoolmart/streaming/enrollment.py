@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolmart.analytics.registry import with_province
+from schoolmart.analytics.registry import registered_schools, with_province
 from schoolmart.functions.arithmetic import percent, total
+from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.frames import empty_frame, without_nulls
 from schoolmart.operators.reconcile import flag_orphans, loss_severity
 from schoolmart.operators.validation import REASON
 from schoolmart.parallel import run_together
+from schoolmart.scratch import materialize
 from schoolmart.sources import files
 from schoolmart.sources.extracts import ENROLLMENT_FEED, LINE_NO, SCHOOL_CODE
 from schoolmart.streaming.inbox import StreamJob
@@ -79,7 +81,7 @@ class ProvinceTotals(_ReturnsJob):
 
     def __init__(self, registry: DataFrame, folder: str) -> None:
         super().__init__(registry.sparkSession, folder)
-        self._registry = registry
+        self._schools = materialize(registered_schools(registry, "provincia"))
         self._keys = ["annoscolastico", "provincia", "ordinescuola"]
         self._table = RevisedTable(
             self.spark,
@@ -95,7 +97,7 @@ class ProvinceTotals(_ReturnsJob):
             .groupBy("annoscolastico", SCHOOL_CODE, "ordinescuola")
             .agg(F.count("*").alias("records"), total("alunni").alias("students"))
         )
-        added = with_province(per_school, self._registry).groupBy(*self._keys)
+        added = with_province(per_school, self._schools).groupBy(*self._keys)
         sums = [F.sum(name).alias(name) for name in ("records", "students")]
         self._table.merge(batch_id, added.agg(*sums), F.sum)
 
@@ -112,7 +114,7 @@ class DailyOrphanImpact(_ReturnsJob):
 
     def __init__(self, registry: DataFrame, folder: str) -> None:
         super().__init__(registry.sparkSession, folder)
-        self._registry = registry
+        self._schools = materialize(distinct_keys(registry, SCHOOL_CODE))
         self._table = RevisedTable(
             self.spark,
             files.join(folder, "days"),
@@ -125,7 +127,7 @@ class DailyOrphanImpact(_ReturnsJob):
             F.count("*").alias("records"), total("alunni").alias("students")
         )
         added = (
-            flag_orphans(per_school, self._registry, SCHOOL_CODE)
+            flag_orphans(per_school, self._schools, SCHOOL_CODE)
             .groupBy("sent_day")
             .agg(
                 F.sum("records").alias("records"),

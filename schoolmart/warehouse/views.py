@@ -117,19 +117,23 @@ def top_province_years(teachers_view: DataFrame, k: int = 5) -> DataFrame:
     return top(rows, k, F.desc("totale_docenti"), "provincia", YEAR)
 
 
-def publish(warehouse: Warehouse) -> None:
-    """Make the tables and views queryable by name in this session, replacing earlier definitions.
-
-    A view stores no rows but remembers the tables' files, so jobs publish again after a load.
-    """
+def relations(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The stored dimensions and facts and the views over them, in that order, by name."""
     stored = {table: warehouse.read(table) for table in TABLES}
     students = students_by_school(school_totals(stored[FACT_ENROLLMENT], stored[DIM_SCHOOL], YEAR))
-    definitions = {
+    return {
         **{table.name: rows for table, rows in stored.items()},
         TEACHERS_VIEW: teachers_by_province(stored[FACT_STAFF], stored[DIM_PROVINCE]),
         STUDENTS_VIEW: students,
         FUNDS_VIEW: eu_funds_by_area(stored[FACT_EU_PROJECTS]),
         RATIO_VIEW: student_teacher_ratio(students, stored[FACT_STAFF]),
     }
-    for name, rows in definitions.items():
+
+
+def publish(warehouse: Warehouse) -> None:
+    """Make the :func:`relations` queryable by name in this session, replacing earlier definitions.
+
+    A view stores no rows but remembers the tables' files, so publish again after every load.
+    """
+    for name, rows in relations(warehouse).items():
         rows.createOrReplaceTempView(name)

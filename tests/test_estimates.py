@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from schoolmart.analytics import closure_risk, successors
 from schoolmart.analytics.registry import registered_schools
-from schoolmart.plans import profiling, workforce
+from schoolmart.plans import profiling, views, workforce
 from schoolmart.sources.extracts import ENROLLMENT, ENROLLMENT_FEED, REGISTRY
 from tests.support import assert_same_result, frame, rows_of, run_sql
 
@@ -164,3 +164,16 @@ def test_successors_recover_the_province_of_schools_hidden_from_the_registry(spa
     pairs = rows_of(suggested.join(truth, "codicescuola"), "provincia", "true_province")
     assert len(pairs) > 100
     assert sum(found == true for found, true in pairs) / len(pairs) > 0.95
+
+
+def test_recovering_students_only_moves_them_out_of_the_placeholders(spark, medium_data):
+    def by_province(rows, column):
+        return dict(rows.groupBy("provincia").sum(column).collect())
+
+    ratios = views.ratio_with_recovered_students(spark, medium_data).cache()
+    own, recovered = by_province(ratios, "own_students"), by_province(ratios, "recovered_students")
+    loaded = by_province(views.students_by_school(spark, medium_data), "totale_alunni")
+    in_placeholders, still_unplaced = loaded.pop("NON DISPONIBILE"), own.pop("NON DISPONIBILE", 0)
+    assert {name: students for name, students in own.items() if name in loaded} == loaded
+    assert sum(recovered.values()) + still_unplaced == in_placeholders
+    assert still_unplaced < 0.02 * in_placeholders

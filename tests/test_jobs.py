@@ -80,6 +80,7 @@ def test_the_repair_job_reports_the_risk_and_replaces_its_exports(spark, raw, cl
     coverage = sorted(map(tuple, findings["code_coverage"]))
     assert coverage == [("after", 2, 3, 2, 0, True), ("before", 2, 2, 1, 1, False)]
     assert tuple(findings["students_at_risk"][0]) == (100, 90, 10, 90.0, 10.0, "high", True)
+    assert list(map(tuple, findings["largest_missing_schools"])) == [(1, "GONE", 10)]
     repaired = registry_repair.read_repaired(spark, cleaned)
     assert rows_of(repaired, "line_no", "codicescuola", "capscuola", "areageografica", "scuola_attiva_2025") == [
         (None, "GONE", None, "NON DISPONIBILE", "NO"),
@@ -149,6 +150,15 @@ def test_the_command_line_goes_from_raw_files_to_sql(spark, raw, tmp_path, capsy
     assert rows_of(spark.read.parquet(result)) == [("NON DISPONIBILE", None), ("ROMA", None), ("ROMA", 7.5)]
 
 
+def test_the_command_line_profiles_and_queries_raw_files(spark, raw, tmp_path, capsys):
+    extracts, result = str(tmp_path / "extracts"), str(tmp_path / "result")
+    assert cli.main(["profile", f"{raw}/enrollment.csv"]) == 0
+    assert "|ALUNNI|int|4|4|4|" in capsys.readouterr().out.replace(" ", "")
+    assert cli.main(["import-csv", raw, extracts]) == 0
+    assert cli.main(["query", "national_gender", extracts, "--save", result]) == 0
+    assert rows_of(spark.read.parquet(result)) == [(3, 7, 10, 70.0)]
+
+
 def test_the_command_line_reports_failure_and_lists_queries(spark, tmp_path, capsys):
     assert cli.main(["load", str(tmp_path), str(tmp_path / "warehouse")]) == 1
     assert cli.main(["list"]) == 0
@@ -167,5 +177,5 @@ def test_delivery_keeps_text_intact_and_repairs_rows_that_were_sent_twice(spark)
     with jdbc.embedded_database(spark) as database:
         # Rows that a task committed before its executor was lost, and will send again.
         rows.limit(3).write.format("jdbc").options(**database.options("t")).save()
-        arrived = jdbc.deliver(rows, database, "t", "id", batch_size=4)
+        arrived = jdbc.deliver(rows, database, "t", batch_size=4, id_column="id")
     assert rows_of(arrived) == rows_of(rows)

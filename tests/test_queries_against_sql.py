@@ -24,6 +24,7 @@ WITHOUT_SQL = {
     "ingest_staff_csv",
     "load_fact_eu_cost_lines",
     "province_workforce_clusters",
+    "ratio_with_recovered_students",
     "school_closure_risk",
 }
 

@@ -9,9 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from schoolmart.jobs import eu_funds_load, layout, parquet_extracts, preflight, warehouse_reset
+from schoolmart.jobs import (
+    database_export,
+    eu_funds_load,
+    integrity,
+    layout,
+    parquet_extracts,
+    preflight,
+    warehouse_reset,
+)
 from schoolmart.plans import loads as queries
 from schoolmart.plans.loads_sql import ROUTED_COST_LINES
+from schoolmart.sources import jdbc
 from schoolmart.sources.extracts import (
     ENROLLMENT,
     ENROLLMENT_FEED,
@@ -289,3 +298,24 @@ def test_foreign_keys_split_rows_and_let_null_pass(spark, two_years):
     split = preflight.split_by_foreign_keys(rows, FACT_ENROLLMENT, known)
     assert rows_of(split.valid) == rows_of(rows)[:2]
     assert rows_of(split.violating, "line_no", "unknown_year", "unknown_school") == [(3, False, True), (4, True, True)]
+
+
+def test_the_audit_finds_rows_written_behind_the_loads(spark, loaded):
+    loaded.append(DIM_SCHOOL, loaded.read(DIM_SCHOOL).limit(1).withColumn("id_scuola", F.lit(9).cast("bigint")))
+    smuggled = [(1, 202324, "A", None, 1, "x" * 51, 5, 1), (7, 190001, "Z", "P", 1, None, 5, 1)]
+    loaded.append(FACT_ENROLLMENT, table(spark, FACT_ENROLLMENT.schema, smuggled))
+    findings = [row for row in rows_of(integrity.audit(loaded)) if any(row[2:])]
+    assert findings == [("dim_scuole", 3, 0, 1, 0, 0, 0), ("fact_alunni", 6, 1, 0, 1, 1, 1)]
+
+
+def test_all_tables_and_views_can_be_delivered_to_a_database(spark, two_years):
+    with jdbc.embedded_database(spark) as database:
+        counts = database_export.run(two_years, database, database_export.EVERYTHING)
+    assert counts.count() == 12
+    assert rows_of(counts.where("row_count > 0")) == [
+        ("dim_scuole", 2, 2, None),
+        ("dim_tempo", 2, None, None),
+        ("fact_alunni", 4, 2, 40),
+        ("view_alunni_per_scuola", 4, 2, None),
+        ("view_ratio_studenti_docenti", 4, None, None),
+    ]
