@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart.functions.arithmetic import positive, ratio, total
+from schoolmart.functions.regression import Line
 from schoolmart.functions.school_year import start_year
 from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.frames import without_nulls
@@ -32,28 +33,25 @@ class Quality:
 
 
 def _histories(enrollment: DataFrame) -> DataFrame:
-    """One row of exact whole-number sums per school, from which all features follow."""
+    """One row per school with its size, span of years and trend, none affected by row order."""
     years = (
         without_nulls(enrollment, SCHOOL_CODE)
         .groupBy(SCHOOL_CODE, "annoscolastico")
         .agg(total("alunni").alias("students"))
     )
-    x = start_year("annoscolastico").cast("bigint")
-    y = F.when(x.isNotNull(), F.col("students").cast("decimal(19,0)"))
-    n = F.count(x)
+    year = start_year("annoscolastico")
     return years.groupBy(SCHOOL_CODE).agg(
         total("students").alias("students"),
-        n.alias("years_seen"),
-        F.min(x).alias("first_year"),
-        F.max(x).alias("last_year"),
-        (n * F.sum(x * y) - F.sum(x) * F.sum(y)).alias("rise"),
-        (n * F.sum(x * x) - F.sum(x) * F.sum(x)).alias("spread"),
+        F.count(year).alias("years_seen"),
+        F.min(year).alias("first_year"),
+        F.max(year).alias("last_year"),
+        Line(year, "students").slope().alias("slope"),
     )
 
 
 def _features(usual_first_year: Column, usual_last_year: Column) -> Column:
     size = F.col("mean_students")
-    growth = ratio(ratio("rise", "spread"), positive(size))
+    growth = ratio("slope", positive(size))
     features = [
         F.log1p(F.greatest(size, F.lit(0.0))),
         # Squashed, so that one mistyped count or year cannot dominate the fit.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from schoolmart.analytics.registry import registered_schools, with_province
 from schoolmart.functions.arithmetic import percent, positive, ratio, total
+from schoolmart.functions.regression import Line
 from schoolmart.functions.school_year import start_year
 from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.frames import without_nulls
@@ -103,23 +104,17 @@ def cohort_progression(enrollment: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def trend_forecast(enrollment: DataFrame, min_years: int = 3) -> DataFrame:
-    """Fit a least-squares line to each school's yearly totals and extend it by one year.
-
-    The normal equations are solved in exact integers, so a flat history has a slope of exactly 0.
-    """
-    x, y = F.col("start_year").cast("bigint"), F.col("students").cast("decimal(19,0)")
-    n, next_year = F.count("*"), F.max("start_year") + 1
-    spread = n * F.sum(x * x) - F.sum(x) * F.sum(x)
-    rise = n * F.sum(x * y) - F.sum(x) * F.sum(y)
-    forecast = ratio(F.sum(y) * spread + rise * (n * next_year - F.sum(x)), n * spread)
+    """Fit a least-squares line to each school's yearly totals and extend it by one year."""
+    line = Line("start_year", "students")
+    next_year = F.max("start_year") + 1
     return (
         yearly_students(without_nulls(enrollment, "alunni"))
         .groupBy(SCHOOL_CODE)
         .agg(
-            n.cast("int").alias("years_seen"),
-            _flush_to_zero(ratio(rise, spread)).alias("slope"),
+            F.count("*").cast("int").alias("years_seen"),
+            _flush_to_zero(line.slope()).alias("slope"),
             next_year.alias("forecast_year"),
-            _flush_to_zero(F.greatest(forecast, F.lit(0.0))).alias("forecast_students"),
+            _flush_to_zero(F.greatest(line.at(next_year), F.lit(0.0))).alias("forecast_students"),
         )
         .where(F.col("years_seen") >= min_years)
     )
@@ -136,7 +131,7 @@ def restatement_changes(enrollment: DataFrame, feed: DataFrame) -> DataFrame:
     """
     year = "annoscolastico"
     records = feed.select("record_id", year, SCHOOL_CODE, "alunni").distinct()
-    shared_years = measured(distinct_keys(enrollment, year).join(distinct_keys(feed, year), year, "left_semi"))
+    shared_years = measured(distinct_keys(feed, year).intersect(distinct_keys(enrollment, year)))
     before, after = (
         students_by(lookup_join(rows, shared_years, year, "left_semi"), year, SCHOOL_CODE)
         for rows in (enrollment, records)

@@ -16,17 +16,20 @@ Between equally near schools, the one that gained more students in that year is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from schoolmart.analytics.enrollment import yearly_students
 from schoolmart.analytics.registry import registered_schools
 from schoolmart.functions.arithmetic import positive, ratio, total
 from schoolmart.functions.geography import strip_white_space
-from schoolmart.operators.dedupe import distinct_keys, keep_first
+from schoolmart.functions.school_year import start_year
+from schoolmart.operators.dedupe import keep_first
 from schoolmart.operators.frames import union_all, without_nulls
 from schoolmart.operators.nearest import neighbours
 from schoolmart.operators.reconcile import missing_keys
+from schoolmart.parallel import run_together
 from schoolmart.scratch import materialize
 from schoolmart.sources.extracts import SCHOOL_CODE
 from schoolmart.warehouse.views import YEAR
@@ -37,47 +40,51 @@ _CODE_PARTS = r"\A(([A-Z]+)[A-Z]{2})([0-9]{1,18})"
 
 
 def restated_history(enrollment: DataFrame, feed: DataFrame) -> DataFrame:
-    """``students`` per school and ``start_year``. Where the feed restates a year, it wins."""
-    earlier = yearly_students(enrollment).withColumn("restated", F.lit(False))
-    later = yearly_students(feed.select("record_id", SCHOOL_CODE, "annoscolastico", "alunni").distinct()).withColumn("restated", F.lit(True))
+    """``students`` per school and ``start_year``, which may be null. The feed overrides the extract."""
+    reported = [SCHOOL_CODE, "annoscolastico", "alunni"]
+    rows = union_all([enrollment.select(*reported), feed.select("record_id", *reported).distinct()])
+    restated = F.sum(F.when(F.isnotnull("record_id"), F.zeroifnull("alunni")))
     return (
-        earlier.unionByName(later)
-        .groupBy(SCHOOL_CODE, "start_year")
-        .agg(F.max_by("students", "restated").alias("students"))
+        without_nulls(rows, SCHOOL_CODE)
+        .groupBy(SCHOOL_CODE, start_year("annoscolastico").alias("start_year"))
+        .agg(F.coalesce(restated, total("alunni")).alias("students"))
     )
 
 
 def _with_code_parts(schools: DataFrame) -> DataFrame:
-    """Take each code apart into what the rules compare, and its ``serial`` number."""
-    cleaned = schools.withColumn("same_code", strip_white_space(F.upper(F.substring_index(SCHOOL_CODE, "/", 1))))
+    """Take each code apart into its ``serial`` number and, per rule, the part that must agree."""
+    cleaned = strip_white_space(F.upper(F.substring_index(SCHOOL_CODE, "/", 1)))
     stem, territory, digits = (
         F.nullif(F.regexp_extract("same_code", _CODE_PARTS, part), F.lit("")) for part in (1, 2, 3)
     )
     serial = F.zeroifnull(digits.cast("bigint"))
-    return cleaned.withColumns({"same_type": stem, "same_territory": territory, "serial": serial})
+    parts = {"same_type": stem, "same_territory": territory, "serial": serial}
+    return schools.withColumn("same_code", cleaned).withColumns(parts)
+
 
+def _in_blocks(schools: DataFrame, school_years: DataFrame) -> DataFrame:
+    """Enter schools once per ``rule`` in the ``block`` within which it compares serial numbers.
 
-def _listed(schools: DataFrame, rule: str, year: Column | None = None) -> DataFrame:
-    """Enter schools in the ``block`` within which a rule compares their serial numbers."""
-    number = RULES.index(rule)
-    block = F.concat(F.lit(str(number)), F.col(rule), F.lit("") if year is None else year.cast("string"))
-    listed = schools.withColumns({"rule": F.lit(number), "block": block}).drop(*RULES)
-    return without_nulls(listed, "block")
+    The rule ``same_type`` has a block for each ``year`` of ``school_years``.
+    """
+    entries = []
+    for number, rule in enumerate(RULES):
+        rows, year = (school_years, F.col("year")) if rule == "same_type" else (schools, F.lit(""))
+        block = F.concat(F.lit(str(number)), F.col(rule), year.cast("string"))
+        entries.append(rows.withColumns({"rule": F.lit(number), "block": block}))
+    return without_nulls(union_all(entries), "block")
 
 
-def _candidates(history: DataFrame, registry: DataFrame) -> DataFrame:
-    """The registered schools that have a province, entered once per rule and year of teaching."""
-    located = without_nulls(registered_schools(registry, "provincia"), "provincia")
-    schools = materialize(_with_code_parts(located))
+def _candidates(history: DataFrame, schools: DataFrame) -> DataFrame:
+    """The registered schools in their blocks, with their ``gain`` in each year of teaching."""
     year_before = Window.partitionBy(SCHOOL_CODE).orderBy("start_year").rangeBetween(-1, -1)
     gain = F.col("students") - F.zeroifnull(F.sum("students").over(year_before))
-    teaching = history.withColumn("gain", gain).where(F.col("students") > 0).join(schools, SCHOOL_CODE)
-    listed = [
-        _listed(schools, "same_code"),
-        _listed(teaching, "same_type", F.col("start_year")),
-        _listed(schools, "same_territory"),
-    ]
-    return union_all(listed).select("block", "serial", SCHOOL_CODE, "provincia", "gain")
+    teaching = (
+        history.withColumns({"year": F.col("start_year"), "gain": gain})
+        .where(F.col("students") > 0)
+        .join(schools, SCHOOL_CODE)
+    )
+    return _in_blocks(schools, teaching).select("block", "serial", SCHOOL_CODE, "provincia", "gain")
 
 
 def suggest_successors(enrollment: DataFrame, registry: DataFrame, feed: DataFrame) -> DataFrame:
@@ -86,22 +93,20 @@ def suggest_successors(enrollment: DataFrame, registry: DataFrame, feed: DataFra
     ``code_distance`` and ``successor_gain`` let a person judge the suggestion. All suggested values
     are null where no rule finds a school.
     """
-    history = materialize(restated_history(enrollment, feed))
-    last_seen = history.groupBy(SCHOOL_CODE).agg(
-        F.max("start_year").alias("last_year"), F.max_by("students", "start_year").alias("last_students")
-    )
-    enrolled = union_all(distinct_keys(rows, SCHOOL_CODE) for rows in (enrollment, feed))
-    vanished = materialize(
-        _with_code_parts(missing_keys(enrolled, registry, SCHOOL_CODE)).join(last_seen, SCHOOL_CODE, "left")
+    located = without_nulls(registered_schools(registry, "provincia"), "provincia")
+    history, schools = run_together(
+        registry.sparkSession,
+        partial(materialize, restated_history(enrollment, feed)),
+        partial(materialize, _with_code_parts(located)),
     )
-    seekers = union_all(
-        [
-            _listed(vanished, "same_code"),
-            _listed(vanished, "same_type", F.col("last_year") + 1),
-            _listed(vanished, "same_territory"),
-        ]
-    ).select(SCHOOL_CODE, "rule", "block", "serial")
-    options = neighbours(seekers, _candidates(history, registry), "block", "serial", SCHOOL_CODE).select(
+    last_year = F.max("start_year").alias("last_year")
+    last_students = F.max_by("students", "start_year").alias("last_students")
+    vanished = materialize(missing_keys(history, registry, SCHOOL_CODE, last_year, last_students))
+
+    parsed = _with_code_parts(vanished)
+    seekers = _in_blocks(parsed, parsed.withColumn("year", F.col("last_year") + 1))
+    seekers = seekers.select(SCHOOL_CODE, "rule", "block", "serial")
+    options = neighbours(seekers, _candidates(history, schools), "block", "serial", SCHOOL_CODE).select(
         SCHOOL_CODE,
         "rule",
         F.col("candidate")[SCHOOL_CODE].alias("successor_code"),
@@ -112,7 +117,7 @@ def suggest_successors(enrollment: DataFrame, registry: DataFrame, feed: DataFra
     )
     preference = ["rule", "code_distance", F.desc("successor_gain"), "successor_code"]
     best = keep_first(options, SCHOOL_CODE, *preference).drop("rule")
-    return vanished.drop(*RULES, "serial").join(best, SCHOOL_CODE, "left")
+    return vanished.join(best, SCHOOL_CODE, "left")
 
 
 def ratio_with_successors(students_view: DataFrame, staff: DataFrame, suggestions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from schoolmart.operators.frames import union_all
 from schoolmart.operators.joins import lookup_join
 from schoolmart.operators.numbering import number_sorted
+from schoolmart.scratch import materialize
 
 
 def neighbours(
@@ -27,7 +28,7 @@ def neighbours(
         ]
     ).withColumn("candidates", F.col("candidate").isNotNull().cast("bigint"))
     order = [block, position, F.desc("candidates"), F.col("candidate")[name].desc()]
-    ordered = number_sorted(together, order, "_row", accumulate=["candidates"])
+    ordered = materialize(number_sorted(together, order, "_row", accumulate=["candidates"]))
     passed = F.col("cumulative_candidates")
     numbered = ordered.where(F.col("candidates") == 1).select(passed.alias("_number"), "candidate")
     wanted = ordered.where(F.col("candidates") == 0).select(

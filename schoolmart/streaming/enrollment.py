@@ -18,7 +18,7 @@ from schoolmart.scratch import materialize
 from schoolmart.sources import files
 from schoolmart.sources.extracts import ENROLLMENT_FEED, LINE_NO, SCHOOL_CODE
 from schoolmart.streaming.inbox import StreamJob
-from schoolmart.streaming.revised_table import RevisedTable
+from schoolmart.streaming.revised_table import RevisedTable, added_up
 from schoolmart.warehouse.facts import check_fact
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import DIM_SCHOOL, FACT_ENROLLMENT
@@ -99,7 +99,7 @@ class ProvinceTotals(_ReturnsJob):
         )
         added = with_province(per_school, self._schools).groupBy(*self._keys)
         sums = [F.sum(name).alias(name) for name in ("records", "students")]
-        self._table.merge(batch_id, added.agg(*sums), F.sum)
+        self._table.merge(batch_id, added.agg(*sums), added_up("records", "students"))
 
     def totals(self) -> DataFrame:
         """The totals after the latest batch."""
@@ -135,7 +135,7 @@ class DailyOrphanImpact(_ReturnsJob):
                 total(F.when(F.col("orphan"), F.col("students"))).alias("orphaned_students"),
             )
         )
-        self._table.merge(batch_id, added, F.sum)
+        self._table.merge(batch_id, added, added_up("records", "total_students", "orphaned_students"))
 
     def days(self) -> DataFrame:
         """The days after the latest batch, each with its orphaned share and severity."""

@@ -13,8 +13,10 @@ from schoolmart.streaming.revised_table import RevisedTable
 from schoolmart.warehouse.deliveries import newest_per_school
 
 
-def _newest(column: str) -> Column:
-    return F.max_by(column, F.struct("issued_at", "update_id"))
+def _newest() -> Column:
+    """The later of two rows. A row of the starting registry has no date and so comes first."""
+    details = [name for name in REGISTRY_UPDATES.columns if name != SCHOOL_CODE]
+    return F.max(F.struct("issued_at", "update_id", *details))
 
 
 class RegistryUpsert(StreamJob):
@@ -37,10 +39,10 @@ class RegistryUpsert(StreamJob):
             return
         undated = {name: F.lit(None).cast(kind) for name, kind in self.extract.envelope.items()}
         schools = keep_first(registry, SCHOOL_CODE, LINE_NO).drop(LINE_NO).withColumns(undated)
-        self._table.merge(0, schools, _newest)
+        self._table.merge(0, schools, _newest())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch_id + 1, newest_per_school(batch), _newest)
+        self._table.merge(batch_id + 1, newest_per_school(batch), _newest())
 
     def current(self) -> DataFrame:
         """The registry after the latest batch. ``update_id`` is null for rows never updated."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ from schoolmart.operators.frames import empty_frame
 from schoolmart.sources import files
 
 
+def added_up(*columns: str) -> Column:
+    """The ``combined`` of a merge that keeps running totals."""
+    return F.struct(*[F.sum(name).alias(name) for name in columns])
+
+
 class RevisedTable:
     """Rows are hashed into a fixed number of buckets, and a merge rewrites only those it touches.
 
@@ -37,21 +42,24 @@ class RevisedTable:
         """The current rows."""
         return self._scan(self._newest_folders().values())
 
-    def merge(self, revision: int, changes: DataFrame, combine: Callable[[str], Column]) -> None:
-        """Fold in ``changes``, one row per key. ``combine`` gives the aggregate for each column."""
+    def merge(self, revision: int, changes: DataFrame, combined: Column) -> None:
+        """Fold in ``changes``, which have one row per key.
+
+        ``combined`` aggregates a key's stored and changed row to a struct of all other columns.
+        """
         bucket = F.pmod(F.xxhash64(*self._keys), self._buckets).cast("int")
         base = self._newest_folders(before=revision)
         self._discard(self._written - set(base.values()))
         if self._buckets > 1 and base:
             touched = changes.agg(F.collect_set(bucket)).first()[0]
             base = {number: base[number] for number in touched if number in base}
-        values = [combine(name).alias(name) for name in changes.columns if name not in self._keys]
         merged = (
             changes.unionByName(self._scan(base.values()))
             .withColumn(self._bucket_column, bucket)
             .repartitionById(self._buckets, self._bucket_column)
             .groupBy(self._bucket_column, *self._keys)
-            .agg(*values)
+            .agg(combined.alias("values"))
+            .select(self._bucket_column, *self._keys, "values.*")
         )
         folder = self._folder(revision)
         writer = merged.write.partitionBy(self._bucket_column)

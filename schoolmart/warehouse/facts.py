@@ -45,25 +45,24 @@ def check_cost_lines(lines: DataFrame, known: KnownKeys) -> Checked:
     return check_fact(Checked.of(lines).reject(UNKNOWN_FUND, ~routed).labelled(), any_cost_fact, known)
 
 
-def _stored_rate(part: Column, whole: Column) -> Column:
-    """A percentage to two places that is 0, not null, where there is nothing to take a share of."""
-    return F.when(whole > 0, rounded_ratio(part * 100, whole)).otherwise(0)
-
-
 def staff_measures() -> dict[str, Column]:
-    """A staff row's teachers and its share of women."""
+    """A staff row's teachers and its share of women to two places, which is 0 without teachers."""
     women = F.col("docenti_femmine").cast("bigint")
     teachers = F.col("docenti_maschi") + women
-    return {"totale_docenti": teachers, "perc_femmine": _stored_rate(women, teachers)}
+    share = F.when(teachers > 0, rounded_ratio(women * 100, teachers)).otherwise(0)
+    return {"totale_docenti": teachers, "perc_femmine": share}
 
 
 def project_rates() -> dict[str, Column]:
-    """A project's disbursed and certified amounts as shares of the authorised amount."""
+    """A project's disbursed and certified shares to two places, which are 0 if nothing is authorised."""
     authorised = F.col("importo_autorizzato")
-    return {
-        f"perc_{stage}": _stored_rate(F.col(f"importo_{stage}"), authorised).cast(RATE)
-        for stage in ("erogato", "certificato")
-    }
+
+    def rate(amount: str) -> Column:
+        # The decimal quotient has 18 places: enough to tell any two 15-digit amounts from a tie.
+        exact = F.round(F.col(amount) * 100 / authorised, 2)
+        return F.when(authorised > 0, exact).otherwise(0).cast(RATE)
+
+    return {"perc_erogato": rate("importo_erogato"), "perc_certificato": rate("importo_certificato")}
 
 
 _COMPUTED = {FACT_STAFF: staff_measures, FACT_EU_PROJECTS: project_rates}

@@ -6,13 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from schoolmart.sources.extracts import ENROLLMENT, REGISTRY
 from schoolmart.streaming.enrollment import DailyOrphanImpact, EnrollmentLoad, ProvinceTotals
 from schoolmart.streaming.inbox import Inbox, StreamJob, replay
 from schoolmart.streaming.registry import RegistryUpsert
-from schoolmart.streaming.revised_table import RevisedTable
+from schoolmart.streaming.revised_table import RevisedTable, added_up
 from schoolmart.warehouse.loads import load_schools
 from tests.support import arrow_table, frame, rows_of, table
 
@@ -116,9 +115,9 @@ def test_an_older_update_never_overwrites_a_newer_one(spark, registry, inbox, tm
 def test_a_merge_rewrites_only_the_buckets_it_touches_and_drops_superseded_ones(spark, tmp_path):
     schema = "key int, n bigint"
     counts = RevisedTable(spark, str(tmp_path), schema, ["key"], buckets=4)
-    counts.merge(0, table(spark, schema, [(key, 1) for key in range(40)]), F.sum)
+    counts.merge(0, table(spark, schema, [(key, 1) for key in range(40)]), added_up("n"))
     for revision in (1, 2, 3, 3):
-        counts.merge(revision, table(spark, schema, [(7, 1)]), F.sum)
+        counts.merge(revision, table(spark, schema, [(7, 1)]), added_up("n"))
     assert rows_of(counts.read()) == [(key, 4 if key == 7 else 1) for key in range(40)]
     assert [len(list(tmp_path.glob(f"revision={n}/bucket*"))) for n in range(4)] == [3, 0, 1, 1]
     with pytest.raises(ValueError, match="not written with 8 buckets"):
