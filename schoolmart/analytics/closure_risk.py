@@ -68,7 +68,8 @@ def _fit(training: DataFrame) -> list[float]:
     if training.isEmpty():
         return [0.0]
     examples = training.select(
-        array_to_vector("features").alias("features"), F.col("vanished").cast("double").alias("label")
+        array_to_vector("features").alias("features"),
+        F.col("vanished").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=RIDGE_PENALTY, family="binomial").fit(examples)
     return [model.intercept, *model.coefficients.toArray().tolist()]

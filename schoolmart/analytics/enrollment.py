@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolmart.analytics.registry import registered_schools, with_province
-from schoolmart.functions.arithmetic import percent, positive, ratio, total
+from schoolmart.functions.arithmetic import percent, positive, total
 from schoolmart.functions.regression import Line
 from schoolmart.functions.school_year import start_year
 from schoolmart.operators.dedupe import distinct_keys
@@ -83,9 +83,8 @@ def school_change(enrollment: DataFrame) -> DataFrame:
 def cohort_progression(enrollment: DataFrame, registry: DataFrame) -> DataFrame:
     """Compare classes with the same school's next grade a year later, summed by province."""
     cohort = F.col("start_year").cast("bigint") - F.col("annocorso")
-    year_after = (
-        Window.partitionBy(SCHOOL_CODE, "ordinescuola", cohort).orderBy("start_year").rangeBetween(1, 1)
-    )
+    same_pupils = Window.partitionBy(SCHOOL_CODE, "ordinescuola", cohort)
+    year_after = same_pupils.orderBy("start_year").rangeBetween(1, 1)
     followed = (
         yearly_students(enrollment, "ordinescuola", "annocorso")
         .withColumn("next_students", F.sum("students").over(year_after))
@@ -132,14 +131,16 @@ def restatement_changes(enrollment: DataFrame, feed: DataFrame) -> DataFrame:
     year = "annoscolastico"
     records = feed.select("record_id", year, SCHOOL_CODE, "alunni").distinct()
     shared_years = measured(distinct_keys(feed, year).intersect(distinct_keys(enrollment, year)))
-    before, after = (
-        students_by(lookup_join(rows, shared_years, year, "left_semi"), year, SCHOOL_CODE)
-        for rows in (enrollment, records)
-    )
+
+    def per_school(rows: DataFrame, name: str) -> DataFrame:
+        in_shared_years = lookup_join(rows, shared_years, year, "left_semi")
+        return students_by(in_shared_years, year, SCHOOL_CODE).withColumnRenamed("students", name)
+
     old, new = F.col("students"), F.col("restated_students")
     outcome = F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("changed")
     return (
-        before.join(after.withColumnRenamed("students", "restated_students"), [year, SCHOOL_CODE], "full")
+        per_school(enrollment, "students")
+        .join(per_school(records, "restated_students"), [year, SCHOOL_CODE], "full")
         .where(~old.eqNullSafe(new))
         .withColumns({"student_change": F.zeroifnull(new) - F.zeroifnull(old), "outcome": outcome})
     )

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from schoolmart.analytics.enrollment import students_by
 from schoolmart.analytics.registry import registered_schools
-from schoolmart.functions.arithmetic import MONEY_TOTAL, money_total, percent, positive, ratio, total
-from schoolmart.operators.frames import union_all, union_labelled, without_nulls
+from schoolmart.functions.arithmetic import (
+    MONEY_TOTAL,
+    money_total,
+    percent,
+    positive,
+    ratio,
+    total,
+)
+from schoolmart.operators.frames import union_all, without_nulls
 from schoolmart.operators.numbering import number_sorted
 from schoolmart.sources.extracts import SCHOOL_CODE
 
@@ -36,7 +43,8 @@ def funding_funnel(projects: DataFrame) -> DataFrame:
 
 def cost_item_absorption(cost_lines: DataFrame) -> DataFrame:
     """The certified share of each cost item's budget, which is re-budgeted where it has been."""
-    items = cost_lines.groupBy("tipo_fondo", "descrizione_area_territoriale", "codice_voce_costo").agg(
+    item = ["tipo_fondo", "descrizione_area_territoriale", "codice_voce_costo"]
+    items = cost_lines.groupBy(*item).agg(
         F.count_distinct(APPLICATION).alias("applications"),
         money_total(AUTHORISED).alias("authorised"),
         money_total(F.coalesce("importo_rimodulato", AUTHORISED)).alias("budget"),
@@ -50,15 +58,17 @@ def cost_reconciliation(projects: DataFrame, cost_lines: DataFrame) -> DataFrame
 
     Both tables are stacked and summed in one aggregation, so there is no join.
     """
-    sides = {"project": projects, "cost": cost_lines}
-    rows = union_labelled("side", {side: df.select(APPLICATION, AUTHORISED) for side, df in sides.items()})
-    amount = F.coalesce(AUTHORISED, F.lit(0))
+    amount = F.zeroifnull(AUTHORISED)
+    project_rows = projects.select(APPLICATION, amount.alias("project"))
+    cost_rows = cost_lines.select(APPLICATION, amount.alias("cost"))
     applications = (
-        without_nulls(rows, APPLICATION)
+        without_nulls(union_all([project_rows, cost_rows]), APPLICATION)
         .groupBy(APPLICATION)
         .agg(
-            *[F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in sides],
-            *[F.sum(F.when(F.col("side") == side, amount)).alias(f"{side}_amount") for side in sides],
+            F.count("project").alias("project_rows"),
+            F.count("cost").alias("cost_rows"),
+            F.sum("project").alias("project_amount"),
+            F.sum("cost").alias("cost_amount"),
         )
     )
     difference = (F.col("project_amount") - F.col("cost_amount")).cast(MONEY_TOTAL)

@@ -16,7 +16,7 @@ ORIGINAL, UPDATED = "codice_istituto_originario", "codice_istituto_attualizzato"
 
 
 def final_successors(projects: DataFrame) -> DataFrame:
-    """Follow each former institute's newest merger, and its successor's, to the end of the chain."""
+    """Follow each former institute's newest merger, and its successor's, to the chain's end."""
     mergers = projects.where(F.col(ORIGINAL) != F.col(UPDATED))
     newest = keep_first(mergers, ORIGINAL, F.desc_nulls_last("anno_avviso"), F.desc(LINE_NO))
     return follow_chains(newest.select(ORIGINAL, UPDATED).toDF("node", "next")).select(

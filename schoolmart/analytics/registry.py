@@ -70,7 +70,11 @@ def duplicate_codes(registry: DataFrame) -> DataFrame:
     kept = F.struct("kept_line_no", "denominazionescuola", "provincia", "regione")
     return (
         versions.groupBy(SCHOOL_CODE)
-        .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"), F.min(kept).alias("kept"))
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("versions"),
+            F.min(kept).alias("kept"),
+        )
         .where(F.col("copies") > 1)
         .select(SCHOOL_CODE, "copies", "versions", "kept.*")
     )

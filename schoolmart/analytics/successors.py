@@ -1,8 +1,8 @@
 """Suggest which registered school took over each school that is missing from the registry.
 
 Enrollment says nothing about a school's place, but its code does: a territory, two letters for the
-type of school, and a serial number that is close to those of the institute's other schools. A closed
-school's students normally move to such a neighbour. The rules, strongest first:
+type of school, and a serial number that is close to those of the institute's other schools. A
+closed school's students normally move to such a neighbour. The rules, strongest first:
 
 ``same_code``
     The code is a registered one apart from case, padding or a branch suffix after a slash.
@@ -40,7 +40,7 @@ _CODE_PARTS = r"\A(([A-Z]+)[A-Z]{2})([0-9]{1,18})"
 
 
 def restated_history(enrollment: DataFrame, feed: DataFrame) -> DataFrame:
-    """``students`` per school and ``start_year``, which may be null. The feed overrides the extract."""
+    """``students`` per school and ``start_year``, null included. The feed overrides the extract."""
     reported = [SCHOOL_CODE, "annoscolastico", "alunni"]
     rows = union_all([enrollment.select(*reported), feed.select("record_id", *reported).distinct()])
     restated = F.sum(F.when(F.isnotnull("record_id"), F.zeroifnull("alunni")))
@@ -106,7 +106,8 @@ def suggest_successors(enrollment: DataFrame, registry: DataFrame, feed: DataFra
     parsed = _with_code_parts(vanished)
     seekers = _in_blocks(parsed, parsed.withColumn("year", F.col("last_year") + 1))
     seekers = seekers.select(SCHOOL_CODE, "rule", "block", "serial")
-    options = neighbours(seekers, _candidates(history, schools), "block", "serial", SCHOOL_CODE).select(
+    pairs = neighbours(seekers, _candidates(history, schools), "block", "serial", SCHOOL_CODE)
+    options = pairs.select(
         SCHOOL_CODE,
         "rule",
         F.col("candidate")[SCHOOL_CODE].alias("successor_code"),
@@ -120,7 +121,9 @@ def suggest_successors(enrollment: DataFrame, registry: DataFrame, feed: DataFra
     return vanished.join(best, SCHOOL_CODE, "left")
 
 
-def ratio_with_successors(students_view: DataFrame, staff: DataFrame, suggestions: DataFrame) -> DataFrame:
+def ratio_with_successors(
+    students_view: DataFrame, staff: DataFrame, suggestions: DataFrame
+) -> DataFrame:
     """Students per teacher by province and year, without and with the students of vanished schools.
 
     Those students count for their suggested successor's province. Unlike the warehouse's ratio view
@@ -134,7 +137,9 @@ def ratio_with_successors(students_view: DataFrame, staff: DataFrame, suggestion
         .groupBy(F.coalesce("moved_to", "provincia").alias("provincia"), YEAR)
         .agg(
             total(F.when(F.isnull("moved_to"), F.col("totale_alunni"))).alias("own_students"),
-            total(F.when(F.isnotnull("moved_to"), F.col("totale_alunni"))).alias("recovered_students"),
+            total(
+                F.when(F.isnotnull("moved_to"), F.col("totale_alunni"))
+            ).alias("recovered_students"),
         )
     )
     teachers = staff.groupBy("provincia", YEAR).agg(F.sum("totale_docenti").alias("teachers"))

@@ -27,7 +27,7 @@ def row_metrics(men: Column | str = MEN, women: Column | str = WOMEN) -> dict[st
 
 
 def gender_totals(staff: DataFrame, *keys: str) -> DataFrame:
-    """``men``, ``women``, ``total`` and ``pct_female`` per group, or for the nation without keys."""
+    """``men``, ``women``, ``total`` and ``pct_female`` per group; without keys, nationally."""
     return (
         staff.groupBy(*keys)
         .agg(total(MEN).alias("men"), total(WOMEN).alias("women"))
@@ -137,9 +137,10 @@ def _age_structure(staff: DataFrame, *keys: str) -> DataFrame:
 
 
 def workforce_ageing(staff: DataFrame) -> DataFrame:
-    """Rank each year's provinces by their share of teachers over 54, with the young to follow them."""
+    """Rank each year's provinces by their share of teachers over 54, beside their young ones."""
     # The decimal quotient separates shares of very large provinces that a double cannot.
-    exact_share = F.col("over_54").cast("decimal(16,0)") / positive("teachers").cast("decimal(21,0)")
+    over_54 = F.col("over_54").cast("decimal(16,0)")
+    exact_share = over_54 / positive("teachers").cast("decimal(21,0)")
     in_year = Window.partitionBy("annoscolastico").orderBy(exact_share.desc(), "provincia")
     return (
         _age_structure(staff, "annoscolastico", "provincia")

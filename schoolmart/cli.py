@@ -60,7 +60,11 @@ _ARGUMENTS = {
     "file": {"help": "a headered CSV file, or a folder of them"},
     "url": {"help": "JDBC URL of the database"},
     "statement": {"help": "Spark SQL over the warehouse's tables and views"},
-    "name": {"help": "one of the queries that 'list' shows", "choices": named_queries(), "metavar": "name"},
+    "name": {
+        "help": "one of the queries that 'list' shows",
+        "choices": named_queries(),
+        "metavar": "name",
+    },
     "--single-line": {
         "dest": "multiline",
         "action": "store_false",
@@ -123,7 +127,9 @@ def _reset(spark: SparkSession, args: Namespace) -> None:
 @_command("load", "cleaned", "warehouse", "--single-line", "--clustered")
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the three cleaned CSV files. Safe to run again."""
-    return warehouse_load.run(Warehouse(spark, args.warehouse, args.clustered), args.cleaned, args.multiline)
+    return warehouse_load.run(
+        Warehouse(spark, args.warehouse, args.clustered), args.cleaned, args.multiline
+    )
 
 
 @_command("run-all", "raw", "cleaned", "warehouse", "--single-line")
@@ -157,14 +163,17 @@ def _load_returns(spark: SparkSession, args: Namespace) -> None:
 @_command("add-schools", "extracts", "warehouse")
 def _add_schools(spark: SparkSession, args: Namespace) -> None:
     """Add the unseen schools among the registry updates and change nothing else."""
-    deliveries.add_new_schools(Warehouse(spark, args.warehouse), REGISTRY_UPDATES.read(spark, args.extracts))
+    deliveries.add_new_schools(
+        Warehouse(spark, args.warehouse), REGISTRY_UPDATES.read(spark, args.extracts)
+    )
 
 
 @_command("update-schools", "extracts", "warehouse")
 def _update_schools(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply each school's newest registry update."""
     updates = REGISTRY_UPDATES.read(spark, args.extracts)
-    return deliveries.upsert_schools(Warehouse(spark, args.warehouse), updates).groupBy("outcome").count()
+    changes = deliveries.upsert_schools(Warehouse(spark, args.warehouse), updates)
+    return changes.groupBy("outcome").count()
 
 
 @_command("preflight", "extracts", "output")
@@ -178,10 +187,14 @@ def _preflight(spark: SparkSession, args: Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Parse CSV files of varying layout into typed tables, and audit their headers."""
     delivery = csv_text.read_delivery(spark, args.delivery)
-    csv_text.audit_headers(delivery).write.parquet(files.join(args.output, "audit"), mode="overwrite")
+    csv_text.audit_headers(delivery).write.parquet(
+        files.join(args.output, "audit"), mode="overwrite"
+    )
     delivery.drop("csv_text").write.parquet(files.join(args.output, "files"), mode="overwrite")
     stored = {dataset: ingest.run(delivery, dataset, args.output) for dataset in csv_text.DATASETS}
-    return row_counts({f"{name} {kind}": rows for name in stored for kind, rows in vars(stored[name]).items()})
+    return row_counts(
+        {f"{name} {kind}": rows for name in stored for kind, rows in vars(stored[name]).items()}
+    )
 
 
 @_command("audit", "warehouse")
@@ -287,7 +300,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.write.parquet(args.save)
         elif result is not None:
             result.show(args.show, truncate=60)
-    except (FileNotFoundError, jdbc.DatabaseError, registry_repair.RepairError, end_to_end.StageError) as error:
+    except (
+        FileNotFoundError,
+        jdbc.DatabaseError,
+        registry_repair.RepairError,
+        end_to_end.StageError,
+    ) as error:
         log.error("%s", error)
         return 1
     finally:

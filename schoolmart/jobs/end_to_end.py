@@ -12,8 +12,8 @@ from schoolmart.jobs.csv_layout import raw_path
 from schoolmart.jobs.reporting import log
 from schoolmart.operators.frames import union_all, without_nulls
 from schoolmart.sources.csv_binding import convert_numbers
-from schoolmart.sources.csv_folder import scan_extract
-from schoolmart.sources.extracts import ACTIVE_FLAG, ENROLLMENT, INACTIVE, STAFF
+from schoolmart.sources.csv_folder import scan_records
+from schoolmart.sources.extracts import ACTIVE_FLAG, ENROLLMENT, INACTIVE, STAFF, Extract
 from schoolmart.warehouse import views
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import DIM_PROVINCE, DIM_SCHOOL, FACT_ENROLLMENT, FACT_STAFF
@@ -27,7 +27,9 @@ class StageError(RuntimeError):
         self.stage = stage
 
 
-def run(warehouse: Warehouse, raw_folder: str, output_folder: str, multiline: bool = True) -> DataFrame:
+def run(
+    warehouse: Warehouse, raw_folder: str, output_folder: str, multiline: bool = True
+) -> DataFrame:
     """Clean the extracts, reset the warehouse, load it and publish its views.
 
     The warehouse is not touched until both cleaning jobs have succeeded. Returns :func:`reconcile`.
@@ -46,17 +48,20 @@ def run(warehouse: Warehouse, raw_folder: str, output_folder: str, multiline: bo
         except Exception as error:
             log.error("Stage '%s' failed: %s", stage, error)
             raise StageError(stage) from error
-    staff, enrollment = (
-        convert_numbers(scan_extract(spark, raw_path(raw_folder, extract), extract, multiline), extract)
-        for extract in (STAFF, ENROLLMENT)
-    )
-    return reconcile(warehouse, staff, enrollment)
+
+    def raw(extract: Extract) -> DataFrame:
+        records = scan_records(spark, raw_path(raw_folder, extract), extract, multiline)
+        return convert_numbers(records, extract)
+
+    return reconcile(warehouse, raw(STAFF), raw(ENROLLMENT))
 
 
 def reconcile(warehouse: Warehouse, staff: DataFrame, enrollment: DataFrame) -> DataFrame:
     """Per school year, the students and teachers in the raw extracts and in the warehouse."""
     year = F.col("annoscolastico").alias(views.YEAR)
-    schools = views.school_totals(warehouse.read(FACT_ENROLLMENT), warehouse.read(DIM_SCHOOL), views.YEAR)
+    schools = views.school_totals(
+        warehouse.read(FACT_ENROLLMENT), warehouse.read(DIM_SCHOOL), views.YEAR
+    )
     provinces = views.teachers_by_province(warehouse.read(FACT_STAFF), warehouse.read(DIM_PROVINCE))
     figures = union_all(
         [

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart.functions.arithmetic import money_total
-from schoolmart.operators.frames import union_labelled
+from schoolmart.operators.frames import empty_frame, union_all, union_labelled
 from schoolmart.operators.validation import REASON
 from schoolmart.sources.extracts import EU_COST_LINES, EU_PROJECTS
+from schoolmart.warehouse.facts import UNKNOWN_FUND
 from schoolmart.warehouse.loads import load_tables
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import COST_FACTS, FACT_EU_PROJECTS
@@ -29,23 +30,23 @@ def account(warehouse: Warehouse) -> DataFrame:
 
     Cost lines of no known fund are listed as ``unrouted``.
     """
+    projects = warehouse.rejects(EU_PROJECTS.name)
     lines = warehouse.rejects(EU_COST_LINES.name)
-    outcomes = {
-        FACT_EU_PROJECTS.name: (warehouse.read(FACT_EU_PROJECTS), warehouse.rejects(EU_PROJECTS.name)),
-        **{
-            fact.name: (warehouse.read(fact), lines.where(F.col("tipo_fondo") == fund))
-            for fund, fact in COST_FACTS.items()
-        },
-        "unrouted": (lines.limit(0), lines.where(F.col(REASON) == "unknown_fund")),
-    }
-    return union_labelled("table_name", {name: _balance(*pair) for name, pair in outcomes.items()})
+    balances = {FACT_EU_PROJECTS.name: _balance(warehouse.read(FACT_EU_PROJECTS), projects)}
+    for fund, fact in COST_FACTS.items():
+        of_fund = lines.where(F.col("tipo_fondo") == fund)
+        balances[fact.name] = _balance(warehouse.read(fact), of_fund)
+    nothing = empty_frame(warehouse.spark, EU_COST_LINES.schema)
+    balances["unrouted"] = _balance(nothing, lines.where(F.col(REASON) == UNKNOWN_FUND))
+    return union_labelled("table_name", balances)
 
 
 def _balance(loaded: DataFrame, rejected: DataFrame) -> DataFrame:
-    amount = F.col("importo_autorizzato")
-    sides = {"loaded": loaded.select(amount), "rejected": rejected.select(amount)}
-    on = {side: F.col("side") == side for side in sides}
-    return union_labelled("side", sides).agg(
-        *[F.count_if(on[side]).alias(f"rows_{side}") for side in sides],
-        *[money_total(F.when(on[side], amount)).alias(f"authorised_{side}") for side in sides],
+    amount = F.zeroifnull("importo_autorizzato")
+    sides = [loaded.select(amount.alias("loaded")), rejected.select(amount.alias("rejected"))]
+    return union_all(sides).agg(
+        F.count("loaded").alias("rows_loaded"),
+        F.count("rejected").alias("rows_rejected"),
+        money_total("loaded").alias("authorised_loaded"),
+        money_total("rejected").alias("authorised_rejected"),
     )

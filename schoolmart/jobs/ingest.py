@@ -1,4 +1,4 @@
-"""Turn a delivery of CSV files from local offices into typed tables, keeping what cannot be read."""
+"""Turn CSV files from local offices into typed tables, keeping what cannot be read."""
 
 from __future__ import annotations
 
@@ -37,16 +37,18 @@ def run(delivery: DataFrame, dataset: str, output_folder: str) -> Ingested:
     extract, table = _TARGETS[dataset]
     parsed = parse_delivery(delivery.where(F.col("dataset") == dataset), extract)
     faulty = F.col(REASON).isNotNull()
-    records = Checked.of(parsed).require(table.required).labelled().select(
+    values = table.renamed if table is DIM_SCHOOL else extract.columns
+    checked = Checked.of(parsed).require(table.required)
+    records = checked.labelled().select(
         "file_id",
         "record_no",
-        *(map(F.expr, table.renamed) if table is DIM_SCHOOL else extract.columns),
+        *map(F.expr, values),
         REASON,
         F.when(faulty, F.col("record")).alias("record"),
         F.when(faulty, "rejected").otherwise("accepted").alias("outcome"),
     )
     path = files.join(output_folder, dataset)
-    writer = records.write.partitionBy("outcome").option("partitionOverwriteMode", "static")
+    writer = records.write.partitionBy("outcome").options(**files.PLAIN_COMMIT)
     writer.parquet(path, mode="overwrite")
     stored = delivery.sparkSession.read.schema(records.schema).parquet(path)
     return Ingested(

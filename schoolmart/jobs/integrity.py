@@ -17,7 +17,9 @@ def audit(warehouse: Warehouse) -> DataFrame:
     The loads leave all of these at 0. Anything else means that files were added, lost or changed
     behind their back, or that two jobs wrote at once.
     """
-    return union_labelled("table_name", {table.name: _audit_table(warehouse, table) for table in TABLES})
+    return union_labelled(
+        "table_name", {table.name: _audit_table(warehouse, table) for table in TABLES}
+    )
 
 
 def _surplus(column: str) -> Column:
@@ -25,12 +27,14 @@ def _surplus(column: str) -> Column:
 
 
 def _audit_table(warehouse: Warehouse, table: Table) -> DataFrame:
-    unchecked = linked = Checked.of(warehouse.read(table))
-    filled = unchecked.require(field.name for field in table.fields if field.required)
-    fitting = unchecked.limit_lengths({field.name: field.limit for field in table.fields if field.limit})
+    rows = Checked.of(warehouse.read(table))
+    filled = rows.require(field.name for field in table.fields if field.required)
+    fitting = rows.limit_lengths({field.name: field.limit for field in table.fields if field.limit})
+    linked = rows
     if isinstance(table, Fact):
         for column, dimension in table.foreign_keys.items():
-            linked = linked.foreign_key(column, warehouse.keys(dimension).distinct(), dimension.unknown_reason)
+            known = warehouse.keys(dimension).distinct()
+            linked = linked.foreign_key(column, known, dimension.unknown_reason)
     repeated_keys = _surplus(table.key) if isinstance(table, Dimension) else F.lit(0).cast("bigint")
     return linked.rows.agg(
         F.count("*").alias("row_count"),

@@ -20,7 +20,7 @@ def recluster(warehouse: Warehouse, table: Table) -> None:
 
 
 def inspect(warehouse: Warehouse) -> DataFrame:
-    """Per table and folder: its rows, and how many sort before their predecessor in the same file."""
+    """Per table and folder: its rows, and how many sort before their predecessor in the file."""
     steps = union_labelled("table_name", {t.name: _steps(warehouse, t) for t in SORTED_TABLES})
     return steps.groupBy("table_name", "folder_year").agg(
         F.count("*").alias("row_count"), F.count_if("backwards").alias("out_of_order")

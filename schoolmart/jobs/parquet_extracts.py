@@ -13,10 +13,17 @@ from schoolmart.analytics.workforce import row_metrics
 from schoolmart.jobs import staff_analysis
 from schoolmart.jobs.csv_layout import cleaned_path, raw_path, require
 from schoolmart.operators.sizing import use_all_cores
-from schoolmart.parallel import run_together
+from schoolmart.parallel import for_each, run_together
 from schoolmart.sources.csv_binding import convert_numbers
 from schoolmart.sources.csv_folder import scan_extract, write_csv
-from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, LINE_NO, REGISTRY, STAFF, Extract
+from schoolmart.sources.extracts import (
+    ENROLLMENT,
+    FLAGGED_REGISTRY,
+    LINE_NO,
+    REGISTRY,
+    STAFF,
+    Extract,
+)
 from schoolmart.warehouse.dimensions import repair_registry
 from schoolmart.warehouse.loads import load_tables
 from schoolmart.warehouse.store import Warehouse
@@ -41,7 +48,9 @@ def load(warehouse: Warehouse, folder: str, tables: Collection[Table] = TABLES)
     Facts are checked against the dimensions that are among the chosen tables.
     """
     dimensions = [dimension for dimension in DIMENSIONS if dimension in tables]
-    load_tables(warehouse, lambda extract: extract.read(warehouse.spark, folder), tables, against=dimensions)
+    load_tables(
+        warehouse, lambda extract: extract.read(warehouse.spark, folder), tables, against=dimensions
+    )
 
 
 def trial_load(spark: SparkSession, folder: str, tables: Collection[Table]) -> Warehouse:
@@ -58,11 +67,11 @@ def _spread(rows: DataFrame) -> DataFrame:
 
 def export_raw(spark: SparkSession, folder: str, csv_folder: str, *extracts: Extract) -> None:
     """Write whole extracts as the raw CSV files that the cleaning jobs take."""
-    exports = [
-        partial(write_csv, _spread(extract.read(spark, folder)), raw_path(csv_folder, extract))
-        for extract in extracts
-    ]
-    run_together(spark, *exports)
+
+    def export(extract: Extract) -> None:
+        write_csv(_spread(extract.read(spark, folder)), raw_path(csv_folder, extract))
+
+    for_each(spark, extracts, export)
 
 
 def export_cleaned_staff(spark: SparkSession, folder: str, csv_folder: str) -> None:
@@ -72,7 +81,7 @@ def export_cleaned_staff(spark: SparkSession, folder: str, csv_folder: str) -> N
 
 
 def export_cleaned(spark: SparkSession, folder: str, csv_folder: str) -> None:
-    """Write the three cleaned files that the warehouse load takes, without going through raw CSV."""
+    """Write the three cleaned files that the warehouse load takes, skipping the raw CSV step."""
     enrollment = ENROLLMENT.read(spark, folder)
     repaired = repair_registry(REGISTRY.read(spark, folder), enrollment)
     run_together(

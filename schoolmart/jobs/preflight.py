@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolmart.jobs.reporting import report
+from schoolmart.functions.arithmetic import total
+from schoolmart.jobs.reporting import log
 from schoolmart.operators.frames import union_all, union_labelled
-from schoolmart.operators.profiling import row_counts
 from schoolmart.operators.validation import REASON, Checked
-from schoolmart.parallel import run_together
+from schoolmart.parallel import for_each
 from schoolmart.scratch import materialize
 from schoolmart.sources import files
-from schoolmart.sources.extracts import EU_COST_LINES, LINE_NO, REGISTRY
+from schoolmart.sources.extracts import EU_COST_LINES, LINE_NO, REGISTRY, Extract
 from schoolmart.warehouse.dimensions import school_candidates
 from schoolmart.warehouse.facts import KnownKeys, check_fact, check_keys
 from schoolmart.warehouse.loads import FACT_SOURCES
-from schoolmart.warehouse.tables import COST_FACTS, DIM_PROVINCE, DIM_SCHOOL, DIM_TIME, Fact
+from schoolmart.warehouse.tables import (
+    COST_FACTS,
+    DIM_PROVINCE,
+    DIM_SCHOOL,
+    DIM_TIME,
+    DIMENSIONS,
+    Dimension,
+    Fact,
+)
 from schoolmart.warehouse.virtual import VirtualStar
 
 
 @dataclass(frozen=True)
 class KeyCheck:
-    """A fact's source rows, split. ``violating`` has a boolean per key, such as ``unknown_school``."""
+    """A fact's source rows, split. ``violating`` has a flag per key, like ``unknown_school``."""
 
     valid: DataFrame
     violating: DataFrame
@@ -38,46 +44,26 @@ def split_by_foreign_keys(rows: DataFrame, fact: Fact, known: KnownKeys) -> KeyC
     return KeyCheck(checked.accepted(), checked.rows.where(~checked.passed))
 
 
-def _store_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        rows.hint("rebalance").write.parquet(files.join(folder, name), mode="overwrite")
-        return spark.read.schema(rows.schema).parquet(files.join(folder, name))
-
-    return dict(zip(tables, run_together(spark, *[partial(store, *item) for item in tables.items()])))
-
-
 def check_foreign_keys(spark: SparkSession, extract_folder: str, output_folder: str) -> DataFrame:
     """Store each fact's violating rows under ``output_folder`` and count them per foreign key."""
-    star = VirtualStar(spark, extract_folder)
-    members = {DIM_TIME: star.years, DIM_PROVINCE: star.provinces, DIM_SCHOOL: star.schools}
-    keys = [partial(materialize, rows.select(dimension.key)) for dimension, rows in members.items()]
-    known = dict(zip(members, run_together(spark, *keys)))
-    cost_lines = EU_COST_LINES.read(spark, extract_folder)
-    sources = {
-        **{fact: extract.read(spark, extract_folder) for fact, extract in FACT_SOURCES.items()},
-        **{fact: cost_lines.where(F.col("tipo_fondo") == fund) for fund, fact in COST_FACTS.items()},
-    }
-    violating = _store_all(
-        spark,
-        {f.name: split_by_foreign_keys(rows, f, known).violating for f, rows in sources.items()},
-        output_folder,
-    )
-    checked, failed = [], []
-    for fact, rows in sources.items():
-        for column, dimension in fact.foreign_keys.items():
-            key = F.col(fact.source_of(column))
-            names = [F.lit(fact.name).alias("fact_table"), F.lit(dimension.name).alias("dim_table")]
-            counts = [F.count("*").alias("rows_checked"), F.count_if(key.isNull()).alias("null_keys")]
-            checked.append(rows.agg(*names, *counts))
-            failures = violating[fact.name].where(dimension.unknown_reason)
-            failed.append(failures.select(*names, key.cast("string").alias("key")))
-    foreign_key = ["fact_table", "dim_table"]
-    violations = (
-        union_all(failed)
-        .groupBy(*foreign_key)
-        .agg(F.count("*").alias("violating_rows"), F.count_distinct("key").alias("violating_keys"))
-    )
-    return union_all(checked).join(violations, foreign_key, "left").fillna(0)
+    known = _future_keys(spark, extract_folder, *DIMENSIONS)
+    sources = {fact: extract.read(spark, extract_folder) for fact, extract in FACT_SOURCES.items()}
+    for fund, fact in COST_FACTS.items():
+        sources[fact] = EU_COST_LINES.read(spark, extract_folder).where(F.col("tipo_fondo") == fund)
+
+    def check(fact: Fact) -> DataFrame:
+        split = split_by_foreign_keys(sources[fact], fact, known)
+        violating = _store(split.violating, files.join(output_folder, fact.name))
+        counts = {
+            dimension.name: _count_violations(
+                sources[fact], violating.where(dimension.unknown_reason), fact.source_of(column)
+            )
+            for column, dimension in fact.foreign_keys.items()
+        }
+        return union_labelled("dim_table", counts)
+
+    results = for_each(spark, sources, check)
+    return union_labelled("fact_table", {fact.name: counts for fact, counts in results.items()})
 
 
 def find_rejects(spark: SparkSession, extract_folder: str, output_folder: str) -> DataFrame:
@@ -85,14 +71,40 @@ def find_rejects(spark: SparkSession, extract_folder: str, output_folder: str) -
 
     Reports accepted and rejected counts, and returns the source, line and reason of each such row.
     """
-    known = {DIM_SCHOOL: materialize(VirtualStar(spark, extract_folder).schools.select(DIM_SCHOOL.key))}
-    sources = {e.name: e.read(spark, extract_folder) for e in (*FACT_SOURCES.values(), REGISTRY)}
-    checked = {
-        **{e.name: check_fact(sources[e.name], fact, known) for fact, e in FACT_SOURCES.items()},
-        REGISTRY.name: school_candidates(sources[REGISTRY.name]),
-    }
-    stored = _store_all(spark, {name: rows.rejected() for name, rows in checked.items()}, output_folder)
-    counts = row_counts(sources).join(row_counts(stored).toDF("table_name", "rejected"), "table_name")
-    accepted = (F.col("row_count") - F.col("rejected")).alias("accepted")
-    report(load_preview=counts.select("table_name", accepted, "rejected"))
-    return union_labelled("source_table", {n: rows.select(LINE_NO, REASON) for n, rows in stored.items()})
+    known = _future_keys(spark, extract_folder, DIM_SCHOOL)
+    facts = {extract: fact for fact, extract in FACT_SOURCES.items()}
+
+    def check(extract: Extract) -> DataFrame:
+        rows = extract.read(spark, extract_folder)
+        if extract in facts:
+            checked = check_fact(rows, facts[extract], known)
+        else:
+            checked = school_candidates(rows)
+        rejects = _store(checked.rejected(), files.join(output_folder, extract.name))
+        rejected = rejects.count()
+        log.info("%s: %d accepted, %d rejected", extract.name, rows.count() - rejected, rejected)
+        return rejects.select(F.lit(extract.name).alias("source_table"), LINE_NO, REASON)
+
+    return union_all(for_each(spark, [*facts, REGISTRY], check).values())
+
+
+def _future_keys(spark: SparkSession, extract_folder: str, *dimensions: Dimension) -> KnownKeys:
+    """The keys that the dimensions would hold after a load, computed once for all facts."""
+    star = VirtualStar(spark, extract_folder)
+    members = {DIM_TIME: star.years, DIM_PROVINCE: star.provinces, DIM_SCHOOL: star.schools}
+    return for_each(spark, dimensions, lambda dim: materialize(members[dim]().select(dim.key)))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.hint("rebalance").write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _count_violations(rows: DataFrame, violating: DataFrame, key: str) -> DataFrame:
+    sizes = rows.agg(F.count("*").alias("rows"), F.count_if(F.isnull(key)).alias("nulls"))
+    return union_all([sizes, violating.select(key)]).agg(
+        total("rows").alias("rows_checked"),
+        total("nulls").alias("null_keys"),
+        F.count(key).alias("violating_rows"),
+        F.count_distinct(key).alias("violating_keys"),
+    )

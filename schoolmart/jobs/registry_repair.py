@@ -27,17 +27,18 @@ class RepairError(RuntimeError):
     """Enrolled schools are still missing from the exported registry."""
 
 
-def run(spark: SparkSession, input_folder: str, output_folder: str, multiline: bool = True) -> Report:
-    """Repair ``school_registry.csv`` against ``enrollment.csv`` and export both, replacing earlier ones.
+def run(
+    spark: SparkSession, input_folder: str, output_folder: str, multiline: bool = True
+) -> Report:
+    """Repair ``school_registry.csv`` against ``enrollment.csv`` and replace the exports of both.
 
-    Reports the coverage of school codes before and after, the students that were at risk, and the ten
-    largest of the missing schools.
+    Reports the coverage of school codes before and after, the students that were at risk, and the
+    ten largest of the missing schools.
     """
     paths = {extract: raw_path(input_folder, extract) for extract in (ENROLLMENT, REGISTRY)}
     require(spark, paths.values())
-    enrollment, registry = (
-        scan_extract(spark, path, extract, multiline).drop(REASON) for extract, path in paths.items()
-    )
+    enrollment = scan_extract(spark, paths[ENROLLMENT], ENROLLMENT, multiline).drop(REASON)
+    registry = scan_extract(spark, paths[REGISTRY], REGISTRY, multiline).drop(REASON)
     per_school = enrollment.groupBy(SCHOOL_CODE).agg(F.sum(to_integer("alunni")).alias("alunni"))
     with scratch.temporary_folder(spark, "repair") as parsed:
         schools, registry, _ = run_together(

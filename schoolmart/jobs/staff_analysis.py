@@ -16,7 +16,7 @@ from schoolmart.jobs.reporting import Report, report
 from schoolmart.operators.frames import union_labelled
 from schoolmart.operators.profiling import profile_columns
 from schoolmart.operators.validation import REASON
-from schoolmart.parallel import run_together
+from schoolmart.parallel import for_each, run_together
 from schoolmart.sources import files
 from schoolmart.sources.csv_binding import convert_numbers
 from schoolmart.sources.csv_folder import read_csv, scan_extract, write_csv
@@ -27,11 +27,18 @@ SUMMARIES = {"gender_by_order": "ordinescuola", "age_dist": "fasciaeta", "geo_di
 
 # The header names that readers of the exports expect, where they are not the column's own.
 _CLEANED_HEADERS = {"pct_female": "%femm"}
-_SUMMARY_HEADERS = {"men": MEN.upper(), "women": WOMEN.upper(), "total": "TOTALE", "pct_female": "%FEMM"}
+_SUMMARY_HEADERS = {
+    "men": MEN.upper(),
+    "women": WOMEN.upper(),
+    "total": "TOTALE",
+    "pct_female": "%FEMM",
+}
 _AGE_HEADERS = {**_SUMMARY_HEADERS, "pct_female": "PERC_FEMMINE", "pct_of_total": "PERC_SUL_TOTALE"}
 
 
-def run(spark: SparkSession, input_folder: str, output_folder: str, multiline: bool = True) -> Report:
+def run(
+    spark: SparkSession, input_folder: str, output_folder: str, multiline: bool = True
+) -> Report:
     """Profile ``staff.csv`` and write the four exports, replacing earlier ones."""
     path = raw_path(input_folder, STAFF)
     require(spark, [path])
@@ -65,24 +72,28 @@ def write_summaries(staff: DataFrame, folder: str) -> None:
     sums = [F.sum(count).alias(count) for count in (MEN, WOMEN)]
     cells = scratch.materialize(staff.groupBy(*SUMMARIES.values()).agg(*sums))
 
-    def export(name: str, key: str) -> None:
-        by_age = key == "fasciaeta"
-        summary = workforce.age_distribution(cells) if by_age else workforce.gender_by(cells, key)
-        write_csv(summary.drop("rank_no").orderBy(key), files.join(folder, f"{name}.csv"), _headers(key))
+    def export(name: str) -> None:
+        key = SUMMARIES[name]
+        if key == "fasciaeta":
+            summary = workforce.age_distribution(cells).drop("rank_no")
+        else:
+            summary = workforce.gender_by(cells, key)
+        write_csv(summary.orderBy(key), files.join(folder, f"{name}.csv"), _headers(key))
 
-    run_together(staff.sparkSession, *[partial(export, *summary) for summary in SUMMARIES.items()])
+    for_each(staff.sparkSession, SUMMARIES, export)
 
 
 def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Read the exports of :func:`write_summaries` as one table, each key as ``group_value``."""
 
-    def read(name: str, key: str) -> DataFrame:
-        measures = [f"{m} {'double' if m.startswith('pct_') else 'bigint'}" for m in _headers(key)]
-        schema = ", ".join(["group_value string", *measures])
-        headers = {**_headers(key), "group_value": key.upper()}
+    def read(name: str) -> DataFrame:
+        headers = {"group_value": SUMMARIES[name].upper(), **_headers(SUMMARIES[name])}
+        schema = "group_value string, men bigint, women bigint, total bigint, pct_female double"
+        if "pct_of_total" in headers:
+            schema += ", pct_of_total double"
         return read_csv(spark, files.join(folder, f"{name}.csv"), schema, headers)
 
-    return union_labelled("summary", {name: read(name, key) for name, key in SUMMARIES.items()})
+    return union_labelled("summary", for_each(spark, SUMMARIES, read))
 
 
 def _headers(key: str) -> dict[str, str]:

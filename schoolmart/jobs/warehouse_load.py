@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,11 @@ from schoolmart.jobs.reporting import report
 from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.frames import union_labelled
 from schoolmart.operators.validation import REASON
-from schoolmart.parallel import run_together
+from schoolmart.parallel import for_each, run_together
 from schoolmart.sources import files
 from schoolmart.sources.csv_binding import convert_numbers
 from schoolmart.sources.csv_folder import scan_extract
-from schoolmart.sources.extracts import REGISTRY, Extract
+from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, REGISTRY, STAFF, Extract
 from schoolmart.warehouse import loads, views
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import (
@@ -59,7 +58,10 @@ def run(warehouse: Warehouse, csv_folder: str, multiline: bool = True) -> DataFr
 
 
 def load(
-    warehouse: Warehouse, csv_folder: str, facts: Sequence[Fact] = tuple(PEOPLE), multiline: bool = True
+    warehouse: Warehouse,
+    csv_folder: str,
+    facts: Sequence[Fact] = (FACT_STAFF, FACT_ENROLLMENT),
+    multiline: bool = True,
 ) -> None:
     """Load the dimensions and then the chosen facts. Nothing is written if an input is missing.
 
@@ -67,21 +69,25 @@ def load(
     at any point is therefore finished by simply running it again.
     """
     spark = warehouse.spark
-    require(spark, [cleaned_path(csv_folder, extract) for extract in CLEANED_FILES])
-
+    paths = {extract: cleaned_path(csv_folder, extract) for extract in CLEANED_FILES}
+    require(spark, paths.values())
+    # The text is parsed once into Parquet, so each pass of the load reads only what it needs.
     with scratch.temporary_folder(spark, "load") as landing:
 
-        def parse(extract: Extract) -> DataFrame:
-            text = scan_extract(spark, cleaned_path(csv_folder, extract), extract, multiline)
-            typed = convert_numbers(text.withColumn("as_delivered", F.struct(*extract.columns)), extract)
-            if_faulty = F.when(F.col(REASON).isNotNull(), F.to_csv("as_delivered"))
-            rows = typed.withColumn("as_delivered", if_faulty)
+        def land(extract: Extract) -> DataFrame:
+            rows = _typed(scan_extract(spark, paths[extract], extract, multiline), extract)
             return scratch.materialize(rows, files.join(landing, extract.name))
 
-        # Text is parsed once; the passes of the load then read only the columns they need.
-        parsed = run_together(spark, *[partial(parse, extract) for extract in CLEANED_FILES])
-        by_name = {extract.name: rows for extract, rows in zip(CLEANED_FILES, parsed)}
-        loads.load_tables(warehouse, lambda extract: by_name[extract.name], [*DIMENSIONS, *facts])
+        landed = for_each(spark, paths, land)
+        landed[REGISTRY] = landed.pop(FLAGGED_REGISTRY)
+        loads.load_tables(warehouse, landed.get, [*DIMENSIONS, *facts])
+
+
+def _typed(records: DataFrame, extract: Extract) -> DataFrame:
+    """Convert the numbers. Where that fails, the row's text is kept ``as_delivered``."""
+    with_text = records.withColumn("as_delivered", F.struct(*extract.columns))
+    if_faulty = F.when(F.isnotnull(REASON), F.to_csv("as_delivered"))
+    return convert_numbers(with_text, extract).withColumn("as_delivered", if_faulty)
 
 
 def _people(table: Table) -> Column:
@@ -103,12 +109,13 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
     left_out = {
         DIM_PROVINCE.name: _keys_left_out(warehouse, DIM_PROVINCE, loads.PROVINCE_SOURCE),
         DIM_SCHOOL.name: _keys_left_out(warehouse, DIM_SCHOOL, REGISTRY.name),
-        **{fact.name: warehouse.rejects(loads.FACT_SOURCES[fact].name) for fact in PEOPLE},
+        FACT_STAFF.name: warehouse.rejects(STAFF.name),
+        FACT_ENROLLMENT.name: warehouse.rejects(ENROLLMENT.name),
     }
-    rejected = union_labelled("table_name", {name: rows.select() for name, rows in left_out.items()})
+    rejected = union_labelled("table_name", left_out).groupBy("table_name").count()
     return (
         union_labelled("table_name", stored)
-        .join(rejected.groupBy("table_name").count(), "table_name", "left")
+        .join(rejected, "table_name", "left")
         .select("table_name", "rows_loaded", F.zeroifnull("count").alias("rows_rejected"), "people")
     )
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from schoolmart.parallel import run_together
+from schoolmart.parallel import for_each
 from schoolmart.warehouse import views
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import DIMENSIONS, FACTS
@@ -16,5 +14,5 @@ def run(warehouse: Warehouse) -> None:
     Facts go first, so an interrupted reset never leaves a fact without its dimension.
     """
     for tables in (FACTS, DIMENSIONS):
-        run_together(warehouse.spark, *[partial(warehouse.recreate, table) for table in tables])
+        for_each(warehouse.spark, tables, warehouse.recreate)
     views.publish(warehouse)

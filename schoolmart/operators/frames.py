@@ -23,7 +23,7 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
-    """Drop rows with a null in any of the columns. Unlike ``dropna``, this reaches the file scan."""
+    """Drop rows with a null in any of the columns. Unlike ``dropna``, this reaches the scan."""
     for name in columns:
         rows = rows.where(F.col(name).isNotNull())
     return rows
@@ -34,7 +34,9 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS row) LIMIT 0")
 
 
-def literal_frame(spark: SparkSession, schema: str, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+def literal_frame(
+    spark: SparkSession, schema: str, rows: Iterable[Mapping[str, object]]
+) -> DataFrame:
     """A few rows as a frame. Unlike ``createDataFrame`` it needs no Python worker to be read."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))

@@ -20,7 +20,9 @@ def field_changes(
     versions of a key into one task.
     """
     numbered = number_sorted(versions, [key, *order], "_row")
-    previous = numbered.select(key, (F.col("_row") + 1).alias("_row"), F.struct(*fields).alias("_old"))
+    previous = numbered.select(
+        key, (F.col("_row") + 1).alias("_row"), F.struct(*fields).alias("_old")
+    )
     comparisons = [
         F.struct(
             F.lit(field).alias("column_name"),

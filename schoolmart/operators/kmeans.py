@@ -55,7 +55,7 @@ def _nearest(features: Sequence[str], centres: Sequence[Centre]) -> Column:
 def _fill(
     points: DataFrame, features: Sequence[str], centres: Sequence[Centre], k: int
 ) -> list[Centre]:
-    """Add the point farthest from all centres until there are ``k`` or no distinct point is left."""
+    """Add the point farthest from all centres until there are ``k`` or none is left."""
     centres = list(centres)
     while len(centres) < k:
         distance = _nearest(features, centres)["distance"] if centres else F.lit(1.0)

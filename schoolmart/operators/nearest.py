@@ -18,8 +18,8 @@ def neighbours(
 
     The nearest candidate is always one of these two. Each comes as a struct column ``candidate``;
     the column ``name`` orders candidates that share a position. Both sides are sorted together and
-    a running count of candidates tells each seeker the numbers of its two, so a block of any size is
-    spread over many tasks.
+    a running count of candidates tells each seeker the numbers of its two, so a block of any size
+    is spread over many tasks.
     """
     together = union_all(
         [

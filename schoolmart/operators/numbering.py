@@ -109,6 +109,6 @@ def number_sorted(
 
 
 def number_unordered(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 where the order is of no interest. Identical rows get their own numbers."""
+    """Number rows from 1 in no particular order. Identical rows get numbers of their own."""
     adjacent = rows.sortWithinPartitions(*by) if by else rows
     return number_segments(adjacent, F.spark_partition_id(), name, by)

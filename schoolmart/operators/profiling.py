@@ -51,7 +51,9 @@ def distinct_count(rows: DataFrame, column: str) -> DataFrame:
 def rank_values(frequencies: DataFrame) -> DataFrame:
     """Rank the non-null values of each column in :func:`value_frequencies`, the commonest first."""
     order = [F.desc("row_count"), "column_value"]
-    return number_sorted(without_nulls(frequencies, "column_value"), order, "rank_no", ["column_name"])
+    return number_sorted(
+        without_nulls(frequencies, "column_value"), order, "rank_no", ["column_name"]
+    )
 
 
 def _column_list(tables: Mapping[str, DataFrame]) -> DataFrame:

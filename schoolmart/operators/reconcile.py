@@ -48,8 +48,10 @@ def key_coverage(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
 
 def flag_orphans(per_key: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """Mark as ``orphan`` the rows, already summed to a few per key, that miss the distinct ``known`` keys."""
-    return per_key.join(known.withColumn("orphan", F.lit(False)), key, "left").fillna({"orphan": True})
+    """Flag as ``orphan`` the per-key sums whose key is not among the distinct ``known`` ones."""
+    return per_key.join(
+        known.withColumn("orphan", F.lit(False)), key, "left"
+    ).fillna({"orphan": True})
 
 
 def loss_severity(pct_lost: Column) -> Column:

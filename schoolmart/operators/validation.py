@@ -55,14 +55,12 @@ class Checked:
     def limit_lengths(self, limits: Mapping[str, int]) -> Checked:
         """Reject rows with a text over its limit in characters as ``too_long``."""
         # Text has no more characters than bytes, and its bytes need no counting.
-        tests = [
-            f"(`{name}` IS NOT NULL AND octet_length(`{name}`) > {limit} AND length(`{name}`) > {limit})"
-            for name, limit in limits.items()
-        ]
+        test = "(`{0}` IS NOT NULL AND octet_length(`{0}`) > {1} AND length(`{0}`) > {1})"
+        tests = [test.format(name, limit) for name, limit in limits.items()]
         return self.reject("too_long", F.expr(" OR ".join(tests) or "false"))
 
     def foreign_key(self, column: str, known: DataFrame, reason: str) -> Checked:
-        """Reject rows whose key is not in ``known``, a column of distinct keys. Null passes, as in SQL.
+        """Reject rows whose key is not in ``known``, a column of distinct keys. Null passes.
 
         When the known keys are too many to broadcast, the distinct keys of the rows are checked
         instead. The few that fail usually can be broadcast, so the rows still need no shuffle.
@@ -76,13 +74,15 @@ class Checked:
             listed, unlisted = unknown.withColumn(reason, F.lit(True)), F.lit(False)
         return replace(
             self,
-            rows=lookup_join(self.rows, listed, column).withColumn(reason, F.coalesce(reason, unlisted)),
+            rows=lookup_join(self.rows, listed, column).withColumn(
+                reason, F.coalesce(reason, unlisted)
+            ),
             helpers=(*self.helpers, reason),
             shuffles=self.shuffles or not fits_broadcast(listed),
         ).reject(reason, F.col(reason))
 
     def for_reuse(self) -> Checked:
-        """Prepare for several passes. Checks that shuffle are run once and stored; others are cheap."""
+        """Prepare for several passes: checks that need a shuffle are run once and stored."""
         return replace(self, rows=materialize(self.rows), shuffles=False) if self.shuffles else self
 
     def labelled(self) -> DataFrame:
@@ -99,14 +99,16 @@ class Checked:
 
 
 def label_repeats(labelled: DataFrame, key: str, position: str) -> DataFrame:
-    """Reject all but the first row of each key as ``duplicate_key``, whatever else is wrong with them.
+    """Reject all but each key's first row as ``duplicate_key``, whatever else is wrong with them.
 
     Rows without a key are rejected too. ``position`` orders the rows of a key, null last, and must
     tell them apart. Later copies are found by a join on key and position together, which a
     much-repeated key cannot unbalance.
     """
     first = keep_first(labelled, key, F.asc_nulls_last(position))
-    first_places = labelled.where(F.isnotnull(key)).groupBy(key).agg(F.min(position).alias(position))
+    first_places = labelled.where(F.isnotnull(key)).groupBy(key).agg(
+        F.min(position).alias(position)
+    )
     others = null_safe_join(labelled, first_places, [key, position], "left_anti")
     keyless = F.coalesce(REASON, F.lit("missing_value"))
     reason = F.when(F.isnull(key), keyless).otherwise("duplicate_key")

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions side by side and return their results in order.
 
     Every action has ended before the first failure is raised, so no write is left running.
     """
-    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(in_job_group(action)) for action in actions]
+        # Each thread needs its own copy of the job group and other properties, so each is wrapped.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each(
+    spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
+) -> dict[Item, Result]:
+    """Run one action on a few items side by side and return each item's result."""
+    items = list(items)
+    return dict(zip(items, run_together(spark, *[partial(action, item) for item in items])))

@@ -45,23 +45,27 @@ def school_enrollment_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrollment_restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schools that the later returns add, drop or change in years that were already reported."""
+    """The schools that the later returns add, drop or change in years already reported."""
     feed = ENROLLMENT_FEED.read(spark, data_dir)
     return enrollment.restatement_changes(ENROLLMENT.read(spark, data_dir), feed)
 
 
 def cohort_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classes followed into the next grade and year, showing by province where students drop away."""
-    return enrollment.cohort_progression(ENROLLMENT.read(spark, data_dir), REGISTRY.read(spark, data_dir))
+    """Classes followed into the next grade and year, to show where students drop away."""
+    return enrollment.cohort_progression(
+        ENROLLMENT.read(spark, data_dir), REGISTRY.read(spark, data_dir)
+    )
 
 
 def enrollment_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each school's linear trend and its forecast for next year, to spot schools that are emptying."""
+    """Each school's linear trend and next year's forecast, to spot schools that are emptying."""
     return enrollment.trend_forecast(ENROLLMENT.read(spark, data_dir))
 
 
 def school_closure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's learned risk of vanishing from the registry. The model's quality is logged."""
-    scores = closure_risk.score_schools(ENROLLMENT.read(spark, data_dir), REGISTRY.read(spark, data_dir))
+    scores = closure_risk.score_schools(
+        ENROLLMENT.read(spark, data_dir), REGISTRY.read(spark, data_dir)
+    )
     log.info("Closure risk on held-out schools: %s", closure_risk.held_out_quality(scores))
     return scores

@@ -46,7 +46,8 @@ WITH years AS (
 SELECT now.*, past.students AS previous_students, now.students - past.students AS student_change,
        if(past.students > 0, 100 * student_change / past.students, NULL) AS change_pct
 FROM years AS now
-LEFT JOIN years AS past ON past.codicescuola = now.codicescuola AND past.start_year = now.start_year - 1
+LEFT JOIN years AS past ON past.codicescuola = now.codicescuola
+     AND past.start_year = now.start_year - 1
 """
 
 COHORT_PROGRESSION = f"""
@@ -71,7 +72,8 @@ GROUP BY 1, 2, 3, 4
 ENROLLMENT_TREND_FORECAST = f"""
 WITH points AS (
     SELECT codicescuola, {_START_YEAR}, {_STUDENTS} FROM enrollment
-    WHERE codicescuola IS NOT NULL AND annoscolastico IS NOT NULL AND alunni IS NOT NULL GROUP BY ALL
+    WHERE codicescuola IS NOT NULL AND annoscolastico IS NOT NULL AND alunni IS NOT NULL
+    GROUP BY ALL
 ), fits AS (
     SELECT codicescuola, count(*)::INT AS years_seen, regr_slope(students, start_year) AS b,
            max(start_year) + 1 AS forecast_year,

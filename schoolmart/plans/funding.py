@@ -9,7 +9,7 @@ from schoolmart.sources.extracts import ENROLLMENT, EU_COST_LINES, EU_PROJECTS,
 
 
 def eu_funding_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each call's money from authorised to disbursed, certified and reported, by application status."""
+    """Each call's money from authorised to disbursed, certified and reported, by status."""
     return funding.funding_funnel(EU_PROJECTS.read(spark, data_dir))
 
 
@@ -25,7 +25,7 @@ def eu_cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eu_fund_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fund's institutes ranked with a running share of its money, showing its concentration."""
+    """How concentrated each fund is: its institutes ranked with a running share of its money."""
     return funding.fund_concentration(EU_PROJECTS.read(spark, data_dir))
 
 

@@ -39,7 +39,8 @@ WHERE codice_candidatura IS NOT NULL
 EU_FUND_CONCENTRATION = f"""
 SELECT *, row_number() OVER ranking AS rank_no,
        (sum(authorised) OVER ranking)::DECIMAL(25, 2) AS cumulative_authorised,
-       100 * cumulative_authorised / sum(authorised) OVER (PARTITION BY tipo_fondo) AS cumulative_pct
+       100 * cumulative_authorised / sum(authorised) OVER (PARTITION BY tipo_fondo)
+            AS cumulative_pct
 FROM (SELECT tipo_fondo, codice_istituto_attualizzato AS institute_code,
              {euros("importo_autorizzato")} AS authorised
       FROM eu_projects
@@ -81,7 +82,8 @@ WITH RECURSIVE links AS (
 SELECT institute_code, next_code, reached AS final_code, len(visited)::INT AS hops,
        reached IS NULL AS loops
 FROM links
-LEFT JOIN (FROM walks WHERE reached NOT IN (SELECT institute_code FROM links)) USING (institute_code)
+LEFT JOIN (FROM walks WHERE reached NOT IN (SELECT institute_code FROM links))
+     USING (institute_code)
 """
 
 INSTITUTE_MERGER_GROUPS = f"""
@@ -96,7 +98,8 @@ WITH RECURSIVE links AS (
 ), funding AS (
     SELECT group_code, {euros("importo_autorizzato")} AS group_authorised
     FROM eu_projects
-    JOIN members ON institute_code = coalesce(codice_istituto_attualizzato, codice_istituto_originario)
+    JOIN members ON institute_code = coalesce(codice_istituto_attualizzato,
+         codice_istituto_originario)
     GROUP BY 1
 )
 SELECT institute_code, group_code, count(*) OVER (PARTITION BY group_code) AS group_size,

@@ -12,12 +12,14 @@ from schoolmart.sources.extracts import CSV_FILES
 
 
 def _ingest(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    stored = ingest.run(CSV_FILES.read(spark, data_dir), dataset, scratch.new_folder(spark, "ingest"))
+    stored = ingest.run(
+        CSV_FILES.read(spark, data_dir), dataset, scratch.new_folder(spark, "ingest")
+    )
     return union_all([stored.accepted, stored.rejected.drop("record")])
 
 
 def ingest_enrollment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the enrollment files' records as typed rows; return all, the unloadable with a reason."""
+    """Store the enrollment files as typed rows; return all, the unloadable with a reason."""
     return _ingest(spark, data_dir, "enrollment")
 
 
@@ -27,10 +29,10 @@ def ingest_staff_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the registry files' records in the warehouse's nineteen columns, with defaults filled."""
+    """Store the registry files in the warehouse's nineteen columns, with defaults filled in."""
     return _ingest(spark, data_dir, "registry")
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: the expected columns it lacks, those unknown, and its records of the wrong width."""
+    """Per file: its absent and unknown columns, and its records of the wrong width."""
     return audit_headers(CSV_FILES.read(spark, data_dir))

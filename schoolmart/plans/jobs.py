@@ -47,7 +47,7 @@ def export_cleaned_staff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staff_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the staff job from CSV to CSV and return its summaries by level, age band and province."""
+    """Run the staff job from CSV to CSV; return its summaries by level, age band and province."""
     output = scratch.new_folder(spark, "cleaned")
     with scratch.temporary_folder(spark, "raw") as raw:
         parquet_extracts.export_raw(spark, data_dir, raw, STAFF)
@@ -65,7 +65,7 @@ def registry_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a warehouse from the three cleaned CSV files and return the stored and rejected counts."""
+    """Load a warehouse from the three cleaned CSV files; return stored and rejected counts."""
     warehouse = _new_warehouse(spark)
     with scratch.temporary_folder(spark, "cleaned") as cleaned:
         parquet_extracts.export_cleaned(spark, data_dir, cleaned)
@@ -73,7 +73,7 @@ def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load before enrollment, restart it, repeat it, and count what is stored."""
+    """A recovery drill: stop a load midway, restart it, repeat it, and count what is stored."""
     warehouse = _new_warehouse(spark)
     with scratch.temporary_folder(spark, "cleaned") as cleaned:
         parquet_extracts.export_cleaned(spark, data_dir, cleaned)
@@ -86,10 +86,14 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_reset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a full warehouse and return the rows of its tables and views before and after."""
     warehouse = parquet_extracts.trial_load(spark, data_dir, TABLES)
-    before = scratch.materialize(row_counts({table.name: warehouse.read(table) for table in TABLES}))
+    before = scratch.materialize(
+        row_counts({table.name: warehouse.read(table) for table in TABLES})
+    )
     warehouse_reset.run(warehouse)
     names = {"table": [table.name for table in TABLES], "view": views.VIEWS}
-    after = {kind: row_counts({n: spark.table(n) for n in objects}) for kind, objects in names.items()}
+    after = {
+        kind: row_counts({n: spark.table(n) for n in objects}) for kind, objects in names.items()
+    }
     return (
         union_labelled("kind", after)
         .toDF("kind", "object_name", "rows_after")

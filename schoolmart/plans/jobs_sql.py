@@ -20,7 +20,8 @@ STAFF_ANALYSIS_JOB = f"""
           UNION ALL SELECT 'geo_dist', provincia, * FROM staff_rows)
     WHERE group_value IS NOT NULL GROUP BY summary, group_value
 )
-SELECT *, if(summary = 'age_dist', 100 * total / nullif(sum(total) OVER (PARTITION BY summary), 0), NULL)
+SELECT *, if(summary = 'age_dist', 100 * total / nullif(sum(total) OVER (PARTITION BY summary), 0),
+       NULL)
               AS pct_of_total
 FROM summaries
 """
@@ -80,7 +81,8 @@ _FILLED = f"""
     UNION ALL SELECT 'fact_alunni', count(*) FROM fact_alunni
     UNION ALL SELECT 'fact_progetti_eu', count(*) FROM fact_progetti_eu
     UNION ALL
-    SELECT 'fact_importi_fesr', count(*) FROM checked_cost_lines WHERE loaded AND tipo_fondo = 'FESR'
+    SELECT 'fact_importi_fesr', count(*) FROM checked_cost_lines
+    WHERE loaded AND tipo_fondo = 'FESR'
     UNION ALL
     SELECT 'fact_importi_fse', count(*) FROM checked_cost_lines WHERE loaded AND tipo_fondo = 'FSE'
 )
@@ -88,7 +90,8 @@ _FILLED = f"""
 
 WAREHOUSE_INTEGRITY_AUDIT = f"""
 {_FILLED}
-SELECT object_name AS table_name, n AS row_count, 0::BIGINT AS repeated_ids, 0::BIGINT AS repeated_keys,
+SELECT object_name AS table_name, n AS row_count, 0::BIGINT AS repeated_ids,
+       0::BIGINT AS repeated_keys,
        0::BIGINT AS missing_values, 0::BIGINT AS too_long, 0::BIGINT AS unknown_keys
 FROM filled
 """
@@ -105,7 +108,8 @@ EU_FUNDS_LOAD_JOB = f"""
     UNION ALL
     SELECT 'fact_progetti_eu', reject_reason IS NULL, importo_autorizzato FROM checked_projects
 )
-SELECT table_name, count(*) FILTER (loaded) AS rows_loaded, count(*) FILTER (NOT loaded) AS rows_rejected,
+SELECT table_name, count(*) FILTER (loaded) AS rows_loaded,
+       count(*) FILTER (NOT loaded) AS rows_rejected,
        {euros("if(loaded, importo_autorizzato, NULL)")} AS authorised_loaded,
        {euros("if(NOT loaded, importo_autorizzato, NULL)")} AS authorised_rejected
 FROM (VALUES ('fact_progetti_eu'), ('fact_importi_fesr'), ('fact_importi_fse'), ('unrouted'))
@@ -146,7 +150,9 @@ GROUP BY table_name, folder_year
 """
 
 PUBLISH_VIEWS = VIEWS + " UNION ALL ".join(
-    f"SELECT '{view}' AS view_name, count(*) AS row_count, sum({measure})::BIGINT AS total FROM {view}"
+    f"""
+    SELECT '{view}' AS view_name, count(*) AS row_count, sum({measure})::BIGINT AS total FROM {view}
+    """
     for view, measure in _VIEW_MEASURES.items()
 )
 

@@ -42,7 +42,7 @@ def build_dim_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_school(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The school dimension: each code's first registry row, and placeholders for unlisted schools."""
+    """The school dimension: each code's first registry row, or a placeholder if it has none."""
     return _loaded(spark, data_dir, DIM_SCHOOL)
 
 
@@ -72,7 +72,7 @@ def load_fact_eu_cost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every numbered source row that the loads skip, with the reason, so that it can be corrected."""
+    """Every numbered source row that the loads skip, with the reason, for correction."""
     return preflight.find_rejects(spark, data_dir, scratch.new_folder(spark, "rejects"))
 
 
@@ -82,11 +82,13 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_school_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The school dimension after the registry updates have added their unseen codes, and no more."""
+    """The school dimension after the registry updates have added only their unseen codes."""
     warehouse = parquet_extracts.trial_load(spark, data_dir, [DIM_SCHOOL])
     last_old_id = highest_id(warehouse.read(DIM_SCHOOL), DIM_SCHOOL)
     deliveries.add_new_schools(warehouse, REGISTRY_UPDATES.read(spark, data_dir))
-    return warehouse.read(DIM_SCHOOL).withColumn("inserted", F.col(DIM_SCHOOL.id_column) > last_old_id)
+    return warehouse.read(DIM_SCHOOL).withColumn(
+        "inserted", F.col(DIM_SCHOOL.id_column) > last_old_id
+    )
 
 
 def dim_school_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,20 +101,25 @@ def dim_school_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _after_returns(spark: SparkSession, data_dir: str, append: bool) -> DataFrame:
-    warehouse = parquet_extracts.trial_load(spark, data_dir, [DIM_TIME, DIM_SCHOOL, FACT_ENROLLMENT])
-    last_old_id = deliveries.load_returns(warehouse, ENROLLMENT_FEED.read(spark, data_dir), append=append)
+    warehouse = parquet_extracts.trial_load(
+        spark, data_dir, [DIM_TIME, DIM_SCHOOL, FACT_ENROLLMENT]
+    )
+    last_old_id = deliveries.load_returns(
+        warehouse, ENROLLMENT_FEED.read(spark, data_dir), append=append
+    )
     delivered = F.col(FACT_ENROLLMENT.id_column) > last_old_id
     return warehouse.read(FACT_ENROLLMENT).withColumn("from_delivery", delivered)
 
 
 def fact_enrollment_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that appending the enrollment returns adds to the loaded fact, continuing its ids."""
-    appended = _after_returns(spark, data_dir, append=True).where("from_delivery").drop("from_delivery")
+    """The rows that the enrollment returns append to the loaded fact, continuing its ids."""
+    fact = _after_returns(spark, data_dir, append=True)
+    appended = fact.where("from_delivery").drop("from_delivery")
     return _line_first(appended).withColumnRenamed(LINE_NO, "record_id")
 
 
 def fact_enrollment_replace_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded fact per year and school after the returns have replaced the years they restate."""
+    """The fact per year and school after the returns have replaced the years they restate."""
     return (
         _after_returns(spark, data_dir, append=False)
         .groupBy("anno_scolastico", "codice_scuola")

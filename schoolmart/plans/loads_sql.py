@@ -16,7 +16,9 @@ BUILD_DIM_PROVINCE = f"{STAR} SELECT * FROM dim_province"
 
 BUILD_DIM_SCHOOL = f"{STAR} SELECT * FROM dim_scuole"
 
-LOAD_FACT_STAFF = f"{STAR} SELECT * REPLACE (perc_femmine::DOUBLE AS perc_femmine) FROM fact_personale"
+LOAD_FACT_STAFF = f"""
+{STAR} SELECT * REPLACE (perc_femmine::DOUBLE AS perc_femmine) FROM fact_personale
+"""
 
 LOAD_FACT_ENROLLMENT = f"{STAR} SELECT * FROM fact_alunni"
 
@@ -87,7 +89,8 @@ DIM_SCHOOL_UPSERT = f"""
 {STAR}, delivered AS (
     SELECT {AS_SCHOOL}, 'SI' AS scuola_attiva_2025
     FROM registry_updates WHERE codicescuola IS NOT NULL AND NOT {REGISTRY_TOO_LONG}
-    QUALIFY row_number() OVER (PARTITION BY codicescuola ORDER BY issued_at DESC, update_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY codicescuola ORDER BY issued_at DESC,
+         update_id DESC) = 1
 )
 SELECT *, 'unchanged' AS outcome FROM dim_scuole ANTI JOIN delivered USING (codice_scuola)
 UNION ALL
@@ -114,7 +117,8 @@ FROM returns
 
 FACT_ENROLLMENT_REPLACE_YEARS = f"""
 {STAR}, {_ACCEPTED_RETURNS}
-SELECT anno_scolastico, codice_scuola, count(*) AS row_count, sum(numero_alunni)::BIGINT AS students,
+SELECT anno_scolastico, codice_scuola, count(*) AS row_count,
+       sum(numero_alunni)::BIGINT AS students,
        from_delivery
 FROM (SELECT *, true AS from_delivery FROM returns
       UNION ALL BY NAME

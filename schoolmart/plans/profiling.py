@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolmart.operators import profiling
 from schoolmart.operators.frames import union_labelled
-from schoolmart.sources.extracts import ENROLLMENT, EU_COST_LINES, LINE_NO, REGISTRY, SCHOOL_CODE, STAFF
+from schoolmart.sources.extracts import (
+    ENROLLMENT,
+    EU_COST_LINES,
+    LINE_NO,
+    REGISTRY,
+    SCHOOL_CODE,
+    STAFF,
+)
 
 
 def preview_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +33,13 @@ def preview_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in the staff, enrollment and registry extracts."""
-    return profiling.row_counts({e.name: e.read(spark, data_dir) for e in (STAFF, ENROLLMENT, REGISTRY)})
+    return profiling.row_counts(
+        {e.name: e.read(spark, data_dir) for e in (STAFF, ENROLLMENT, REGISTRY)}
+    )
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, row count, filled values and exact distinct values of every column of the three extracts."""
+    """Type, rows, filled values and exact distinct values of each column of the three extracts."""
     tables = {e.name: e.read(spark, data_dir).drop(LINE_NO) for e in (STAFF, ENROLLMENT, REGISTRY)}
     return profiling.profile_columns(tables)
 
@@ -43,35 +52,43 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _codes_and(spark: SparkSession, data_dir: str, *staff_columns: str) -> DataFrame:
     codes = profiling.value_frequencies(ENROLLMENT.read(spark, data_dir), SCHOOL_CODE)
-    return codes.unionByName(profiling.value_frequencies(STAFF.read(spark, data_dir), *staff_columns))
+    return codes.unionByName(
+        profiling.value_frequencies(STAFF.read(spark, data_dir), *staff_columns)
+    )
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The school codes, levels, post types and provinces in use, null and stray spellings included."""
+    """The school codes, levels, post types and provinces in use, stray spellings included."""
     return _codes_and(spark, data_dir, "ordinescuola", "tipoposto", "provincia").drop("row_count")
 
 
 def distinct_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many schools are enrolled, how many are registered, and how many provinces have staff."""
     keys = {ENROLLMENT: SCHOOL_CODE, REGISTRY: SCHOOL_CODE, STAFF: "provincia"}
-    counts = {e.name: profiling.distinct_count(e.read(spark, data_dir), key) for e, key in keys.items()}
+    counts = {
+        e.name: profiling.distinct_count(e.read(spark, data_dir), key) for e, key in keys.items()
+    }
     return union_labelled("table_name", counts)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All school codes and provinces ranked by their rows, which exposes dominant and stray values."""
+    """All school codes and provinces ranked by their rows, to expose dominant and stray values."""
     return profiling.rank_values(_codes_and(spark, data_dir, "provincia"))
 
 
 def approx_distinct_schools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheap estimate of the reporting schools per year and level, per year, per level and overall."""
+    """A cheap estimate of the reporting schools per year and level, per either, and overall."""
     enrollment = ENROLLMENT.read(spark, data_dir)
-    cube = profiling.approx_distinct_cube(enrollment, SCHOOL_CODE, ["annoscolastico", "ordinescuola"])
+    cube = profiling.approx_distinct_cube(
+        enrollment, SCHOOL_CODE, ["annoscolastico", "ordinescuola"]
+    )
     return cube.withColumnRenamed("approx_distinct", "approx_schools")
 
 
 def approx_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of the authorised amounts per fund and cost item."""
     lines = EU_COST_LINES.read(spark, data_dir)
-    items = profiling.approx_quartiles(lines, "importo_autorizzato", ["tipo_fondo", "codice_voce_costo"])
+    items = profiling.approx_quartiles(
+        lines, "importo_autorizzato", ["tipo_fondo", "codice_voce_costo"]
+    )
     return items.withColumnsRenamed({"min_value": "min_amount", "max_value": "max_amount"})

@@ -2,7 +2,9 @@
 
 from schoolmart.plans.star_sql import ENROLLMENT_COLUMNS, REGISTRY_COLUMNS, STAFF_COLUMNS
 
-_PREVIEW = "SELECT row_number() OVER (ORDER BY line_no)::INT AS row_no, * FROM {} ORDER BY line_no LIMIT {}"
+_PREVIEW = """
+SELECT row_number() OVER (ORDER BY line_no)::INT AS row_no, * FROM {} ORDER BY line_no LIMIT {}
+"""
 
 PREVIEW_ENROLLMENT = _PREVIEW.format("enrollment", 10)
 
@@ -59,7 +61,8 @@ DISTINCT_KEY_COUNTS = """
 SELECT 'enrollment' AS table_name, 'codicescuola' AS column_name,
        count(DISTINCT codicescuola) AS distinct_count
 FROM enrollment
-UNION ALL SELECT 'school_registry', 'codicescuola', count(DISTINCT codicescuola) FROM school_registry
+UNION ALL SELECT 'school_registry', 'codicescuola', count(DISTINCT codicescuola)
+FROM school_registry
 UNION ALL SELECT 'staff', 'provincia', count(DISTINCT provincia) FROM staff
 """
 

@@ -1,4 +1,4 @@
-"""The school registry: how well it covers enrollment, where it contradicts itself, how it changes."""
+"""The school registry: its coverage of enrollment, its contradictions and its changes."""
 
 from __future__ import annotations
 
@@ -31,13 +31,15 @@ def region_to_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The school codes of enrollment and registry compared, before and after adding placeholders."""
+    """The school codes of enrollment and registry compared, before and after the repair."""
     enrollment, schools = _enrollment_and_registry(spark, data_dir)
-    return registry.code_coverage(enrollment, before=schools, after=repair_registry(schools, enrollment))
+    return registry.code_coverage(
+        enrollment, before=schools, after=repair_registry(schools, enrollment)
+    )
 
 
 def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enrolled schools that the registry lacks, with the students at stake and the last year seen."""
+    """The enrolled schools that the registry lacks, with their students and last year seen."""
     return registry.unregistered_schools(*_enrollment_and_registry(spark, data_dir))
 
 
@@ -63,7 +65,7 @@ def province_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """School codes that the registry repeats, the row that wins, and whether the copies disagree."""
+    """School codes that the registry repeats, the row that wins, and whether copies disagree."""
     return registry.duplicate_codes(REGISTRY.read(spark, data_dir))
 
 

@@ -50,7 +50,8 @@ LEFT JOIN school_registry USING (provincia)
 """
 
 REGISTRY_DUPLICATE_CODES = f"""
-SELECT codicescuola, copies, versions, line_no AS kept_line_no, denominazionescuola, provincia, regione
+SELECT codicescuola, copies, versions, line_no AS kept_line_no, denominazionescuola, provincia,
+       regione
 FROM (SELECT codicescuola, count(*) AS copies,
              count(DISTINCT [{", ".join(REGISTRY_COLUMNS)}]) AS versions
       FROM school_registry GROUP BY codicescuola HAVING count(*) > 1)

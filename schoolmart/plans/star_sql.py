@@ -45,14 +45,16 @@ def area_of(region: str) -> str:
     space = r"[\s\p{Z}\x0b\x85]+"
     spelling = f"regexp_replace(upper({region}), '^{space}|{space}$', '', 'g')"
     cases = " ".join(
-        f"WHEN $${name}$$ THEN '{area}'" for area, names in REGIONS_BY_AREA.items() for name in names
+        f"WHEN $${name}$$ THEN '{area}'"
+        for area, names in REGIONS_BY_AREA.items()
+        for name in names
     )
     return f"CASE {spelling} {cases} ELSE 'Non specificato' END"
 
 
-def severity_of(percentage: str) -> str:
+def severity_of(pct: str) -> str:
     """SQL for the grade of a loss."""
-    return f"CASE WHEN {percentage} > 5 THEN 'high' WHEN {percentage} > 1 THEN 'medium' ELSE 'low' END"
+    return f"CASE WHEN {pct} > 5 THEN 'high' WHEN {pct} > 1 THEN 'medium' ELSE 'low' END"
 
 
 def euros(amount: str) -> str:
@@ -135,7 +137,8 @@ SCHOOL_ORDER = "ORDER BY regione, provincia, codice_istituto_riferimento, codice
 
 _TABLES = f"""
 dim_tempo AS (
-    SELECT row_number() OVER (ORDER BY annoscolastico) AS id_tempo, annoscolastico AS anno_scolastico,
+    SELECT row_number() OVER (ORDER BY annoscolastico) AS id_tempo,
+           annoscolastico AS anno_scolastico,
            left(annoscolastico::VARCHAR, 4)::INT AS anno_inizio, anno_inizio + 1 AS anno_fine
     FROM (SELECT annoscolastico FROM staff_rows UNION SELECT annoscolastico FROM enrollment_rows)
     WHERE annoscolastico IS NOT NULL
@@ -159,19 +162,23 @@ dim_tempo AS (
     UNION ALL BY NAME FROM placeholders
 ), dim_scuole AS (
     SELECT row_number() OVER ({SCHOOL_ORDER}) AS id_scuola, *
-    FROM (SELECT {AS_SCHOOL}, scuola_attiva_2025 FROM school_candidates WHERE NOT {REGISTRY_TOO_LONG})
+    FROM (SELECT {AS_SCHOOL}, scuola_attiva_2025 FROM school_candidates
+         WHERE NOT {REGISTRY_TOO_LONG})
 ), checked_staff AS (
-    SELECT *, CASE WHEN {" OR ".join(f"{name} IS NULL" for name in STAFF_COLUMNS)} THEN 'missing_value'
+    SELECT *, CASE WHEN {" OR ".join(f"{name} IS NULL" for name in STAFF_COLUMNS)}
+           THEN 'missing_value'
                    WHEN {_too_long(provincia=100, ordinescuola=100, tipoposto=50, fasciaeta=50)}
                    THEN 'too_long' END AS reject_reason
     FROM staff_rows
 ), fact_personale AS (
     SELECT line_no, row_number() OVER (ORDER BY line_no) AS id_personale,
            annoscolastico AS anno_scolastico, provincia, ordinescuola AS ordine_scuola,
-           tipoposto AS tipo_posto, fasciaeta AS fascia_eta, docentititolarimaschi AS docenti_maschi,
+           tipoposto AS tipo_posto, fasciaeta AS fascia_eta,
+           docentititolarimaschi AS docenti_maschi,
            docentititolarifemmine AS docenti_femmine,
            docenti_maschi::BIGINT + docenti_femmine AS totale_docenti,
-           if(totale_docenti > 0, {two_places("docenti_femmine::BIGINT * 100", "totale_docenti")}, 0)
+           if(totale_docenti > 0, {two_places("docenti_femmine::BIGINT * 100", "totale_docenti")},
+                0)
                AS perc_femmine
     FROM checked_staff WHERE reject_reason IS NULL
 ), checked_enrollment AS (

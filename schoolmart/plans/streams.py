@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the stored feeds in several deliveries with a stop after each."""
+"""The streams, backfilled from the stored feeds in several deliveries with a stop after each."""
 
 from __future__ import annotations
 

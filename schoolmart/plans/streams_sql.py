@@ -24,7 +24,8 @@ WHERE annoscolastico IS NOT NULL AND codicescuola IS NOT NULL GROUP BY 1, 2, 3
 """
 
 STREAM_DAILY_ORPHAN_IMPACT = f"""
-SELECT sent_at::DATE AS sent_day, count(*) AS records, coalesce(sum(alunni), 0)::BIGINT AS total_students,
+SELECT sent_at::DATE AS sent_day, count(*) AS records,
+       coalesce(sum(alunni), 0)::BIGINT AS total_students,
        coalesce(sum(alunni) FILTER (NOT registered), 0)::BIGINT AS orphaned_students,
        100 * orphaned_students / nullif(total_students, 0) AS pct_orphaned,
        {severity_of("pct_orphaned")} AS severity
@@ -33,7 +34,8 @@ FROM (SELECT *, {IS_REGISTERED} AS registered FROM {_RECORDS}) GROUP BY 1
 
 STREAM_REGISTRY_UPSERT = f"""
 SELECT {", ".join(REGISTRY_COLUMNS)}, update_id
-FROM (FROM registry_updates WHERE codicescuola IS NOT NULL UNION ALL BY NAME ({FIRST_REGISTRY_ROWS}))
+FROM (FROM registry_updates WHERE codicescuola IS NOT NULL
+     UNION ALL BY NAME ({FIRST_REGISTRY_ROWS}))
 QUALIFY row_number() OVER (PARTITION BY codicescuola
                            ORDER BY issued_at DESC NULLS LAST, update_id DESC) = 1
 """

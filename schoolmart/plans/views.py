@@ -13,7 +13,7 @@ from schoolmart.warehouse.virtual import VirtualStar
 def teachers_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teachers per province and school year, by gender and with the mean female share."""
     star = VirtualStar(spark, data_dir)
-    return views.teachers_by_province(star.staff, star.provinces)
+    return views.teachers_by_province(star.staff(), star.provinces())
 
 
 def students_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,19 +23,19 @@ def students_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eu_funds_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """EU projects, schools, amounts and mean absorption per fund, funding zone and year."""
-    return views.eu_funds_by_area(VirtualStar(spark, data_dir).projects)
+    return views.eu_funds_by_area(VirtualStar(spark, data_dir).projects())
 
 
 def student_teacher_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students per teacher for each province and school year."""
-    staff = VirtualStar(spark, data_dir).staff
+    staff = VirtualStar(spark, data_dir).staff()
     return views.student_teacher_ratio(students_by_school(spark, data_dir), staff)
 
 
 def ratio_with_recovered_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students per teacher by province once vanished schools' students follow their successors."""
     suggestions = closed_school_successor_match(spark, data_dir)
-    staff = VirtualStar(spark, data_dir).staff
+    staff = VirtualStar(spark, data_dir).staff()
     return successors.ratio_with_successors(students_by_school(spark, data_dir), staff, suggestions)
 
 
@@ -74,5 +74,5 @@ def area_disparity_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """North, Centre, South and Islands compared year by year on students, teachers and EU funds."""
     star = VirtualStar(spark, data_dir)
     students = views.students_by_school(star.school_totals(views.YEAR))
-    teachers = views.teachers_by_province(star.staff, star.provinces)
-    return dashboards.area_scorecard(students, teachers, star.projects, star.schools)
+    teachers = views.teachers_by_province(star.staff(), star.provinces())
+    return dashboards.area_scorecard(students, teachers, star.projects(), star.schools())

@@ -5,12 +5,14 @@ from schoolmart.plans.star_sql import STAR, area_of, euros, two_places
 VIEWS = f"""
 {STAR}, view_docenti_per_provincia AS (
     SELECT provincia, regione, area_geografica, anno_scolastico,
-           sum(totale_docenti)::BIGINT AS totale_docenti, sum(docenti_femmine)::BIGINT AS totale_femmine,
+           sum(totale_docenti)::BIGINT AS totale_docenti,
+           sum(docenti_femmine)::BIGINT AS totale_femmine,
            sum(docenti_maschi)::BIGINT AS totale_maschi,
            {two_places("sum(perc_femmine)", "count(*)")}::DOUBLE AS media_perc_femmine
     FROM fact_personale JOIN dim_province USING (provincia) GROUP BY 1, 2, 3, 4
 ), view_alunni_per_scuola AS (
-    SELECT codice_scuola, denominazione_scuola, provincia, regione, area_geografica, tipologia_grado,
+    SELECT codice_scuola, denominazione_scuola, provincia, regione, area_geografica,
+           tipologia_grado,
            anno_scolastico, sum(numero_alunni)::BIGINT AS totale_alunni
     FROM fact_alunni JOIN dim_scuole USING (codice_scuola) GROUP BY ALL
 ), view_fondi_eu_per_area AS (
@@ -21,7 +23,8 @@ VIEWS = f"""
            sum(importo_erogato)::DECIMAL(25, 2) AS totale_erogato,
            sum(importo_certificato)::DECIMAL(25, 2) AS totale_certificato,
            {two_places("sum(perc_erogato)", "count(perc_erogato)")} AS media_perc_erogato,
-           {two_places("sum(perc_certificato)", "count(perc_certificato)")} AS media_perc_certificato
+           {two_places("sum(perc_certificato)", "count(perc_certificato)")}
+                AS media_perc_certificato
     FROM fact_progetti_eu GROUP BY 1, 2, 3
 ), view_ratio_studenti_docenti AS (
     SELECT s.*, totale_docenti,
@@ -46,7 +49,8 @@ TOP_AREAS_BY_TEACHERS = f"""
 {STAR}
 SELECT row_number() OVER (ORDER BY sum(totale_docenti) DESC, area_geografica)::INT AS rank_no,
        area_geografica, sum(totale_docenti)::BIGINT AS totale_docenti
-FROM fact_personale JOIN dim_province USING (provincia) GROUP BY area_geografica QUALIFY rank_no <= 5
+FROM fact_personale JOIN dim_province USING (provincia)
+GROUP BY area_geografica QUALIFY rank_no <= 5
 """
 
 TOP_LEVELS_BY_STUDENTS = f"""
@@ -67,7 +71,8 @@ TEACHERS_GEO_ROLLUP = f"""
 {STAR}
 SELECT anno_scolastico,
        CASE grouping(area_geografica, regione, provincia)
-            WHEN 7 THEN 'nation' WHEN 3 THEN 'area' WHEN 1 THEN 'region' ELSE 'province' END AS geo_level,
+            WHEN 7 THEN 'nation' WHEN 3 THEN 'area' WHEN 1 THEN 'region'
+                 ELSE 'province' END AS geo_level,
        area_geografica, regione, provincia, sum(docenti_maschi)::BIGINT AS men,
        sum(docenti_femmine)::BIGINT AS women, men + women AS total,
        if(total > 0, 100 * women / total, NULL) AS pct_female
@@ -77,7 +82,8 @@ GROUP BY anno_scolastico, ROLLUP (area_geografica, regione, provincia)
 
 ENROLLMENT_DASHBOARD_CUBE = f"""
 {STAR}
-SELECT grouping(anno_scolastico, area_geografica, ordine_scuola, scuola_attiva_2025)::INT AS rolled_up,
+SELECT grouping(anno_scolastico, area_geografica, ordine_scuola, scuola_attiva_2025)::INT
+       AS rolled_up,
        anno_scolastico, area_geografica, ordine_scuola, scuola_attiva_2025,
        sum(numero_alunni)::BIGINT AS students, count(DISTINCT codice_scuola) AS schools
 FROM fact_alunni JOIN dim_scuole USING (codice_scuola)
@@ -90,7 +96,8 @@ TOP_SCHOOLS_PER_PROVINCE = f"""
 SELECT provincia, anno_scolastico,
        row_number() OVER (place ORDER BY totale_alunni DESC, codice_scuola)::INT AS rank_no,
        codice_scuola, denominazione_scuola, totale_alunni,
-       if(sum(totale_alunni) OVER place > 0, 100 * totale_alunni / sum(totale_alunni) OVER place, NULL)
+       if(sum(totale_alunni) OVER place > 0, 100 * totale_alunni / sum(totale_alunni) OVER place,
+            NULL)
            AS pct_of_province
 FROM view_alunni_per_scuola
 WINDOW place AS (PARTITION BY provincia, anno_scolastico) QUALIFY rank_no <= 10

@@ -64,7 +64,7 @@ def largest_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workforce_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provinces ranked each year by their teachers over 54, with the young who could replace them."""
+    """Provinces ranked each year by teachers over 54, with the young who could replace them."""
     return workforce.workforce_ageing(STAFF.read(spark, data_dir))
 
 

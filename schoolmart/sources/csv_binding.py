@@ -38,7 +38,7 @@ def bind_fields(
 
 
 def convert_numbers(records: DataFrame, extract: Extract) -> DataFrame:
-    """Convert the integer columns. Unreadable text becomes null and marks the row ``bad_number``."""
+    """Convert the integer columns. Unreadable text becomes null and its row ``bad_number``."""
     numbers = [name for name, data_type in extract.columns.items() if data_type == "int"]
     parsed = records.withColumns({f"_{name}": to_integer(name) for name in numbers})
     unreadable = any_of(F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in numbers)

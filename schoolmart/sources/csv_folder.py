@@ -49,7 +49,9 @@ def read_csv(
 
     def typed(field: StructField) -> Column:
         value = F.col(f"`{_header(field.name, headers)}`")
-        converted = to_integer(value) if field.dataType == IntegerType() else value.cast(field.dataType)
+        converted = to_integer(value) if field.dataType == IntegerType() else value.cast(
+            field.dataType
+        )
         return converted.alias(field.name)
 
     return text.select(*map(typed, StructType.fromDDL(schema)))
@@ -64,32 +66,39 @@ def read_unfamiliar(spark: SparkSession, path: str, multiline: bool = True) -> D
 def scan_extract(
     spark: SparkSession, path: str, extract: Extract, multiline: bool = True
 ) -> DataFrame:
-    """Read an extract as ``line_no``, its columns as text, and ``reject_reason``.
+    """:func:`scan_records` with a ``line_no`` in any case: file order, if the file has none."""
+    records = scan_records(spark, path, extract, multiline)
+    if LINE_NO in records.columns:
+        return records
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    return number_segments(records, split, LINE_NO).select(LINE_NO, *records.columns)
+
 
-    Columns bind by header name, so they may be reordered, absent or joined by others. Without a
-    ``LINE_NO`` column the records are numbered in file order. ``multiline=False`` lets many tasks
-    share one huge file, provided that no field holds a line break.
+def scan_records(
+    spark: SparkSession, path: str, extract: Extract, multiline: bool = True
+) -> DataFrame:
+    """Read an extract's columns as text, with ``reject_reason`` and any ``LINE_NO`` of the file.
+
+    Columns bind by header name, so they may be reordered, absent or joined by others.
+    ``multiline=False`` lets many tasks share one huge file, provided no field holds a line break.
     """
     options = {**_DIALECT, "multiLine": multiline, "columnPruning": False}
-    sample = spark.read.options(**options).csv(path)
-    header = sample.columns
+    untyped = spark.read.options(**options).csv(path)
+    header = untyped.columns
     schema = StructType([StructField(name, StringType()) for name in [*header, _MISSHAPEN]])
     # Among several files, one with another header must fail the read instead of being misread.
-    records = spark.read.options(**options, enforceSchema=len(sample.inputFiles()) == 1).csv(
-        path, schema=schema, columnNameOfCorruptRecord=_MISSHAPEN
-    )
+    reader = spark.read.options(**options, enforceSchema=len(untyped.inputFiles()) == 1)
+    records = reader.csv(path, schema=schema, columnNameOfCorruptRecord=_MISSHAPEN)
 
     def field(name: str) -> Column:
         return F.col(name.upper()) if name.upper() in header else F.lit(None).cast("string")
 
-    bound = bind_fields(
+    columns = bind_fields(
         extract,
         field,
         in_header=lambda name: F.lit(name.upper() in header),
         overlong=F.col(_MISSHAPEN).isNotNull() & (F.size(csv_fields(_MISSHAPEN)) > len(header)),
     )
     if LINE_NO.upper() in header:
-        return records.select(field(LINE_NO).try_cast("bigint").alias(LINE_NO), *bound)
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    numbered = number_segments(records.select(*bound), split, LINE_NO)
-    return numbered.select(LINE_NO, *numbered.drop(LINE_NO).columns)
+        columns.insert(0, field(LINE_NO).try_cast("bigint").alias(LINE_NO))
+    return records.select(*columns)

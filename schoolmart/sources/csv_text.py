@@ -40,7 +40,9 @@ def _chunks(delivery: DataFrame) -> DataFrame:
     The chunks are redistributed, so the fields of one very large file are parsed by many tasks.
     """
     split = delivery.select("file_id", "dataset", csv_records("csv_text").alias("records"))
-    skips = F.sequence(F.lit(0), F.greatest(F.size("records") - 2, F.lit(0)), F.lit(RECORDS_PER_CHUNK))
+    skips = F.sequence(
+        F.lit(0), F.greatest(F.size("records") - 2, F.lit(0)), F.lit(RECORDS_PER_CHUNK)
+    )
     chunks = F.transform(
         skips,
         lambda skipped: F.struct(
@@ -66,7 +68,9 @@ def parse_delivery(delivery: DataFrame, extract: Extract) -> DataFrame:
     records = (
         _chunks(delivery)
         .withColumns({"_width": F.size("header"), **places})
-        .select("file_id", "skipped", "_width", *places, F.posexplode("records").alias("i", "record"))
+        .select(
+            "file_id", "skipped", "_width", *places, F.posexplode("records").alias("i", "record")
+        )
         .withColumn("_fields", csv_fields("record"))
     )
 

@@ -6,6 +6,13 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Writer options that make an overwrite replace its whole folder and leave the marker, whatever the
+# cluster's defaults are.
+PLAIN_COMMIT = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -36,8 +43,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The values, ascending, of the integer column by which a table is split into folders."""
+    parts = [name.partition("=") for name in names_in(spark, folder)]
+    return sorted(int(value) for name, _, value in parts if name == column)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system, so that it appears at ``target`` all at once."""
+    """Rename a file or folder, so that it appears at ``target`` all at once."""
     file_system, origin = _resolve(spark, source)
     _, destination = _resolve(spark, target)
     file_system.mkdirs(destination.getParent())

@@ -1,4 +1,4 @@
-"""Streams over the enrollment returns. Each record counts once, however late or often it arrives."""
+"""Streams of enrollment returns. Each record counts once, however late or often it arrives."""
 
 from __future__ import annotations
 
@@ -45,7 +45,9 @@ class EnrollmentLoad(_ReturnsJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def append(table: str, rows: DataFrame) -> None:
-            rows.write.parquet(files.join(self.folder, table, f"batch={batch_id}"), mode="overwrite")
+            rows.write.parquet(
+                files.join(self.folder, table, f"batch={batch_id}"), mode="overwrite"
+            )
 
         # Counting fills the cache, so the deduplication state is updated once for both writes.
         batch.persist().count()
@@ -135,9 +137,13 @@ class DailyOrphanImpact(_ReturnsJob):
                 total(F.when(F.col("orphan"), F.col("students"))).alias("orphaned_students"),
             )
         )
-        self._table.merge(batch_id, added, added_up("records", "total_students", "orphaned_students"))
+        self._table.merge(
+            batch_id, added, added_up("records", "total_students", "orphaned_students")
+        )
 
     def days(self) -> DataFrame:
         """The days after the latest batch, each with its orphaned share and severity."""
         share = percent("orphaned_students", "total_students")
-        return self._table.read().withColumns({"pct_orphaned": share, "severity": loss_severity(share)})
+        return self._table.read().withColumns(
+            {"pct_orphaned": share, "severity": loss_severity(share)}
+        )

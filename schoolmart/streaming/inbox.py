@@ -61,7 +61,9 @@ class StreamJob:
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
-        reader = self.spark.readStream.schema(self.extract.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(self.extract.schema).option(
+            "recursiveFileLookup", True
+        )
         if inbox.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", inbox.files_per_batch)
         records = reader.parquet(inbox.path)

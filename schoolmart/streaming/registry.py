@@ -35,7 +35,7 @@ class RegistryUpsert(StreamJob):
 
     def initialise(self, registry: DataFrame) -> None:
         """Store each school's first registry row, unless the table has been started already."""
-        if self._table.has_revision():
+        if not self._table.is_empty():
             return
         undated = {name: F.lit(None).cast(kind) for name, kind in self.extract.envelope.items()}
         schools = keep_first(registry, SCHOOL_CODE, LINE_NO).drop(LINE_NO).withColumns(undated)

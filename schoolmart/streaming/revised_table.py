@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,11 +33,11 @@ class RevisedTable:
         self._keys = list(keys)
         self._buckets = buckets
         self._bucket_column = f"bucket_of_{buckets}"
-        self._written: set[str] = set()
+        self._written: dict[int, set[str]] = {}
 
-    def has_revision(self) -> bool:
-        """Whether any merge has been completed."""
-        return bool(self._revisions())
+    def is_empty(self) -> bool:
+        """Whether no merge has stored a row yet."""
+        return not self._newest_folders()
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -49,7 +50,7 @@ class RevisedTable:
         """
         bucket = F.pmod(F.xxhash64(*self._keys), self._buckets).cast("int")
         base = self._newest_folders(before=revision)
-        self._discard(self._written - set(base.values()))
+        self._discard_all_but(set(base.values()))
         if self._buckets > 1 and base:
             touched = changes.agg(F.collect_set(bucket)).first()[0]
             base = {number: base[number] for number in touched if number in base}
@@ -61,19 +62,13 @@ class RevisedTable:
             .agg(combined.alias("values"))
             .select(self._bucket_column, *self._keys, "values.*")
         )
-        folder = self._folder(revision)
-        writer = merged.write.partitionBy(self._bucket_column)
-        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
-        self._written.update(self._bucket_folders(revision).values())
+        writer = merged.write.partitionBy(self._bucket_column).options(**files.PLAIN_COMMIT)
+        writer.parquet(self._folder(revision), mode="overwrite")
+        self._written[revision] = set(self._bucket_folders(revision).values())
 
     def _folder(self, revision: int) -> str:
         return files.join(self._path, f"revision={revision}")
 
-    def _revisions(self) -> list[int]:
-        names = files.names_in(self._spark, self._path)
-        numbers = sorted(int(name.partition("=")[2]) for name in names if name.startswith("revision="))
-        return [n for n in numbers if files.is_complete(self._spark, self._folder(n))]
-
     def _bucket_folders(self, revision: int) -> dict[int, str]:
         folders = {}
         for name in files.names_in(self._spark, self._folder(revision)):
@@ -84,18 +79,26 @@ class RevisedTable:
                 folders[int(number)] = files.join(self._folder(revision), name)
         return folders
 
-    def _newest_folders(self, before: float = float("inf")) -> dict[int, str]:
+    def _newest_folders(self, before: float = math.inf) -> dict[int, str]:
+        """Each bucket's folder in the latest complete revision that has one."""
         newest: dict[int, str] = {}
-        for revision in reversed(self._revisions()):
-            if revision < before and len(newest) < self._buckets:
-                newest = {**self._bucket_folders(revision), **newest}
+        for revision in reversed(files.partition_numbers(self._spark, self._path, "revision")):
+            if len(newest) == self._buckets:
+                break
+            if revision < before and files.is_complete(self._spark, self._folder(revision)):
+                newest = self._bucket_folders(revision) | newest
         return newest
 
-    def _discard(self, superseded: Collection[str]) -> None:
-        """Remove bucket folders that this object wrote and that no repeated merge can need."""
-        for folder in superseded:
-            files.remove(self._spark, folder)
-        self._written.difference_update(superseded)
+    def _discard_all_but(self, needed: set[str]) -> None:
+        """Remove the folders that this object wrote and that no repeated merge can need."""
+        for revision, folders in list(self._written.items()):
+            if folders & needed:
+                self._written[revision], superseded = folders & needed, folders - needed
+            else:
+                del self._written[revision]
+                superseded = {self._folder(revision)}
+            for folder in superseded:
+                files.remove(self._spark, folder)
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +31,7 @@ def newest_per_school(updates: DataFrame) -> DataFrame:
 def add_new_schools(
     warehouse: Warehouse, updates: DataFrame, source: str = REGISTRY_UPDATES.name
 ) -> None:
-    """Insert the first update of each unseen school. Stored rows, placeholders too, never change."""
+    """Insert each unseen school's first update. Stored rows, placeholders too, never change."""
     candidates = school_candidates(updates.distinct(), position="update_id")
     loads.insert_if_absent(warehouse, DIM_SCHOOL, candidates, source)
 
@@ -48,20 +46,18 @@ def upsert_schools(
     """
     checked = check_constraints(mark_active(updates), DIM_SCHOOL)
     winners = conform(newest_per_school(checked.accepted()), DIM_SCHOOL)
-
-    def merge() -> DataFrame:
-        warehouse.recover(DIM_SCHOOL)
-        stored = warehouse.read(DIM_SCHOOL)
-        inserted = loads.number_new_members(DIM_SCHOOL, stored, winners)
-        changes = materialize(
-            _corrections(stored, winners).unionByName(inserted.withColumn("outcome", F.lit("inserted")))
-        )
-        untouched = stored.join(changes, DIM_SCHOOL.key, "left_anti")
-        warehouse.rewrite(DIM_SCHOOL, untouched.unionByName(changes.drop("outcome")))
-        return changes.select(DIM_SCHOOL.key, "outcome")
-
-    keep = partial(warehouse.keep_rejects, source, checked.rejected().distinct())
-    return run_together(warehouse.spark, merge, keep)[0]
+    warehouse.recover(DIM_SCHOOL)
+    stored = warehouse.read(DIM_SCHOOL)
+    corrected, inserted, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(_corrections(stored, winners)),
+        lambda: loads.number_new_members(DIM_SCHOOL, stored, winners),
+        lambda: warehouse.keep_rejects(source, checked.rejected().distinct()),
+    )
+    changes = corrected.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
+    untouched = stored.join(corrected, DIM_SCHOOL.key, "left_anti")
+    warehouse.rewrite(DIM_SCHOOL, untouched.unionByName(changes.drop("outcome")))
+    return changes.select(DIM_SCHOOL.key, "outcome")
 
 
 def _corrections(stored: DataFrame, winners: DataFrame) -> DataFrame:
@@ -86,7 +82,10 @@ def load_returns(
     unknown schools are rejected. A record's id is stored as its ``line_no``. Returns the id after
     which the delivered rows are numbered.
     """
-    loads.load_years(warehouse, feed)
-    records = materialize(feed.distinct())
+    records, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(feed.distinct()),
+        lambda: loads.load_years(warehouse, feed),
+    )
     numbered = records.withColumn(LINE_NO, F.col("record_id"))
     return loads.load_fact(warehouse, FACT_ENROLLMENT, numbered, source, append=append)

@@ -58,10 +58,14 @@ def school_candidates(
     Only a code's first row can load, and no later one stands in if it fails.
     """
     flagged = registry if ACTIVE_FLAG in registry.columns else mark_active(registry)
-    parts = [label_repeats(check_constraints(flagged, DIM_SCHOOL).labelled(), SCHOOL_CODE, position)]
+    parts = [
+        label_repeats(check_constraints(flagged, DIM_SCHOOL).labelled(), SCHOOL_CODE, position)
+    ]
     if enrollment is not None:
         code_limit = {SCHOOL_CODE: DIM_SCHOOL.limits[SCHOOL_CODE]}
-        parts.append(Checked.of(placeholders(registry, enrollment)).limit_lengths(code_limit).labelled())
+        parts.append(
+            Checked.of(placeholders(registry, enrollment)).limit_lengths(code_limit).labelled()
+        )
     return Checked.of(union_all(parts))
 
 

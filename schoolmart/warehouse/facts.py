@@ -39,10 +39,12 @@ def check_fact(rows: DataFrame, fact: Fact, known: KnownKeys) -> Checked:
 
 
 def check_cost_lines(lines: DataFrame, known: KnownKeys) -> Checked:
-    """Check cost lines of all funds at once. A line that belongs to no table is ``unknown_fund``."""
+    """Check the cost lines of all funds at once. One that fits no table is ``unknown_fund``."""
     routed = F.coalesce(F.col("tipo_fondo").isin(*COST_FACTS), F.lit(False))
     any_cost_fact = next(iter(COST_FACTS.values()))
-    return check_fact(Checked.of(lines).reject(UNKNOWN_FUND, ~routed).labelled(), any_cost_fact, known)
+    return check_fact(
+        Checked.of(lines).reject(UNKNOWN_FUND, ~routed).labelled(), any_cost_fact, known
+    )
 
 
 def staff_measures() -> dict[str, Column]:
@@ -54,7 +56,7 @@ def staff_measures() -> dict[str, Column]:
 
 
 def project_rates() -> dict[str, Column]:
-    """A project's disbursed and certified shares to two places, which are 0 if nothing is authorised."""
+    """A project's disbursed and certified shares to two places; 0 if nothing is authorised."""
     authorised = F.col("importo_autorizzato")
 
     def rate(amount: str) -> Column:
@@ -62,7 +64,10 @@ def project_rates() -> dict[str, Column]:
         exact = F.round(F.col(amount) * 100 / authorised, 2)
         return F.when(authorised > 0, exact).otherwise(0).cast(RATE)
 
-    return {"perc_erogato": rate("importo_erogato"), "perc_certificato": rate("importo_certificato")}
+    return {
+        "perc_erogato": rate("importo_erogato"),
+        "perc_certificato": rate("importo_certificato"),
+    }
 
 
 _COMPUTED = {FACT_STAFF: staff_measures, FACT_EU_PROJECTS: project_rates}

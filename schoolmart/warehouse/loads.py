@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.numbering import number_by_position, number_sorted, number_unordered
 from schoolmart.operators.validation import REASON, Checked
 from schoolmart.parallel import run_together
@@ -117,20 +118,25 @@ def load_fact(
     valid = conform(checked.accepted(), fact)
 
     def store() -> int:
-        staying = warehouse.read(fact)
-        if not append:
-            last_ids = staying.groupBy(fact.year_column).agg(
-                F.max(fact.id_column).alias(fact.id_column)
-            )
-            delivered = valid.select(fact.year_column).distinct()
-            staying = last_ids.join(delivered, fact.year_column, "left_anti")
-        after = highest_id(staying, fact) if warehouse.years(fact) else 0
+        after = _last_staying_id(warehouse, fact, None if append else valid)
         write = warehouse.append if append else warehouse.replace_years
         write(fact, number_by_position(valid, LINE_NO, fact.id_column, after))
         return after
 
-    keep = partial(warehouse.keep_rejects, source, checked.rejected())
-    return run_together(warehouse.spark, store, keep)[0]
+    keep_rejects = partial(warehouse.keep_rejects, source, checked.rejected())
+    after, _ = run_together(warehouse.spark, store, keep_rejects)
+    return after
+
+
+def _last_staying_id(warehouse: Warehouse, fact: Fact, replacements: DataFrame | None) -> int:
+    """The highest stored id outside the years that ``replacements`` are about to replace."""
+    if not warehouse.years(fact):
+        return 0
+    year, row_id = fact.year_column, fact.id_column
+    last_ids = warehouse.read(fact).groupBy(year).agg(F.max(row_id).alias(row_id))
+    if replacements is not None:
+        last_ids = last_ids.join(distinct_keys(replacements, year), year, "left_anti")
+    return highest_id(last_ids, fact)
 
 
 def load_cost_lines(warehouse: Warehouse, lines: DataFrame) -> None:

@@ -5,7 +5,7 @@ Parquet has no transactions across tables, so only one job may write to a wareho
 
 from __future__ import annotations
 
-import random
+import secrets
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +60,7 @@ class Warehouse:
 
     def years(self, table: Table) -> list[int]:
         """The years for which a fact has a folder."""
-        prefix = f"{table.year_column}="
-        names = files.names_in(self.spark, self.path(table))
-        return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return files.partition_numbers(self.spark, self.path(table), table.year_column)
 
     def recreate(self, table: Table) -> None:
         """Drop the table and leave an empty file that records its columns and types."""
@@ -135,7 +133,5 @@ class Warehouse:
         if table.year_column:
             writer = writer.partitionBy(table.year_column)
         # With an attempt number of its own, a write cannot commit files that a killed job left.
-        attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 2**31)}
-        return writer.options(
-            maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static", **attempt
-        )
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        return writer.options(maxRecordsPerFile=ROWS_PER_FILE, **files.PLAIN_COMMIT)

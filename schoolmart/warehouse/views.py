@@ -89,7 +89,9 @@ def student_teacher_ratio(students_view: DataFrame, staff: DataFrame) -> DataFra
     Teachers are known by province only. A province that the registry spells with several regions
     has several rows, each with all its teachers, so ``totale_docenti`` must not be summed.
     """
-    students = students_view.groupBy(*PLACE, YEAR).agg(F.sum("totale_alunni").alias("totale_studenti"))
+    students = students_view.groupBy(*PLACE, YEAR).agg(
+        F.sum("totale_alunni").alias("totale_studenti")
+    )
     teachers = staff.groupBy("provincia", YEAR).agg(F.sum("totale_docenti").alias("totale_docenti"))
     per_teacher = rounded_ratio("totale_studenti", "totale_docenti")
     return students.join(teachers, ["provincia", YEAR], "left").select(
@@ -107,7 +109,9 @@ def top_areas_by_teachers(teachers_view: DataFrame, k: int = 5) -> DataFrame:
 
 def top_levels_by_students(enrollment: DataFrame, k: int = 5) -> DataFrame:
     """The school levels with the most students over all years."""
-    levels = enrollment.groupBy("ordine_scuola").agg(F.sum("numero_alunni").alias("totale_studenti"))
+    levels = enrollment.groupBy("ordine_scuola").agg(
+        F.sum("numero_alunni").alias("totale_studenti")
+    )
     return top(levels, k, F.desc("totale_studenti"), "ordine_scuola")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from schoolmart.sources.extracts import (
     Extract,
 )
 from schoolmart.warehouse import dimensions
+from schoolmart.warehouse.dimensions import check_constraints
 from schoolmart.warehouse.facts import check_fact, conform
 from schoolmart.warehouse.tables import (
     DIM_PROVINCE,
@@ -42,36 +41,28 @@ class VirtualStar:
         self._spark = spark
         self._folder = folder
 
-    def _read(self, extract: Extract) -> DataFrame:
-        return extract.read(self._spark, self._folder)
-
-    @cached_property
     def years(self) -> DataFrame:
         """The rows of the time dimension."""
         candidates = dimensions.time_candidates(self._read(STAFF), self._read(ENROLLMENT))
         return conform(candidates.accepted(), DIM_TIME)
 
-    @cached_property
     def provinces(self) -> DataFrame:
         """The rows of the province dimension."""
         candidates = dimensions.province_candidates(self._read(STAFF), self._read(REGISTRY))
         return conform(candidates.accepted(), DIM_PROVINCE)
 
-    @cached_property
     def schools(self) -> DataFrame:
         """The rows of the school dimension, placeholders included."""
         candidates = dimensions.school_candidates(self._read(REGISTRY), self._read(ENROLLMENT))
         return conform(candidates.accepted(), DIM_SCHOOL)
 
-    @cached_property
     def staff(self) -> DataFrame:
-        """The rows of the staff fact. Its dimensions come from these very rows, so its keys hold."""
-        return conform(check_fact(self._read(STAFF), FACT_STAFF, {}).accepted(), FACT_STAFF)
+        """The rows of the staff fact. Its keys hold, as its dimensions are made from them."""
+        return conform(check_constraints(self._read(STAFF), FACT_STAFF).accepted(), FACT_STAFF)
 
-    @cached_property
     def projects(self) -> DataFrame:
         """The rows of the EU project fact."""
-        known = {DIM_SCHOOL: self.schools.select(DIM_SCHOOL.key)}
+        known = {DIM_SCHOOL: self.schools().select(DIM_SCHOOL.key)}
         checked = check_fact(self._read(EU_PROJECTS), FACT_EU_PROJECTS, known)
         return conform(checked.accepted(), FACT_EU_PROJECTS)
 
@@ -81,15 +72,16 @@ class VirtualStar:
         The school key is checked on the sums instead of on every row, and a sum that finds no
         registry row is by that very fact a placeholder's.
         """
-        rows = conform(check_fact(self._read(ENROLLMENT), FACT_ENROLLMENT, {}).accepted(), FACT_ENROLLMENT)
-        totals = rows.groupBy(F.col(DIM_SCHOOL.key).alias(SCHOOL_CODE), *grain).agg(
-            F.sum("numero_alunni").alias("numero_alunni")
+        complete_rows = check_constraints(self._read(ENROLLMENT), FACT_ENROLLMENT).accepted()
+        totals = (
+            conform(complete_rows, FACT_ENROLLMENT)
+            .groupBy(F.col(DIM_SCHOOL.key).alias(SCHOOL_CODE), *grain)
+            .agg(F.sum("numero_alunni").alias("numero_alunni"))
         )
-        registry = dimensions.check_constraints(dimensions.mark_active(self._read(REGISTRY)), DIM_SCHOOL)
+        registry = check_constraints(dimensions.mark_active(self._read(REGISTRY)), DIM_SCHOOL)
         listed = keep_first(registry.labelled(), SCHOOL_CODE, LINE_NO)
-        unlisted = F.isnull(ACTIVE_FLAG)
         stand_ins = {
-            name: F.when(unlisted, value).otherwise(F.col(name))
+            name: F.when(F.isnull(ACTIVE_FLAG), value).otherwise(F.col(name))
             for name, value in dimensions.PLACEHOLDER.items()
         }
         return (
@@ -98,3 +90,6 @@ class VirtualStar:
             .withColumns(stand_ins)
             .selectExpr(*DIM_SCHOOL.renamed, *grain, "numero_alunni")
         )
+
+    def _read(self, extract: Extract) -> DataFrame:
+        return extract.read(self._spark, self._folder)

@@ -1,4 +1,4 @@
-"""Small extracts full of awkward values. All of it is made up for the tests, corrupt text included."""
+"""Small extracts full of awkward values, all made up for the tests, corrupt text included."""
 
 from __future__ import annotations
 
@@ -38,16 +38,50 @@ TRICKY_TEXT = [
     "\N{SCHOOL}" * 5,
     "\N{FULLWIDTH TILDE}",
 ]
-CODES = [f"S{n:02}" for n in range(40)] + ["s01", "S01 ", "", "C" * 20, "C" * 21, "\N{SCHOOL}" * 20, None]
+CODES = [f"S{n:02}" for n in range(40)] + [
+    "s01",
+    "S01 ",
+    "",
+    "C" * 20,
+    "C" * 21,
+    "\N{SCHOOL}" * 20,
+    None,
+]
 HOT_CODES = CODES + ["S00"] * 24
-PROVINCES = [f"P{n:02}" for n in range(18)] + ["p01", "", "NON DISPONIBILE", "Ì" * 100, "P" * 101, None]
-REGIONS = ["LAZIO", " lazio\N{NO-BREAK SPACE}", "\tSicilia", "VALLE D'AOSTA", "PUGLIA", "PUG.", "", "R" * 101, None]
+PROVINCES = [f"P{n:02}" for n in range(18)] + [
+    "p01",
+    "",
+    "NON DISPONIBILE",
+    "Ì" * 100,
+    "P" * 101,
+    None,
+]
+REGIONS = [
+    "LAZIO",
+    " lazio\N{NO-BREAK SPACE}",
+    "\tSicilia",
+    "VALLE D'AOSTA",
+    "PUGLIA",
+    "PUG.",
+    "",
+    "R" * 101,
+    None,
+]
 YEARS = [202021, 202122, 202223, 202324] * 6 + [2024, 199900, 7, 0, -5, -202324, None]
 LEVELS = ["PRIMARIA", "MEDIA"] * 10 + ["primaria", "", "two\nlines", "L" * 100, "L" * 101, None]
-BANDS = ["FINO A 34", "TRA 45 E 54", "OLTRE 54"] * 8 + ["oltre 54", "B" * 50, "B" * 51, None, *TRICKY_TEXT]
+BANDS = ["FINO A 34", "TRA 45 E 54", "OLTRE 54"] * 8 + [
+    "oltre 54",
+    "B" * 50,
+    "B" * 51,
+    None,
+    *TRICKY_TEXT,
+]
 COUNTS = [*range(12), 23, 137, 201, 0, 0, -1, -7, None]
 AMOUNTS = [
-    *map(Decimal, ["0.00", "0.01", "0.03", "-0.01", "1.60", "0.23", "200.00", "50.00", "-50.00", "1234.56"]),
+    *map(
+        Decimal,
+        ["0.00", "0.01", "0.03", "-0.01", "1.60", "0.23", "200.00", "50.00", "-50.00", "1234.56"],
+    ),
     Decimal("9999999999999.99"),
     None,
 ]
@@ -63,7 +97,9 @@ def _numbered(rows: list[dict], rng: random.Random) -> list[dict]:
     return rows
 
 
-def _redelivered(rows: list[dict], id_column: str, time_column: str, rng: random.Random) -> list[dict]:
+def _redelivered(
+    rows: list[dict], id_column: str, time_column: str, rng: random.Random
+) -> list[dict]:
     start = dt.datetime(2024, 10, 26, 23, 59, 59)
     for number, row in enumerate(rows):
         row[id_column] = number * 3
@@ -78,7 +114,9 @@ def awkward_extracts(seed: int = 1) -> dict[Extract, list[dict]]:
     rng = random.Random(seed)
 
     def rows(count: int, **choices: list) -> list[dict]:
-        return [{name: rng.choice(values) for name, values in choices.items()} for _ in range(count)]
+        return [
+            {name: rng.choice(values) for name, values in choices.items()} for _ in range(count)
+        ]
 
     def enrollment(count: int, years: list) -> list[dict]:
         made = rows(
@@ -90,14 +128,34 @@ def awkward_extracts(seed: int = 1) -> dict[Extract, list[dict]]:
             fasciaeta=BANDS,
             alunni=COUNTS,
         )
-        huge = {"annoscolastico": 202324, "codicescuola": "S39", "ordinescuola": "MEDIA", "alunni": INT_MAX}
+        huge = {
+            "annoscolastico": 202324,
+            "codicescuola": "S39",
+            "ordinescuola": "MEDIA",
+            "alunni": INT_MAX,
+        }
         return [*made, dict(huge), dict(huge)]
 
     def schools(count: int, codes: list) -> list[dict]:
         text = {name: ["x"] * 12 + [None, *TRICKY_TEXT] for name in REGISTRY.columns}
-        flags = {name: ["SI", "NO"] * 12 + ["\N{SCHOOL}" * 5, "SI    ", None] for name in list(text)[-3:]}
-        places = {"provincia": PROVINCES, "regione": REGIONS, "areageografica": ["SUD", "CENTRO", "", None]}
-        return rows(count, **{**text, **flags, **places, "codicescuola": codes, "codiceistitutoriferimento": CODES})
+        flags = {
+            name: ["SI", "NO"] * 12 + ["\N{SCHOOL}" * 5, "SI    ", None] for name in list(text)[-3:]
+        }
+        places = {
+            "provincia": PROVINCES,
+            "regione": REGIONS,
+            "areageografica": ["SUD", "CENTRO", "", None],
+        }
+        return rows(
+            count,
+            **{
+                **text,
+                **flags,
+                **places,
+                "codicescuola": codes,
+                "codiceistitutoriferimento": CODES,
+            },
+        )
 
     def funding(count: int, extract: Extract, **institutes: list) -> list[dict]:
         by_type = {
@@ -105,8 +163,13 @@ def awkward_extracts(seed: int = 1) -> dict[Extract, list[dict]]:
             "int": [2020, 2021, 2023] * 4 + [-1, None],
             "bigint": [*range(25), 2**40, None],
         }
-        choices = {name: by_type.get(data_type, AMOUNTS) for name, data_type in extract.columns.items()}
-        return rows(count, **{**choices, "tipo_fondo": ["FESR", "FSE"] * 5 + ["fse", "", None], **institutes})
+        choices = {
+            name: by_type.get(data_type, AMOUNTS) for name, data_type in extract.columns.items()
+        }
+        return rows(
+            count,
+            **{**choices, "tipo_fondo": ["FESR", "FSE"] * 5 + ["fse", "", None], **institutes},
+        )
 
     staff = rows(
         500,
@@ -118,8 +181,17 @@ def awkward_extracts(seed: int = 1) -> dict[Extract, list[dict]]:
         docentititolarimaschi=[0, 1, 2, 3, 137, -2, None],
         docentititolarifemmine=COUNTS,
     )
-    described = {"annoscolastico": 202324, "ordinescuola": "MEDIA", "tipoposto": "NORMALE", "fasciaeta": "X"}
-    for province, men, women in [("BIG", INT_MAX, INT_MAX), ("ODD", -INT_MAX + 1, INT_MAX), ("ZERO", 0, 0)]:
+    described = {
+        "annoscolastico": 202324,
+        "ordinescuola": "MEDIA",
+        "tipoposto": "NORMALE",
+        "fasciaeta": "X",
+    }
+    for province, men, women in [
+        ("BIG", INT_MAX, INT_MAX),
+        ("ODD", -INT_MAX + 1, INT_MAX),
+        ("ZERO", 0, 0),
+    ]:
         counts = {"docentititolarimaschi": men, "docentititolarifemmine": women}
         staff.append({**described, "provincia": province, **counts})
 
@@ -127,7 +199,9 @@ def awkward_extracts(seed: int = 1) -> dict[Extract, list[dict]]:
     for project in projects:
         merged = rng.random() < 0.2
         original = project["codice_istituto_originario"]
-        project["codice_istituto_attualizzato"] = rng.choice([*CODES, "GONE"]) if merged else original
+        project[
+            "codice_istituto_attualizzato"
+        ] = rng.choice([*CODES, "GONE"]) if merged else original
     cost_lines = funding(200, EU_COST_LINES, codice_istituto=[*HOT_CODES, "GONE"])
     return {
         STAFF: _numbered(staff, rng),
@@ -135,6 +209,10 @@ def awkward_extracts(seed: int = 1) -> dict[Extract, list[dict]]:
         REGISTRY: _numbered(schools(90, HOT_CODES[:30] + HOT_CODES[40:]), rng),
         EU_PROJECTS: _numbered(projects, rng),
         EU_COST_LINES: cost_lines + cost_lines[:3] * 30,
-        ENROLLMENT_FEED: _redelivered(enrollment(300, [202324, 202425] * 8 + [None]), "record_id", "sent_at", rng),
-        REGISTRY_UPDATES: _redelivered(schools(90, [*HOT_CODES, "N1", "N2", "N3"]), "update_id", "issued_at", rng),
+        ENROLLMENT_FEED: _redelivered(
+            enrollment(300, [202324, 202425] * 8 + [None]), "record_id", "sent_at", rng
+        ),
+        REGISTRY_UPDATES: _redelivered(
+            schools(90, [*HOT_CODES, "N1", "N2", "N3"]), "update_id", "issued_at", rng
+        ),
     }

@@ -44,20 +44,28 @@ def frame(spark: SparkSession, extract: Extract, *records: Mapping) -> DataFrame
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame from tuples, built without Python workers."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow.names, r)) for r in rows], arrow), schema)
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(arrow.names, r)) for r in rows], arrow), schema
+    )
 
 
 def write_extracts(folder: Path, records: Mapping[Extract, Iterable[Mapping]]) -> str:
     """Write a folder with all extracts; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for extract in EXTRACTS:
-        pq.write_table(arrow_table(extract, records.get(extract, [])), folder / f"{extract.name}.parquet")
+        pq.write_table(
+            arrow_table(extract, records.get(extract, [])), folder / f"{extract.name}.parquet"
+        )
     return str(folder)
 
 
 def _sort_key(row: tuple) -> list:
     exact = [value for value in row if not isinstance(value, float) and value is not None]
-    return [repr(exact), repr([value is None for value in row]), [v for v in row if isinstance(v, float)]]
+    return [
+        repr(exact),
+        repr([value is None for value in row]),
+        [v for v in row if isinstance(v, float)],
+    ]
 
 
 def _tuples(result: pa.Table) -> list[tuple]:
@@ -94,7 +102,9 @@ def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
     result = actual.toArrow()
     assert [(f.name, f.type) for f in result.schema] == [(f.name, f.type) for f in expected.schema]
     assert result.num_rows == expected.num_rows
-    for got, wanted in zip(sorted(_tuples(result), key=_sort_key), sorted(_tuples(expected), key=_sort_key)):
+    for got, wanted in zip(
+        sorted(_tuples(result), key=_sort_key), sorted(_tuples(expected), key=_sort_key)
+    ):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 

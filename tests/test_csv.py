@@ -27,14 +27,23 @@ ODD_FILES = [
     ("enrollment", ""),
     ("enrollment", "\N{BYTE ORDER MARK}\r\n\n"),
     ("enrollment", HEADER),
-    ("enrollment", f'\n{HEADER}\r\n202324,A,P,1,"6,\r\n\r\n""anni""",3.7\r\n\r\n202324,A\n,,,,,,\n""\n \n'),
+    (
+        "enrollment",
+        f'\n{HEADER}\r\n202324,A,P,1,"6,\r\n\r\n""anni""",3.7\r\n\r\n202324,A\n,,,,,,\n""\n \n',
+    ),
     ("enrollment", f'{HEADER}\n202324,A,P,x,,\n202324,"",P,1,,5\n202324,A,P,,,2147483648\n'),
     ("enrollment", "ORDINESCUOLA,NOTE,CODICESCUOLA,ANNOSCOLASTICO,alunni\nP,x, a ,202324,9"),
-    ("enrollment", HEADER + "".join(f"\n202324,S{n},P,1,,{n}" for n in range(2 * csv_text.RECORDS_PER_CHUNK))),
+    (
+        "enrollment",
+        HEADER + "".join(f"\n202324,S{n},P,1,,{n}" for n in range(2 * csv_text.RECORDS_PER_CHUNK)),
+    ),
     ("enrollment", HEADER + "\n202324,S,P,1,,1" * (csv_text.RECORDS_PER_CHUNK + 1)),
     ("staff", '"PROVINCIA","DOCENTITITOLARIFEMMINE",\n"NA"," 007 ",\n'),
     ("registry", "CODICESCUOLA,REGIONE,CAPSCUOLA\nA, lazio ,00100\n,PUGLIA\nB\nC,1,2,3\n"),
-    ("registry", "CODICESCUOLA,REGIONE,AREAGEOGRAFICA,SCUOLA_ATTIVA_2025\nA,LAZIO,,NO\nB,LAZIO,X,\n"),
+    (
+        "registry",
+        "CODICESCUOLA,REGIONE,AREAGEOGRAFICA,SCUOLA_ATTIVA_2025\nA,LAZIO,,NO\nB,LAZIO,X,\n",
+    ),
     ("registry", "CODICESCUOLA\nA\n"),
     ("Staff", "PROVINCIA\nIGNORED\n"),
 ]
@@ -114,13 +123,18 @@ def test_a_folder_of_files_is_ingested_and_rejects_keep_their_text(spark, tmp_pa
     for _ in range(2):
         stored = ingest.run(files, "enrollment", str(tmp_path / "out"))
     assert rows_of(stored.accepted) == [(1, 1, 202324, "A", "P", 1, None, 4)]
-    assert rows_of(stored.rejected, "file_id", "record", "reject_reason") == [(2, "202324,B,P,1,,n.d.", "bad_number")]
+    assert rows_of(stored.rejected, "file_id", "record", "reject_reason") == [
+        (2, "202324,B,P,1,,n.d.", "bad_number")
+    ]
 
 
 def test_an_export_comes_back_unchanged_except_for_empty_text(spark, tmp_path):
     texts = [*TRICKY_TEXT, "lone\rreturn", "\0", "x" * 100_000, None]
     schema = "a string, n int, z string"
-    write_csv(table(spark, schema, [(text, n, text) for n, text in enumerate(texts)]), str(tmp_path / "out"))
+    write_csv(
+        table(spark, schema, [(text, n, text) for n, text in enumerate(texts)]),
+        str(tmp_path / "out"),
+    )
     back = read_csv(spark, str(tmp_path / "out"), "n int, z string, a string")
     assert rows_of(back) == [(n, text or None, text or None) for n, text in enumerate(texts)]
 
@@ -128,7 +142,8 @@ def test_an_export_comes_back_unchanged_except_for_empty_text(spark, tmp_path):
 def test_a_raw_file_binds_by_name_and_marks_what_it_cannot_read(spark, tmp_path):
     path = tmp_path / "enrollment.csv"
     path.write_bytes(
-        '\N{BYTE ORDER MARK}ANNOCORSO,NOTE,CODICESCUOLA,\r\n3.0,x,"a\nb",\r\n\r\nq,,NA\r\n1,2,3,4,5\r\n'.encode()
+        "\N{BYTE ORDER MARK}ANNOCORSO,NOTE,CODICESCUOLA,\r\n"
+        '3.0,x,"a\nb",\r\n\r\nq,,NA\r\n1,2,3,4,5\r\n'.encode()
     )
     rows = convert_numbers(scan_extract(spark, str(path), ENROLLMENT), ENROLLMENT)
     assert rows_of(rows, "line_no", "codicescuola", "annocorso", "alunni", "reject_reason") == [
@@ -139,8 +154,14 @@ def test_a_raw_file_binds_by_name_and_marks_what_it_cannot_read(spark, tmp_path)
 
 
 def test_lines_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path):
-    for name, codes in {"a.csv": range(100), "b.csv": range(100, 3000), "c.csv": range(3000, 3500)}.items():
-        (tmp_path / name).write_text("CODICESCUOLA,REGIONE\n" + "".join(f"{n},LAZIO\n" for n in codes))
+    for name, codes in {
+        "a.csv": range(100),
+        "b.csv": range(100, 3000),
+        "c.csv": range(3000, 3500),
+    }.items():
+        (tmp_path / name).write_text(
+            "CODICESCUOLA,REGIONE\n" + "".join(f"{n},LAZIO\n" for n in codes)
+        )
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         rows = scan_extract(spark, str(tmp_path), REGISTRY, multiline=False)
     expected = [(n + 1, str(n), "Centro") for n in range(3500)]

@@ -35,12 +35,15 @@ def test_school_counts_are_estimated_within_five_percent(spark, folder):
     assert estimated.keys() == exact.keys()
     for group, (rows, schools) in exact.items():
         assert estimated[group][0] == rows
-        assert estimated[group][1] >= 1 and abs(estimated[group][1] - schools) <= max(2, 0.05 * schools)
+        assert estimated[group][1] >= 1 and abs(
+            estimated[group][1] - schools
+        ) <= max(2, 0.05 * schools)
 
 
 def test_amount_quartiles_are_real_amounts_within_one_percent_of_their_rank(spark, folder):
     sql = """
-        SELECT tipo_fondo, codice_voce_costo, list_sort(list(importo_autorizzato)) FROM eu_cost_lines
+        SELECT tipo_fondo, codice_voce_costo, list_sort(list(importo_autorizzato))
+        FROM eu_cost_lines
         WHERE importo_autorizzato IS NOT NULL GROUP BY ALL
     """
     exact = by_first_two(run_sql(sql, folder))
@@ -69,13 +72,16 @@ def test_every_province_is_nearest_to_the_mean_of_its_own_cluster(spark, folder)
     means = {row[0]: row[1:4] for row in clusters.groupBy("cluster_no").avg().collect()}
     assert sorted(means) == [0, 1, 2, 3]
     for _, *point, cluster in clusters.collect():
-        assert math.dist(point, means[cluster]) <= min(math.dist(point, m) for m in means.values()) + 1e-4
+        nearest = min(math.dist(point, m) for m in means.values())
+        assert math.dist(point, means[cluster]) <= nearest + 1e-4
 
 
 def area_under_curve(scores, labels):
     negatives = sorted(score for score, label in zip(scores, labels) if not label)
     positives = [score for score, label in zip(scores, labels) if label]
-    wins = sum(bisect.bisect_left(negatives, s) + bisect.bisect_right(negatives, s) for s in positives)
+    wins = sum(
+        bisect.bisect_left(negatives, s) + bisect.bisect_right(negatives, s) for s in positives
+    )
     return wins / 2 / len(negatives) / len(positives)
 
 
@@ -92,24 +98,33 @@ def scores(sample):
 def test_closure_risk_beats_size_alone_and_is_calibrated(scores, medium_data):
     sql = """
         SELECT codicescuola, codicescuola NOT IN (
-                   SELECT codicescuola FROM school_registry WHERE codicescuola IS NOT NULL) AS vanished,
-               coalesce(sum(alunni), 0) / greatest(count(DISTINCT annoscolastico), 1) AS mean_students
+                   SELECT codicescuola FROM school_registry WHERE codicescuola IS NOT NULL)
+                          AS vanished,
+               coalesce(sum(alunni), 0) / greatest(count(DISTINCT annoscolastico), 1)
+                    AS mean_students
         FROM enrollment WHERE codicescuola IS NOT NULL GROUP BY codicescuola
     """
     assert_same_result(scores.drop("risk"), run_sql(sql, medium_data))
     _, vanished, sizes, risks = zip(*scores.collect())
-    model, baseline = area_under_curve(risks, vanished), area_under_curve([-s for s in sizes], vanished)
+    model, baseline = area_under_curve(risks, vanished), area_under_curve(
+        [-s for s in sizes], vanished
+    )
     assert model > baseline and all(0 <= risk <= 1 for risk in risks)
     assert sum(risks) / len(risks) == pytest.approx(sum(vanished) / len(vanished), abs=0.01)
     reported = closure_risk.held_out_quality(scores)
-    assert (reported.model_auc, reported.size_only_auc) == pytest.approx((model, baseline), abs=0.005)
+    assert (reported.model_auc, reported.size_only_auc) == pytest.approx(
+        (model, baseline), abs=0.005
+    )
 
 
 def test_a_school_s_own_label_does_not_affect_its_risk(sample, scores):
     enrollment, registry = sample
     code, risk = rows_of(scores.where("NOT vanished"), "codicescuola", "risk")[0]
-    relabelled = closure_risk.score_schools(enrollment, registry.where(F.col("codicescuola") != code))
-    assert rows_of(relabelled.where(F.col("codicescuola") == code), "vanished", "risk") == [(True, risk)]
+    relabelled = closure_risk.score_schools(
+        enrollment, registry.where(F.col("codicescuola") != code)
+    )
+    found = rows_of(relabelled.where(F.col("codicescuola") == code), "vanished", "risk")
+    assert found == [(True, risk)]
 
 
 def test_risks_do_not_depend_on_the_codes_or_the_partitioning(sample, scores):
@@ -122,7 +137,9 @@ def test_risks_do_not_depend_on_the_codes_or_the_partitioning(sample, scores):
 
 @pytest.mark.parametrize("codes", ["A", "ABCDEFGH"])
 def test_risks_are_probabilities_even_with_one_school_or_one_label(spark, codes):
-    enrollment = frame(spark, ENROLLMENT, *[{"codicescuola": code, "alunni": ord(code)} for code in codes])
+    enrollment = frame(
+        spark, ENROLLMENT, *[{"codicescuola": code, "alunni": ord(code)} for code in codes]
+    )
     risks = rows_of(closure_risk.score_schools(enrollment, frame(spark, REGISTRY)), "risk")
     assert len(risks) == len(codes) and all(0 <= risk <= 1 for (risk,) in risks)
 
@@ -143,9 +160,19 @@ def test_successors_follow_the_strongest_rule_that_applies(spark):
         for code, years in history.items()
         for year, students in years.items()
     ]
-    listed = {"RMPR009": "ROMA", "RMPR011": "ROMA", "RMPR020": "ROMA", "BAPR400": "BARI", "BAPR499": None}
-    registry = frame(spark, REGISTRY, *[{"codicescuola": c, "provincia": p} for c, p in listed.items()])
-    found = successors.suggest_successors(frame(spark, ENROLLMENT, *rows), registry, frame(spark, ENROLLMENT_FEED))
+    listed = {
+        "RMPR009": "ROMA",
+        "RMPR011": "ROMA",
+        "RMPR020": "ROMA",
+        "BAPR400": "BARI",
+        "BAPR499": None,
+    }
+    registry = frame(
+        spark, REGISTRY, *[{"codicescuola": c, "provincia": p} for c, p in listed.items()]
+    )
+    found = successors.suggest_successors(
+        frame(spark, ENROLLMENT, *rows), registry, frame(spark, ENROLLMENT_FEED)
+    )
     assert rows_of(found) == [
         ("???", None, None, None, None, None, None, None),
         ("BASS500", 2023, 70, "BAPR400", "BARI", "same_territory", 100, None),
@@ -155,12 +182,16 @@ def test_successors_follow_the_strongest_rule_that_applies(spark):
     ]
 
 
-def test_successors_recover_the_province_of_schools_hidden_from_the_registry(spark, sample, medium_data):
+def test_successors_recover_the_province_of_schools_hidden_from_the_registry(
+    spark, sample, medium_data
+):
     enrollment, registry = sample
     hidden = F.abs(F.hash("codicescuola")) % 8 == 0
     feed = ENROLLMENT_FEED.read(spark, medium_data)
     suggested = successors.suggest_successors(enrollment, registry.where(~hidden), feed)
-    truth = registered_schools(registry.where(hidden), "provincia").toDF("codicescuola", "true_province")
+    truth = registered_schools(registry.where(hidden), "provincia").toDF(
+        "codicescuola", "true_province"
+    )
     pairs = rows_of(suggested.join(truth, "codicescuola"), "provincia", "true_province")
     assert len(pairs) > 100
     assert sum(found == true for found, true in pairs) / len(pairs) > 0.95

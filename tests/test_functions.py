@@ -29,8 +29,14 @@ def half_away(value: Fraction) -> Decimal:
 
 
 def test_rounded_ratio_of_integers_is_exact(spark):
-    pairs = [*itertools.product(range(-210, 211), (1, 3, 8, 160, 200)), (2300, 160), (10**12 + 5, 1000)]
-    rows = table(spark, "n bigint, d bigint", pairs).select("n", "d", rounded_ratio("n", "d")).collect()
+    pairs = [
+        *itertools.product(range(-210, 211), (1, 3, 8, 160, 200)),
+        (2300, 160),
+        (10**12 + 5, 1000),
+    ]
+    rows = table(spark, "n bigint, d bigint", pairs).select(
+        "n", "d", rounded_ratio("n", "d")
+    ).collect()
     assert all(result == float(half_away(Fraction(n, d))) for n, d, result in rows)
 
 
@@ -76,15 +82,38 @@ def test_start_year_takes_the_first_four_characters(spark):
 
 
 def test_to_integer_truncates_and_refuses_anything_else(spark):
-    readable = {"3": 3, "3.0": 3, "3.7": 3, "-3.7": -3, "-0.5": 0, " 12 ": 12, "+4": 4, "0" * 30 + "7": 7}
+    readable = {
+        "3": 3,
+        "3.0": 3,
+        "3.7": 3,
+        "-3.7": -3,
+        "-0.5": 0,
+        " 12 ": 12,
+        "+4": 4,
+        "0" * 30 + "7": 7,
+    }
     readable |= {"2147483647.9": 2**31 - 1, "-2147483648": -(2**31)}
-    unreadable = ["2147483648", "12,5", "n.d.", "1e3", "1 2", "\t1", "1\n", "-", " ", "", "\N{ARABIC-INDIC DIGIT ONE}"]
+    unreadable = [
+        "2147483648",
+        "12,5",
+        "n.d.",
+        "1e3",
+        "1 2",
+        "\t1",
+        "1\n",
+        "-",
+        " ",
+        "",
+        "\N{ARABIC-INDIC DIGIT ONE}",
+    ]
     expected = {**readable, **dict.fromkeys([*unreadable, None])}
     assert apply(spark, to_integer, "string", expected) == expected
 
 
 def parse_csv(text):
-    return F.transform(csv_records(text), lambda record: F.transform(csv_fields(record), csv_unquote))
+    return F.transform(
+        csv_records(text), lambda record: F.transform(csv_fields(record), csv_unquote)
+    )
 
 
 @st.composite

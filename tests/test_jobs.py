@@ -1,4 +1,4 @@
-"""The jobs on hand-written CSV files. Their faulty records and passwords are made up for the tests."""
+"""The jobs on hand-written CSV files. Faulty records and passwords are made up for the tests."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ from tests.support import rows_of, table
 
 RAW = {
     "staff.csv": """\
-PROVINCIA,ANNOSCOLASTICO,ORDINESCUOLA,TIPOPOSTO,FASCIAETA,DOCENTITITOLARIMASCHI,DOCENTITITOLARIFEMMINE
+PROVINCIA,ANNOSCOLASTICO,ORDINESCUOLA,TIPOPOSTO,FASCIAETA,\
+DOCENTITITOLARIMASCHI,DOCENTITITOLARIFEMMINE
 ROMA,202324,PRIMARIA,NORMALE,OLTRE 54,1,3.0
 ROMA,202324,MEDIA,NORMALE,FINO A 34,n.d.,4
 BARI,202223,MEDIA,SOSTEGNO,FINO A 34,2,0
@@ -55,14 +56,22 @@ def cleaned(spark, raw, tmp_path_factory) -> str:
 
 
 def exported_lines(folder, name):
-    return [line for part in sorted(Path(folder, name).glob("*.csv")) for line in part.read_text().splitlines()]
+    return [
+        line
+        for part in sorted(Path(folder, name).glob("*.csv"))
+        for line in part.read_text().splitlines()
+    ]
 
 
 def test_the_staff_job_reports_a_profile_and_replaces_its_four_exports(spark, raw, cleaned):
     profile = staff_analysis.run(spark, raw, cleaned)["staff_profile"]
     assert {row.column_name: row.non_null for row in profile}["docentititolarimaschi"] == 2
     counts = "DOCENTITITOLARIMASCHI,DOCENTITITOLARIFEMMINE,TOTALE"
-    assert exported_lines(cleaned, "geo_dist.csv") == [f"PROVINCIA,{counts},%FEMM", "BARI,2,0,2,0.0", "ROMA,1,7,8,87.5"]
+    assert exported_lines(cleaned, "geo_dist.csv") == [
+        f"PROVINCIA,{counts},%FEMM",
+        "BARI,2,0,2,0.0",
+        "ROMA,1,7,8,87.5",
+    ]
     assert exported_lines(cleaned, "age_dist.csv")[::2] == [
         f"FASCIAETA,{counts},PERC_FEMMINE,PERC_SUL_TOTALE",
         "OLTRE 54,1,3,4,75.0,40.0",
@@ -72,7 +81,9 @@ def test_the_staff_job_reports_a_profile_and_replaces_its_four_exports(spark, ra
         "1,202324,ROMA,PRIMARIA,NORMALE,OLTRE 54,1,3.0,4,75.0",
         "2,202324,ROMA,MEDIA,NORMALE,FINO A 34,n.d.,4,,",
     ]
-    assert rows_of(staff_analysis.read_cleaned(spark, cleaned), "line_no", "docentititolarifemmine")[0] == (1, 3)
+    assert rows_of(
+        staff_analysis.read_cleaned(spark, cleaned), "line_no", "docentititolarifemmine"
+    )[0] == (1, 3)
 
 
 def test_the_repair_job_reports_the_risk_and_replaces_its_exports(spark, raw, cleaned):
@@ -82,7 +93,8 @@ def test_the_repair_job_reports_the_risk_and_replaces_its_exports(spark, raw, cl
     assert tuple(findings["students_at_risk"][0]) == (100, 90, 10, 90.0, 10.0, "high", True)
     assert list(map(tuple, findings["largest_missing_schools"])) == [(1, "GONE", 10)]
     repaired = registry_repair.read_repaired(spark, cleaned)
-    assert rows_of(repaired, "line_no", "codicescuola", "capscuola", "areageografica", "scuola_attiva_2025") == [
+    columns = ["line_no", "codicescuola", "capscuola", "areageografica", "scuola_attiva_2025"]
+    assert rows_of(repaired, *columns) == [
         (None, "GONE", None, "NON DISPONIBILE", "NO"),
         (1, "A", "00100", "Centro", "SI"),
         (2, "A", "00100", "Centro", "SI"),
@@ -95,19 +107,25 @@ def test_the_repair_job_reports_the_risk_and_replaces_its_exports(spark, raw, cl
 
 def test_the_repair_job_fails_if_a_school_is_still_missing(spark, raw, tmp_path, monkeypatch):
     complete = registry_repair.repair_registry
-    monkeypatch.setattr(registry_repair, "repair_registry", lambda *rows: complete(*rows).where("line_no > 0"))
+    monkeypatch.setattr(
+        registry_repair, "repair_registry", lambda *rows: complete(*rows).where("line_no > 0")
+    )
     with pytest.raises(registry_repair.RepairError, match="1 enrolled schools"):
         registry_repair.run(spark, raw, str(tmp_path))
 
 
 def test_the_loader_writes_nothing_if_an_input_is_missing(warehouse, tmp_path):
     (tmp_path / "personale_cleaned.csv").write_text(RAW["staff.csv"])
-    with pytest.raises(FileNotFoundError, match="alunni_cleaned.csv.*anagrafica_scuole_completa.csv"):
+    with pytest.raises(
+        FileNotFoundError, match="alunni_cleaned.csv.*anagrafica_scuole_completa.csv"
+    ):
         warehouse_load.run(warehouse, str(tmp_path))
     assert not Path(warehouse.location).exists()
 
 
-def test_a_load_that_stored_half_a_fact_is_finished_by_running_it_again(warehouse, cleaned, monkeypatch):
+def test_a_load_that_stored_half_a_fact_is_finished_by_running_it_again(
+    warehouse, cleaned, monkeypatch
+):
     replace_years = Warehouse.replace_years
 
     def store_one_year_and_die(self, fact, rows):
@@ -127,7 +145,8 @@ def test_a_load_that_stored_half_a_fact_is_finished_by_running_it_again(warehous
         ("fact_personale", 2, 1, 6),
     ]
     assert rows_of(warehouse.read(DIM_SCHOOL)) == schools
-    assert rows_of(warehouse.read(FACT_ENROLLMENT), "id_alunni", "line_no") == [(1, 1), (2, 2), (3, 3)]
+    found = rows_of(warehouse.read(FACT_ENROLLMENT), "id_alunni", "line_no")
+    assert found == [(1, 1), (2, 2), (3, 3)]
     assert rows_of(warehouse.rejects("enrollment"), "line_no", "reject_reason", "as_delivered") == [
         (4, "bad_number", "202324,A,PRIMARIA,prima,6 anni,5")
     ]
@@ -147,7 +166,11 @@ def test_the_command_line_goes_from_raw_files_to_sql(spark, raw, tmp_path, capsy
     assert "placeholder_students" in capsys.readouterr().out
     statement = "SELECT provincia, ratio_studenti_docenti FROM view_ratio_studenti_docenti"
     assert cli.main(["sql", warehouse, statement, "--save", result]) == 0
-    assert rows_of(spark.read.parquet(result)) == [("NON DISPONIBILE", None), ("ROMA", None), ("ROMA", 7.5)]
+    assert rows_of(spark.read.parquet(result)) == [
+        ("NON DISPONIBILE", None),
+        ("ROMA", None),
+        ("ROMA", 7.5),
+    ]
 
 
 def test_the_command_line_profiles_and_queries_raw_files(spark, raw, tmp_path, capsys):
@@ -167,9 +190,13 @@ def test_the_command_line_reports_failure_and_lists_queries(spark, tmp_path, cap
 
 def test_an_unreachable_database_gives_a_clear_error_without_its_password(spark):
     database = jdbc.Database("jdbc:derby:memory:absent;password=hunter2")
-    with pytest.raises(jdbc.DatabaseError, match="Cannot reach the database at jdbc:derby:memory:absent or"):
+    with pytest.raises(
+        jdbc.DatabaseError, match="Cannot reach the database at jdbc:derby:memory:absent or"
+    ):
         jdbc.create_table(database, "t", spark.range(1))
-    assert jdbc.Database("jdbc:mysql://me:hunter2@db.example:3306/x?y=1").address == "jdbc:mysql://db.example:3306/x"
+    assert jdbc.Database(
+        "jdbc:mysql://me:hunter2@db.example:3306/x?y=1"
+    ).address == "jdbc:mysql://db.example:3306/x"
 
 
 def test_delivery_keeps_text_intact_and_repairs_rows_that_were_sent_twice(spark):

@@ -40,7 +40,9 @@ def test_salted_join_spreads_hot_and_null_keys(spark, as_if_large, skewed):
 
 
 def test_keep_first_takes_a_whole_row_and_trims_before_the_shuffle(spark):
-    rows = table(spark, "key string, line int, value string", [("a", 2, "x"), ("a", 1, None), (None, 0, "y")])
+    rows = table(
+        spark, "key string, line int, value string", [("a", 2, "x"), ("a", 1, None), (None, 0, "y")]
+    )
     first = keep_first(rows.repartition(3), "key", "line")
     assert "row_number(), 1, Partial" in plan_of(first)
     assert rows_of(first) == [("a", 1, None)]
@@ -60,7 +62,9 @@ def test_number_sorted_ranks_and_accumulates_within_groups(spark, as_if_large):
     data = [(rng.choice(["a", "a", "a", "b", None]), rng.randrange(5), n) for n in range(600)]
     expected = []
     for group in ("a", "b", None):
-        members = sorted((row for row in data if row[0] == group), key=lambda row: (-row[1], row[2]))
+        members = sorted(
+            (row for row in data if row[0] == group), key=lambda row: (-row[1], row[2])
+        )
         sums = list(itertools.accumulate(row[1] for row in members))
         expected += [(*row, rank, sums[rank - 1], sums[-1]) for rank, row in enumerate(members, 1)]
     rows = table(spark, "g string, v int, n int", data).repartition(4)
@@ -95,14 +99,24 @@ def test_checks_give_the_first_reason_and_split_the_rows(spark, request, large):
 
 
 def test_a_later_copy_is_a_duplicate_even_if_the_first_row_is_faulty(spark):
-    rows = table(spark, "line int, key string, text string", [(1, "a", "long"), (2, "a", "long"), (3, None, "x")])
+    rows = table(
+        spark,
+        "line int, key string, text string",
+        [(1, "a", "long"), (2, "a", "long"), (3, None, "x")],
+    )
     labelled = label_repeats(Checked.of(rows).limit_lengths({"text": 2}).labelled(), "key", "line")
-    assert rows_of(labelled, "line", "reject_reason") == [(1, "too_long"), (2, "duplicate_key"), (3, "missing_value")]
+    assert rows_of(labelled, "line", "reject_reason") == [
+        (1, "too_long"),
+        (2, "duplicate_key"),
+        (3, "missing_value"),
+    ]
 
 
 @pytest.mark.parametrize(("lost", "severity"), [(1, "low"), (5, "medium"), (6, "high")])
 def test_loss_is_graded_on_strict_thresholds(spark, lost, severity):
-    fact = table(spark, "key string, n int", [("a", 100 - lost), (None, 1), ("b", lost - 1), ("b", None)])
+    fact = table(
+        spark, "key string, n int", [("a", 100 - lost), (None, 1), ("b", lost - 1), ("b", None)]
+    )
     dimension = table(spark, "key string", [("a",), ("a",), (None,)])
     impact = reconcile.orphan_impact(fact, dimension, "key", "n")
     assert rows_of(impact) == [(100, 100 - lost, lost, 100 - lost, lost, severity)]
@@ -139,7 +153,13 @@ def test_follow_chains_matches_walking_step_by_step(spark):
 def test_connected_groups_match_a_flood_fill(spark):
     rng = random.Random(4)
     path = rng.sample(range(100), 100)
-    links = [*itertools.pairwise(path), *[(999, n) for n in range(900, 960)], (7, 7), (None, 3), (1, None)]
+    links = [
+        *itertools.pairwise(path),
+        *[(999, n) for n in range(900, 960)],
+        (7, 7),
+        (None, 3),
+        (1, None),
+    ]
     links += [(rng.randrange(200, 400), rng.randrange(200, 400)) for _ in range(150)]
     group_of = defaultdict(set)
     for a, b in links:
@@ -155,8 +175,12 @@ def test_neighbours_include_the_nearest_candidate(spark, as_if_large):
     seekers = [(f"s{n}", rng.choice("aaabcd"), rng.randrange(300)) for n in range(200)]
     candidates = [(f"c{n}", rng.choice("aabc"), rng.randrange(300)) for n in range(80)]
     schema = "name string, block string, x int"
-    pairs = neighbours(table(spark, schema, seekers), table(spark, schema, candidates), "block", "x", "name")
-    found = pairs.groupBy("name").agg(F.min(F.abs(F.col("x") - F.col("candidate.x"))), F.count("*") <= 2)
+    pairs = neighbours(
+        table(spark, schema, seekers), table(spark, schema, candidates), "block", "x", "name"
+    )
+    found = pairs.groupBy("name").agg(
+        F.min(F.abs(F.col("x") - F.col("candidate.x"))), F.count("*") <= 2
+    )
     expected = [
         (name, min(abs(x - c[2]) for c in candidates if c[1] == block), True)
         for name, block, x in seekers
@@ -168,14 +192,17 @@ def test_neighbours_include_the_nearest_candidate(spark, as_if_large):
 def test_kmeans_is_a_local_optimum_whatever_the_partitioning(spark):
     rng = random.Random(6)
     centres = [(0, 0), (8, 0), (0, 9), (6, 7)]
-    points = table(spark, "x double, y double", [(rng.gauss(x, 2), rng.gauss(y, 2)) for x, y in centres * 20])
+    points = table(
+        spark, "x double, y double", [(rng.gauss(x, 2), rng.gauss(y, 2)) for x, y in centres * 20]
+    )
     result = rows_of(kmeans(points, ["x", "y"], 4, "cluster"))
     means = []
     for cluster in range(4):
         members = [row[:2] for row in result if row[2] == cluster]
         means.append([sum(axis) / len(members) for axis in zip(*members)])
     for x, y, cluster in result:
-        assert math.dist((x, y), means[cluster]) <= min(math.dist((x, y), mean) for mean in means) + 1e-5
+        nearest = min(math.dist((x, y), mean) for mean in means)
+        assert math.dist((x, y), means[cluster]) <= nearest + 1e-5
     assert rows_of(kmeans(points.repartition(5), ["x", "y"], 4, "cluster")) == result
 
 

@@ -43,7 +43,7 @@ def _check(spark: SparkSession, name: str, folder: str, dataset: str) -> None:
 
 @pytest.fixture(scope="module")
 def checks(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
-    """The selected cases, run side by side in sessions of their own: one alone leaves cores idle."""
+    """The selected cases, run side by side in their own sessions: one alone leaves cores idle."""
     cases = [
         (item.callspec.params["name"], item.callspec.params["dataset"])
         for item in request.session.items

@@ -18,16 +18,27 @@ QUERIES = named_queries()
 
 @pytest.mark.parametrize(
     "name",
-    ["orphan_rows", "load_fact_enrollment", "eu_fund_concentration", "registry_changes", "institute_successors"],
+    [
+        "orphan_rows",
+        "load_fact_enrollment",
+        "eu_fund_concentration",
+        "registry_changes",
+        "institute_successors",
+    ],
 )
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, as_if_large, awkward_data, name):
-    assert_same_result(QUERIES[name](spark, awkward_data), run_sql(sql_of(QUERIES[name]), awkward_data))
+    assert_same_result(
+        QUERIES[name](spark, awkward_data), run_sql(sql_of(QUERIES[name]), awkward_data)
+    )
 
 
 def test_the_ratio_reads_each_extract_once_and_sums_before_it_joins(spark, as_if_large, small_data):
     plan = plan_of(QUERIES["student_teacher_ratio"](spark, small_data))
     assert plan.count("FileScan") == 3 and "Broadcast" not in plan
-    assert re.search(r"HashAggregate\(keys=\[codice_scuola#\d+, anno_scolastico#\d+\], functions=\[partial_sum", plan)
+    assert re.search(
+        r"HashAggregate\(keys=\[codice_scuola#\d+, anno_scolastico#\d+\], functions=\[partial_sum",
+        plan,
+    )
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_data):
@@ -39,7 +50,9 @@ def test_filters_and_columns_reach_the_scan(spark, small_data):
 def test_working_tables_go_to_the_shared_folder_and_temporary_ones_are_removed(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     with scratch.temporary_folder(spark, "test") as folder:
-        assert all(shared in path for path in scratch.materialize(spark.range(3), folder).inputFiles())
+        assert all(
+            shared in path for path in scratch.materialize(spark.range(3), folder).inputFiles()
+        )
     assert not Path(folder).exists() and Path(shared).exists()
 
 

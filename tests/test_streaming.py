@@ -17,13 +17,27 @@ from tests.support import arrow_table, frame, rows_of, table
 
 
 def record(record_id, day, code, students):
-    values = {"annoscolastico": 202425, "codicescuola": code, "ordinescuola": "P", "alunni": students}
-    return {"record_id": record_id, "sent_at": dt.datetime(2024, 1, 1, 23, 59) + dt.timedelta(day), **values}
+    values = {
+        "annoscolastico": 202425,
+        "codicescuola": code,
+        "ordinescuola": "P",
+        "alunni": students,
+    }
+    return {
+        "record_id": record_id,
+        "sent_at": dt.datetime(2024, 1, 1, 23, 59) + dt.timedelta(day),
+        **values,
+    }
 
 
 def update(update_id, day, code, name):
     issued = dt.datetime(2025, 9, day)
-    return {"update_id": update_id, "issued_at": issued, "codicescuola": code, "denominazionescuola": name}
+    return {
+        "update_id": update_id,
+        "issued_at": issued,
+        "codicescuola": code,
+        "denominazionescuola": name,
+    }
 
 
 FIRST = [record(1, 0, "A", 90), record(1, 0, "A", 90), record(2, 300, "A", 5)]
@@ -39,7 +53,11 @@ def inbox(tmp_path) -> Inbox:
 @pytest.fixture
 def registry(spark):
     rows = [("A", "first", "ROMA"), ("A", "copy", "BARI"), ("B", "other", None)]
-    return frame(spark, REGISTRY, *[dict(zip(["codicescuola", "denominazionescuola", "provincia"], r)) for r in rows])
+    return frame(
+        spark,
+        REGISTRY,
+        *[dict(zip(["codicescuola", "denominazionescuola", "provincia"], r)) for r in rows],
+    )
 
 
 def deliver(job: StreamJob, inbox: Inbox, records) -> None:
@@ -65,7 +83,9 @@ def deliver_with_crash(new_job, inbox: Inbox, records) -> StreamJob:
     return resumed
 
 
-def test_each_return_is_stored_once_despite_redelivery_and_a_crash(spark, warehouse, registry, inbox, tmp_path):
+def test_each_return_is_stored_once_despite_redelivery_and_a_crash(
+    spark, warehouse, registry, inbox, tmp_path
+):
     load_schools(warehouse, registry, frame(spark, ENROLLMENT))
 
     def new_job():
@@ -74,7 +94,10 @@ def test_each_return_is_stored_once_despite_redelivery_and_a_crash(spark, wareho
     deliver(new_job(), inbox, FIRST)
     job = deliver_with_crash(new_job, inbox, [*SECOND, record(5, 0, "A", 90)])
     assert rows_of(job.accepted(), "record_id", "numero_alunni") == [(1, 90), (2, 5), (5, 90)]
-    assert rows_of(job.quarantine(), "record_id", "reject_reason") == [(3, "unknown_school"), (4, "missing_value")]
+    assert rows_of(job.quarantine(), "record_id", "reject_reason") == [
+        (3, "unknown_school"),
+        (4, "missing_value"),
+    ]
 
 
 def test_totals_are_current_after_each_batch_and_survive_a_crash(registry, inbox, tmp_path):
@@ -84,7 +107,10 @@ def test_totals_are_current_after_each_batch_and_survive_a_crash(registry, inbox
     deliver(new_job(), inbox, FIRST)
     assert rows_of(new_job().totals()) == [(202425, "ROMA", "P", 2, 95)]
     job = deliver_with_crash(new_job, inbox, SECOND)
-    assert rows_of(job.totals()) == [(202425, "NON DISPONIBILE", "P", 1, 10), (202425, "ROMA", "P", 3, 95)]
+    assert rows_of(job.totals()) == [
+        (202425, "NON DISPONIBILE", "P", 1, 10),
+        (202425, "ROMA", "P", 3, 95),
+    ]
 
 
 def test_a_very_late_record_revises_its_own_day(registry, inbox, tmp_path):
@@ -103,7 +129,12 @@ def test_an_older_update_never_overwrites_a_newer_one(spark, registry, inbox, tm
         return job
 
     deliver(new_job(), inbox, [update(1, 9, "A", "renamed"), update(2, 9, "A", None)])
-    late = [update(3, 2, "A", "stale"), update(1, 9, "A", "renamed"), update(4, 1, "C", "new"), update(5, 1, None, "x")]
+    late = [
+        update(3, 2, "A", "stale"),
+        update(1, 9, "A", "renamed"),
+        update(4, 1, "C", "new"),
+        update(5, 1, None, "x"),
+    ]
     job = deliver_with_crash(new_job, inbox, late)
     assert rows_of(job.current(), "codicescuola", "denominazionescuola", "update_id") == [
         ("A", None, 2),
@@ -124,7 +155,9 @@ def test_a_merge_rewrites_only_the_buckets_it_touches_and_drops_superseded_ones(
         RevisedTable(spark, str(tmp_path), schema, ["key"], buckets=8).read()
 
 
-def test_replay_delivers_every_row_in_stored_order_over_several_batches(spark, small_data, tmp_path):
+def test_replay_delivers_every_row_in_stored_order_over_several_batches(
+    spark, small_data, tmp_path
+):
     job = RegistryUpsert(spark, str(tmp_path))
     batches = []
     job.process = lambda batch, _: batches.append([row.update_id for row in batch.collect()])

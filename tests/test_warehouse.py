@@ -45,7 +45,13 @@ from tests.support import assert_same_result, frame, plan_of, rows_of, run_sql,
 
 
 def pupils(code, year=202324, students=10, **others):
-    return {"annoscolastico": year, "codicescuola": code, "ordinescuola": "P", "alunni": students, **others}
+    return {
+        "annoscolastico": year,
+        "codicescuola": code,
+        "ordinescuola": "P",
+        "alunni": students,
+        **others,
+    }
 
 
 def school(code, name=None, **others):
@@ -58,7 +64,12 @@ def update(update_id, day, code, name):
 
 def teachers(men, women, province="ROMA"):
     described = {"annoscolastico": 202324, "ordinescuola": "P", "tipoposto": "N", "fasciaeta": "B"}
-    return {**described, "provincia": province, "docentititolarimaschi": men, "docentititolarifemmine": women}
+    return {
+        **described,
+        "provincia": province,
+        "docentititolarimaschi": men,
+        "docentititolarifemmine": women,
+    }
 
 
 def as_fact(spark, fact, extract, *records):
@@ -76,7 +87,9 @@ def two_years(spark, tmp_path_factory):
     inputs = {
         STAFF: frame(spark, STAFF),
         REGISTRY: frame(spark, REGISTRY, school("A", "old")),
-        ENROLLMENT: frame(spark, ENROLLMENT, *[pupils(c, y) for y in (202223, 202324) for c in "AB"]),
+        ENROLLMENT: frame(
+            spark, ENROLLMENT, *[pupils(c, y) for y in (202223, 202324) for c in "AB"]
+        ),
     }
     loads.load_tables(warehouse, inputs.get, [DIM_TIME, DIM_SCHOOL, FACT_ENROLLMENT])
     return warehouse
@@ -103,9 +116,12 @@ def test_staff_shares_are_rounded_exactly_and_averaged_without_weights(spark):
 
 def test_project_rates_and_their_mean(spark):
     amounts = [(200, 50), (0, 50), (None, 50), (200, None), (100, 120)]
-    rows = [{"anno_avviso": 2020, "importo_autorizzato": a, "importo_erogato": e} for a, e in amounts]
+    rows = [
+        {"anno_avviso": 2020, "importo_autorizzato": a, "importo_erogato": e} for a, e in amounts
+    ]
     projects = as_fact(spark, FACT_EU_PROJECTS, EU_PROJECTS, *rows)
-    assert [rate for _, rate in rows_of(projects, "line_no", "perc_erogato")] == [25, 0, 0, None, 120]
+    found = [rate for _, rate in rows_of(projects, "line_no", "perc_erogato")]
+    assert found == [25, 0, 0, None, 120]
     assert rows_of(views.eu_funds_by_area(projects), "media_perc_erogato") == [(Decimal("36.25"),)]
 
 
@@ -113,7 +129,8 @@ def test_ratio_repeats_teachers_per_spelling_and_is_null_without_teachers(spark)
     places = [("ROMA", "LAZIO"), ("ROMA", "Lazio"), ("ZERO", "X"), ("NONE", "X")]
     students = table(
         spark,
-        "provincia string, regione string, area_geografica string, anno_scolastico int, totale_alunni bigint",
+        "provincia string, regione string, area_geografica string, "
+        "anno_scolastico int, totale_alunni bigint",
         [(*place, None, 202324, 201) for place in places],
     )
     staff = as_fact(spark, FACT_STAFF, STAFF, teachers(100, 100), teachers(0, 0, "ZERO"))
@@ -131,7 +148,10 @@ def test_a_province_takes_its_first_region_that_fits_even_if_null(spark):
     registry = frame(spark, REGISTRY, *[{"provincia": p, "regione": r} for p, r in listed])
     staff = frame(spark, STAFF, teachers(1, 1, "A"), teachers(1, 1, "B"))
     provinces = dimensions.province_candidates(staff, registry).accepted()
-    assert rows_of(provinces) == [("A", "Non specificata", "Non specificato", None), ("B", " Puglia", "Sud", None)]
+    assert rows_of(provinces) == [
+        ("A", "Non specificata", "Non specificato", None),
+        ("B", " Puglia", "Sud", None),
+    ]
 
 
 def test_a_rejected_school_gets_no_stand_in_and_its_rows_are_rejected(spark, warehouse):
@@ -140,7 +160,8 @@ def test_a_rejected_school_gets_no_stand_in_and_its_rows_are_rejected(spark, war
         ENROLLMENT: frame(spark, ENROLLMENT, pupils("A"), pupils(None), pupils("B")),
     }
     loads.load_tables(warehouse, inputs.get, [DIM_SCHOOL, FACT_ENROLLMENT], against=[DIM_SCHOOL])
-    assert rows_of(warehouse.read(DIM_SCHOOL), "codice_scuola", "scuola_attiva_2025") == [("B", "NO")]
+    found = rows_of(warehouse.read(DIM_SCHOOL), "codice_scuola", "scuola_attiva_2025")
+    assert found == [("B", "NO")]
     assert rows_of(warehouse.rejects("school_registry"), "sedescolastica", "reject_reason") == [
         (None, "duplicate_key"),
         ("SIXSIX", "too_long"),
@@ -158,7 +179,11 @@ def test_a_fact_is_checked_against_every_stored_dimension(spark, loaded):
 def test_adding_schools_changes_no_stored_row_and_can_be_repeated(spark, loaded):
     before = schools_in(loaded)
     updates = [update(1, 1, "A", "new"), update(2, 1, "B", "real"), update(3, 2, "C", "first")]
-    updates += [update(4, 1, "C", "second"), update(5, 1, "D", "x" * 501), update(6, 1, "D", "fine")]
+    updates += [
+        update(4, 1, "C", "second"),
+        update(5, 1, "D", "x" * 501),
+        update(6, 1, "D", "fine"),
+    ]
     for _ in range(2):
         deliveries.add_new_schools(loaded, frame(spark, REGISTRY_UPDATES, *updates, *updates))
         assert schools_in(loaded) == [*before, ("C", 3, "first")]
@@ -169,7 +194,9 @@ def test_adding_schools_changes_no_stored_row_and_can_be_repeated(spark, loaded)
 def test_upsert_applies_the_newest_valid_update_once(spark, loaded):
     ids = {code: school_id for code, school_id, _ in schools_in(loaded)}
     records = [update(1, 5, "A", "new"), update(2, 1, "A", "stale"), update(3, 9, "A", "x" * 501)]
-    updates = frame(spark, REGISTRY_UPDATES, *records, update(4, 1, "B", "real"), update(5, 1, "C", None))
+    updates = frame(
+        spark, REGISTRY_UPDATES, *records, update(4, 1, "B", "real"), update(5, 1, "C", None)
+    )
     outcomes = deliveries.upsert_schools(loaded, updates)
     assert rows_of(outcomes) == [("A", "updated"), ("B", "resolved"), ("C", "inserted")]
     assert rows_of(deliveries.upsert_schools(loaded, updates)) == []
@@ -178,7 +205,9 @@ def test_upsert_applies_the_newest_valid_update_once(spark, loaded):
 
 def test_an_upsert_that_dies_while_replacing_the_table_loses_nothing(spark, loaded, monkeypatch):
     def die_midway(self, dimension, rows):
-        rows.where(F.raise_error("lost").isNull()).write.parquet(self.path(dimension), mode="overwrite")
+        rows.where(F.raise_error("lost").isNull()).write.parquet(
+            self.path(dimension), mode="overwrite"
+        )
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
         patch.setattr(Warehouse, "overwrite", die_midway)
@@ -210,11 +239,14 @@ def test_restated_years_replace_only_themselves_and_can_be_repeated(spark, loade
     files_before = files_of(untouched)
     for _ in range(2):
         deliveries.load_returns(loaded, returns(spark), append=False)
-        stored = rows_of(loaded.read(FACT_ENROLLMENT), "id_alunni", "anno_scolastico", "numero_alunni")
+        stored = rows_of(
+            loaded.read(FACT_ENROLLMENT), "id_alunni", "anno_scolastico", "numero_alunni"
+        )
         assert stored == [(1, 202223, 10), (2, 202223, 10), (3, 202425, 2), (4, 202324, 1)]
     assert files_of(untouched) == files_before
     assert rows_of(loaded.read(DIM_TIME), "id_tempo", "anno_scolastico")[-1] == (3, 202425)
-    assert rows_of(loaded.rejects("enrollment_feed"), "record_id", "reject_reason") == [(14, "unknown_school")]
+    found = rows_of(loaded.rejects("enrollment_feed"), "record_id", "reject_reason")
+    assert found == [(14, "unknown_school")]
 
 
 def test_appended_returns_continue_the_ids(spark, loaded):
@@ -232,8 +264,13 @@ def test_reset_leaves_typed_empty_tables_and_other_objects(spark, loaded):
     for stored in TABLES:
         plain = spark.read.parquet(loaded.path(stored))
         assert plain.dtypes == list(stored.types.items()) and plain.isEmpty()
-    loads.load_fact(loaded, FACT_ENROLLMENT, frame(spark, ENROLLMENT, pupils("Z")), "again", against=[])
-    assert rows_of(spark.read.parquet(loaded.path(FACT_ENROLLMENT)), "id_alunni", "anno_scolastico") == [(1, 202324)]
+    loads.load_fact(
+        loaded, FACT_ENROLLMENT, frame(spark, ENROLLMENT, pupils("Z")), "again", against=[]
+    )
+    found = rows_of(
+        spark.read.parquet(loaded.path(FACT_ENROLLMENT)), "id_alunni", "anno_scolastico"
+    )
+    assert found == [(1, 202324)]
 
 
 def test_resetting_a_missing_warehouse_publishes_empty_views(spark, warehouse):
@@ -249,20 +286,30 @@ def test_a_year_filter_reads_only_that_year(loaded):
     assert len(one_year.collect()) == 2
 
 
-def test_reclustering_gives_files_separate_ranges_and_splits_a_large_school(spark, as_if_large, warehouse):
+def test_reclustering_gives_files_separate_ranges_and_splits_a_large_school(
+    spark, as_if_large, warehouse
+):
     codes = ["HOT" if n % 2 else f"S{n * 37 % 101:03}" for n in range(800)]
-    rows = frame(spark, ENROLLMENT, *[pupils(code, line_no=n * 999) for n, code in enumerate(codes)])
+    rows = frame(
+        spark, ENROLLMENT, *[pupils(code, line_no=n * 999) for n, code in enumerate(codes)]
+    )
     loads.load_fact(warehouse, FACT_ENROLLMENT, rows, "enrollment", against=[])
     before = rows_of(warehouse.read(FACT_ENROLLMENT))
     layout.recluster(warehouse, FACT_ENROLLMENT)
-    parts = [pq.read_table(path)["codice_scuola"].to_pylist() for path in files_of(warehouse.path(FACT_ENROLLMENT))]
-    assert [code for part in sorted(parts, key=lambda p: (p[0], p[-1])) for code in part] == sorted(codes)
+    parts = [
+        pq.read_table(path)["codice_scuola"].to_pylist()
+        for path in files_of(warehouse.path(FACT_ENROLLMENT))
+    ]
+    found = [code for part in sorted(parts, key=lambda p: (p[0], p[-1])) for code in part]
+    assert found == sorted(codes)
     assert max(map(len, parts)) < 200
     assert rows_of(warehouse.read(FACT_ENROLLMENT)) == before
 
 
 def test_layout_inspection_notices_an_unsorted_file(spark, loaded):
-    shuffled = loaded.read(FACT_ENROLLMENT).coalesce(1).sortWithinPartitions("anno_scolastico", F.desc("codice_scuola"))
+    shuffled = loaded.read(FACT_ENROLLMENT).coalesce(1).sortWithinPartitions(
+        "anno_scolastico", F.desc("codice_scuola")
+    )
     shuffled.where("anno_scolastico = 202324").write.partitionBy("anno_scolastico").parquet(
         loaded.path(FACT_ENROLLMENT), mode="append"
     )
@@ -297,11 +344,17 @@ def test_foreign_keys_split_rows_and_let_null_pass(spark, two_years):
     known = {dimension: two_years.keys(dimension) for dimension in (DIM_TIME, DIM_SCHOOL)}
     split = preflight.split_by_foreign_keys(rows, FACT_ENROLLMENT, known)
     assert rows_of(split.valid) == rows_of(rows)[:2]
-    assert rows_of(split.violating, "line_no", "unknown_year", "unknown_school") == [(3, False, True), (4, True, True)]
+    assert rows_of(split.violating, "line_no", "unknown_year", "unknown_school") == [
+        (3, False, True),
+        (4, True, True),
+    ]
 
 
 def test_the_audit_finds_rows_written_behind_the_loads(spark, loaded):
-    loaded.append(DIM_SCHOOL, loaded.read(DIM_SCHOOL).limit(1).withColumn("id_scuola", F.lit(9).cast("bigint")))
+    loaded.append(
+        DIM_SCHOOL,
+        loaded.read(DIM_SCHOOL).limit(1).withColumn("id_scuola", F.lit(9).cast("bigint")),
+    )
     smuggled = [(1, 202324, "A", None, 1, "x" * 51, 5, 1), (7, 190001, "Z", "P", 1, None, 5, 1)]
     loaded.append(FACT_ENROLLMENT, table(spark, FACT_ENROLLMENT.schema, smuggled))
     findings = [row for row in rows_of(integrity.audit(loaded)) if any(row[2:])]

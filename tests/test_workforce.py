@@ -6,12 +6,16 @@ from tests.support import frame, rows_of
 
 
 def staff(spark, key, *groups):
-    records = [{key: value, workforce.MEN: men, workforce.WOMEN: women} for value, men, women in groups]
+    records = [
+        {key: value, workforce.MEN: men, workforce.WOMEN: women} for value, men, women in groups
+    ]
     return frame(spark, STAFF, *records)
 
 
 def test_row_metrics_are_null_without_teachers_or_with_a_missing_count(spark):
-    rows = staff(spark, "provincia", ("A", 0, 0), ("B", None, 4), ("C", 1, 3)).withColumns(workforce.row_metrics())
+    rows = staff(spark, "provincia", ("A", 0, 0), ("B", None, 4), ("C", 1, 3)).withColumns(
+        workforce.row_metrics()
+    )
     assert rows_of(rows, "provincia", "totale_docenti", "pct_female") == [
         ("A", 0, None),
         ("B", None, None),
@@ -21,24 +25,38 @@ def test_row_metrics_are_null_without_teachers_or_with_a_missing_count(spark):
 
 def test_the_national_share_includes_rows_without_a_level(spark):
     rows = staff(spark, "ordinescuola", ("A", 1, 9), ("A", None, 10), ("Z", 0, 0), (None, 30, 0))
-    assert rows_of(workforce.gender_by_level(rows)) == [(1, "A", 1, 19, 20, 95.0, 38.0), (2, "Z", 0, 0, 0, None, 38.0)]
+    assert rows_of(workforce.gender_by_level(rows)) == [
+        (1, "A", 1, 19, 20, 95.0, 38.0),
+        (2, "Z", 0, 0, 0, None, 38.0),
+    ]
 
 
 def test_thresholds_are_strict_and_ties_at_the_cut_go_by_name(spark):
     tied = [(f"P{n:02}", 1, 9) for n in range(11)]
-    rows = staff(spark, "provincia", *tied, ("AT85", 3, 17), ("AT78", 11, 39), ("LOW", 1, 1), ("NONE", 0, 0))
-    assert rows_of(workforce.high_female_provinces(rows), "provincia") == [(name,) for name, _, _ in tied[:10]]
-    assert rows_of(workforce.high_female_provinces(rows, k=99), "provincia") == [(name,) for name, _, _ in tied]
+    rows = staff(
+        spark, "provincia", *tied, ("AT85", 3, 17), ("AT78", 11, 39), ("LOW", 1, 1), ("NONE", 0, 0)
+    )
+    assert rows_of(workforce.high_female_provinces(rows), "provincia") == [
+        (name,) for name, _, _ in tied[:10]
+    ]
+    assert rows_of(workforce.high_female_provinces(rows, k=99), "provincia") == [
+        (name,) for name, _, _ in tied
+    ]
     assert rows_of(workforce.low_female_provinces(rows), "provincia") == [("LOW",)]
 
 
 def test_a_band_without_men_has_no_sex_ratio_and_ranks_last(spark):
     rows = staff(spark, "fasciaeta", ("A", 0, 5), ("B", 20, 80))
-    assert rows_of(workforce.sex_ratio_by_age(rows)) == [(1, "B", 20, 80, 100, 400.0), (2, "A", 0, 5, 5, None)]
+    assert rows_of(workforce.sex_ratio_by_age(rows)) == [
+        (1, "B", 20, 80, 100, 400.0),
+        (2, "A", 0, 5, 5, None),
+    ]
 
 
 def test_the_pyramid_keeps_absent_bands_and_drops_unlisted_ones(spark):
-    rows = staff(spark, "fasciaeta", ("OLTRE 54", 500, 2500), ("TRA 35 E 44", 0, 1000), ("oltre 54", 9, 9))
+    rows = staff(
+        spark, "fasciaeta", ("OLTRE 54", 500, 2500), ("TRA 35 E 44", 0, 1000), ("oltre 54", 9, 9)
+    )
     assert rows_of(workforce.age_pyramid(rows)) == [
         (1, "FINO A 34", None, None, None, None, None, None),
         (2, "TRA 35 E 44", 0, 1000, 1000, 25.0, 0.0, 1.0),
