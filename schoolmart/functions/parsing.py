@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from schoolmart.functions.arithmetic import as_column
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# A quote counts only at the start of a field, so a stray one cannot swallow the records after it.
+_QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+_LONE_RETURN = r"\r(?!\n)"
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|"|{_LONE_RETURN})++'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
 _INTEGER = r"\A *+([+-]?+[0-9]++)(?:\.[0-9]++)?+ *+\z"
 
 
@@ -23,19 +25,29 @@ def csv_records(text: Column | str) -> Column:
     return F.regexp_extract_all(F.ltrim(text, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
 
 
-def csv_fields(record: Column | str) -> Column:
-    """Split a record into its fields, which keep their quotes."""
-    return F.regexp_extract_all(F.concat(as_column(record), F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+def _raw_fields(record: Column | str) -> Column:
+    record = as_column(record)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def csv_unquote(field: Column) -> Column:
-    """The text of a field without its enclosing and doubled quotes."""
+def _unquote(field: Column) -> Column:
     length = F.length(field)
     quoted = field.startswith('"') & field.endswith('"') & (length > 1)
     inner = F.substring(field, 2, length - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def csv_fields(record: Column | str) -> Column:
+    """Split a record into its fields, without their enclosing and doubled quotes."""
+    return F.transform(_raw_fields(record), _unquote)
+
+
+def csv_width(record: Column | str) -> Column:
+    """The number of fields in a record."""
+    return F.size(_raw_fields(record))
+
+
 def to_integer(text: Column | str) -> Column:
     """Read digits with an optional sign, fraction and padding as a 32-bit integer, else null.
 

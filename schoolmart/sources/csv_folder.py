@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from schoolmart.functions.parsing import csv_fields, to_integer
+from schoolmart.functions.parsing import csv_width, to_integer
 from schoolmart.operators.numbering import number_segments
 from schoolmart.sources.csv_binding import bind_fields
 from schoolmart.sources.extracts import LINE_NO, Extract
@@ -97,7 +97,7 @@ def scan_records(
         extract,
         field,
         in_header=lambda name: F.lit(name.upper() in header),
-        overlong=F.col(_MISSHAPEN).isNotNull() & (F.size(csv_fields(_MISSHAPEN)) > len(header)),
+        overlong=F.col(_MISSHAPEN).isNotNull() & (csv_width(_MISSHAPEN) > len(header)),
     )
     if LINE_NO.upper() in header:
         columns.insert(0, field(LINE_NO).try_cast("bigint").alias(LINE_NO))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolmart.functions.parsing import csv_fields, csv_records, csv_unquote
+from schoolmart.functions.parsing import csv_fields, csv_records, csv_width
 from schoolmart.operators.frames import union_labelled
 from schoolmart.operators.numbering import number_sorted
 from schoolmart.sources import files
@@ -50,7 +50,7 @@ def _chunks(delivery: DataFrame) -> DataFrame:
             F.slice("records", skipped + 2, RECORDS_PER_CHUNK).alias("records"),
         ),
     )
-    header = F.coalesce(F.transform(csv_fields(F.get("records", 0)), csv_unquote), F.array())
+    header = F.coalesce(csv_fields(F.get("records", 0)), F.array())
     return (
         split.select("file_id", "dataset", header.alias("header"), chunks.alias("chunks"))
         .select("file_id", "dataset", "header", F.inline_outer("chunks"))
@@ -64,7 +64,10 @@ def parse_delivery(delivery: DataFrame, extract: Extract) -> DataFrame:
     Returns ``file_id``, ``record_no``, the extract's columns, ``reject_reason`` and the unparsed
     ``record``.
     """
-    places = {f"_at_{name}": F.array_position("header", name.upper()) for name in extract.columns}
+    places = {
+        f"_at_{name}": F.array_position("header", name.upper()).cast("int") - 1
+        for name in extract.columns
+    }
     records = (
         _chunks(delivery)
         .withColumns({"_width": F.size("header"), **places})
@@ -75,13 +78,12 @@ def parse_delivery(delivery: DataFrame, extract: Extract) -> DataFrame:
     )
 
     def field(name: str) -> Column:
-        text = csv_unquote(F.get("_fields", (F.col(f"_at_{name}") - 1).cast("int")))
-        return F.nullif(text, F.lit(""))
+        return F.nullif(F.get("_fields", f"_at_{name}"), F.lit(""))
 
     bound = bind_fields(
         extract,
         field,
-        in_header=lambda name: F.col(f"_at_{name}") > 0,
+        in_header=lambda name: F.col(f"_at_{name}") >= 0,
         overlong=F.size("_fields") > F.col("_width"),
     )
     record_no = (F.col("skipped") + F.col("i") + 1).alias("record_no")
@@ -90,11 +92,10 @@ def parse_delivery(delivery: DataFrame, extract: Extract) -> DataFrame:
 
 def audit_headers(delivery: DataFrame) -> DataFrame:
     """Per file of a known dataset: absent and unknown columns, and records of the wrong width."""
-    widths = F.transform("records", lambda record: F.size(csv_fields(record)))
     header_width = F.size("header")
     counted = (
         _chunks(delivery.where(F.col("dataset").isin(*DATASETS)))
-        .withColumn("widths", widths)
+        .withColumn("widths", F.transform("records", csv_width))
         .groupBy("file_id", "dataset", "header")
         .agg(
             F.sum(F.size("widths")).alias("record_count"),

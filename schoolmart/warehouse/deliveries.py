@@ -44,15 +44,16 @@ def upsert_schools(
     Returns the code and ``outcome`` of every row that changed: ``inserted``, ``updated``, or
     ``resolved`` for a placeholder that became a registered school.
     """
-    checked = check_constraints(mark_active(updates), DIM_SCHOOL)
-    winners = conform(newest_per_school(checked.accepted()), DIM_SCHOOL)
+    valid = check_constraints(mark_active(updates), DIM_SCHOOL).accepted()
+    invalid = check_constraints(updates.distinct(), DIM_SCHOOL).rejected()
+    winners = conform(newest_per_school(valid), DIM_SCHOOL)
     warehouse.recover(DIM_SCHOOL)
     stored = warehouse.read(DIM_SCHOOL)
     corrected, inserted, _ = run_together(
         warehouse.spark,
         lambda: materialize(_corrections(stored, winners)),
         lambda: loads.number_new_members(DIM_SCHOOL, stored, winners),
-        lambda: warehouse.keep_rejects(source, checked.rejected().distinct()),
+        lambda: warehouse.keep_rejects(source, invalid),
     )
     changes = corrected.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
     untouched = stored.join(corrected, DIM_SCHOOL.key, "left_anti")

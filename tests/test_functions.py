@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from schoolmart.functions.arithmetic import MONEY, RATE, percent, rounded_ratio
 from schoolmart.functions.geography import REGIONS_BY_AREA, macro_area
-from schoolmart.functions.parsing import csv_fields, csv_records, csv_unquote, to_integer
+from schoolmart.functions.parsing import csv_fields, csv_records, to_integer
 from schoolmart.functions.school_year import start_year
 from tests.support import table
 
@@ -111,9 +111,7 @@ def test_to_integer_truncates_and_refuses_anything_else(spark):
 
 
 def parse_csv(text):
-    return F.transform(
-        csv_records(text), lambda record: F.transform(csv_fields(record), csv_unquote)
-    )
+    return F.transform(csv_records(text), csv_fields)
 
 
 @st.composite
