@@ -130,7 +130,7 @@ def restatement_changes(enrollment: DataFrame, feed: DataFrame) -> DataFrame:
     """
     year = "annoscolastico"
     records = feed.select("record_id", year, SCHOOL_CODE, "alunni").distinct()
-    shared_years = measured(distinct_keys(feed, year).intersect(distinct_keys(enrollment, year)))
+    shared_years = measured(distinct_keys(feed, year).join(distinct_keys(enrollment, year), year))
 
     def per_school(rows: DataFrame, name: str) -> DataFrame:
         in_shared_years = lookup_join(rows, shared_years, year, "left_semi")

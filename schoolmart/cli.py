@@ -8,6 +8,7 @@ import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmart import scratch
@@ -48,6 +49,15 @@ PASSWORD_VARIABLE = "SCHOOLMART_DB_PASSWORD"
 
 Action = Callable[[SparkSession, Namespace], DataFrame | None]
 
+# Failures that a message explains better than a stack trace.
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    FileNotFoundError,
+    end_to_end.StageError,
+    jdbc.DatabaseError,
+    registry_repair.RepairError,
+)
+
 _ARGUMENTS = {
     "raw": {"help": "folder with staff.csv, enrollment.csv and school_registry.csv"},
     "cleaned": {"help": "folder of the cleaned and summary CSV files"},
@@ -185,16 +195,8 @@ def _preflight(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("ingest", "delivery", "output")
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Parse CSV files of varying layout into typed tables, and audit their headers."""
-    delivery = csv_text.read_delivery(spark, args.delivery)
-    csv_text.audit_headers(delivery).write.parquet(
-        files.join(args.output, "audit"), mode="overwrite"
-    )
-    delivery.drop("csv_text").write.parquet(files.join(args.output, "files"), mode="overwrite")
-    stored = {dataset: ingest.run(delivery, dataset, args.output) for dataset in csv_text.DATASETS}
-    return row_counts(
-        {f"{name} {kind}": rows for name in stored for kind, rows in vars(stored[name]).items()}
-    )
+    """Parse CSV files of varying layout into typed tables and extracts, and audit their headers."""
+    return ingest.run_all(csv_text.read_delivery(spark, args.delivery), args.output)
 
 
 @_command("audit", "warehouse")
@@ -300,12 +302,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.write.parquet(args.save)
         elif result is not None:
             result.show(args.show, truncate=60)
-    except (
-        FileNotFoundError,
-        jdbc.DatabaseError,
-        registry_repair.RepairError,
-        end_to_end.StageError,
-    ) as error:
+    except _EXPECTED_ERRORS as error:
         log.error("%s", error)
         return 1
     finally:

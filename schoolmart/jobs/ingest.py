@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schoolmart.operators.numbering import number_sorted
+from schoolmart.operators.profiling import row_counts
 from schoolmart.operators.validation import REASON, Checked
 from schoolmart.sources import files
-from schoolmart.sources.csv_text import parse_delivery
-from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, STAFF
+from schoolmart.sources.csv_text import audit_headers, parse_delivery
+from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, LINE_NO, STAFF
 from schoolmart.warehouse.tables import DIM_SCHOOL, FACT_ENROLLMENT, FACT_STAFF
 
 _TARGETS = {
@@ -55,3 +57,28 @@ def run(delivery: DataFrame, dataset: str, output_folder: str) -> Ingested:
         accepted=stored.where(F.col("outcome") == "accepted").drop("outcome", "record", REASON),
         rejected=stored.where(F.col("outcome") == "rejected").drop("outcome"),
     )
+
+
+def write_extract(ingested: Ingested, dataset: str, extract_folder: str) -> None:
+    """Store the accepted records as a Parquet extract, numbered by file and record, for loading."""
+    extract, table = _TARGETS[dataset]
+    source_names = {field.name: field.source_name for field in table.fields}
+    records = ingested.accepted.withColumnsRenamed(source_names)
+    numbered = number_sorted(records, ["file_id", "record_no"], LINE_NO)
+    numbered.write.parquet(extract.path(extract_folder), mode="overwrite")
+
+
+def run_all(delivery: DataFrame, output_folder: str) -> DataFrame:
+    """Audit the headers, ingest each dataset, and leave the folder ready for a Parquet load.
+
+    Returns the number of accepted and rejected records per dataset.
+    """
+    audit = delivery.select("file_id", "file_name").join(audit_headers(delivery), "file_id")
+    audit.write.parquet(files.join(output_folder, "audit"), mode="overwrite")
+    tables = {}
+    for dataset in _TARGETS:
+        ingested = run(delivery, dataset, output_folder)
+        write_extract(ingested, dataset, output_folder)
+        tables[f"{dataset} accepted"] = ingested.accepted
+        tables[f"{dataset} rejected"] = ingested.rejected
+    return row_counts(tables)

@@ -13,6 +13,7 @@ from schoolmart.jobs.csv_layout import CLEANED_FILES, cleaned_path, require
 from schoolmart.jobs.reporting import report
 from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.frames import union_labelled
+from schoolmart.operators.joins import without_keys
 from schoolmart.operators.validation import REASON
 from schoolmart.parallel import for_each, run_together
 from schoolmart.sources import files
@@ -97,7 +98,7 @@ def _people(table: Table) -> Column:
 
 def _keys_left_out(warehouse: Warehouse, dimension: Dimension, source: str) -> DataFrame:
     keys = distinct_keys(warehouse.rejects(source), dimension.source_of(dimension.key))
-    return keys.toDF(dimension.key).join(warehouse.keys(dimension), dimension.key, "left_anti")
+    return without_keys(keys.toDF(dimension.key), warehouse.keys(dimension), dimension.key)
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:

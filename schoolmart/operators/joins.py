@@ -17,11 +17,12 @@ MAX_HOT_KEYS = 20_000
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per ``key``.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Spark broadcasts a small lookup
-    by itself, and then nothing is shuffled. Any other lookup takes :func:`salted_join`.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup that passes the size
+    check is broadcast, and then nothing is shuffled. Any other takes :func:`salted_join`.
     """
     if fits_broadcast(lookup):
-        joined = rows.join(lookup, key, how)
+        # Without the hint, adaptive execution could still turn this into an unsalted shuffle.
+        joined = rows.join(F.broadcast(lookup), key, how)
     else:
         joined = salted_join(rows, lookup, key, how)
     own = rows.columns
@@ -63,6 +64,16 @@ def salted_join(
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def without_keys(per_key: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregated frame whose key is not among the distinct ``known`` ones.
+
+    This is not written as an anti join, which the optimizer may move ahead of the aggregation. If
+    the known keys then proved too many to broadcast, the raw rows would be shuffled by key.
+    """
+    marked = known.select(key, F.lit(True).alias("_known"))
+    return per_key.join(marked, key, "left").where(F.isnull("_known")).select(*per_key.columns)
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from schoolmart.functions.arithmetic import percent, total
 from schoolmart.operators.dedupe import distinct_keys
-from schoolmart.operators.joins import lookup_join
+from schoolmart.operators.joins import lookup_join, without_keys
 
 # A loss is graded high above the first percentage and medium above the second.
 HIGH_LOSS_PCT = 5
@@ -31,7 +31,7 @@ def missing_keys(fact: DataFrame, dimension: DataFrame, key: str, *measures: Col
     """One row per fact key that the dimension lacks, with any aggregates over its rows."""
     keyed = fact.where(F.col(key).isNotNull())
     per_key = keyed.groupBy(key).agg(*measures) if measures else distinct_keys(fact, key)
-    return per_key.join(distinct_keys(dimension, key), key, "left_anti")
+    return without_keys(per_key, distinct_keys(dimension, key), key)
 
 
 def key_coverage(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

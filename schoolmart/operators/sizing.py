@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from schoolmart.scratch import materialize
 
+_DECODED_PER_STORED_BYTE = 4
 _SMALLEST_TASK = 512 * 2**10
 _LARGEST_TASK = 64 * 2**20
 # Spark does not cut files into pieces below this size (spark.sql.files.openCostInBytes).
@@ -20,9 +21,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the frame, once decoded, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) * _DECODED_PER_STORED_BYTE <= settings.autoBroadcastJoinThreshold()
 
 
 def measured(summary: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from schoolmart.operators.dedupe import distinct_keys, keep_first
-from schoolmart.operators.joins import lookup_join, null_safe_join
+from schoolmart.operators.dedupe import distinct_keys
+from schoolmart.operators.frames import without_nulls
+from schoolmart.operators.joins import lookup_join, null_safe_join, without_keys
 from schoolmart.operators.sizing import fits_broadcast
 from schoolmart.scratch import materialize
 
@@ -70,7 +71,7 @@ class Checked:
         if fits_broadcast(known):
             listed, unlisted = known.withColumn(reason, F.lit(False)), F.isnotnull(column)
         else:
-            unknown = materialize(distinct_keys(self.rows, column).join(known, column, "left_anti"))
+            unknown = materialize(without_keys(distinct_keys(self.rows, column), known, column))
             listed, unlisted = unknown.withColumn(reason, F.lit(True)), F.lit(False)
         return replace(
             self,
@@ -102,14 +103,13 @@ def label_repeats(labelled: DataFrame, key: str, position: str) -> DataFrame:
     """Reject all but each key's first row as ``duplicate_key``, whatever else is wrong with them.
 
     Rows without a key are rejected too. ``position`` orders the rows of a key, null last, and must
-    tell them apart. Later copies are found by a join on key and position together, which a
-    much-repeated key cannot unbalance.
+    tell them apart. Only keys and positions are aggregated, and the rows are joined on both
+    together, which a much-repeated key cannot unbalance.
     """
-    first = keep_first(labelled, key, F.asc_nulls_last(position))
-    first_places = labelled.where(F.isnotnull(key)).groupBy(key).agg(
-        F.min(position).alias(position)
-    )
-    others = null_safe_join(labelled, first_places, [key, position], "left_anti")
+    place = [key, position]
+    first_places = without_nulls(labelled, key).groupBy(key).agg(F.min(position).alias(position))
+    first = null_safe_join(labelled, first_places, place, "left_semi")
+    others = null_safe_join(labelled, first_places, place, "left_anti")
     keyless = F.coalesce(REASON, F.lit("missing_value"))
     reason = F.when(F.isnull(key), keyless).otherwise("duplicate_key")
     return first.unionByName(others.withColumn(REASON, reason))

@@ -20,13 +20,17 @@ RECORDS_PER_CHUNK = 2_000
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``<folder>/<dataset>/*`` as ``file_id``, ``dataset``, ``file_name`` and ``csv_text``."""
+    """Read ``<folder>/<dataset>/*`` as ``file_id``, ``dataset``, ``file_name`` and ``csv_text``.
+
+    Spark skips files of zero bytes.
+    """
     present = [name for name in files.names_in(spark, folder) if name in DATASETS]
     if not present:
         raise FileNotFoundError(f"{folder} has none of the folders {', '.join(DATASETS)}")
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     texts = {
         name: spark.read.text(files.join(folder, name), wholetext=True).select(
-            "_metadata.file_name", F.col("value").alias("csv_text")
+            file_name.alias("file_name"), F.col("value").alias("csv_text")
         )
         for name in present
     }

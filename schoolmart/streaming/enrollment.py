@@ -20,6 +20,7 @@ from schoolmart.sources.extracts import ENROLLMENT_FEED, LINE_NO, SCHOOL_CODE
 from schoolmart.streaming.inbox import StreamJob
 from schoolmart.streaming.revised_table import RevisedTable, added_up
 from schoolmart.warehouse.facts import check_fact
+from schoolmart.warehouse.loads import stored_keys
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import DIM_SCHOOL, FACT_ENROLLMENT
 
@@ -52,7 +53,7 @@ class EnrollmentLoad(_ReturnsJob):
         # Counting fills the cache, so the deduplication state is updated once for both writes.
         batch.persist().count()
         try:
-            schools = {DIM_SCHOOL: self._warehouse.keys(DIM_SCHOOL)}
+            schools = stored_keys(self._warehouse, DIM_SCHOOL)
             checked = check_fact(batch, FACT_ENROLLMENT, schools).for_reuse()
             names = {field.source_name: field.name for field in _LOADED_FIELDS}
             run_together(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart.operators.dedupe import distinct_keys
+from schoolmart.operators.joins import without_keys
 from schoolmart.operators.numbering import number_by_position, number_sorted, number_unordered
 from schoolmart.operators.validation import REASON, Checked
 from schoolmart.parallel import run_together
@@ -26,7 +27,7 @@ from schoolmart.sources.extracts import (
     Extract,
 )
 from schoolmart.warehouse import dimensions
-from schoolmart.warehouse.facts import check_cost_lines, check_fact, conform
+from schoolmart.warehouse.facts import KnownKeys, check_cost_lines, check_fact, conform
 from schoolmart.warehouse.store import Warehouse, layout_order
 from schoolmart.warehouse.tables import (
     COST_FACTS,
@@ -45,6 +46,14 @@ PROVINCE_SOURCE = "staff_provinces"
 FACT_SOURCES = {FACT_STAFF: STAFF, FACT_ENROLLMENT: ENROLLMENT, FACT_EU_PROJECTS: EU_PROJECTS}
 
 
+def stored_keys(warehouse: Warehouse, *parents: Dimension) -> KnownKeys:
+    """The keys to check a fact against. A missing table fails instead of rejecting every row."""
+    for dimension in parents:
+        if not warehouse.exists(dimension):
+            raise FileNotFoundError(f"Load {dimension.name} into {warehouse.location} first.")
+    return {dimension: warehouse.keys(dimension) for dimension in parents}
+
+
 def highest_id(rows: DataFrame, table: Table) -> int:
     """The greatest id among stored rows, 0 if there are none."""
     highest = rows.select(table.id_column).orderBy(F.desc(table.id_column)).first()
@@ -53,7 +62,7 @@ def highest_id(rows: DataFrame, table: Table) -> int:
 
 def number_new_members(dimension: Dimension, stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Those of the conformed ``rows`` whose key is not yet stored, with the next free ids."""
-    new = rows.join(stored.select(dimension.key), dimension.key, "left_anti")
+    new = without_keys(rows, stored, dimension.key)
     numbered = number_sorted(new, [*layout_order(dimension), dimension.key], dimension.id_column)
     next_id = F.col(dimension.id_column) + highest_id(stored, dimension)
     return numbered.withColumn(dimension.id_column, next_id)
@@ -114,7 +123,7 @@ def load_fact(
     dimensions, or only those named in ``against``.
     """
     parents = [dim for dim in fact.foreign_keys.values() if against is None or dim in against]
-    checked = check_fact(rows, fact, {dim: warehouse.keys(dim) for dim in parents}).for_reuse()
+    checked = check_fact(rows, fact, stored_keys(warehouse, *parents)).for_reuse()
     valid = conform(checked.accepted(), fact)
 
     def store() -> int:
@@ -135,13 +144,13 @@ def _last_staying_id(warehouse: Warehouse, fact: Fact, replacements: DataFrame |
     year, row_id = fact.year_column, fact.id_column
     last_ids = warehouse.read(fact).groupBy(year).agg(F.max(row_id).alias(row_id))
     if replacements is not None:
-        last_ids = last_ids.join(distinct_keys(replacements, year), year, "left_anti")
+        last_ids = without_keys(last_ids, distinct_keys(replacements, year), year)
     return highest_id(last_ids, fact)
 
 
 def load_cost_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Route a complete extract of cost lines into the table of each fund, replacing its rows."""
-    checked = check_cost_lines(lines, {DIM_SCHOOL: warehouse.keys(DIM_SCHOOL)}).labelled()
+    checked = check_cost_lines(lines, stored_keys(warehouse, DIM_SCHOOL)).labelled()
     routed = checked.withColumn("_fund", F.when(F.col(REASON).isNull(), F.col("tipo_fondo")))
     numbered = number_unordered(routed, "_id", by=["_fund"])
     rejected = numbered.where(F.isnull("_fund")).drop("_fund", "_id")

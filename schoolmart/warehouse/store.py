@@ -41,7 +41,7 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been written."""
-        return files.exists(self.spark, self.path(table))
+        return files.exists(self.spark, self.path(table)) or self._half_rewritten(table)
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows as of now. A table that was never written reads as empty.

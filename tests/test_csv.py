@@ -128,6 +128,24 @@ def test_a_folder_of_files_is_ingested_and_rejects_keep_their_text(spark, tmp_pa
     ]
 
 
+def test_an_ingested_delivery_becomes_numbered_extracts(spark, tmp_path):
+    (tmp_path / "in" / "registry").mkdir(parents=True)
+    (tmp_path / "in" / "registry" / "b + c.csv").write_text(
+        "CAPSCUOLA,CODICESCUOLA\n00100,B\n1,\n,C\n"
+    )
+    (tmp_path / "in" / "registry" / "a.csv").write_text("CODICESCUOLA\nA\n")
+    output = str(tmp_path / "out")
+    counts = ingest.run_all(csv_text.read_delivery(spark, str(tmp_path / "in")), output)
+    assert rows_of(counts.where("row_count > 0")) == [
+        ("registry accepted", 3),
+        ("registry rejected", 1),
+    ]
+    schools = rows_of(REGISTRY.read(spark, output), "line_no", "codicescuola", "capscuola")
+    assert schools == [(1, "A", None), (2, "B", "00100"), (3, "C", None)]
+    audit = spark.read.parquet(f"{output}/audit")
+    assert rows_of(audit, "file_name", "record_count") == [("a.csv", 1), ("b + c.csv", 3)]
+
+
 def test_an_export_comes_back_unchanged_except_for_empty_text(spark, tmp_path):
     texts = [*TRICKY_TEXT, "lone\rreturn", "\0", "x" * 100_000, None]
     schema = "a string, n int, z string"

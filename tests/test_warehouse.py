@@ -176,6 +176,12 @@ def test_a_fact_is_checked_against_every_stored_dimension(spark, loaded):
     assert loaded.read(FACT_ENROLLMENT).count() == 4
 
 
+def test_a_fact_cannot_be_loaded_before_its_dimensions(spark, warehouse):
+    with pytest.raises(FileNotFoundError, match="Load dim_tempo"):
+        loads.load_fact(warehouse, FACT_ENROLLMENT, frame(spark, ENROLLMENT, pupils("A")), "early")
+    assert not Path(warehouse.location).exists()
+
+
 def test_adding_schools_changes_no_stored_row_and_can_be_repeated(spark, loaded):
     before = schools_in(loaded)
     updates = [update(1, 1, "A", "new"), update(2, 1, "B", "real"), update(3, 2, "C", "first")]
