@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ import pytest
 from schoolmart import scratch
 from schoolmart.parallel import run_together
 from schoolmart.plans import named_queries
+from schoolmart.session import session_settings
 from tests.support import assert_same_result, plan_of, run_sql, sql_of
 
 QUERIES = named_queries()
@@ -41,6 +43,19 @@ def test_the_ratio_reads_each_extract_once_and_sums_before_it_joins(spark, as_if
     )
 
 
+@pytest.mark.parametrize("name", ["matched_rows", "missing_keys", "eu_funds_by_area"])
+def test_raw_rows_are_not_shuffled_by_school_when_a_lookup_outgrows_its_estimate(
+    spark, small_data, name
+):
+    with session_settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        result = QUERIES[name](spark, small_data)
+        result.collect()
+    steps = plan_of(result).split("== Initial Plan ==")[0].splitlines()
+    for step, its_input in itertools.pairwise(steps):
+        if re.search(r"\bExchange hashpartitioning\(codice\w+#\d+, \d+\)", step):
+            assert "Aggregate" in its_input
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data):
     plan = plan_of(QUERIES["grade_age_check"](spark, small_data))
     assert "EqualTo(annocorso,1)" in plan
