@@ -86,7 +86,7 @@ _ARGUMENTS = {
     "--user": {"help": f"database user; the password is taken from ${PASSWORD_VARIABLE}"},
     "--connections": {"type": int, "default": 16, "help": "most connections to open at once"},
     "--every": {"help": "keep running with this pause, such as '5 minutes'; else stop when done"},
-    "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
+    "--files-per-batch": {"type": int, "default": 1_000, "help": "most files in one batch"},
     "--buckets": {"type": int, "default": 64, "help": "buckets of the table, fixed for its life"},
     "--save": {"help": "write the whole result as Parquet to this new folder"},
 }

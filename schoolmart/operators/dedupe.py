@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from schoolmart.operators.joins import null_safe_join
+
 
 def keep_first(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """The first whole row, in the given order, of each non-null key.
@@ -17,6 +19,20 @@ def keep_first(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     return keyed.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def flag_repeats(rows: DataFrame, key: str, position: str, flag: str) -> DataFrame:
+    """Keep all rows, with a ``flag`` that is false only for the first row of each non-null key.
+
+    ``position`` orders the rows of a key, null last, and must tell them apart. Only keys and
+    positions are aggregated, and the rows are joined on both together, which a much-repeated key
+    cannot unbalance.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    first_places = keyed.groupBy(key).agg(F.min(position).alias(position))
+    first = null_safe_join(rows, first_places, [key, position], "left_semi")
+    others = null_safe_join(rows, first_places, [key, position], "left_anti")
+    return first.withColumn(flag, F.lit(False)).unionByName(others.withColumn(flag, F.lit(True)))
+
+
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of one column."""
     return rows.select(key).where(F.col(key).isNotNull()).distinct()

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart.operators.dedupe import distinct_keys
-from schoolmart.operators.frames import without_nulls
-from schoolmart.operators.joins import lookup_join, null_safe_join, without_keys
+from schoolmart.operators.joins import lookup_join, without_keys
 from schoolmart.operators.sizing import fits_broadcast
 from schoolmart.scratch import materialize
 
@@ -28,8 +27,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
 class Checked:
     """Rows together with the checks made on them. The first check that a row fails is its reason.
 
-    ``passed`` is kept apart from ``reason`` because it is a plain conjunction. The optimizer can
-    push its parts down to the scan one by one, which it cannot do with a test on the reason.
+    ``passed`` is kept apart from ``reason`` because it is a plain conjunction, whose parts the
+    optimizer pushes down to the scan one by one. A test on the reason would be one condition on all
+    columns, and the time to plan that doubles with every column that is renamed afterwards.
     """
 
     rows: DataFrame
@@ -39,10 +39,10 @@ class Checked:
     shuffles: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Checked:
-        """Start checking. Rows that already carry a ``reject_reason`` keep it."""
+    def of(cls, rows: DataFrame, *helpers: str) -> Checked:
+        """Start checking. An earlier ``reject_reason`` stays; ``helpers`` serve the checks only."""
         reason = F.col(REASON) if REASON in rows.columns else F.lit(None).cast("string")
-        return cls(rows, reason.isNull(), reason)
+        return cls(rows, reason.isNull(), reason, helpers)
 
     def reject(self, reason: str, fault: Column) -> Checked:
         """Reject the rows where ``fault``, which must never be null, is true."""
@@ -97,19 +97,3 @@ class Checked:
     def rejected(self) -> DataFrame:
         """The other rows, with their reason."""
         return replace(self, rows=self.rows.where(~self.passed)).labelled()
-
-
-def label_repeats(labelled: DataFrame, key: str, position: str) -> DataFrame:
-    """Reject all but each key's first row as ``duplicate_key``, whatever else is wrong with them.
-
-    Rows without a key are rejected too. ``position`` orders the rows of a key, null last, and must
-    tell them apart. Only keys and positions are aggregated, and the rows are joined on both
-    together, which a much-repeated key cannot unbalance.
-    """
-    place = [key, position]
-    first_places = without_nulls(labelled, key).groupBy(key).agg(F.min(position).alias(position))
-    first = null_safe_join(labelled, first_places, place, "left_semi")
-    others = null_safe_join(labelled, first_places, place, "left_anti")
-    keyless = F.coalesce(REASON, F.lit("missing_value"))
-    reason = F.when(F.isnull(key), keyless).otherwise("duplicate_key")
-    return first.unionByName(others.withColumn(REASON, reason))

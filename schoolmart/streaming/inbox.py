@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from schoolmart import scratch
 from schoolmart.operators.joins import lookup_join
 from schoolmart.operators.sizing import measured, tasks_for
 from schoolmart.session import session_settings
@@ -37,7 +36,7 @@ class Inbox:
 
     path: str
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 1_000
     state_partitions: int | None = None
 
 
@@ -61,11 +60,9 @@ class StreamJob:
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
-        reader = self.spark.readStream.schema(self.extract.schema).option(
-            "recursiveFileLookup", True
+        reader = self.spark.readStream.schema(self.extract.schema).options(
+            recursiveFileLookup=True, maxFilesPerTrigger=inbox.files_per_batch
         )
-        if inbox.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", inbox.files_per_batch)
         records = reader.parquet(inbox.path)
         if self.deduplicate_by:
             records = records.dropDuplicates([self.deduplicate_by])
@@ -82,19 +79,23 @@ def replay(job: StreamJob, folder: str, deliveries: int = 3) -> None:
     """Backfill a stream from the whole of its stored extract, in the order the rows are stored.
 
     The extract arrives in consecutive deliveries. The stream stops after each one and resumes from
-    its checkpoint for the next, as it does when it is run on a schedule.
+    its checkpoint for the next, as it does when it is run on a schedule. An interrupted backfill
+    carries on where it stopped.
     """
     spark = job.spark
     rows = job.extract.read(spark, folder)
     widest = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
     inbox = Inbox(files.join(job.folder, "inbox"), state_partitions=min(tasks_for(rows), widest))
-    with scratch.temporary_folder(spark, "replay") as staged:
-        _with_delivery(rows, deliveries).write.partitionBy("delivery").parquet(staged)
-        for number in range(deliveries):
-            delivery = files.join(staged, f"delivery={number}")
-            if files.exists(spark, delivery):
-                files.move(spark, delivery, files.join(inbox.path, f"backfill-{number}"))
-                job.start(inbox).awaitTermination()
+    waiting = files.join(job.folder, "waiting")
+    if not files.is_complete(spark, waiting):
+        writer = _with_delivery(rows, deliveries).write.partitionBy("delivery")
+        writer.options(**files.PLAIN_COMMIT).parquet(waiting, mode="overwrite")
+    if files.exists(spark, inbox.path):
+        job.start(inbox).awaitTermination()
+    for number in files.partition_numbers(spark, waiting, "delivery"):
+        delivery = files.join(waiting, f"delivery={number}")
+        files.move(spark, delivery, files.join(inbox.path, f"backfill-{number}"))
+        job.start(inbox).awaitTermination()
 
 
 def _with_delivery(stored: DataFrame, deliveries: int) -> DataFrame:

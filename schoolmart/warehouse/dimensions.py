@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from schoolmart.functions.geography import NOT_AVAILABLE, UNKNOWN_REGION, macro_area
 from schoolmart.functions.school_year import start_year
-from schoolmart.operators.dedupe import distinct_keys
+from schoolmart.operators.dedupe import distinct_keys, flag_repeats
 from schoolmart.operators.frames import union_all
 from schoolmart.operators.reconcile import missing_keys
-from schoolmart.operators.validation import Checked, label_repeats
+from schoolmart.operators.validation import Checked
 from schoolmart.sources.extracts import ACTIVE, ACTIVE_FLAG, INACTIVE, LINE_NO, SCHOOL_CODE
 from schoolmart.warehouse.tables import DIM_PROVINCE, DIM_SCHOOL, DIM_TIME, Table
 
@@ -58,15 +58,16 @@ def school_candidates(
     Only a code's first row can load, and no later one stands in if it fails.
     """
     flagged = registry if ACTIVE_FLAG in registry.columns else mark_active(registry)
-    parts = [
-        label_repeats(check_constraints(flagged, DIM_SCHOOL).labelled(), SCHOOL_CODE, position)
-    ]
+    schools = flag_repeats(flagged, SCHOOL_CODE, position, "repeated")
     if enrollment is not None:
-        code_limit = {SCHOOL_CODE: DIM_SCHOOL.limits[SCHOOL_CODE]}
-        parts.append(
-            Checked.of(placeholders(registry, enrollment)).limit_lengths(code_limit).labelled()
-        )
-    return Checked.of(union_all(parts))
+        stand_ins = placeholders(registry, enrollment).withColumn("repeated", F.lit(False))
+        schools = union_all([schools, stand_ins])
+    return (
+        Checked.of(schools, "repeated")
+        .require(DIM_SCHOOL.required)
+        .reject("duplicate_key", F.col("repeated"))
+        .limit_lengths(DIM_SCHOOL.limits)
+    )
 
 
 def school_years(*extracts: DataFrame) -> DataFrame:

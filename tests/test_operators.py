@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from schoolmart.operators import profiling, reconcile
-from schoolmart.operators.dedupe import keep_first
+from schoolmart.operators.dedupe import flag_repeats, keep_first
 from schoolmart.operators.graph import connected_groups, follow_chains
 from schoolmart.operators.joins import salted_join
 from schoolmart.operators.kmeans import kmeans
 from schoolmart.operators.nearest import neighbours
 from schoolmart.operators.numbering import number_by_position, number_sorted, number_unordered
-from schoolmart.operators.validation import Checked, label_repeats
+from schoolmart.operators.validation import Checked
 from tests.support import plan_of, rows_of, table
 
 
@@ -98,18 +98,16 @@ def test_checks_give_the_first_reason_and_split_the_rows(spark, request, large):
     assert rows_of(checked.rejected()) == cases[2:]
 
 
-def test_a_later_copy_is_a_duplicate_even_if_the_first_row_is_faulty(spark):
-    rows = table(
-        spark,
-        "line int, key string, text string",
-        [(1, "a", "long"), (2, "a", "long"), (3, None, "x")],
-    )
-    labelled = label_repeats(Checked.of(rows).limit_lengths({"text": 2}).labelled(), "key", "line")
-    assert rows_of(labelled, "line", "reject_reason") == [
-        (1, "too_long"),
-        (2, "duplicate_key"),
-        (3, "missing_value"),
+def test_only_the_first_row_of_a_key_is_not_a_repeat(spark):
+    cases = [
+        (None, "a", True),
+        (None, "b", False),
+        (1, "a", False),
+        (2, "a", True),
+        (3, None, True),
     ]
+    rows = table(spark, "line int, key string", [case[:2] for case in cases])
+    assert rows_of(flag_repeats(rows, "key", "line", "repeated")) == cases
 
 
 @pytest.mark.parametrize(("lost", "severity"), [(1, "low"), (5, "medium"), (6, "high")])

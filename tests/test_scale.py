@@ -13,6 +13,8 @@ from schoolmart import scratch
 from schoolmart.parallel import run_together
 from schoolmart.plans import named_queries
 from schoolmart.session import session_settings
+from schoolmart.sources.extracts import REGISTRY
+from schoolmart.warehouse.dimensions import school_candidates
 from tests.support import assert_same_result, plan_of, run_sql, sql_of
 
 QUERIES = named_queries()
@@ -56,6 +58,14 @@ def test_raw_rows_are_not_shuffled_by_school_when_a_lookup_outgrows_its_estimate
             assert "Aggregate" in its_input
 
 
+def test_the_checks_of_a_wide_table_reach_the_optimizer_column_by_column(spark, small_data):
+    candidates = school_candidates(REGISTRY.read(spark, small_data))
+    known_facts = candidates.accepted()._jdf.queryExecution().optimizedPlan().constraints()
+    conditions = known_facts.mkString("\n").splitlines()
+    assert len(conditions) >= len(REGISTRY.columns)
+    assert all(len(set(re.findall(r"\w+#\d+", condition))) == 1 for condition in conditions)
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data):
     plan = plan_of(QUERIES["grade_age_check"](spark, small_data))
     assert "EqualTo(annocorso,1)" in plan

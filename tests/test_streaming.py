@@ -155,12 +155,19 @@ def test_a_merge_rewrites_only_the_buckets_it_touches_and_drops_superseded_ones(
         RevisedTable(spark, str(tmp_path), schema, ["key"], buckets=8).read()
 
 
-def test_replay_delivers_every_row_in_stored_order_over_several_batches(
-    spark, small_data, tmp_path
-):
+def test_an_interrupted_replay_delivers_every_row_once_in_stored_order(spark, small_data, tmp_path):
     job = RegistryUpsert(spark, str(tmp_path))
-    batches = []
-    job.process = lambda batch, _: batches.append([row.update_id for row in batch.collect()])
+    batches, failing = [], {1}
+
+    def note(batch, batch_id):
+        if batch_id in failing:
+            failing.clear()
+            raise ConnectionError("cluster lost")
+        batches.append([row.update_id for row in batch.collect()])
+
+    job.process = note
+    with pytest.raises(StreamingQueryException, match="cluster lost"):
+        replay(job, small_data, deliveries=3)
     replay(job, small_data, deliveries=3)
     stored = pq.read_table(Path(small_data, "registry_updates.parquet"))["update_id"].to_pylist()
     assert len(batches) == 3 and sum(batches, []) == stored

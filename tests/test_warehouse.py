@@ -154,6 +154,13 @@ def test_a_province_takes_its_first_region_that_fits_even_if_null(spark):
     ]
 
 
+def test_a_later_copy_is_a_duplicate_even_if_the_first_row_is_faulty(spark):
+    faulty = school("A", "x" * 501)
+    checked = dimensions.school_candidates(frame(spark, REGISTRY, faulty, faulty, school(None)))
+    reasons = rows_of(checked.labelled(), "line_no", "reject_reason")
+    assert reasons == [(1, "too_long"), (2, "duplicate_key"), (3, "missing_value")]
+
+
 def test_a_rejected_school_gets_no_stand_in_and_its_rows_are_rejected(spark, warehouse):
     inputs = {
         REGISTRY: frame(spark, REGISTRY, school("A", sedescolastica="SIXSIX"), school("A")),
