@@ -75,6 +75,11 @@ class StreamJob:
             return writer.start(checkpointLocation=files.join(self.folder, "checkpoint"))
 
 
+def lasting_partitions(stored: DataFrame) -> int:
+    """How many state partitions or buckets suit a table that will grow after they are fixed."""
+    return max(4, tasks_for(stored))
+
+
 def replay(job: StreamJob, folder: str, deliveries: int = 3) -> None:
     """Backfill a stream from the whole of its stored extract, in the order the rows are stored.
 
@@ -85,7 +90,8 @@ def replay(job: StreamJob, folder: str, deliveries: int = 3) -> None:
     spark = job.spark
     rows = job.extract.read(spark, folder)
     widest = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-    inbox = Inbox(files.join(job.folder, "inbox"), state_partitions=min(tasks_for(rows), widest))
+    partitions = min(lasting_partitions(rows), widest)
+    inbox = Inbox(files.join(job.folder, "inbox"), state_partitions=partitions)
     waiting = files.join(job.folder, "waiting")
     if not files.is_complete(spark, waiting):
         writer = _with_delivery(rows, deliveries).write.partitionBy("delivery")
