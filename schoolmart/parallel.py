@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -20,8 +21,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Every action has ended before the first failure is raised, so no write is left running.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        # Each thread needs its own copy of the job group and other properties, so each is wrapped.
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        # Each thread needs its own copy of the job's properties and of its working-folder scope.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
 
 

@@ -2,6 +2,9 @@
 
 Intermediate tables live under the folder named by ``spark.checkpoint.dir``, so losing an executor
 never loses them. Only a session on a single machine may fall back to a temporary folder.
+
+A job or micro-batch runs inside :func:`scope`, and its working folders end with it. Folders made
+outside any scope back the lazy results handed to the caller, and last until :func:`clear`.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from schoolmart.sources import files
 
 _RUN_FOLDER = f"schoolmart-{uuid.uuid4().hex}"
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 @functools.cache
@@ -25,18 +30,24 @@ def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="schoolmart-", ignore_cleanup_errors=True)
 
 
-def _run_folder(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share. A cluster that names none is refused."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
-        return files.join(shared, _RUN_FOLDER)
-    if not spark.sparkContext.master.startswith("local"):
+        return shared
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return files.join(Path(_local_root().name).as_uri(), _RUN_FOLDER)
+    return Path(_local_root().name).as_uri()
+
+
+def _run_folder(spark: SparkSession) -> str:
+    return files.join(shared_root(spark), _RUN_FOLDER)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Name a working folder that nothing else uses. It lasts until :func:`clear`."""
-    return files.join(_run_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    """Name a working folder that nothing else uses. It lasts as long as the enclosing scope."""
+    parent = _SCOPE_FOLDER.get() or _run_folder(spark)
+    return files.join(parent, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 @contextmanager
@@ -49,6 +60,20 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         files.remove(spark, folder)
 
 
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders made inside the block when it ends, however it ends.
+
+    The shared folder is asked for at once, so a job fails for want of it on any size of input.
+    """
+    with temporary_folder(spark, "scope") as folder:
+        outer = _SCOPE_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE_FOLDER.reset(outer)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table and return that table.
 

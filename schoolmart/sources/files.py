@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -49,6 +51,13 @@ def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int
     return sorted(int(value) for name, _, value in parts if name == column)
 
 
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small new file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(content))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, so that it appears at ``target`` all at once."""
     file_system, origin = _resolve(spark, source)
