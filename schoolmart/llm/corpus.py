@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{name}.parquet"))
 
 
+def read_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """``doc_id`` and, as ``label``, one column of the table ``labels``."""
+    return read_table(spark, folder, "labels").select("doc_id", F.col(column).alias("label"))
+
+
 def shared_out(table: DataFrame, key: str) -> DataFrame:
     """Deal a table of one compact file over the cores, since one task would read all of it."""
     if len(table.inputFiles()) == 1 and estimated_bytes(table) <= _COMPACT_FILE_BYTES:

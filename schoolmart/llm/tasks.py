@@ -52,22 +52,28 @@ def arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
 def per_text(
     spark: SparkSession,
     text: Column,
-    compute: Callable[[pa.Array], Any],
+    compute: Callable[..., Any],
     result_type: str,
-    slice_bytes: int = SLICE_BYTES,
+    *others: Column,
 ) -> Column:
-    """A column with one value for each text, computed slice by slice. Null is the empty text."""
+    """A column with one value for each text, computed slice by slice. Null is the empty text.
+
+    ``compute`` gets an Arrow array of texts, and one for each of the ``others``.
+    """
     ship_library(spark)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def evaluate(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(compute(texts[part]), arrow_type) for part in slices(texts, slice_bytes)]
+    def evaluate(*columns: pa.Array) -> pa.Array:
+        parts = [
+            pa.array(compute(*(column[part] for column in columns)), arrow_type)
+            for part in slices(columns[0])
+        ]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # Otherwise the optimizer copies the call into any filter on its result, and it runs twice.
     once = F.arrow_udf(evaluate, spark_type).asNondeterministic()
-    return once(F.coalesce(text, F.lit("")))
+    return once(F.coalesce(text, F.lit("")), *others)
 
 
 def map_slices(
