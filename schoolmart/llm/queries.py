@@ -8,8 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolmart.llm import credentials, exact_dedup, packing
-from schoolmart.llm.corpus import read_table, shared_out
+from schoolmart.llm import (
+    credentials,
+    decontamination,
+    exact_dedup,
+    main_text,
+    near_dedup,
+    packing,
+    quality,
+    repeats,
+    toxicity,
+)
+from schoolmart.llm.corpus import read_labels, read_table, shared_out, whole_text
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,5 +52,65 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.find_copies(read_table(spark, folder, "documents"))
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure what each document loses when 50-byte strings of earlier documents are removed."""
+    size = F.octet_length(whole_text()).cast("bigint")
+    return repeats.remove_repeats(_documents(spark, folder)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, holding a third of the labels out of training."""
+    documents, held_out = _documents(spark, folder), _in_fold(1, of=3)
+    model = toxicity.train(documents, read_labels(spark, folder, "toxic").where(~held_out))
+    return _judged(model.score(documents), held_out, toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality, holding a fifth of the labels out of training."""
+    documents, held_out = _documents(spark, folder), _in_fold(0, of=5)
+    network = quality.train(documents, read_labels(spark, folder, "quality").where(~held_out))
+    return _judged(quality.score(documents, network), held_out, quality.THRESHOLD)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every page, with a model trained on pages that mark theirs."""
+    pages = read_table(spark, folder, "pages")
+    weights = main_text.train(main_text.label_by_landmarks(pages))
+    return main_text.extract(shared_out(pages, "page_id"), weights).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document the class of those linked to it by a similarity of 0.8 or more."""
+    return near_dedup.find_near_copies(_documents(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document whether it holds benchmark items, which ones, and how closely."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return decontamination.find_leaks(_documents(spark, folder), benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.array_sort("leaks.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def _judged(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return shared_out(read_table(spark, folder, "documents"), "doc_id")
+    return shared_out(read_table(spark, folder, "documents"), "doc_id").select("doc_id", "text")
