@@ -50,16 +50,15 @@ class Similarity:
 
 
 def find_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``doc_id``, ``class_id``, ``class_size`` and ``kept``; a class is named by its smallest id."""
+    """``doc_id``, ``class_id``, ``class_size`` and ``kept``; a class has its smallest id."""
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     known = texts.where(F.col("doc_id").isNotNull())
     path = scratch.new_folder(spark, "classes")
     with scratch.scope(spark):
         signed = stored(_signed(known, similarity))
-        nodes = stored(
-            signed.groupBy("digest", "bytes", "bands").agg(F.min("doc_id").alias("node"))
-        )
+        identical = signed.groupBy("digest", "bytes", "bands")
+        nodes = stored(identical.agg(F.min("doc_id").alias("node")))
         roots = _verified_roots(known, _neighbourhoods(nodes), similarity)
         classes = _with_classes(nodes.select("digest", "node"), roots)
         members = lookup_join(signed.select("doc_id", "digest"), classes, "digest")
@@ -157,8 +156,9 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     )
     in_main = F.col("class_id") == F.col("main")
     own = F.when(in_main, -1 - _block("main_blocks")).otherwise(_block("other_blocks"))
+    first_partner = F.when(in_main, 0).otherwise(-F.col("main_blocks"))
     tiles = F.transform(
-        F.sequence(F.lit(0), F.col("other_blocks") - 1),
+        F.sequence(first_partner, F.col("other_blocks") - 1),
         lambda block: _tile(F.least(own, block), F.greatest(own, block)),
     )
     placed = lookup_join(members, layout.where("other_blocks > 0"), "hood", "inner")
