@@ -161,5 +161,6 @@ class _Builder:
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                self.tree.add(self._blocks[-1], TEXT, frozenset(), text, min(self._linked, len(text)))
+                linked = min(self._linked, len(text))
+                self.tree.add(self._blocks[-1], TEXT, frozenset(), text, linked)
             self._parts, self._linked = [], 0

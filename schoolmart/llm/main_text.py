@@ -37,7 +37,13 @@ MAX_TRAINING_BYTES = 32 * 2**20
 # The mean of the prior on the weights, by parent's state and own state. All others are 0, so the
 # expected labelling of a page costs nothing, and each departure from it has its price.
 _PRIOR = {
-    (WRAPPER, WRAPPER): {"bias": -8, "holds_core": 8, "core": -10, "joins_headline": -8, "landmark": -8},
+    (WRAPPER, WRAPPER): {
+        "bias": -8,
+        "holds_core": 8,
+        "core": -10,
+        "joins_headline": -8,
+        "landmark": -8,
+    },
     (WRAPPER, CONTENT): {"bias": -8, "holds_core": 8},
     (WRAPPER, BOILERPLATE): {"holds_core": -12},
     (CONTENT, WRAPPER): {"bias": -20},
@@ -46,6 +52,9 @@ _PRIOR = {
     (BOILERPLATE, WRAPPER): {"bias": -20},
     (BOILERPLATE, CONTENT): {"bias": -20},
 }
+# The weights of staying content or boilerplate add up over a whole subtree. They are held firmly,
+# or the mere size of a comment thread would outweigh all that speaks against it.
+_PRECISION = 1 + np.diag([0, 1000, 1000])
 
 
 def prior_weights() -> np.ndarray:
@@ -85,7 +94,7 @@ def train(
     states = np.concatenate([_states(page, row.main_text) for page, row in zip(pages, sample)])
     forest, _ = _forest(pages + pages)
     forest.features[len(states) :, FEATURES.index("landmark")] = 0
-    return tree_model.fit(forest, np.tile(states, 2), prior_weights())
+    return tree_model.fit(forest, np.tile(states, 2), prior_weights(), _PRECISION)
 
 
 def extract(pages: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -94,7 +103,8 @@ def extract(pages: DataFrame, weights: np.ndarray) -> DataFrame:
     def main_texts(batch: pa.Array) -> list[str]:
         return read_pages(batch.to_pylist(), weights)
 
-    return pages.withColumn("text", per_text(pages.sparkSession, F.col("html"), main_texts, "string"))
+    text = per_text(pages.sparkSession, F.col("html"), main_texts, "string")
+    return pages.withColumn("text", text)
 
 
 def read_pages(sources: Sequence[str], weights: np.ndarray) -> list[str]:
@@ -130,7 +140,7 @@ def _landmark_texts(batch: pa.Array) -> list[str | None]:
 
 
 def _states(page: Page, main_text: str) -> np.ndarray:
-    """Content starts at the lowest element that holds every line of the label; above are wrappers."""
+    """Content starts at the lowest element with every line of the label; above are wrappers."""
     unplaced = Counter(" ".join(line.split()) for line in main_text.split("\n") if line.strip())
     texts = page.tree.texts
     wanted = [False] * len(texts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 from schoolmart.llm.dom import PROSE, TEXT, Tree
@@ -25,24 +26,28 @@ FEATURES = (
 # Tags, and words of classes, ids and roles, that usually mean page furniture or an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog discussion disqus foot footer gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination paywall popup promo recommended related replies "
-    "reply respond search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget widgets".split()
+    """
+    ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
+    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
+    discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation
+    newsletter notice pager pagination paywall popup promo recommended related replies reply
+    respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget widgets
+    """.split()
 )
 _LANDMARK_TAGS = frozenset("article main".split())
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 # Characters of prose that a headline, or an element marked as an article, is worth.
 _HEADLINE_WORTH, _ARTICLE_WORTH = 400, 200
+_PARENT_SHARE = 0.7
 
 
 class Page:
     """A parsed page and its notable nodes.
 
-    The *core* is the container that directly holds the most prose outside furniture. The
-    *landmark* is the nearest ``<article>`` or ``<main>`` around it, if there is one.
+    The *core* is the ``<article>`` with the headline, or else the container that directly holds
+    the most prose outside furniture. The *landmark* is the nearest ``<article>`` or ``<main>`` at
+    or around it, if there is one.
     """
 
     def __init__(self, tree: Tree) -> None:
@@ -52,11 +57,9 @@ class Page:
         self.depths, self.furniture, self.in_furniture = [0], [False], [False]
         self._in_article = [False]
         self._mark_furniture()
-        self.core, headline = self._find_core()
+        self.core, self.joins_headline = self._find_core()
         self.core_path = list(self.upwards(self.core))
         self.landmark = next((n for n in self.core_path if tree.tags[n] in _LANDMARK_TAGS), None)
-        above_headline = set(self.upwards(headline)) - {0}
-        self.joins_headline = next((n for n in self.core_path if n in above_headline), None)
 
     def upwards(self, node: int) -> Iterator[int]:
         """A node and its ancestors."""
@@ -75,8 +78,9 @@ class Page:
         """One row for each node, in the order of ``FEATURES``."""
         on_path, total = set(self.core_path), self.characters[0] or 1
         rows = []
-        for node, (tag, size, linked) in enumerate(zip(self.tree.tags, self.characters, self.linked)):
-            density = linked / (size or 1)
+        for node, (tag, size) in enumerate(zip(self.tree.tags, self.characters)):
+            density = self.linked[node] / (size or 1)
+            unexplained = not self.furniture[node] and node not in on_path
             groups_links = tag in ("ul", "ol") or (tag != TEXT and tag not in PROSE and tag != "td")
             rows.append(
                 (
@@ -84,7 +88,7 @@ class Page:
                     tag == TEXT,
                     tag in PROSE,
                     self.furniture[node],
-                    groups_links and density > 0.6 and not (self.furniture[node] or node in on_path),
+                    groups_links and density > 0.6 and unexplained,
                     density,
                     math.log1p(size) / 10,
                     size / total,
@@ -116,28 +120,38 @@ class Page:
             is_article = tag in _LANDMARK_TAGS or not names.isdisjoint(_ARTICLE_NAMES)
             self._in_article.append(is_article or self._in_article[parent])
 
-    def _find_core(self) -> tuple[int, int]:
-        """The core and the first headline outside furniture (-1 if none)."""
+    def _find_core(self) -> tuple[int, int | None]:
+        """The core, and the lowest element below the page that holds both it and the headline."""
         tree = self.tree
-        worth: dict[int, float] = {}
-        headline = -1
-        for node, text in enumerate(tree.texts):
-            if not text or self.in_furniture[node]:
-                continue
-            element = tree.parents[node]
-            prose = (len(text) - tree.linked[node]) * (1 if tree.tags[element] in PROSE else 0.5)
-            if tree.tags[element] == "h1" and headline < 0:
-                headline = element
-            container = next(n for n in self.upwards(element) if tree.tags[n] not in PROSE)
-            worth[container] = worth.get(container, 0) + prose
-        direct = dict(worth)
-        for container, prose in direct.items():
-            if (outer := tree.parents[container]) > 0:
-                worth[outer] = worth.get(outer, 0) + prose / 2
-            if headline >= 0 and container == tree.parents[headline]:
-                worth[container] += _HEADLINE_WORTH * (prose > self.characters[headline])
+        worth, headline = self._direct_prose()
+        above_headline = list(self.upwards(headline))[:-1]
+        if above_headline and worth[tree.parents[headline]] > self.characters[headline]:
+            worth[tree.parents[headline]] += worth[tree.parents[headline]] + _HEADLINE_WORTH
 
         def merit(node: int) -> float:
             return 2 * worth[node] + _ARTICLE_WORTH if self._in_article[node] else worth[node]
 
-        return max(worth, key=merit, default=0), headline
+        for node in above_headline:
+            if tree.tags[node] == "article" and self.characters[node] > self.characters[headline]:
+                return node, node
+        core, shared = max(worth, key=merit, default=0), set(above_headline)
+        if joint := next((node for node in self.upwards(core) if node in shared), None):
+            return core, joint
+        # With no headline to hold an article's parts together, their parent may stand for them.
+        for container, prose in list(worth.items()):
+            if tree.parents[container] > 0:
+                worth[tree.parents[container]] += _PARENT_SHARE * prose
+        return max(worth, key=merit, default=0), None
+
+    def _direct_prose(self) -> tuple[Counter[int], int]:
+        """Outside furniture: the prose directly in each container, and the first headline or -1."""
+        tree = self.tree
+        containers, worth, headline = [0], Counter(), -1
+        for node, (parent, text) in enumerate(zip(tree.parents[1:], tree.texts[1:]), 1):
+            containers.append(containers[parent] if text or tree.tags[node] in PROSE else node)
+            if text and not self.in_furniture[node]:
+                weight = 1 if tree.tags[parent] in PROSE else 0.5
+                worth[containers[node]] += weight * (len(text) - tree.linked[node])
+                if headline < 0 and tree.tags[parent] == "h1":
+                    headline = parent
+        return worth, headline

@@ -56,16 +56,16 @@ def pair_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    forest: Forest, states: np.ndarray, prior: np.ndarray, steps: int = 60, ridge: float = 1.0
+    forest: Forest, states: np.ndarray, prior: np.ndarray, precision: np.ndarray, steps: int = 60
 ) -> np.ndarray:
-    """The weights that make ``states`` likeliest, under a Gaussian prior with mean ``prior``."""
+    """The weights that make ``states`` likeliest, under a Gaussian of this mean and precision."""
     observed = np.zeros((len(states), *prior.shape[1:]))
     observed[np.arange(len(states)), np.append(states, 0)[forest.parents], states] = 1
     weights = prior.copy()
 
     def gradients() -> list[np.ndarray]:
         excess = pair_marginals(forest, weights) - observed
-        return [np.tensordot(forest.features.T, excess, axes=1) + ridge * (weights - prior)]
+        return [np.tensordot(forest.features.T, excess, axes=1) + precision * (weights - prior)]
 
     adam.minimise([weights], gradients, steps, rate=0.5)
     return weights
