@@ -8,6 +8,7 @@ of the text shows it. One logistic unit combines both into a probability.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +21,15 @@ from schoolmart.llm.arrays import bounds_of, owners_of, ranges, sigmoid, utf8
 CHUNK_BYTES = 132
 FILTER_BYTES = 5
 EMBEDDING_SIZE = 8
-FILTERS = 24
+FILTERS = 32
 
 _STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
 # No UTF-8 text holds this byte, so it pads texts shorter than a chunk.
 _PADDING = 0xFF
-_CHUNKS_AT_ONCE = 32
+_CHUNKS_AT_ONCE = 48
 _BATCH_TEXTS = 32
-_LEARNING_RATE = 0.02
-_WEIGHT_DECAY = 1e-3
+_LEARNING_RATE = 0.03
+_WEIGHT_DECAY = 1e-4
 
 
 class Network(NamedTuple):
@@ -75,13 +76,13 @@ class Network(NamedTuple):
         through_mean = self.output[FILTERS:] / np.diff(bounds)[text, None]
         to_peaks = errors[text, None] * (through_max + through_mean) * (active > 0)
 
-        # Only the bytes under each peak matter. Sum the peaks' gradients by byte, offset and filter.
+        # Only the bytes under each peak matter, so sum by byte, offset and filter.
         windows = sliding_window_view(chunks, FILTER_BYTES, axis=1)
-        seen = windows[np.arange(len(chunks))[:, None], places].astype(np.int64)
-        cells = (seen * FILTER_BYTES + np.arange(FILTER_BYTES)) * FILTERS + np.arange(FILTERS)[:, None]
-        by_byte = np.bincount(
-            cells.ravel(), np.repeat(to_peaks, FILTER_BYTES), 256 * FILTER_BYTES * FILTERS
-        ).reshape(256, FILTER_BYTES, FILTERS)
+        seen = windows[np.arange(len(chunks))[:, None], places]
+        shape = (256, FILTER_BYTES, FILTERS)
+        cells = np.ravel_multi_index((seen, *np.ogrid[:FILTERS, :FILTER_BYTES][::-1]), shape)
+        sums = np.bincount(cells.ravel(), np.repeat(to_peaks, FILTER_BYTES), np.prod(shape))
+        by_byte = sums.reshape(shape)
         filters = self.filters.reshape(FILTER_BYTES, EMBEDDING_SIZE, FILTERS)
         return Network(
             np.einsum("bof,oef->be", by_byte, filters),
@@ -91,14 +92,13 @@ class Network(NamedTuple):
             errors.sum(keepdims=True),
         )
 
-    def _responses(self, chunks: np.ndarray):
+    def _responses(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
         """For a few chunks at a time, the responses by position, chunk and filter."""
         for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
             part = chunks[start : start + _CHUNKS_AT_ONCE]
             embedded = self.embedding.take(part, axis=0).reshape(len(part), -1)
             windows = sliding_window_view(embedded, len(self.filters), axis=1)[:, ::EMBEDDING_SIZE]
-            inputs = np.ascontiguousarray(windows.swapaxes(0, 1)).reshape(-1, len(self.filters))
-            yield (inputs @ self.filters).reshape(_STRIDE, len(part), FILTERS)
+            yield windows.swapaxes(0, 1) @ self.filters
 
 
 def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from schoolmart.llm.tasks import per_text
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 6_000
 MAX_TRAINING_BYTES = 24 * 2**20
-TRAINING_STEPS = 250
+TRAINING_STEPS = 400
 
 
 def train(
