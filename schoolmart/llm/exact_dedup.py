@@ -50,13 +50,17 @@ class Snapshot:
     def screen(self, digests: DataFrame) -> DataFrame:
         """Those of the distinct digests that may be in this snapshot.
 
-        Filters are sharded by digest and meet their digests in a shuffle, so none is broadcast.
+        Filters are sharded by digest and meet their digests in a shuffle, so none is broadcast. For
+        a batch much larger than the snapshot, each filter is copied to several groups.
         """
         ship_library(digests.sparkSession)
         filters = self._table("filters")
-        any_filter = filters.select("shards").first()
-        sharded = digests.select("digest", _shard(any_filter.shards if any_filter else 1))
-        paired = sharded.groupBy("shard").cogroup(filters.groupBy("shard"))
+        shards = (filters.select("shards").first() or [1])[0]
+        copies = max(1, math.ceil(digests.count() / shards / KEYS_PER_FILTER))
+        served = F.sequence("shard", F.lit(shards * copies - 1), F.lit(shards))
+        copied = filters.withColumn("shard", F.explode(served))
+        sharded = digests.select("digest", _shard(shards * copies))
+        paired = sharded.groupBy("shard").cogroup(copied.groupBy("shard"))
         return paired.applyInArrow(_passing, "digest bigint")
 
     def buckets(self, digests: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def ingest(batch: DataFrame, earlier: Sequence[Snapshot], folder: str) -> Snapsh
     documents = _identified(batch)
     with scratch.scope(batch.sparkSession):
         rows = stored(_described(documents).drop("body"))
-        digests = rows.groupBy("digest").count()
+        digests = stored(rows.groupBy("digest").count())
         positives = [stored(snapshot.screen(digests)) for snapshot in earlier]
         doubtful = reduce(DataFrame.union, positives, digests.where("count > 1").select("digest"))
         suspect_ids = key_table(
