@@ -148,12 +148,13 @@ def transcript_digests(windows: DataFrame) -> DataFrame:
         return _as_batches(((conv_id, *_digests(own)) for conv_id, own in groups), target)
 
     plain = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    order = ["conv_id", "segment", "window"]
+    sizes = [F.size("turns").alias("turns"), F.length("text").alias("characters")]
     return (
         read_back(windows)
-        .withColumns({"plain": F.array_join(plain, ""), "characters": F.length("text")})
-        .select("conv_id", "segment", "window", F.size("turns").alias("turns"), "plain", "loss_text", "characters")
+        .select(*order, *sizes, F.array_join(plain, "").alias("plain"), "loss_text")
         .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "segment", "window")
+        .sortWithinPartitions(*order)
         .mapInArrow(digest, _DIGESTS)
     )
 

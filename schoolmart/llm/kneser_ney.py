@@ -19,7 +19,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart.llm.arrays import owners_of, run_bounds
@@ -150,7 +150,7 @@ def _continuations(longer: DataFrame, bits: int, *carried: str) -> DataFrame:
 
 
 def _g_statistic(name: str, totals: tuple[int, int]) -> Column:
-    """The log-likelihood ratio statistic of a pair of counts, negative if class 0 has the excess."""
+    """The log-likelihood ratio statistic of two counts, negative if class 0 has the excess."""
     counts = [F.col(f"{name}{label}").cast("double") for label in (0, 1)]
     expected = [(counts[0] + counts[1]) * (total / sum(totals)) for total in totals]
     terms = [F.coalesce(n * F.log(F.try_divide(n, e)), F.lit(0)) for n, e in zip(counts, expected)]
@@ -171,7 +171,7 @@ class _Level:
     def select(
         cls, counts: DataFrame, name: str, documents: tuple[int, int], max_entries: int
     ) -> _Level:
-        sums: Row = counts.agg(F.sum("count0"), F.sum("count1"), F.sum("shared")).first()
+        sums = counts.agg(F.sum("count0"), F.sum("count1"), F.sum("shared")).first()
         total0, total1, total = (value or 0 for value in sums)
         typical = F.lit(False)
         if total0 and total1:
@@ -185,8 +185,9 @@ class _Level:
             .select("key", "count0", "count1", "shared", typical.alias("typical"))
             .orderBy(F.desc("typical"), F.desc("shared"), "key")
             .limit(max_entries)
+            .toArrow()
         )
-        keys, count0, count1, shared, flags = (column.to_numpy() for column in kept.toArrow().columns)
+        keys, count0, count1, shared, flags = (column.to_numpy() for column in kept.columns)
         own = np.column_stack([count0 / max(total0, 1), count1 / max(total1, 1)]) * total
         return cls(keys, own, shared[:, None], flags, total)
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ def cut_passages(words: Words) -> Passages:
     start = np.minimum(ranges(0, counts) * PASSAGE_STRIDE, last_start[row])
 
     padded = np.concatenate([features_of(words.hashes), np.zeros(PASSAGE_WORDS, np.int32)])
-    terms = np.lib.stride_tricks.sliding_window_view(padded, PASSAGE_WORDS)[words.bounds[row] + start]
+    terms = sliding_window_view(padded, PASSAGE_WORDS)[words.bounds[row] + start]
     short = np.flatnonzero(lengths[row] < PASSAGE_WORDS)
     terms[short] *= np.arange(PASSAGE_WORDS) < lengths[row[short], None]
     terms.sort(axis=1)
@@ -169,9 +170,8 @@ def _transposed_product(passages: DataFrame, space: LatentSpace) -> np.ndarray:
 
     # A term has one partial vector from each of a fixed number of tasks.
     zeros = F.array_repeat(F.lit(0.0), space.basis.shape[1])
-    total = F.aggregate(
-        F.collect_list("vector"), zeros, lambda done, more: F.zip_with(done, more, lambda a, b: a + b)
-    )
+    vectors = F.collect_list("vector")
+    total = F.aggregate(vectors, zeros, lambda u, v: F.zip_with(u, v, lambda a, b: a + b))
     parts = passages.coalesce(_SVD_TASKS).mapInArrow(multiply, schema)
     sums = parts.groupBy("slot").agg(total).toArrow()
     shared.unpersist()

@@ -110,12 +110,13 @@ def pack(
 def sequences(packed: DataFrame) -> DataFrame:
     """One row for each sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined_ids = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            joined_ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -170,7 +170,7 @@ def _deal_anchors(rows: pa.RecordBatch, length: int, buckets: int, crowded: Broa
         "start": found.start.astype(np.int32),
         "windows": found.windows.astype(np.int32),
     }
-    lists = {name: pa.ListArray.from_arrays(bounds, column[order]) for name, column in columns.items()}
+    lists = {name: pa.ListArray.from_arrays(bounds, each[order]) for name, each in columns.items()}
     return {"bucket": bucket[order[bounds[:-1]]], **lists}
 
 
@@ -266,7 +266,8 @@ def _marks(pieces: DataFrame, length: int) -> DataFrame:
     schema = f"piece binary, first_id bigint, spans {_SPANS}"
     matched = stored(map_groups(distinct, ["group"], partial(_match, length=length), schema))
 
-    holders = pieces.select("doc_id", "text_key", "start", F.length("text").alias("size"), piece_key)
+    size = F.length("text").alias("size")
+    holders = pieces.select("doc_id", "text_key", "start", size, piece_key)
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
     spans = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("spans"))
     mark = F.struct(*[(F.col("start") + F.col("span")[end]).alias(end) for end in ("start", "end")])
