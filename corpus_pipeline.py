@@ -37,9 +37,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece its place in a sequence of 1,024 tokens, and a checksum of its ids."""
-    pieces = packing.cut_pieces(docs)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Give every piece, with its token ``ids``, its place in a sequence of 1,024 tokens.
+
+    ``packing.sequences`` joins the pieces into one row for each sequence.
+    """
+    return packing.pack(packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
