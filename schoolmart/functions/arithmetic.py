@@ -52,3 +52,10 @@ def rounded_ratio(dividend: Column | str, divisor: Column | str) -> Column:
     dividend, divisor = as_column(dividend), positive(divisor)
     shifted = dividend * 200 + F.when(dividend < 0, -divisor).otherwise(divisor)
     return (shifted - shifted % (divisor * 2)) / (divisor * 200)
+
+
+def rounded_ratio_sql(dividend: str, divisor: str) -> str:
+    """:func:`rounded_ratio` as SQL text, for definitions that a catalog stores."""
+    divisor = f"if({divisor} > 0, {divisor}, NULL)"
+    shifted = f"(({dividend}) * 200 + if({dividend} < 0, -{divisor}, {divisor}))"
+    return f"({shifted} - {shifted} % ({divisor} * 2)) / ({divisor} * 200)"

@@ -17,12 +17,24 @@ _QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
 _LONE_RETURN = r"\r(?!\n)"
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|"|{_LONE_RETURN})++'
 _FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+_NUMBER = r"\A *+([+-]?+[0-9]++(?:\.[0-9]++)?+) *+\z"
 _INTEGER = r"\A *+([+-]?+[0-9]++)(?:\.[0-9]++)?+ *+\z"
 
 
+def without_byte_order_mark(text: Column | str) -> Column:
+    """The text without the mark with which some programs begin a file."""
+    return F.ltrim(text, F.lit(_BYTE_ORDER_MARK))
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted field."""
+    return line.rlike(_OPEN_QUOTE)
+
+
 def csv_records(text: Column | str) -> Column:
     """Split a file into records. Quoted line breaks stay; empty lines and the BOM are dropped."""
-    return F.regexp_extract_all(F.ltrim(text, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(without_byte_order_mark(text), F.lit(_RECORD), 0)
 
 
 def _raw_fields(record: Column | str) -> Column:
@@ -57,3 +69,8 @@ def to_integer(text: Column | str) -> Column:
     # Nearly all values are plain digits, which a cast confirms far faster than the pattern does.
     plain = ~text.contains(".") & (text.try_cast("int").cast("string") == text)
     return F.when(plain, text).otherwise(F.regexp_extract(text, _INTEGER, 1)).try_cast("int")
+
+
+def to_number(text: Column | str) -> Column:
+    """Read digits with an optional sign, fraction and padding as a double, else null."""
+    return F.regexp_extract(text, _NUMBER, 1).try_cast("double")

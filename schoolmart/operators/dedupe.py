@@ -28,9 +28,9 @@ def flag_repeats(rows: DataFrame, key: str, position: str, flag: str) -> DataFra
     """
     keyed = rows.where(F.col(key).isNotNull())
     first_places = keyed.groupBy(key).agg(F.min(position).alias(position))
-    first = null_safe_join(rows, first_places, [key, position], "left_semi")
-    others = null_safe_join(rows, first_places, [key, position], "left_anti")
-    return first.withColumn(flag, F.lit(False)).unionByName(others.withColumn(flag, F.lit(True)))
+    marked = first_places.withColumn(flag, F.lit(False))
+    joined = null_safe_join(rows, marked, [key, position], "left")
+    return joined.withColumn(flag, F.coalesce(flag, F.lit(True)))
 
 
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:

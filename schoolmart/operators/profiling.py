@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from schoolmart.functions.arithmetic import positive, total
+from schoolmart.functions.parsing import to_number
 from schoolmart.operators.frames import literal_frame, union_labelled, without_nulls
 from schoolmart.operators.numbering import number_sorted
 from schoolmart.operators.ranking import top
+from schoolmart.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -91,21 +93,48 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column.
-
-    Spark's ``percentile`` gathers all distinct values of a column in one task. Here the values are
-    counted, the counts are accumulated across tasks, and each quartile is read off where the
-    running count passes its position.
-    """
+    """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
     numbers = {
         name: rows.select(*[f.name for f in rows.schema if isinstance(f.dataType, NumericType)])
         for name, rows in tables.items()
     }
+    measured = _summarise(_frequencies(numbers))
+    return _column_list(numbers).drop("data_type").join(measured, _COLUMN, "left").fillna({"n": 0})
+
+
+def profile_text(fields: DataFrame) -> DataFrame:
+    """Infer the type of untyped columns and summarise whatever numbers they hold.
+
+    ``fields`` has ``table_name``, ``column_name`` and ``text``, which is null for an empty field.
+    A column is ``empty``, ``text``, ``decimal`` or ``integer``.
+    """
+    counted = materialize(fields.groupBy(*_COLUMN, "text").agg(F.count("*").alias("row_count")))
+    counted = counted.withColumn("column_value", to_number("text"))
+    filled, numbers = (
+        total(F.when(F.isnotnull(name), F.col("row_count"))) for name in ("text", "column_value")
+    )
+    inferred = (
+        F.when(filled == 0, "empty")
+        .when(numbers < filled, "text")
+        .when(F.bool_or(F.col("text").contains(".")), "decimal")
+        .otherwise("integer")
+    )
+    columns = counted.groupBy(*_COLUMN).agg(inferred.alias("inferred_type"), filled.alias("filled"))
+    return columns.join(_summarise(counted.drop("text")), _COLUMN, "left").fillna({"n": 0})
+
+
+def _summarise(frequencies: DataFrame) -> DataFrame:
+    """Summarise each column from the ``row_count`` of each of its numbers.
+
+    Spark's ``percentile`` gathers all distinct values of a column in one task. Here the counts are
+    accumulated across tasks, and each quartile is read off where the running count passes its
+    position.
+    """
     value, rows = F.col("column_value").cast("double"), F.col("row_count")
-    histogram = without_nulls(_frequencies(numbers), "column_value").withColumn("sum", value * rows)
+    histogram = without_nulls(frequencies, "column_value").withColumn("sum", value * rows)
     ordered = number_sorted(histogram, ["column_value"], "_rank", _COLUMN, ["row_count", "sum"])
     mean = F.col("overall_sum") / F.col("overall_row_count")
-    measured = ordered.groupBy(*_COLUMN).agg(
+    return ordered.groupBy(*_COLUMN).agg(
         F.sum(rows).alias("n"),
         F.max(mean).alias("mean_value"),
         F.sqrt(F.sum(F.pow(value - mean, 2) * rows) / positive(F.sum(rows) - 1)).alias("std_value"),
@@ -113,7 +142,6 @@ def profile_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
         *[_quantile(value, q).alias(name) for name, q in QUARTILES.items()],
         F.max("column_value").alias("max_value"),
     )
-    return _column_list(numbers).drop("data_type").join(measured, _COLUMN, "left").fillna({"n": 0})
 
 
 def _quantile(value: Column, q: float) -> Column:

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 
-from schoolmart.scratch import materialize
+from schoolmart.scratch import materialize, shared_root
 
 _DECODED_PER_STORED_BYTE = 4
 _SMALLEST_TASK = 512 * 2**10
@@ -30,8 +30,10 @@ def measured(summary: DataFrame) -> DataFrame:
     """Let the optimizer know the true size of a frame that is probably much smaller than it looks.
 
     A summary of a large table is estimated as large, so Spark shuffles the other side of a join
-    before it finds out. Once stored, the summary is broadcast if it really is small.
+    before it finds out. Once stored, the summary is broadcast if it really is small. Use it inside
+    a ``scratch.scope``, or beside a table that is stored at any size.
     """
+    shared_root(summary.sparkSession)
     return summary if fits_broadcast(summary) else materialize(summary)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.joins import lookup_join, without_keys
 from schoolmart.operators.sizing import fits_broadcast
-from schoolmart.scratch import materialize
+from schoolmart.scratch import materialize, shared_root
 
 REASON = "reject_reason"
 
@@ -36,7 +36,6 @@ class Checked:
     passed: Column
     reason: Column
     helpers: tuple[str, ...] = ()
-    shuffles: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, *helpers: str) -> Checked:
@@ -65,8 +64,10 @@ class Checked:
 
         When the known keys are too many to broadcast, the distinct keys of the rows are checked
         instead. The few that fail usually can be broadcast, so the rows still need no shuffle.
-        ``rows`` gains a boolean column named after the reason.
+        They are stored for that, so call this inside a ``scratch.scope``. ``rows`` gains a boolean
+        column named after the reason.
         """
+        shared_root(self.rows.sparkSession)
         known = known.toDF(column)
         if fits_broadcast(known):
             listed, unlisted = known.withColumn(reason, F.lit(False)), F.isnotnull(column)
@@ -79,12 +80,11 @@ class Checked:
                 reason, F.coalesce(reason, unlisted)
             ),
             helpers=(*self.helpers, reason),
-            shuffles=self.shuffles or not fits_broadcast(listed),
         ).reject(reason, F.col(reason))
 
     def for_reuse(self) -> Checked:
-        """Prepare for several passes: checks that need a shuffle are run once and stored."""
-        return replace(self, rows=materialize(self.rows), shuffles=False) if self.shuffles else self
+        """Prepare for several passes: run the checks once and store the rows with their reasons."""
+        return Checked.of(materialize(self.labelled()))
 
     def labelled(self) -> DataFrame:
         """All rows with a ``reject_reason``, which is null for those that passed."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from schoolmart.functions.geography import macro_area
 from schoolmart.functions.parsing import to_integer
 from schoolmart.operators.validation import REASON, Checked, any_of
-from schoolmart.sources.extracts import ACTIVE, ACTIVE_FLAG, Extract
+from schoolmart.sources.extracts import ACTIVE, ACTIVE_FLAG, AS_DELIVERED, Extract
 
 
 def bind_fields(
@@ -49,3 +49,10 @@ def convert_numbers(records: DataFrame, extract: Extract) -> DataFrame:
         .withColumns({name: F.col(f"_{name}") for name in numbers})
         .drop(*[f"_{name}" for name in numbers])
     )
+
+
+def typed_for_load(records: DataFrame, extract: Extract) -> DataFrame:
+    """:func:`convert_numbers`, keeping the text of every faulty record ``as_delivered``."""
+    with_text = records.withColumn("_fields", F.struct(*extract.columns))
+    text = F.coalesce(AS_DELIVERED, F.when(F.isnotnull(REASON), F.to_csv("_fields")))
+    return convert_numbers(with_text, extract).withColumn(AS_DELIVERED, text).drop("_fields")

@@ -1,24 +1,51 @@
-"""Headered UTF-8 CSV of any size: one file, or a folder of files that share a header."""
+"""Headered UTF-8 CSV of any size: one file, or a folder of files that share a header.
+
+A large file is always shared among many tasks. Where no field holds a line break, Spark's reader
+splits it; otherwise :mod:`.csv_lines` finds the records.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from schoolmart.functions.parsing import csv_width, to_integer
+from schoolmart.functions.parsing import csv_fields, csv_width, to_integer
 from schoolmart.operators.numbering import number_segments
+from schoolmart.operators.validation import REASON
+from schoolmart.scratch import materialize
+from schoolmart.sources import csv_lines
 from schoolmart.sources.csv_binding import bind_fields
-from schoolmart.sources.extracts import LINE_NO, Extract
+from schoolmart.sources.extracts import AS_DELIVERED, LINE_NO, Extract
 
-# A file whose fields may hold line breaks cannot be split, so exports are kept to moderate files.
+# Other programs cannot split a file whose fields hold line breaks, so exports are kept moderate.
 RECORDS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _MISSHAPEN = "_misshapen_record"
+_INFERRED_TYPES = ("int", "bigint", "double", "string")
+# The key of the column metadata that holds the header name of a column outside the extract.
+_OWN_HEADER = "csv_header"
+
+
+@dataclass(frozen=True)
+class Fields:
+    """Records as text: a column for each name in the ``header``, and ``overlong``.
+
+    That is the whole text of a record with more fields than the header, and null for the others.
+    """
+
+    header: list[str]
+    rows: DataFrame
+
+    def __getitem__(self, name: str) -> Column:
+        if name not in self.header:
+            return F.lit(None).cast("string")
+        return F.col(f"_field_{self.header.index(name)}")
 
 
 def _header(column: str, headers: Mapping[str, str] | None) -> str:
@@ -28,11 +55,15 @@ def _header(column: str, headers: Mapping[str, str] | None) -> str:
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Export rows without altering any text, replacing an earlier export.
 
-    Column names are upper-cased unless ``headers`` names them otherwise.
+    Column names are upper-cased unless ``headers`` names them otherwise. The other columns of a
+    scanned file keep their own names, and give way to a computed column of the same name.
     """
-    names = [_header(name, headers) for name in rows.columns]
-    rows.toDF(*names).write.options(
-        **_DIALECT,
+    names = {f.name: _header(f.name, headers) for f in rows.schema if _OWN_HEADER not in f.metadata}
+    taken = {name.upper() for name in names.values()}
+    others = {f.name: f.metadata[_OWN_HEADER] for f in rows.schema if _OWN_HEADER in f.metadata}
+    names |= {column: name for column, name in others.items() if name.upper() not in taken}
+    rows.select(*names).toDF(*names.values()).write.options(
+        **DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         emptyValue="",
@@ -41,11 +72,20 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
     ).csv(path, mode="overwrite")
 
 
+def for_export(records: DataFrame) -> DataFrame:
+    """Scanned records as a cleaned file holds them.
+
+    If any record is overlong, the column ``as_delivered`` carries its text on to the load.
+    """
+    intact = records.where(F.isnotnull(AS_DELIVERED)).count() == 0
+    return records.drop(REASON, AS_DELIVERED) if intact else records.drop(REASON)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: str, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read an export of :func:`write_csv` by header name, with the types of a DDL ``schema``."""
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    text = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
 
     def typed(field: StructField) -> Column:
         value = F.col(f"`{_header(field.name, headers)}`")
@@ -59,46 +99,83 @@ def read_csv(
 
 def read_unfamiliar(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read any headered CSV with inferred types. For profiling only: ``00100`` becomes 100."""
-    rows = spark.read.options(**_DIALECT, multiLine=multiline, inferSchema=True).csv(path)
-    return rows.toDF(*[re.sub(r"[.`]", "_", name) for name in rows.columns])
+    fields = scan_fields(spark, path, multiline)
+    rows = materialize(fields.rows.where(F.isnull("overlong")))
+
+    def narrowest_type(text: Column) -> Column:
+        fits = [text.try_cast(kind).isNotNull() for kind in _INFERRED_TYPES]
+        return F.max(F.when(text.isNotNull(), F.array_position(F.array(*fits), True)))
+
+    ranks = rows.agg(*[narrowest_type(fields[name]) for name in fields.header]).first()
+    return rows.select(
+        *[
+            fields[name].cast(_INFERRED_TYPES[(rank or 0) - 1]).alias(re.sub(r"[.`]", "_", name))
+            for name, rank in zip(fields.header, ranks)
+        ]
+    )
 
 
 def scan_extract(
-    spark: SparkSession, path: str, extract: Extract, multiline: bool = True
-) -> DataFrame:
-    """:func:`scan_records` with a ``line_no`` in any case: file order, if the file has none."""
-    records = scan_records(spark, path, extract, multiline)
-    if LINE_NO in records.columns:
-        return records
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return number_segments(records, split, LINE_NO).select(LINE_NO, *records.columns)
-
-
-def scan_records(
-    spark: SparkSession, path: str, extract: Extract, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    extract: Extract,
+    multiline: bool = True,
+    *,
+    numbered: bool = True,
+    other_columns: bool = False,
 ) -> DataFrame:
-    """Read an extract's columns as text, with ``reject_reason`` and any ``LINE_NO`` of the file.
+    """Read an extract's columns as text, with ``reject_reason`` and ``as_delivered``.
 
-    Columns bind by header name, so they may be reordered, absent or joined by others.
-    ``multiline=False`` lets many tasks share one huge file, provided no field holds a line break.
+    Columns bind by header name, so they may be reordered, absent or joined by others, which are
+    dropped unless ``other_columns`` is set. If ``numbered``, the first column is the file's own
+    ``LINE_NO`` or else the record's place in the files.
     """
-    options = {**_DIALECT, "multiLine": multiline, "columnPruning": False}
-    untyped = spark.read.options(**options).csv(path)
-    header = untyped.columns
-    schema = StructType([StructField(name, StringType()) for name in [*header, _MISSHAPEN]])
-    # Among several files, one with another header must fail the read instead of being misread.
-    reader = spark.read.options(**options, enforceSchema=len(untyped.inputFiles()) == 1)
-    records = reader.csv(path, schema=schema, columnNameOfCorruptRecord=_MISSHAPEN)
-
-    def field(name: str) -> Column:
-        return F.col(name.upper()) if name.upper() in header else F.lit(None).cast("string")
-
+    fields = scan_fields(spark, path, multiline)
+    rows = fields.rows
+    overlong = F.coalesce("overlong", fields[AS_DELIVERED.upper()])
     columns = bind_fields(
         extract,
-        field,
-        in_header=lambda name: F.lit(name.upper() in header),
-        overlong=F.col(_MISSHAPEN).isNotNull() & (csv_width(_MISSHAPEN) > len(header)),
+        lambda name: fields[name.upper()],
+        in_header=lambda name: F.lit(name.upper() in fields.header),
+        overlong=overlong.isNotNull(),
     )
-    if LINE_NO.upper() in header:
-        columns.insert(0, field(LINE_NO).try_cast("bigint").alias(LINE_NO))
-    return records.select(*columns)
+    columns.append(overlong.alias(AS_DELIVERED))
+    if other_columns:
+        known = {name.upper() for name in (LINE_NO, AS_DELIVERED, *extract.columns)}
+        columns += [
+            fields[name].alias(f"_other_{place}", metadata={_OWN_HEADER: name})
+            for place, name in enumerate(fields.header)
+            if name not in known
+        ]
+    if not numbered:
+        return rows.select(*columns)
+    if LINE_NO.upper() in fields.header:
+        return rows.select(fields[LINE_NO.upper()].try_cast("bigint").alias(LINE_NO), *columns)
+    if "record_no" not in rows.columns:
+        split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+        rows = number_segments(rows, split, "record_no")
+    return rows.select(F.col("record_no").alias(LINE_NO), *columns)
+
+
+def scan_fields(spark: SparkSession, path: str, multiline: bool = True) -> Fields:
+    """Read every field as text; an empty or missing one is null.
+
+    ``multiline=False`` promises that no field holds a line break, and saves the pass that checks.
+    """
+    untyped = spark.read.options(**DIALECT, multiLine=multiline).csv(path)
+    header = untyped.columns
+    if multiline and csv_lines.has_quoted_breaks(spark, path):
+        records = csv_lines.read_records(spark, path).withColumn("fields", csv_fields("record"))
+        values = [F.nullif(F.get("fields", place), F.lit("")) for place in range(len(header))]
+        overlong = F.when(F.size("fields") > len(header), F.col("record"))
+        rest = [overlong.alias("overlong"), "record_no"]
+    else:
+        schema = StructType([StructField(name, StringType()) for name in [*header, _MISSHAPEN]])
+        # Among several files, one with another header must fail the read instead of being misread.
+        records = spark.read.options(
+            **DIALECT, columnPruning=False, enforceSchema=len(untyped.inputFiles()) == 1
+        ).csv(path, schema=schema, columnNameOfCorruptRecord=_MISSHAPEN)
+        values = [F.col("`{}`".format(name.replace("`", "``"))) for name in header]
+        rest = [F.when(csv_width(_MISSHAPEN) > len(header), F.col(_MISSHAPEN)).alias("overlong")]
+    columns = [value.alias(f"_field_{place}") for place, value in enumerate(values)]
+    return Fields(header, records.select(*columns, *rest))

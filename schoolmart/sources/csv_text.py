@@ -94,6 +94,28 @@ def parse_delivery(delivery: DataFrame, extract: Extract) -> DataFrame:
     return convert_numbers(records.select("file_id", record_no, *bound, "record"), extract)
 
 
+def split_delivery(delivery: DataFrame) -> DataFrame:
+    """The data records of the known datasets, unbound: ``record``, its ``fields`` and ``header``.
+
+    Each has its ``dataset``, ``file_id`` and ``record_no``. A file without records gives one row
+    with a null record, so that its header is seen too.
+    """
+    chunks = _chunks(delivery.where(F.col("dataset").isin(*DATASETS)))
+    records = chunks.select("*", F.posexplode_outer("records").alias("i", "record"))
+    record_no = (F.col("skipped") + F.col("i") + 1).alias("record_no")
+    fields = csv_fields("record").alias("fields")
+    return records.select("dataset", "file_id", "header", record_no, "record", fields)
+
+
+def delivered_fields(delivery: DataFrame) -> DataFrame:
+    """``dataset``, ``column_name`` and ``text`` of every field; null if empty or unbound."""
+    bindable = F.when(F.size("fields") <= F.size("header"), F.col("fields"))
+    records = split_delivery(delivery).withColumn("fields", F.coalesce(bindable, F.array()))
+    return records.select("dataset", F.inline(F.arrays_zip("header", "fields"))).select(
+        "dataset", F.col("header").alias("column_name"), F.nullif("fields", F.lit("")).alias("text")
+    )
+
+
 def audit_headers(delivery: DataFrame) -> DataFrame:
     """Per file of a known dataset: absent and unknown columns, and records of the wrong width."""
     header_width = F.size("header")

@@ -8,10 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmart.functions.arithmetic import MONEY
+from schoolmart.operators.validation import REASON
 from schoolmart.sources import files
 
 LINE_NO = "line_no"
 SCHOOL_CODE = "codicescuola"
+# The text of a CSV record that could not be read, kept so that it can be corrected.
+AS_DELIVERED = "as_delivered"
 
 # The flag that tells registered schools from placeholders, and its two values.
 ACTIVE_FLAG = "scuola_attiva_2025"
@@ -23,13 +26,15 @@ class Extract:
     """One kind of input table.
 
     ``envelope`` holds the columns that say where or when a row arrived, ``columns`` its data.
-    ``counts`` are the columns that read as 0 when a CSV header lacks them.
+    ``counts`` are the columns that read as 0 when a CSV header lacks them. ``marks`` are the text
+    columns in which the steps that convert CSV to Parquet note what they found.
     """
 
     name: str
     envelope: Mapping[str, str]
     columns: Mapping[str, str]
     counts: tuple[str, ...] = ()
+    marks: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -45,7 +50,13 @@ class Extract:
         """Read the extract from a folder with its declared schema."""
         return spark.read.schema(self.schema).parquet(self.path(folder))
 
+    def read_marked(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Read the extract for a load: with its ``marks``, which are null where it has none."""
+        schema = ", ".join([self.schema, *[f"{name} string" for name in self.marks]])
+        return spark.read.schema(schema).parquet(self.path(folder))
 
+
+_FAULT_MARKS = (REASON, AS_DELIVERED)
 _NUMBERED = {LINE_NO: "bigint"}
 
 STAFF = Extract(
@@ -61,6 +72,7 @@ STAFF = Extract(
         "docentititolarifemmine": "int",
     },
     counts=("docentititolarimaschi", "docentititolarifemmine"),
+    marks=_FAULT_MARKS,
 )
 
 ENROLLMENT = Extract(
@@ -75,6 +87,7 @@ ENROLLMENT = Extract(
         "alunni": "int",
     },
     counts=("alunni",),
+    marks=_FAULT_MARKS,
 )
 
 REGISTRY = Extract(
@@ -100,6 +113,7 @@ REGISTRY = Extract(
         "indicazionesedeomnicomprensivo": "string",
         "sedescolastica": "string",
     },
+    marks=(ACTIVE_FLAG, *_FAULT_MARKS),
 )
 
 FLAGGED_REGISTRY = Extract(REGISTRY.name, _NUMBERED, {**REGISTRY.columns, ACTIVE_FLAG: "string"})

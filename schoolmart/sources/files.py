@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
@@ -51,6 +58,19 @@ def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int
     return sorted(int(value) for name, _, value in parts if name == column)
 
 
+def require(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Fail, naming all of them, if any input is missing."""
+    missing = [path for path in paths if not exists(spark, path)]
+    if missing:
+        raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small new file."""
     file_system, location = _resolve(spark, path)
