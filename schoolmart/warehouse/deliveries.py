@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schoolmart import scratch
 from schoolmart.operators.dedupe import keep_first
 from schoolmart.parallel import run_together
-from schoolmart.scratch import materialize
 from schoolmart.sources.extracts import (
     ACTIVE_FLAG,
     ENROLLMENT_FEED,
@@ -19,7 +19,7 @@ from schoolmart.sources.extracts import (
 from schoolmart.warehouse import loads
 from schoolmart.warehouse.dimensions import check_constraints, mark_active, school_candidates
 from schoolmart.warehouse.facts import conform
-from schoolmart.warehouse.store import Warehouse
+from schoolmart.warehouse.store import DELIVERY, Warehouse
 from schoolmart.warehouse.tables import DIM_SCHOOL, FACT_ENROLLMENT
 
 
@@ -30,10 +30,10 @@ def newest_per_school(updates: DataFrame) -> DataFrame:
 
 def add_new_schools(
     warehouse: Warehouse, updates: DataFrame, source: str = REGISTRY_UPDATES.name
-) -> None:
+) -> loads.Loaded:
     """Insert each unseen school's first update. Stored rows, placeholders too, never change."""
     candidates = school_candidates(updates.distinct(), position="update_id")
-    loads.insert_if_absent(warehouse, DIM_SCHOOL, candidates, source)
+    return loads.insert_if_absent(warehouse, DIM_SCHOOL, candidates, source)
 
 
 def upsert_schools(
@@ -45,20 +45,25 @@ def upsert_schools(
     ``resolved`` for a placeholder that became a registered school.
     """
     valid = check_constraints(mark_active(updates), DIM_SCHOOL).accepted()
-    invalid = check_constraints(updates.distinct(), DIM_SCHOOL).rejected()
-    winners = conform(newest_per_school(valid), DIM_SCHOOL)
-    warehouse.recover(DIM_SCHOOL)
-    stored = warehouse.read(DIM_SCHOOL)
-    corrected, inserted, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(_corrections(stored, winners)),
-        lambda: loads.number_new_members(DIM_SCHOOL, stored, winners),
-        lambda: warehouse.keep_rejects(source, invalid),
-    )
-    changes = corrected.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
-    untouched = stored.join(corrected, DIM_SCHOOL.key, "left_anti")
-    warehouse.rewrite(DIM_SCHOOL, untouched.unionByName(changes.drop("outcome")))
-    return changes.select(DIM_SCHOOL.key, "outcome")
+    delivered = check_constraints(updates.distinct(), DIM_SCHOOL)
+
+    def apply() -> DataFrame:
+        winners = scratch.materialize(conform(newest_per_school(valid), DIM_SCHOOL))
+        warehouse.recover(DIM_SCHOOL)
+        stored = warehouse.read(DIM_SCHOOL)
+        after = loads.highest_id(stored, DIM_SCHOOL)
+        corrected, inserted, _ = run_together(
+            warehouse.spark,
+            lambda: scratch.materialize(_corrections(stored, winners)),
+            lambda: loads.number_new_members(DIM_SCHOOL, stored, winners, after),
+            lambda: loads.keep_rejects(warehouse, source, delivered),
+        )
+        changes = corrected.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
+        untouched = stored.join(corrected, DIM_SCHOOL.key, "left_anti")
+        warehouse.rewrite(DIM_SCHOOL, untouched.unionByName(changes.drop("outcome")))
+        return changes.select(DIM_SCHOOL.key, "outcome")
+
+    return scratch.computed(warehouse.spark, apply)
 
 
 def _corrections(stored: DataFrame, winners: DataFrame) -> DataFrame:
@@ -76,17 +81,30 @@ def _corrections(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 def load_returns(
     warehouse: Warehouse, feed: DataFrame, *, append: bool, source: str = ENROLLMENT_FEED.name
-) -> int:
+) -> loads.Loaded:
     """Load enrollment returns, each ``record_id`` once, by appending or by replacing their years.
 
     Unseen years join the time dimension first. The school dimension is left as it is, so returns of
-    unknown schools are rejected. A record's id is stored as its ``line_no``. Returns the id after
-    which the delivered rows are numbered.
+    unknown schools are rejected. A record's id is stored as its ``line_no``. An append passes over
+    records that are stored already, or that another delivery has set aside.
     """
-    records, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(feed.distinct()),
-        lambda: loads.load_years(warehouse, feed),
-    )
-    numbered = records.withColumn(LINE_NO, F.col("record_id"))
-    return loads.load_fact(warehouse, FACT_ENROLLMENT, numbered, source, append=append)
+    with scratch.scope(warehouse.spark):
+        records, _ = run_together(
+            warehouse.spark,
+            lambda: scratch.materialize(feed.distinct().withColumn(LINE_NO, F.col("record_id"))),
+            lambda: loads.load_years(warehouse, feed),
+        )
+        delivery = loads.delivery_name(records)
+        if append and warehouse.has_rejects(source):
+            set_aside = warehouse.rejects(source, f"record_id bigint, {DELIVERY} string")
+            elsewhere = set_aside.where(F.col(DELIVERY) != delivery)
+            records = records.join(elsewhere, "record_id", "left_anti")
+        return loads.load_fact(
+            warehouse,
+            FACT_ENROLLMENT,
+            records,
+            source,
+            append=append,
+            series=source,
+            delivery=delivery,
+        )

@@ -35,6 +35,13 @@ def mark_active(registry: DataFrame) -> DataFrame:
     return registry.withColumn(ACTIVE_FLAG, F.lit(ACTIVE))
 
 
+def with_flag(registry: DataFrame) -> DataFrame:
+    """Keep the active flag of rows that came with one, and take all others as active."""
+    if ACTIVE_FLAG not in registry.columns:
+        return mark_active(registry)
+    return registry.withColumn(ACTIVE_FLAG, F.coalesce(ACTIVE_FLAG, F.lit(ACTIVE)))
+
+
 def placeholders(registry: DataFrame, enrollment: DataFrame) -> DataFrame:
     """An inactive stand-in for every enrolled school that the registry lacks.
 
@@ -57,8 +64,7 @@ def school_candidates(
 
     Only a code's first row can load, and no later one stands in if it fails.
     """
-    flagged = registry if ACTIVE_FLAG in registry.columns else mark_active(registry)
-    schools = flag_repeats(flagged, SCHOOL_CODE, position, "repeated")
+    schools = flag_repeats(with_flag(registry), SCHOOL_CODE, position, "repeated")
     if enrollment is not None:
         stand_ins = placeholders(registry, enrollment).withColumn("repeated", F.lit(False))
         schools = union_all([schools, stand_ins])

@@ -1,23 +1,25 @@
 """Loads into a stored warehouse. A bad row never stops one: it is kept aside with its reason.
 
-All loads except an explicit append can be repeated without changing the result.
+Every load can be repeated without changing the result, except an append that names no series. Each
+checks its rows once, and its working tables end with it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schoolmart import scratch
 from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.joins import without_keys
 from schoolmart.operators.numbering import number_by_position, number_sorted, number_unordered
 from schoolmart.operators.validation import REASON, Checked
-from schoolmart.parallel import run_together
+from schoolmart.parallel import for_each, run_together
 from schoolmart.sources.extracts import (
-    ACTIVE_FLAG,
     ENROLLMENT,
     EU_COST_LINES,
     EU_PROJECTS,
@@ -27,7 +29,13 @@ from schoolmart.sources.extracts import (
     Extract,
 )
 from schoolmart.warehouse import dimensions
-from schoolmart.warehouse.facts import KnownKeys, check_cost_lines, check_fact, conform
+from schoolmart.warehouse.facts import (
+    UNKNOWN_FUND,
+    KnownKeys,
+    check_cost_lines,
+    check_fact,
+    conform,
+)
 from schoolmart.warehouse.store import Warehouse, layout_order
 from schoolmart.warehouse.tables import (
     COST_FACTS,
@@ -46,6 +54,24 @@ PROVINCE_SOURCE = "staff_provinces"
 FACT_SOURCES = {FACT_STAFF: STAFF, FACT_ENROLLMENT: ENROLLMENT, FACT_EU_PROJECTS: EU_PROJECTS}
 
 
+@dataclass(frozen=True)
+class Loaded:
+    """One load ``inserted`` rows, numbered from ``after + 1``, and ``rejected`` others."""
+
+    inserted: int
+    after: int
+    rejected: DataFrame | None
+
+
+def delivery_name(rows: DataFrame) -> str:
+    """Name a delivery by its content, in whatever order and files it comes."""
+    values = [rows[name] for name in rows.columns if name != REASON]
+    # A hash skips nulls, so it is told where they are.
+    row_hash = F.xxhash64(*values, *[value.isNull() for value in values])
+    count, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first()
+    return f"rows-{count}-{int(checksum or 0) % 2**64:016x}"
+
+
 def stored_keys(warehouse: Warehouse, *parents: Dimension) -> KnownKeys:
     """The keys to check a fact against. A missing table fails instead of rejecting every row."""
     for dimension in parents:
@@ -60,50 +86,64 @@ def highest_id(rows: DataFrame, table: Table) -> int:
     return highest[0] if highest else 0
 
 
-def number_new_members(dimension: Dimension, stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of the conformed ``rows`` whose key is not yet stored, with the next free ids."""
+def number_new_members(
+    dimension: Dimension, stored: DataFrame, rows: DataFrame, after: int
+) -> DataFrame:
+    """Those of the conformed ``rows`` whose key is not yet stored, numbered from ``after + 1``."""
     new = without_keys(rows, stored, dimension.key)
     numbered = number_sorted(new, [*layout_order(dimension), dimension.key], dimension.id_column)
-    next_id = F.col(dimension.id_column) + highest_id(stored, dimension)
-    return numbered.withColumn(dimension.id_column, next_id)
+    return numbered.withColumn(dimension.id_column, F.col(dimension.id_column) + after)
 
 
 def insert_if_absent(
     warehouse: Warehouse, dimension: Dimension, candidates: Checked, source: str | None
-) -> None:
+) -> Loaded:
     """Add the accepted candidates that have a new key. Stored rows never change.
 
     Rejected candidates are kept under the name ``source``, if one is given.
     """
 
-    def insert() -> None:
+    def insert() -> tuple[int, int]:
         warehouse.recover(dimension)
-        rows = conform(candidates.accepted(), dimension)
-        warehouse.append(dimension, number_new_members(dimension, warehouse.read(dimension), rows))
-
-    keep = [partial(warehouse.keep_rejects, source, candidates.rejected())] if source else []
-    run_together(warehouse.spark, insert, *keep)
-
-
-def load_years(warehouse: Warehouse, *extracts: DataFrame) -> None:
+        stored = warehouse.read(dimension)
+        after = highest_id(stored, dimension)
+        new = number_new_members(dimension, stored, conform(checked.accepted(), dimension), after)
+        inserted, _ = run_together(
+            warehouse.spark, new.count, partial(warehouse.append, dimension, new)
+        )
+        return inserted, after
+
+    with scratch.scope(warehouse.spark):
+        checked = candidates.for_reuse() if source else candidates
+        counts, rejected = run_together(
+            warehouse.spark, insert, lambda: source and keep_rejects(warehouse, source, checked)
+        )
+    return Loaded(*counts, rejected)
+
+
+def keep_rejects(
+    warehouse: Warehouse, source: str, checked: Checked, delivery: str | None = None
+) -> DataFrame:
+    """Store and return the rejects of a ``delivery``, which by default is named by its rows."""
+    name = delivery or delivery_name(checked.rows)
+    return warehouse.keep_rejects(source, name, checked.rejected())
+
+
+def load_years(warehouse: Warehouse, *extracts: DataFrame) -> Loaded:
     """Add the extracts' unseen school years to the time dimension."""
-    insert_if_absent(warehouse, DIM_TIME, dimensions.time_candidates(*extracts), source=None)
+    return insert_if_absent(warehouse, DIM_TIME, dimensions.time_candidates(*extracts), source=None)
 
 
-def load_provinces(warehouse: Warehouse, staff: DataFrame, registry: DataFrame) -> None:
+def load_provinces(warehouse: Warehouse, staff: DataFrame, registry: DataFrame) -> Loaded:
     """Add unseen staff provinces to the province dimension."""
     candidates = dimensions.province_candidates(staff, registry)
-    insert_if_absent(warehouse, DIM_PROVINCE, candidates, PROVINCE_SOURCE)
+    return insert_if_absent(warehouse, DIM_PROVINCE, candidates, PROVINCE_SOURCE)
 
 
-def load_schools(warehouse: Warehouse, registry: DataFrame, enrollment: DataFrame) -> None:
-    """Add unseen schools to the school dimension.
-
-    A registry that has an active flag is taken as repaired. Any other gets its placeholders here.
-    """
-    repaired = ACTIVE_FLAG in registry.columns
-    candidates = dimensions.school_candidates(registry, None if repaired else enrollment)
-    insert_if_absent(warehouse, DIM_SCHOOL, candidates, REGISTRY.name)
+def load_schools(warehouse: Warehouse, registry: DataFrame, enrollment: DataFrame | None) -> Loaded:
+    """Add unseen schools and, given the ``enrollment``, placeholders for those not listed."""
+    candidates = dimensions.school_candidates(registry, enrollment)
+    return insert_if_absent(warehouse, DIM_SCHOOL, candidates, REGISTRY.name)
 
 
 def load_fact(
@@ -113,28 +153,44 @@ def load_fact(
     source: str,
     *,
     append: bool = False,
+    series: str | None = None,
+    delivery: str | None = None,
     against: Collection[Dimension] | None = None,
-) -> int:
+) -> Loaded:
     """Load numbered source rows into a fact that is stored by year.
 
     By default the rows replace every year in which at least one of them is accepted, so they must
-    be whole years. Ids follow ``line_no`` and continue after those of the rows that stay; the id
-    before the first new one is returned. Foreign keys are checked against all of the fact's stored
-    dimensions, or only those named in ``against``.
+    be whole years. Ids follow ``line_no`` and continue after those of the rows that stay. Foreign
+    keys are checked against all of the fact's stored dimensions, or only those in ``against``.
+
+    A ``series`` names the numbering to which ``line_no`` belongs. An append skips the lines of its
+    series that the fact holds already. Receipts are written ahead of the rows and checked against
+    them, so that holds wherever an earlier load stopped.
     """
     parents = [dim for dim in fact.foreign_keys.values() if against is None or dim in against]
-    checked = check_fact(rows, fact, stored_keys(warehouse, *parents)).for_reuse()
-    valid = conform(checked.accepted(), fact)
-
-    def store() -> int:
+    receipt = [LINE_NO, F.xxhash64(*fact.types).alias("checksum")]
+
+    def store() -> tuple[int, int]:
+        warehouse.recover(fact)
+        valid = conform(checked.accepted(), fact)
+        if append and series:
+            held = warehouse.read(fact).select(*receipt)
+            done = warehouse.receipts(series).join(held, held.columns, "left_semi")
+            valid = scratch.materialize(valid.join(done, LINE_NO, "left_anti"))
         after = _last_staying_id(warehouse, fact, None if append else valid)
+        numbered = number_by_position(valid, LINE_NO, fact.id_column, after)
+        if series:
+            warehouse.keep_receipts(series, numbered.select(*receipt))
         write = warehouse.append if append else warehouse.replace_years
-        write(fact, number_by_position(valid, LINE_NO, fact.id_column, after))
-        return after
+        inserted, _ = run_together(warehouse.spark, valid.count, partial(write, fact, numbered))
+        return inserted, after
 
-    keep_rejects = partial(warehouse.keep_rejects, source, checked.rejected())
-    after, _ = run_together(warehouse.spark, store, keep_rejects)
-    return after
+    with scratch.scope(warehouse.spark):
+        checked = check_fact(rows, fact, stored_keys(warehouse, *parents)).for_reuse()
+        counts, rejected = run_together(
+            warehouse.spark, store, partial(keep_rejects, warehouse, source, checked, delivery)
+        )
+    return Loaded(*counts, rejected)
 
 
 def _last_staying_id(warehouse: Warehouse, fact: Fact, replacements: DataFrame | None) -> int:
@@ -148,22 +204,44 @@ def _last_staying_id(warehouse: Warehouse, fact: Fact, replacements: DataFrame |
     return highest_id(last_ids, fact)
 
 
-def load_cost_lines(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Route a complete extract of cost lines into the table of each fund, replacing its rows."""
-    checked = check_cost_lines(lines, stored_keys(warehouse, DIM_SCHOOL)).labelled()
-    routed = checked.withColumn("_fund", F.when(F.col(REASON).isNull(), F.col("tipo_fondo")))
-    numbered = number_unordered(routed, "_id", by=["_fund"])
-    rejected = numbered.where(F.isnull("_fund")).drop("_fund", "_id")
+def load_cost_lines(warehouse: Warehouse, lines: DataFrame) -> dict[Table, Loaded]:
+    """Route a complete extract of cost lines into the table of each fund, replacing its rows.
+
+    Each table's outcome holds the rejected lines of its fund and those of no known fund.
+    """
 
-    def store(fund: str, fact: Fact) -> None:
+    def store(fund: str, fact: Fact) -> int:
         rows = numbered.where(F.col("_fund") == fund)
         warehouse.overwrite(fact, rows.withColumnRenamed("_id", fact.id_column))
+        return warehouse.read(fact).count()
+
+    with scratch.scope(warehouse.spark):
+        checked = check_cost_lines(lines, stored_keys(warehouse, DIM_SCHOOL)).labelled()
+        routed = checked.withColumn("_fund", F.when(F.col(REASON).isNull(), F.col("tipo_fondo")))
+        numbered = number_unordered(routed, "_id", by=["_fund"])
+        labelled = Checked.of(numbered.select(*checked.columns))
+        *counts, rejected = run_together(
+            warehouse.spark,
+            *[partial(store, fund, fact) for fund, fact in COST_FACTS.items()],
+            partial(keep_rejects, warehouse, EU_COST_LINES.name, labelled),
+        )
+    unrouted = F.col(REASON) == UNKNOWN_FUND
+    return {
+        fact: Loaded(count, 0, rejected.where(unrouted | (F.col("tipo_fondo") == fund)))
+        for (fund, fact), count in zip(COST_FACTS.items(), counts)
+    }
+
 
-    run_together(
-        warehouse.spark,
-        *[partial(store, fund, fact) for fund, fact in COST_FACTS.items()],
-        partial(warehouse.keep_rejects, EU_COST_LINES.name, rejected),
-    )
+def extracts_for(tables: Collection[Table]) -> list[Extract]:
+    """The extracts that :func:`load_tables` reads for these tables."""
+    sources = {
+        DIM_TIME: (STAFF, ENROLLMENT),
+        DIM_PROVINCE: (STAFF, REGISTRY),
+        DIM_SCHOOL: (REGISTRY, ENROLLMENT),
+        **{fact: (extract,) for fact, extract in FACT_SOURCES.items()},
+        **dict.fromkeys(COST_FACTS.values(), (EU_COST_LINES,)),
+    }
+    return list(dict.fromkeys(extract for table in tables for extract in sources[table]))
 
 
 def load_tables(
@@ -171,23 +249,30 @@ def load_tables(
     read: Callable[[Extract], DataFrame],
     tables: Collection[Table],
     against: Collection[Dimension] | None = None,
-) -> None:
+    repaired: bool = False,
+) -> dict[Table, Loaded]:
     """Load the chosen tables from the extracts that ``read`` supplies, dimensions before facts.
 
     Foreign keys are checked against all stored dimensions, or only those named in ``against``.
+    Unless the registry is ``repaired`` already, it gets its placeholders here.
     """
     dimension_loads = {
         DIM_TIME: lambda: load_years(warehouse, read(STAFF), read(ENROLLMENT)),
         DIM_PROVINCE: lambda: load_provinces(warehouse, read(STAFF), read(REGISTRY)),
-        DIM_SCHOOL: lambda: load_schools(warehouse, read(REGISTRY), read(ENROLLMENT)),
+        DIM_SCHOOL: lambda: load_schools(
+            warehouse, read(REGISTRY), None if repaired else read(ENROLLMENT)
+        ),
     }
-    run_together(warehouse.spark, *[load for dim, load in dimension_loads.items() if dim in tables])
+    chosen = [dimension for dimension in dimension_loads if dimension in tables]
+    outcomes = for_each(warehouse.spark, chosen, lambda dimension: dimension_loads[dimension]())
+
+    def load(fact: Fact) -> dict[Table, Loaded]:
+        extract = FACT_SOURCES[fact]
+        return {fact: load_fact(warehouse, fact, read(extract), extract.name, against=against)}
 
-    fact_loads = [
-        partial(load_fact, warehouse, fact, read(extract), extract.name, against=against)
-        for fact, extract in FACT_SOURCES.items()
-        if fact in tables
-    ]
+    fact_loads = [partial(load, fact) for fact in FACT_SOURCES if fact in tables]
     if any(fact in tables for fact in COST_FACTS.values()):
         fact_loads.append(partial(load_cost_lines, warehouse, read(EU_COST_LINES)))
-    run_together(warehouse.spark, *fact_loads)
+    for outcome in run_together(warehouse.spark, *fact_loads):
+        outcomes |= outcome
+    return outcomes

@@ -1,11 +1,15 @@
 """A warehouse is a folder with one Parquet table per subfolder, and the rejected rows beside them.
 
 Parquet has no transactions across tables, so only one job may write to a warehouse at a time.
+Every write first finishes an interrupted rewrite of its table, and afterwards brings the names
+under which the table is published up to date.
 """
 
 from __future__ import annotations
 
 import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,11 @@ from schoolmart.sources import files
 from schoolmart.warehouse.tables import Dimension, Table
 
 ROWS_PER_FILE = 10_000_000
+DELIVERY = "delivery"
+# The session setting that holds the location of the warehouse behind the session's own views.
+SESSION_WAREHOUSE = "spark.schoolmart.session.warehouse"
+
+_RECEIPTS = "line_no bigint, checksum bigint"
 
 
 def layout_order(table: Table) -> list[Column]:
@@ -23,17 +32,28 @@ def layout_order(table: Table) -> list[Column]:
     return [*year, *[F.asc_nulls_last(name) for name in table.sort_by]]
 
 
+def refresh(spark: SparkSession, name: str, table: Table) -> None:
+    """Tell the catalog which year folders and files the table of this name has now."""
+    if table.year_column:
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
 class Warehouse:
     """Reads and writes the tables at one location.
 
     Every file is sorted by its table's sort columns. With ``clustered`` the files of a write also
-    cover separate ranges of them, which costs a shuffle and lets a filter skip whole files.
+    cover separate ranges of them, which costs a shuffle and lets a filter skip whole files. Their
+    number is ``ranges``, or else left to Spark.
     """
 
-    def __init__(self, spark: SparkSession, location: str, clustered: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, clustered: bool = False, ranges: int | None = None
+    ) -> None:
         self.spark = spark
         self.location = str(location)
         self.clustered = clustered
+        self.ranges = ranges
 
     def path(self, table: Table) -> str:
         """The table's folder."""
@@ -48,11 +68,9 @@ class Warehouse:
 
         A filter on the year column reads only the folders of those years.
         """
-        if self._half_rewritten(table):
-            return self._scan(table, self._pending(table))
         if not self.exists(table):
             return empty_frame(self.spark, table.schema)
-        return self._scan(table, self.path(table))
+        return self._scan(table, self._current(table))
 
     def keys(self, dimension: Dimension) -> DataFrame:
         """The natural keys that a dimension holds."""
@@ -60,55 +78,104 @@ class Warehouse:
 
     def years(self, table: Table) -> list[int]:
         """The years for which a fact has a folder."""
-        return files.partition_numbers(self.spark, self.path(table), table.year_column)
+        return files.partition_numbers(self.spark, self._current(table), table.year_column)
 
     def recreate(self, table: Table) -> None:
         """Drop the table and leave an empty file that records its columns and types."""
-        empty_frame(self.spark, table.schema).write.parquet(self.path(table), mode="overwrite")
+        with self._changing(table):
+            self._write_empty(table, self.path(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows with others that were not computed from this table."""
-        self._writer(table, rows).parquet(self.path(table), mode="overwrite")
+        with self._changing(table):
+            self._replace_files(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows."""
-        if table.year_column and not self.years(table):
+        with self._changing(table):
             # The first year folders take the place of the empty file of a recreated table.
-            self.overwrite(table, rows)
-        else:
-            self._writer(table, rows).parquet(self.path(table), mode="append")
+            first = table.year_column and not self.years(table)
+            mode = "overwrite" if first else "append"
+            self._writer(table, rows).parquet(self.path(table), mode=mode)
 
     def replace_years(self, table: Table, rows: DataFrame) -> None:
         """Replace the years that occur in ``rows`` and leave the files of other years alone."""
-        scope = "dynamic" if self.years(table) else "static"
-        writer = self._writer(table, rows).option("partitionOverwriteMode", scope)
-        writer.parquet(self.path(table), mode="overwrite")
+        with self._changing(table):
+            scope = "dynamic" if self.years(table) else "static"
+            writer = self._writer(table, rows).option("partitionOverwriteMode", scope)
+            writer.parquet(self.path(table), mode="overwrite")
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace all rows with others that were computed from this very table.
+        """Replace all rows with others that were computed from this very table, once recovered.
 
         The new content is first written in full beside the table. Until it has been copied into
         place, readers are served from there, so a job that dies midway loses nothing.
         """
-        self._writer(table, rows).parquet(self._pending(table), mode="overwrite")
-        self._copy_pending(table)
+        if self._half_rewritten(table):
+            raise RuntimeError(f"Recover {table.name} before computing new rows from it.")
+        staged = self._pending(table)
+        self._writer(table, rows).parquet(staged, mode="overwrite")
+        self._replace_files(table, self._scan(table, staged))
+        files.remove(self.spark, staged)
+        self._announce(table)
 
     def recover(self, table: Table) -> None:
-        """Finish an interrupted :meth:`rewrite`. Jobs call this before they change a table."""
+        """Finish an interrupted :meth:`rewrite`. Call this before computing rows from a table."""
         if self._half_rewritten(table):
-            self._copy_pending(table)
-
-    def keep_rejects(self, source: str, rows: DataFrame) -> None:
-        """Store the rejected rows of a source, replacing those of its previous load."""
-        rows.hint("rebalance").write.parquet(self._rejects(source), mode="overwrite")
-
-    def rejects(self, source: str) -> DataFrame:
-        """The rows that the latest load of a source set aside, with their original values."""
-        return self.spark.read.parquet(self._rejects(source))
+            self._replace_files(table, self.read(table))
+            self._write_empty(table, self._pending(table))
+            self._announce(table)
+
+    def keep_rejects(self, source: str, delivery: str, rows: DataFrame) -> DataFrame:
+        """Store and return a delivery's rejected rows. Only a rerun of it replaces them."""
+        path = files.join(self._rejects(source), f"{DELIVERY}={delivery}")
+        rows.hint("rebalance").write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def has_rejects(self, source: str) -> bool:
+        """Whether any load of this source has stored its rejects, even none."""
+        return files.exists(self.spark, self._rejects(source))
+
+    def rejects(self, source: str, schema: str | None = None) -> DataFrame:
+        """The rows that all loads of a source set aside, with their values and ``delivery``."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self._rejects(source), mergeSchema=True)
+
+    def keep_receipts(self, series: str, receipts: DataFrame) -> None:
+        """Note the ``line_no`` and ``checksum`` of rows of a series that are about to be stored."""
+        receipts.write.parquet(files.join(self.location, "receipts", series), mode="append")
+
+    def receipts(self, series: str) -> DataFrame:
+        """All receipts of a series. One counts only while a stored row has its checksum."""
+        path = files.join(self.location, "receipts", series)
+        if not files.exists(self.spark, path):
+            return empty_frame(self.spark, _RECEIPTS)
+        return self.spark.read.schema(_RECEIPTS).parquet(path)
+
+    def catalog_folder(self) -> str:
+        """The folder with one subfolder for each database under which the tables are published."""
+        return files.join(self.location, "catalog")
+
+    @contextmanager
+    def _changing(self, table: Table) -> Iterator[None]:
+        self.recover(table)
+        yield
+        self._announce(table)
+
+    def _announce(self, table: Table) -> None:
+        if self.spark.conf.get(SESSION_WAREHOUSE, None) == self.location:
+            self.read(table).createOrReplaceTempView(table.name)
+        for database in files.names_in(self.spark, self.catalog_folder()):
+            name = f"`{database}`.{table.name}"
+            if self.spark.catalog.tableExists(name):
+                refresh(self.spark, name, table)
 
     def _rejects(self, source: str) -> str:
         return files.join(self.location, "rejects", source)
 
+    def _current(self, table: Table) -> str:
+        return self._pending(table) if self._half_rewritten(table) else self.path(table)
+
     def _pending(self, table: Table) -> str:
         return files.join(self.location, "pending", table.name)
 
@@ -116,9 +183,12 @@ class Warehouse:
         staged = files.is_complete(self.spark, self._pending(table))
         return staged and not files.is_complete(self.spark, self.path(table))
 
-    def _copy_pending(self, table: Table) -> None:
-        self.overwrite(table, self._scan(table, self._pending(table)))
-        empty_frame(self.spark, table.schema).write.parquet(self._pending(table), mode="overwrite")
+    def _replace_files(self, table: Table, rows: DataFrame) -> None:
+        self._writer(table, rows).parquet(self.path(table), mode="overwrite")
+
+    def _write_empty(self, table: Table, path: str) -> None:
+        writer = empty_frame(self.spark, table.schema).write.options(**files.PLAIN_COMMIT)
+        writer.parquet(path, mode="overwrite")
 
     def _scan(self, table: Table, path: str) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(path).select(*table.types)
@@ -126,9 +196,10 @@ class Warehouse:
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         stored = rows.select(*table.types)
         order = layout_order(table)
-        if order and self.clustered:
+        if self.ranges or (order and self.clustered):
             # The id lets the rows of one very large school or province spread over several files.
-            stored = stored.repartitionByRange(*order, table.id_column)
+            count = [self.ranges] if self.ranges else []
+            stored = stored.repartitionByRange(*count, *order, table.id_column)
         writer = (stored.sortWithinPartitions(*order) if order else stored).write
         if table.year_column:
             writer = writer.partitionBy(table.year_column)

@@ -238,5 +238,6 @@ COST_FACTS = {
 }
 
 DIMENSIONS = (DIM_TIME, DIM_PROVINCE, DIM_SCHOOL)
-FACTS = (FACT_STAFF, FACT_ENROLLMENT, FACT_EU_PROJECTS, *COST_FACTS.values())
+EU_FACTS = (FACT_EU_PROJECTS, *COST_FACTS.values())
+FACTS = (FACT_STAFF, FACT_ENROLLMENT, *EU_FACTS)
 TABLES = (*DIMENSIONS, *FACTS)

@@ -132,12 +132,3 @@ def relations(warehouse: Warehouse) -> dict[str, DataFrame]:
         FUNDS_VIEW: eu_funds_by_area(stored[FACT_EU_PROJECTS]),
         RATIO_VIEW: student_teacher_ratio(students, stored[FACT_STAFF]),
     }
-
-
-def publish(warehouse: Warehouse) -> None:
-    """Make the :func:`relations` queryable by name in this session, replacing earlier definitions.
-
-    A view stores no rows but remembers the tables' files, so publish again after every load.
-    """
-    for name, rows in relations(warehouse).items():
-        rows.createOrReplaceTempView(name)

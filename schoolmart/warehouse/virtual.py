@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolmart.operators.dedupe import keep_first
+from schoolmart.operators.dedupe import distinct_keys
+from schoolmart.operators.frames import without_nulls
+from schoolmart.operators.joins import lookup_join
 from schoolmart.operators.validation import REASON
 from schoolmart.sources.extracts import (
     ACTIVE_FLAG,
@@ -19,7 +21,7 @@ from schoolmart.sources.extracts import (
 )
 from schoolmart.warehouse import dimensions
 from schoolmart.warehouse.dimensions import check_constraints
-from schoolmart.warehouse.facts import check_fact, conform
+from schoolmart.warehouse.facts import conform
 from schoolmart.warehouse.tables import (
     DIM_PROVINCE,
     DIM_SCHOOL,
@@ -52,44 +54,60 @@ class VirtualStar:
         return conform(candidates.accepted(), DIM_PROVINCE)
 
     def schools(self) -> DataFrame:
-        """The rows of the school dimension, placeholders included."""
-        candidates = dimensions.school_candidates(self._read(REGISTRY), self._read(ENROLLMENT))
-        return conform(candidates.accepted(), DIM_SCHOOL)
+        """The rows of the school dimension, placeholders included, in one scan of each extract."""
+        codes = distinct_keys(self._read(ENROLLMENT), SCHOOL_CODE)
+        fitting = codes.where(F.length(SCHOOL_CODE) <= DIM_SCHOOL.limits[SCHOOL_CODE])
+        return self._with_schools(fitting, "full")
 
     def staff(self) -> DataFrame:
         """The rows of the staff fact. Its keys hold, as its dimensions are made from them."""
         return conform(check_constraints(self._read(STAFF), FACT_STAFF).accepted(), FACT_STAFF)
 
-    def projects(self) -> DataFrame:
-        """The rows of the EU project fact."""
-        known = {DIM_SCHOOL: self.schools().select(DIM_SCHOOL.key)}
-        checked = check_fact(self._read(EU_PROJECTS), FACT_EU_PROJECTS, known)
-        return conform(checked.accepted(), FACT_EU_PROJECTS)
+    def complete_enrollment(self) -> DataFrame:
+        """The rows of the enrollment fact, and those that only an unknown school keeps out."""
+        checked = check_constraints(self._read(ENROLLMENT), FACT_ENROLLMENT)
+        return conform(checked.accepted(), FACT_ENROLLMENT)
 
-    def school_totals(self, *grain: str) -> DataFrame:
+    def projects(self, schools: DataFrame) -> DataFrame:
+        """The rows of the EU project fact, given those of the school dimension."""
+        checked = check_constraints(self._read(EU_PROJECTS), FACT_EU_PROJECTS)
+        (code,) = FACT_EU_PROJECTS.foreign_keys
+        known = schools.select(F.col(DIM_SCHOOL.key).alias(code), F.lit(True).alias("_known"))
+        rows = lookup_join(checked.accepted(), known, code)
+        return conform(rows.where(F.isnull(code) | F.isnotnull("_known")), FACT_EU_PROJECTS)
+
+    def school_totals(self, *grain: str, positive: bool = False) -> DataFrame:
         """What ``views.school_totals`` gives for the loaded tables, in one scan of each extract.
 
         The school key is checked on the sums instead of on every row, and a sum that finds no
-        registry row is by that very fact a placeholder's.
+        registry row is by that very fact a placeholder's. With ``positive``, only rows that have
+        students count.
         """
-        complete_rows = check_constraints(self._read(ENROLLMENT), FACT_ENROLLMENT).accepted()
+        rows = self.complete_enrollment()
         totals = (
-            conform(complete_rows, FACT_ENROLLMENT)
+            (rows.where("numero_alunni > 0") if positive else rows)
             .groupBy(F.col(DIM_SCHOOL.key).alias(SCHOOL_CODE), *grain)
             .agg(F.sum("numero_alunni").alias("numero_alunni"))
         )
-        registry = check_constraints(dimensions.mark_active(self._read(REGISTRY)), DIM_SCHOOL)
-        listed = keep_first(registry.labelled(), SCHOOL_CODE, LINE_NO)
+        return self._with_schools(totals, "left")
+
+    def _with_schools(self, enrolled: DataFrame, how: str) -> DataFrame:
+        """Join rows to their code's first registry row, which must be valid, or a placeholder."""
+        flagged = dimensions.with_flag(self._read(REGISTRY))
+        registry = without_nulls(check_constraints(flagged, DIM_SCHOOL).labelled(), SCHOOL_CODE)
+        listed = registry.groupBy(SCHOOL_CODE).agg(
+            *[F.min_by(name, LINE_NO).alias(name) for name in registry.drop(SCHOOL_CODE).columns]
+        )
         stand_ins = {
             name: F.when(F.isnull(ACTIVE_FLAG), value).otherwise(F.col(name))
             for name, value in dimensions.PLACEHOLDER.items()
         }
         return (
-            totals.join(listed, SCHOOL_CODE, "left")
+            enrolled.join(listed, SCHOOL_CODE, how)
             .where(F.isnull(REASON))
             .withColumns(stand_ins)
-            .selectExpr(*DIM_SCHOOL.renamed, *grain, "numero_alunni")
+            .selectExpr(*DIM_SCHOOL.renamed, *enrolled.drop(SCHOOL_CODE).columns)
         )
 
     def _read(self, extract: Extract) -> DataFrame:
-        return extract.read(self._spark, self._folder)
+        return extract.read_marked(self._spark, self._folder)
