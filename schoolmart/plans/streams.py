@@ -9,7 +9,7 @@ from schoolmart.jobs import parquet_extracts
 from schoolmart.operators.frames import union_all
 from schoolmart.sources.extracts import REGISTRY
 from schoolmart.streaming.enrollment import DailyOrphanImpact, EnrollmentLoad, ProvinceTotals
-from schoolmart.streaming.inbox import lasting_partitions, replay
+from schoolmart.streaming.inbox import replay
 from schoolmart.streaming.registry import RegistryUpsert
 from schoolmart.warehouse.tables import DIM_SCHOOL
 
@@ -39,7 +39,7 @@ def stream_daily_orphan_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current registry after a stream of updates that may arrive late or twice."""
     registry = REGISTRY.read(spark, data_dir)
-    job = RegistryUpsert(spark, scratch.new_folder(spark, "stream"), lasting_partitions(registry))
+    job = RegistryUpsert(spark, scratch.new_folder(spark, "stream"))
     job.initialise(registry)
     replay(job, data_dir)
     return job.current()

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from schoolmart.analytics.registry import registered_schools, with_province
 from schoolmart.functions.arithmetic import percent, total
@@ -14,10 +15,9 @@ from schoolmart.operators.frames import empty_frame, without_nulls
 from schoolmart.operators.reconcile import flag_orphans, loss_severity
 from schoolmart.operators.validation import REASON
 from schoolmart.parallel import run_together
-from schoolmart.scratch import materialize
 from schoolmart.sources import files
 from schoolmart.sources.extracts import ENROLLMENT_FEED, LINE_NO, SCHOOL_CODE
-from schoolmart.streaming.inbox import StreamJob
+from schoolmart.streaming.inbox import Inbox, StreamJob
 from schoolmart.streaming.revised_table import RevisedTable, added_up
 from schoolmart.warehouse.facts import check_fact
 from schoolmart.warehouse.loads import stored_keys
@@ -50,11 +50,11 @@ class EnrollmentLoad(_ReturnsJob):
                 files.join(self.folder, table, f"batch={batch_id}"), mode="overwrite"
             )
 
-        # Counting fills the cache, so the deduplication state is updated once for both writes.
+        # Counting fills the cache, so the deduplication state is updated only once.
         batch.persist().count()
         try:
             schools = stored_keys(self._warehouse, DIM_SCHOOL)
-            checked = check_fact(batch, FACT_ENROLLMENT, schools).for_reuse()
+            checked = check_fact(batch, FACT_ENROLLMENT, schools)
             names = {field.source_name: field.name for field in _LOADED_FIELDS}
             run_together(
                 self.spark,
@@ -79,12 +79,25 @@ class EnrollmentLoad(_ReturnsJob):
         return self.spark.read.schema(schema).parquet(path).drop("batch")
 
 
-class ProvinceTotals(_ReturnsJob):
+class _RegistryLookupJob(_ReturnsJob):
+    """A stream that looks schools up in a copy of the registry, which each start renews."""
+
+    def __init__(self, schools: DataFrame, folder: str) -> None:
+        super().__init__(schools.sparkSession, folder)
+        self._registry = self._schools = schools
+
+    def start(self, inbox: Inbox) -> StreamingQuery:
+        path = files.join(self.folder, "schools")
+        self._registry.write.parquet(path, mode="overwrite")
+        self._schools = self.spark.read.schema(self._registry.schema).parquet(path)
+        return super().start(inbox)
+
+
+class ProvinceTotals(_RegistryLookupJob):
     """Keep running totals of records and students per year, province and level."""
 
     def __init__(self, registry: DataFrame, folder: str) -> None:
-        super().__init__(registry.sparkSession, folder)
-        self._schools = materialize(registered_schools(registry, "provincia"))
+        super().__init__(registered_schools(registry, "provincia"), folder)
         self._keys = ["annoscolastico", "provincia", "ordinescuola"]
         self._table = RevisedTable(
             self.spark,
@@ -92,6 +105,7 @@ class ProvinceTotals(_ReturnsJob):
             "annoscolastico int, provincia string, ordinescuola string, "
             "records bigint, students bigint",
             self._keys,
+            added_up("records", "students"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,27 +116,27 @@ class ProvinceTotals(_ReturnsJob):
         )
         added = with_province(per_school, self._schools).groupBy(*self._keys)
         sums = [F.sum(name).alias(name) for name in ("records", "students")]
-        self._table.merge(batch_id, added.agg(*sums), added_up("records", "students"))
+        self._table.merge(batch_id, added.agg(*sums))
 
     def totals(self) -> DataFrame:
         """The totals after the latest batch."""
         return self._table.read()
 
 
-class DailyOrphanImpact(_ReturnsJob):
+class DailyOrphanImpact(_RegistryLookupJob):
     """Track per day of sending which share of students belongs to unregistered schools.
 
     A late record revises the stored row of its own day.
     """
 
     def __init__(self, registry: DataFrame, folder: str) -> None:
-        super().__init__(registry.sparkSession, folder)
-        self._schools = materialize(distinct_keys(registry, SCHOOL_CODE))
+        super().__init__(distinct_keys(registry, SCHOOL_CODE), folder)
         self._table = RevisedTable(
             self.spark,
             files.join(folder, "days"),
             "sent_day date, records bigint, total_students bigint, orphaned_students bigint",
             ["sent_day"],
+            added_up("records", "total_students", "orphaned_students"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -138,9 +152,7 @@ class DailyOrphanImpact(_ReturnsJob):
                 total(F.when(F.col("orphan"), F.col("students"))).alias("orphaned_students"),
             )
         )
-        self._table.merge(
-            batch_id, added, added_up("records", "total_students", "orphaned_students")
-        )
+        self._table.merge(batch_id, added)
 
     def days(self) -> DataFrame:
         """The days after the latest batch, each with its orphaned share and severity."""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from schoolmart import scratch
 from schoolmart.operators.joins import lookup_join
 from schoolmart.operators.sizing import measured, tasks_for
 from schoolmart.session import session_settings
@@ -65,18 +69,41 @@ class StreamJob:
         )
         records = reader.parquet(inbox.path)
         if self.deduplicate_by:
-            records = records.dropDuplicates([self.deduplicate_by])
+            thinned = without_nearby_copies(records, self.deduplicate_by)
+            records = thinned.dropDuplicates([self.deduplicate_by])
         pace = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
-        writer = records.writeStream.foreachBatch(self.process).trigger(**pace)
+        writer = records.writeStream.foreachBatch(self._process_in_scope).trigger(**pace)
         settings = dict(_STATE_SETTINGS)
         if inbox.state_partitions:
             settings[_SHUFFLE_PARTITIONS] = str(inbox.state_partitions)
         with session_settings(self.spark, settings):
             return writer.start(checkpointLocation=files.join(self.folder, "checkpoint"))
 
+    def _process_in_scope(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope(self.spark):
+            self.process(batch, batch_id)
+
+
+def without_nearby_copies(records: DataFrame, key: str) -> DataFrame:
+    """Drop, inside each input task, rows whose key was among the last few thousand.
+
+    Streaming deduplication has no step before its shuffle, so without this all copies of a record
+    that is delivered over and over would reach one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = None
+        for batch in batches:
+            keys = pc.unique(batch[key])
+            fresh = keys if recent is None else keys.filter(pc.invert(pc.is_in(keys, recent)))
+            yield batch.take(pc.index_in(fresh, batch[key]))
+            recent = keys
+
+    return records.mapInArrow(thin, records.schema)
+
 
 def lasting_partitions(stored: DataFrame) -> int:
-    """How many state partitions or buckets suit a table that will grow after they are fixed."""
+    """How many state partitions suit a table that will grow after they are fixed."""
     return max(4, tasks_for(stored))
 
 
@@ -94,8 +121,9 @@ def replay(job: StreamJob, folder: str, deliveries: int = 3) -> None:
     inbox = Inbox(files.join(job.folder, "inbox"), state_partitions=partitions)
     waiting = files.join(job.folder, "waiting")
     if not files.is_complete(spark, waiting):
-        writer = _with_delivery(rows, deliveries).write.partitionBy("delivery")
-        writer.options(**files.PLAIN_COMMIT).parquet(waiting, mode="overwrite")
+        with scratch.scope(spark):
+            writer = _with_delivery(rows, deliveries).write.partitionBy("delivery")
+            writer.options(**files.PLAIN_COMMIT).parquet(waiting, mode="overwrite")
     if files.exists(spark, inbox.path):
         job.start(inbox).awaitTermination()
     for number in files.partition_numbers(spark, waiting, "delivery"):

@@ -23,15 +23,18 @@ class RegistryUpsert(StreamJob):
     """Merge updates into a stored table with one row per school.
 
     A stored row remembers the update it came from, and the newest always wins. Late and repeated
-    updates therefore change nothing, and the stream needs no state besides the table.
+    updates therefore change nothing, and the stream needs no state besides the table. A batch
+    stores only its own winners; after ``deferred`` of them the table is rewritten.
     """
 
     extract = REGISTRY_UPDATES
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64) -> None:
+    def __init__(self, spark: SparkSession, folder: str, deferred: int = 16) -> None:
         super().__init__(spark, folder)
         path = files.join(folder, "registry")
-        self._table = RevisedTable(spark, path, self.extract.schema, [SCHOOL_CODE], buckets)
+        self._table = RevisedTable(
+            spark, path, self.extract.schema, [SCHOOL_CODE], _newest(), deferred
+        )
 
     def initialise(self, registry: DataFrame) -> None:
         """Store each school's first registry row, unless the table has been started already."""
@@ -39,10 +42,10 @@ class RegistryUpsert(StreamJob):
             return
         undated = {name: F.lit(None).cast(kind) for name, kind in self.extract.envelope.items()}
         schools = keep_first(registry, SCHOOL_CODE, LINE_NO).drop(LINE_NO).withColumns(undated)
-        self._table.merge(0, schools, _newest())
+        self._table.merge(0, schools)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch_id + 1, newest_per_school(batch), _newest())
+        self._table.merge(batch_id + 1, newest_per_school(batch))
 
     def current(self) -> DataFrame:
         """The registry after the latest batch. ``update_id`` is null for rows never updated."""

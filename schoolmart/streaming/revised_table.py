@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,96 +11,83 @@ from pyspark.sql import functions as F
 from schoolmart.operators.frames import empty_frame
 from schoolmart.sources import files
 
+_MARKER = "_revision"
+
 
 def added_up(*columns: str) -> Column:
-    """The ``combined`` of a merge that keeps running totals."""
+    """The ``combined`` of a table that keeps running totals."""
     return F.struct(*[F.sum(name).alias(name) for name in columns])
 
 
 class RevisedTable:
-    """Rows are hashed into a fixed number of buckets, and a merge rewrites only those it touches.
+    """A full copy of the rows, and the changes of up to ``deferred`` batches since.
 
-    Each merge goes to a new ``revision=N`` folder and builds only on lower revisions. Repeating it
-    after a failure therefore counts nothing twice, and readers never see half of it.
+    ``combined`` aggregates the rows of one key to a struct of all other columns. The folders are
+    fixed and overwritten in turn, so storage stays level however often the stream restarts. A
+    folder counts once it is marked with its revision, and a merge builds only on lower revisions.
+    Repeating one after a failure therefore counts nothing twice, and readers never see half of it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int = 1
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        combined: Column,
+        deferred: int = 0,
     ) -> None:
+        if files.partition_numbers(spark, path, "revision"):
+            raise ValueError(f"{path} has the bucketed layout of version 0.1; start a new folder.")
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = list(keys)
-        self._buckets = buckets
-        self._bucket_column = f"bucket_of_{buckets}"
-        self._written: dict[int, set[str]] = {}
+        self._combined = combined
+        self._deferred = deferred
 
     def is_empty(self) -> bool:
-        """Whether no merge has stored a row yet."""
-        return not self._newest_folders()
+        """Whether no merge has been stored yet."""
+        return not self._live_folders()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan(self._newest_folders().values())
-
-    def merge(self, revision: int, changes: DataFrame, combined: Column) -> None:
-        """Fold in ``changes``, which have one row per key.
-
-        ``combined`` aggregates a key's stored and changed row to a struct of all other columns.
-        """
-        bucket = F.pmod(F.xxhash64(*self._keys), self._buckets).cast("int")
-        base = self._newest_folders(before=revision)
-        self._discard_all_but(set(base.values()))
-        if self._buckets > 1 and base:
-            touched = changes.agg(F.collect_set(bucket)).first()[0]
-            base = {number: base[number] for number in touched if number in base}
-        merged = (
-            changes.unionByName(self._scan(base.values()))
-            .withColumn(self._bucket_column, bucket)
-            .repartitionById(self._buckets, self._bucket_column)
-            .groupBy(self._bucket_column, *self._keys)
-            .agg(combined.alias("values"))
-            .select(self._bucket_column, *self._keys, "values.*")
+        live = self._live_folders()
+        rows = self._scan(live)
+        return self._combine(rows) if len(live) > 1 else rows
+
+    def merge(self, revision: int, changes: DataFrame) -> None:
+        """Fold in ``changes``, which have one row per key."""
+        live = self._live_folders(before=revision)
+        if 0 < len(live) <= self._deferred:
+            name, rows = f"changes-{len(live)}", changes
+        else:
+            name = "full-b" if "full-a" in live else "full-a"
+            rows = self._combine(changes.unionByName(self._scan(live))) if live else changes
+        folder = files.join(self._path, name)
+        rows.write.parquet(folder, mode="overwrite")
+        files.create(self._spark, files.join(folder, f"{_MARKER}-{revision}"), b"")
+
+    def _live_folders(self, before: float = math.inf) -> list[str]:
+        """The names of the latest full copy and of the changes after it."""
+        marked = sorted(
+            (int(marker.rpartition("-")[2]), name)
+            for name in files.names_in(self._spark, self._path)
+            for marker in files.names_in(self._spark, files.join(self._path, name))
+            if marker.startswith(_MARKER)
         )
-        writer = merged.write.partitionBy(self._bucket_column).options(**files.PLAIN_COMMIT)
-        writer.parquet(self._folder(revision), mode="overwrite")
-        self._written[revision] = set(self._bucket_folders(revision).values())
-
-    def _folder(self, revision: int) -> str:
-        return files.join(self._path, f"revision={revision}")
-
-    def _bucket_folders(self, revision: int) -> dict[int, str]:
-        folders = {}
-        for name in files.names_in(self._spark, self._folder(revision)):
-            column, is_bucket, number = name.partition("=")
-            if is_bucket and column != self._bucket_column:
-                raise ValueError(f"{self._path} was not written with {self._buckets} buckets")
-            if is_bucket:
-                folders[int(number)] = files.join(self._folder(revision), name)
-        return folders
-
-    def _newest_folders(self, before: float = math.inf) -> dict[int, str]:
-        """Each bucket's folder in the latest complete revision that has one."""
-        newest: dict[int, str] = {}
-        for revision in reversed(files.partition_numbers(self._spark, self._path, "revision")):
-            if len(newest) == self._buckets:
-                break
-            if revision < before and files.is_complete(self._spark, self._folder(revision)):
-                newest = self._bucket_folders(revision) | newest
-        return newest
-
-    def _discard_all_but(self, needed: set[str]) -> None:
-        """Remove the folders that this object wrote and that no repeated merge can need."""
-        for revision, folders in list(self._written.items()):
-            if folders & needed:
-                self._written[revision], superseded = folders & needed, folders - needed
-            else:
-                del self._written[revision]
-                superseded = {self._folder(revision)}
-            for folder in superseded:
-                files.remove(self._spark, folder)
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
+        live: list[str] = []
+        for revision, name in marked:
+            if revision < before:
+                live = [name] if name.startswith("full") else [*live, name]
+        return live
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        merged = rows.groupBy(*self._keys).agg(self._combined.alias("values"))
+        return merged.select(*self._keys, "values.*").select(*rows.columns)
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        if not names:
             return empty_frame(self._spark, self._schema)
+        folders = [files.join(self._path, name) for name in names]
         return self._spark.read.schema(self._schema).parquet(*folders)
