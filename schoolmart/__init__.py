@@ -1,3 +1,3 @@
 """Spark jobs that clean school-system extracts, load a star schema and analyse it."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from schoolmart.functions.arithmetic import money_total, percent, positive, ratio, total
 from schoolmart.functions.geography import UNKNOWN_AREA, macro_area
 from schoolmart.functions.school_year import start_year
-from schoolmart.operators.frames import union_all
-from schoolmart.operators.joins import null_safe_join
+from schoolmart.operators.frames import union_all, without_nulls
+from schoolmart.operators.joins import lookup_join, null_safe_join
 from schoolmart.operators.ranking import top_per_group
 from schoolmart.scratch import materialize
 from schoolmart.sources.extracts import ACTIVE_FLAG
@@ -17,6 +17,8 @@ from schoolmart.warehouse.views import YEAR
 
 GEO_LEVELS = ("nation", "area", "region", "province")
 
+_AGE_BAND = r"\A(meno di |oltre |)([0-9]{1,2}) anni\z"
+
 
 def teachers_drill_down(teachers_view: DataFrame) -> DataFrame:
     """Each year's teachers for the nation and for every macro-area, region and province."""
@@ -108,3 +110,40 @@ def area_scorecard(
             "absorption_pct": percent("disbursed", positive("authorised")),
         }
     )
+
+
+def age_of(band: str) -> Column:
+    """The age in ``N anni``, or the nearest one in ``meno di N anni`` and ``oltre N anni``."""
+    qualifier, years = (F.regexp_extract(band, _AGE_BAND, part) for part in (1, 2))
+    shift = F.when(qualifier == "meno di ", -1).when(qualifier == "oltre ", 1).otherwise(0)
+    return years.try_cast("int") + shift
+
+
+def grade_delay(school_totals: DataFrame) -> DataFrame:
+    """Students below and above the usual age of their grade, per province, year and level.
+
+    Takes the school totals by year, level, grade and age band. A grade's usual age is the one with
+    the most students in the whole country, and the younger of two with as many.
+    """
+    place = ["provincia", YEAR, "ordine_scuola"]
+    grade = F.struct("ordine_scuola", "anno_corso").alias("grade")
+    banded = without_nulls(school_totals, "anno_corso").groupBy(*place, grade, "fascia_eta")
+    cells = banded.agg(F.sum("numero_alunni").alias("students"))
+    cells = without_nulls(materialize(cells).withColumn("age", age_of("fascia_eta")), "age")
+    usual = (
+        cells.groupBy("grade", "age")
+        .agg(F.sum("students").alias("students"))
+        .groupBy("grade")
+        .agg(F.max_by("age", F.struct("students", -F.col("age"))).alias("usual_age"))
+    )
+    age, usual_age, students = F.col("age"), F.col("usual_age"), F.col("students")
+    sums = (
+        lookup_join(cells, usual, "grade", "inner")
+        .groupBy(*place)
+        .agg(
+            F.sum(students).alias("students"),
+            total(F.when(age < usual_age, students)).alias("early_students"),
+            total(F.when(age > usual_age, students)).alias("late_students"),
+        )
+    )
+    return sums.withColumn("late_pct", percent("late_students", "students"))

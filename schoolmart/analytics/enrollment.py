@@ -17,7 +17,7 @@ from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.frames import without_nulls
 from schoolmart.operators.joins import lookup_join
 from schoolmart.operators.ranking import rank_categories, top
-from schoolmart.operators.sizing import measured
+from schoolmart.scratch import materialize
 from schoolmart.sources.extracts import LINE_NO, SCHOOL_CODE
 
 GRAIN = ("annoscolastico", SCHOOL_CODE, "ordinescuola", "annocorso", "fasciaeta")
@@ -130,7 +130,8 @@ def restatement_changes(enrollment: DataFrame, feed: DataFrame) -> DataFrame:
     """
     year = "annoscolastico"
     records = feed.select("record_id", year, SCHOOL_CODE, "alunni").distinct()
-    shared_years = measured(distinct_keys(feed, year).join(distinct_keys(enrollment, year), year))
+    years = distinct_keys(feed, year).join(distinct_keys(enrollment, year), year)
+    shared_years = materialize(years)
 
     def per_school(rows: DataFrame, name: str) -> DataFrame:
         in_shared_years = lookup_join(rows, shared_years, year, "left_semi")

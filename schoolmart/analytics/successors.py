@@ -12,6 +12,11 @@ closed school's students normally move to such a neighbour. The rules, strongest
     The nearest number in the territory, of any type.
 
 Between equally near schools, the one that gained more students in that year is preferred.
+
+A neighbour gives the province reliably, but is named as the successor only on evidence. The
+``confidence`` says which: ``high`` for the same code, if that school has students; ``medium`` if
+the neighbour gained at least half as many students as the vanished school had; and otherwise
+``province_only``, with no school.
 """
 
 from __future__ import annotations
@@ -25,8 +30,9 @@ from schoolmart.analytics.registry import registered_schools
 from schoolmart.functions.arithmetic import positive, ratio, total
 from schoolmart.functions.geography import strip_white_space
 from schoolmart.functions.school_year import start_year
-from schoolmart.operators.dedupe import keep_first
+from schoolmart.operators.dedupe import distinct_keys, keep_first
 from schoolmart.operators.frames import union_all, without_nulls
+from schoolmart.operators.joins import lookup_join
 from schoolmart.operators.nearest import neighbours
 from schoolmart.operators.reconcile import missing_keys
 from schoolmart.parallel import run_together
@@ -90,8 +96,8 @@ def _candidates(history: DataFrame, schools: DataFrame) -> DataFrame:
 def suggest_successors(enrollment: DataFrame, registry: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per unregistered school code, with its suggested successor and that one's province.
 
-    ``code_distance`` and ``successor_gain`` let a person judge the suggestion. All suggested values
-    are null where no rule finds a school.
+    ``confidence``, ``code_distance`` and ``successor_gain`` let a person judge the suggestion. All
+    suggested values are null where no rule finds a school.
     """
     located = without_nulls(registered_schools(registry, "provincia"), "provincia")
     history, schools = run_together(
@@ -118,7 +124,24 @@ def suggest_successors(enrollment: DataFrame, registry: DataFrame, feed: DataFra
     )
     preference = ["rule", "code_distance", F.desc("successor_gain"), "successor_code"]
     best = keep_first(options, SCHOOL_CODE, *preference).drop("rule")
-    return vanished.join(best, SCHOOL_CODE, "left")
+    return _with_confidence(vanished.join(best, SCHOOL_CODE, "left"), history)
+
+
+def _with_confidence(suggestions: DataFrame, history: DataFrame) -> DataFrame:
+    teaching = distinct_keys(history.where(F.col("students") > 0), SCHOOL_CODE)
+    marked = teaching.toDF("successor_code").withColumn("has_students", F.lit(True))
+    rule, gain = F.col("match_rule"), F.col("successor_gain")
+    confidence = (
+        F.when((rule == "same_code") & F.col("has_students"), "high")
+        .when((gain > 0) & (2 * gain >= F.col("last_students")), "medium")
+        .when(rule.isNotNull(), "province_only")
+    )
+    named = F.when(confidence != "province_only", F.col("successor_code"))
+    return (
+        lookup_join(materialize(suggestions), marked, "successor_code")
+        .withColumns({"successor_code": named, "confidence": confidence})
+        .drop("has_students")
+    )
 
 
 def ratio_with_successors(

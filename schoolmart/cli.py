@@ -19,15 +19,18 @@ from schoolmart.jobs import (
     ingest,
     integrity,
     layout,
+    office_cleaning,
+    office_delivery,
     parquet_extracts,
     preflight,
+    publication,
     registry_repair,
     staff_analysis,
     warehouse_load,
     warehouse_reset,
 )
 from schoolmart.jobs.reporting import log
-from schoolmart.operators.profiling import profile_columns, row_counts
+from schoolmart.operators.profiling import profile_columns, profile_numeric, profile_text
 from schoolmart.plans import named_queries
 from schoolmart.session import build_session
 from schoolmart.sources import csv_folder, csv_text, files, jdbc
@@ -41,20 +44,24 @@ from schoolmart.sources.extracts import (
 from schoolmart.streaming.enrollment import DailyOrphanImpact, EnrollmentLoad, ProvinceTotals
 from schoolmart.streaming.inbox import Inbox, StreamJob
 from schoolmart.streaming.registry import RegistryUpsert
-from schoolmart.warehouse import deliveries, views
+from schoolmart.warehouse import catalog, deliveries
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import TABLES
 
 PASSWORD_VARIABLE = "SCHOOLMART_DB_PASSWORD"
 
+_TABLES = {table.name: table for table in TABLES}
+
 Action = Callable[[SparkSession, Namespace], DataFrame | None]
 
 # Failures that a message explains better than a stack trace.
 _EXPECTED_ERRORS = (
     AnalysisException,
     FileNotFoundError,
+    catalog.CatalogError,
     end_to_end.StageError,
     jdbc.DatabaseError,
+    office_cleaning.TooManyColumns,
     registry_repair.RepairError,
 )
 
@@ -69,6 +76,7 @@ _ARGUMENTS = {
     "state": {"help": "folder of the stream's tables and checkpoint"},
     "file": {"help": "a headered CSV file, or a folder of them"},
     "url": {"help": "JDBC URL of the database"},
+    "database": {"help": "name of the database in Spark's catalog"},
     "statement": {"help": "Spark SQL over the warehouse's tables and views"},
     "name": {
         "help": "one of the queries that 'list' shows",
@@ -78,7 +86,7 @@ _ARGUMENTS = {
     "--single-line": {
         "dest": "multiline",
         "action": "store_false",
-        "help": "no field holds a line break, so large CSV files may be split",
+        "help": "no field holds a line break, so the pass that checks for one is skipped",
     },
     "--clustered": {"action": "store_true", "help": "give the files separate key ranges"},
     "--append": {"action": "store_true", "help": "add the rows instead of replacing their years"},
@@ -87,7 +95,8 @@ _ARGUMENTS = {
     "--connections": {"type": int, "default": 16, "help": "most connections to open at once"},
     "--every": {"help": "keep running with this pause, such as '5 minutes'; else stop when done"},
     "--files-per-batch": {"type": int, "default": 1_000, "help": "most files in one batch"},
-    "--buckets": {"type": int, "default": 64, "help": "buckets of the table, fixed for its life"},
+    "--tables": {"nargs": "+", "choices": _TABLES, "metavar": "table", "help": "only these"},
+    "--file-mb": {"type": int, "default": 128, "help": "size of the files to write"},
     "--save": {"help": "write the whole result as Parquet to this new folder"},
 }
 _PACE = ("--every", "--files-per-batch")
@@ -105,9 +114,20 @@ def _command(name: str, *arguments: str) -> Callable[[Action], Action]:
 
 @_command("profile", "file", "--single-line")
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show the inferred type, filled values and distinct values of each column of any CSV file."""
-    rows = scratch.materialize(csv_folder.read_unfamiliar(spark, args.file, args.multiline))
-    return profile_columns({args.file: rows}).drop("table_name")
+    """Show the type, gaps, distinct values and numeric summary of each column of a CSV file."""
+    rows = csv_folder.read_unfamiliar(spark, args.file, args.multiline)
+    profile = profile_columns({args.file: rows})
+    if any(data_type != "string" for _, data_type in rows.dtypes):
+        numbers = profile_numeric({args.file: rows}).drop("n")
+        profile = profile.join(numbers, ["table_name", "column_name"], "left")
+    return profile.drop("table_name")
+
+
+@_command("profile-delivery", "delivery")
+def _profile_delivery(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Infer the column types of CSV files of varying layout, and summarise their numbers."""
+    fields = csv_text.delivered_fields(csv_text.read_delivery(spark, args.delivery))
+    return profile_text(fields.withColumnRenamed("dataset", "table_name"))
 
 
 @_command("import-csv", "raw", "extracts", "--single-line")
@@ -137,9 +157,8 @@ def _reset(spark: SparkSession, args: Namespace) -> None:
 @_command("load", "cleaned", "warehouse", "--single-line", "--clustered")
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the three cleaned CSV files. Safe to run again."""
-    return warehouse_load.run(
-        Warehouse(spark, args.warehouse, args.clustered), args.cleaned, args.multiline
-    )
+    warehouse = Warehouse(spark, args.warehouse, args.clustered)
+    return warehouse_load.run(warehouse, args.cleaned, args.multiline).summary
 
 
 @_command("run-all", "raw", "cleaned", "warehouse", "--single-line")
@@ -148,12 +167,27 @@ def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     return end_to_end.run(Warehouse(spark, args.warehouse), args.raw, args.cleaned, args.multiline)
 
 
-@_command("load-parquet", "extracts", "warehouse", "--clustered")
+@_command("load-parquet", "extracts", "warehouse", "--clustered", "--tables")
 def _load_parquet(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load all eight tables from Parquet extracts."""
+    """Load the tables from Parquet extracts; the EU facts only if their extracts are there."""
     warehouse = Warehouse(spark, args.warehouse, args.clustered)
-    parquet_extracts.load(warehouse, args.extracts)
-    return row_counts({table.name: warehouse.read(table) for table in TABLES})
+    tables = [_TABLES[name] for name in args.tables or ()]
+    return warehouse_load.load_summary(
+        warehouse, parquet_extracts.load(warehouse, args.extracts, tables)
+    )
+
+
+@_command("load-delivery", "delivery", "warehouse")
+def _load_delivery(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add CSV files of varying layout to a warehouse in use. Safe to run again."""
+    delivery = csv_text.read_delivery(spark, args.delivery)
+    return office_delivery.run(Warehouse(spark, args.warehouse), delivery)
+
+
+@_command("clean-delivery", "delivery", "output")
+def _clean_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Merge CSV files of varying layout into one export per dataset, and a quarantine."""
+    office_cleaning.run(csv_text.read_delivery(spark, args.delivery), args.output)
 
 
 @_command("load-eu", "extracts", "warehouse")
@@ -205,22 +239,38 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return integrity.audit(Warehouse(spark, args.warehouse))
 
 
-@_command("recluster", "warehouse")
+@_command("recluster", "warehouse", "--tables", "--file-mb")
 def _recluster(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rewrite fragmented tables into sorted files with separate key ranges."""
+    """Compact fragmented tables into sorted files with separate key ranges."""
     warehouse = Warehouse(spark, args.warehouse)
-    for table in layout.SORTED_TABLES:
-        layout.recluster(warehouse, table)
+    for table in map(_TABLES.get, args.tables) if args.tables else layout.SORTED_TABLES:
+        layout.compact(warehouse, table, args.file_mb * 2**20)
     return layout.inspect(warehouse)
 
 
+@_command("publish", "warehouse", "database")
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Register the tables and views in Spark's catalog, where later loads keep them current."""
+    catalog.publish(Warehouse(spark, args.warehouse), args.database)
+    return publication.contents(spark, args.database)
+
+
+def _database(args: Namespace) -> jdbc.Database:
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return jdbc.Database(args.url, {k: v for k, v in login.items() if v}, args.connections)
+
+
 @_command("export-db", "warehouse", "url", "--all", "--user", "--connections")
 def _export_db(spark: SparkSession, args: Namespace) -> DataFrame:
     """Deliver schools and enrollment to a relational database."""
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = jdbc.Database(args.url, {k: v for k, v in login.items() if v}, args.connections)
     names = database_export.EVERYTHING if args.all else database_export.SCHOOLS_AND_ENROLLMENT
-    return database_export.run(Warehouse(spark, args.warehouse), database, names)
+    return database_export.run(Warehouse(spark, args.warehouse), _database(args), names)
+
+
+@_command("deploy-db", "warehouse", "url", "--user", "--connections")
+def _deploy_db(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Create and fill all eight tables in a relational database, with their keys and indexes."""
+    return database_export.deploy(Warehouse(spark, args.warehouse), _database(args))
 
 
 def _follow(job: StreamJob, args: Namespace) -> None:
@@ -249,10 +299,10 @@ def _stream_orphans(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.days().orderBy("sent_day", ascending=False)
 
 
-@_command("stream-registry", "inbox", "state", "extracts", "--buckets", *_PACE)
+@_command("stream-registry", "inbox", "state", "extracts", *_PACE)
 def _stream_registry(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a current registry from arriving updates."""
-    job = RegistryUpsert(spark, args.state, args.buckets)
+    job = RegistryUpsert(spark, args.state)
     job.initialise(REGISTRY.read(spark, args.extracts))
     _follow(job, args)
     return job.current()
@@ -261,7 +311,7 @@ def _stream_registry(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("sql", "warehouse", "statement", "--save")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Query the warehouse's tables and views by name."""
-    views.publish(Warehouse(spark, args.warehouse))
+    catalog.publish_to_session(Warehouse(spark, args.warehouse))
     return spark.sql(args.statement)
 
 

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import SparkSession
-
 from schoolmart.sources import files
 from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, STAFF, Extract
 
@@ -25,10 +21,3 @@ def raw_path(folder: str, extract: Extract) -> str:
 def cleaned_path(folder: str, extract: Extract) -> str:
     """Where the cleaned export of an extract goes."""
     return files.join(folder, CLEANED_FILES[extract])
-
-
-def require(spark: SparkSession, paths: Iterable[str]) -> None:
-    """Fail, naming all of them, if any input is missing."""
-    missing = [path for path in paths if not files.exists(spark, path)]
-    if missing:
-        raise FileNotFoundError(f"Missing input: {', '.join(missing)}")

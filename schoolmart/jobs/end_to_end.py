@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schoolmart import scratch
 from schoolmart.analytics.workforce import MEN, WOMEN
 from schoolmart.functions.arithmetic import positive, ratio, total
 from schoolmart.jobs import registry_repair, staff_analysis, warehouse_load, warehouse_reset
@@ -12,7 +13,7 @@ from schoolmart.jobs.csv_layout import raw_path
 from schoolmart.jobs.reporting import log
 from schoolmart.operators.frames import union_all, without_nulls
 from schoolmart.sources.csv_binding import convert_numbers
-from schoolmart.sources.csv_folder import scan_records
+from schoolmart.sources.csv_folder import scan_extract
 from schoolmart.sources.extracts import ACTIVE_FLAG, ENROLLMENT, INACTIVE, STAFF, Extract
 from schoolmart.warehouse import views
 from schoolmart.warehouse.store import Warehouse
@@ -50,10 +51,11 @@ def run(
             raise StageError(stage) from error
 
     def raw(extract: Extract) -> DataFrame:
-        records = scan_records(spark, raw_path(raw_folder, extract), extract, multiline)
+        path = raw_path(raw_folder, extract)
+        records = scan_extract(spark, path, extract, multiline, numbered=False)
         return convert_numbers(records, extract)
 
-    return reconcile(warehouse, raw(STAFF), raw(ENROLLMENT))
+    return scratch.computed(spark, lambda: reconcile(warehouse, raw(STAFF), raw(ENROLLMENT)))
 
 
 def reconcile(warehouse: Warehouse, staff: DataFrame, enrollment: DataFrame) -> DataFrame:

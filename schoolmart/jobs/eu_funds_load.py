@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from schoolmart.operators.frames import empty_frame, union_all, union_labelled
 from schoolmart.operators.validation import REASON
 from schoolmart.sources.extracts import EU_COST_LINES, EU_PROJECTS
 from schoolmart.warehouse.facts import UNKNOWN_FUND
-from schoolmart.warehouse.loads import load_tables
+from schoolmart.warehouse.loads import Loaded, load_tables
 from schoolmart.warehouse.store import Warehouse
-from schoolmart.warehouse.tables import COST_FACTS, FACT_EU_PROJECTS
+from schoolmart.warehouse.tables import EU_FACTS, Table
 
 
 def run(warehouse: Warehouse, projects: DataFrame, cost_lines: DataFrame) -> DataFrame:
@@ -21,23 +23,22 @@ def run(warehouse: Warehouse, projects: DataFrame, cost_lines: DataFrame) -> Dat
     Projects replace their years and cost lines their tables, so a rerun doubles nothing.
     """
     inputs = {EU_PROJECTS: projects, EU_COST_LINES: cost_lines}
-    load_tables(warehouse, inputs.get, [FACT_EU_PROJECTS, *COST_FACTS.values()])
-    return account(warehouse)
+    loaded = load_tables(warehouse, inputs.get, EU_FACTS)
+    return account(warehouse, loaded)
 
 
-def account(warehouse: Warehouse) -> DataFrame:
-    """Where every source row and authorised euro went: into a table, or into its rejects.
+def account(warehouse: Warehouse, loaded: Mapping[Table, Loaded]) -> DataFrame:
+    """Where every source row and authorised euro of a load went: into a table, or into its rejects.
 
     Cost lines of no known fund are listed as ``unrouted``.
     """
-    projects = warehouse.rejects(EU_PROJECTS.name)
-    lines = warehouse.rejects(EU_COST_LINES.name)
-    balances = {FACT_EU_PROJECTS.name: _balance(warehouse.read(FACT_EU_PROJECTS), projects)}
-    for fund, fact in COST_FACTS.items():
-        of_fund = lines.where(F.col("tipo_fondo") == fund)
-        balances[fact.name] = _balance(warehouse.read(fact), of_fund)
+    unrouted = F.col(REASON) == UNKNOWN_FUND
+    balances = {
+        fact.name: _balance(warehouse.read(fact), loaded[fact].rejected.where(~unrouted))
+        for fact in EU_FACTS
+    }
     nothing = empty_frame(warehouse.spark, EU_COST_LINES.schema)
-    balances["unrouted"] = _balance(nothing, lines.where(F.col(REASON) == UNKNOWN_FUND))
+    balances["unrouted"] = _balance(nothing, loaded[EU_FACTS[-1]].rejected.where(unrouted))
     return union_labelled("table_name", balances)
 
 

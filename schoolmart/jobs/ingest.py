@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from schoolmart import scratch
 from schoolmart.operators.numbering import number_sorted
 from schoolmart.operators.profiling import row_counts
 from schoolmart.operators.validation import REASON, Checked
@@ -30,6 +31,14 @@ class Ingested:
     rejected: DataFrame
 
 
+def checked_records(delivery: DataFrame, dataset: str) -> DataFrame:
+    """The typed records of one dataset. A faulty one has a reason and its ``record`` text."""
+    extract, table = _TARGETS[dataset]
+    parsed = parse_delivery(delivery.where(F.col("dataset") == dataset), extract)
+    labelled = Checked.of(parsed).require(table.required).labelled()
+    return labelled.withColumn("record", F.when(F.isnotnull(REASON), F.col("record")))
+
+
 def run(delivery: DataFrame, dataset: str, output_folder: str) -> Ingested:
     """Parse the files of one dataset into ``<output_folder>/<dataset>``, replacing an earlier run.
 
@@ -37,17 +46,14 @@ def run(delivery: DataFrame, dataset: str, output_folder: str) -> Ingested:
     Registry columns take their warehouse names. Lengths are left to the warehouse load.
     """
     extract, table = _TARGETS[dataset]
-    parsed = parse_delivery(delivery.where(F.col("dataset") == dataset), extract)
-    faulty = F.col(REASON).isNotNull()
     values = table.renamed if table is DIM_SCHOOL else extract.columns
-    checked = Checked.of(parsed).require(table.required)
-    records = checked.labelled().select(
+    records = checked_records(delivery, dataset).select(
         "file_id",
         "record_no",
         *map(F.expr, values),
         REASON,
-        F.when(faulty, F.col("record")).alias("record"),
-        F.when(faulty, "rejected").otherwise("accepted").alias("outcome"),
+        "record",
+        F.when(F.isnotnull(REASON), "rejected").otherwise("accepted").alias("outcome"),
     )
     path = files.join(output_folder, dataset)
     writer = records.write.partitionBy("outcome").options(**files.PLAIN_COMMIT)
@@ -64,8 +70,9 @@ def write_extract(ingested: Ingested, dataset: str, extract_folder: str) -> None
     extract, table = _TARGETS[dataset]
     source_names = {field.name: field.source_name for field in table.fields}
     records = ingested.accepted.withColumnsRenamed(source_names)
-    numbered = number_sorted(records, ["file_id", "record_no"], LINE_NO)
-    numbered.write.parquet(extract.path(extract_folder), mode="overwrite")
+    with scratch.scope(records.sparkSession):
+        numbered = number_sorted(records, ["file_id", "record_no"], LINE_NO)
+        numbered.write.parquet(extract.path(extract_folder), mode="overwrite")
 
 
 def run_all(delivery: DataFrame, output_folder: str) -> DataFrame:

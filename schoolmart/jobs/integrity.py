@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from schoolmart import scratch
 from schoolmart.operators.frames import union_labelled
 from schoolmart.operators.validation import Checked
 from schoolmart.warehouse.store import Warehouse
@@ -17,9 +18,12 @@ def audit(warehouse: Warehouse) -> DataFrame:
     The loads leave all of these at 0. Anything else means that files were added, lost or changed
     behind their back, or that two jobs wrote at once.
     """
-    return union_labelled(
-        "table_name", {table.name: _audit_table(warehouse, table) for table in TABLES}
-    )
+
+    def findings() -> DataFrame:
+        audits = {table.name: _audit_table(warehouse, table) for table in TABLES}
+        return union_labelled("table_name", audits)
+
+    return scratch.computed(warehouse.spark, findings)
 
 
 def _surplus(column: str) -> Column:

@@ -2,41 +2,96 @@
 
 from __future__ import annotations
 
+import math
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolmart.operators.frames import empty_frame, union_labelled
+from schoolmart.operators.sizing import estimated_bytes
 from schoolmart.warehouse.store import Warehouse
-from schoolmart.warehouse.tables import TABLES, Table
+from schoolmart.warehouse.tables import FACT_ENROLLMENT, TABLES, Table
 
 SORTED_TABLES = tuple(table for table in TABLES if table.sort_by)
+FILE_BYTES = 128 * 2**20
+
+
+class CompactionStopped(RuntimeError):
+    """A drill has stopped a compaction on purpose."""
+
+
+class _StoppingWarehouse(Warehouse):
+    """Stops when the old files of a table are gone and only some of the new ones are there."""
+
+    def _replace_files(self, table: Table, rows: DataFrame) -> None:
+        writer = self._writer(table, rows.where(F.spark_partition_id() == 0))
+        uncommitted = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        uncommitted.parquet(self.path(table), mode="overwrite")
+        raise CompactionStopped(table.name)
+
 
+def compact(warehouse: Warehouse, table: Table, file_bytes: int = FILE_BYTES) -> None:
+    """Rewrite a table in place into sorted files of about ``file_bytes`` with separate key ranges.
 
-def recluster(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table that appends have fragmented into files that cover separate key ranges."""
-    clustered = Warehouse(warehouse.spark, warehouse.location, clustered=True)
-    clustered.recover(table)
-    clustered.rewrite(table, clustered.read(table))
+    Wherever this stops, readers and later loads find exactly the rows that the table had.
+    """
+    _compact(Warehouse, warehouse, table, file_bytes)
+
+
+def interrupt_compaction(warehouse: Warehouse, table: Table) -> None:
+    """A recovery drill: leave a table as a compaction does that dies at the worst moment."""
+    with suppress(CompactionStopped):
+        _compact(_StoppingWarehouse, warehouse, table, FILE_BYTES)
+
+
+def _compact(kind: type[Warehouse], warehouse: Warehouse, table: Table, file_bytes: int) -> None:
+    warehouse.recover(table)
+    rows = warehouse.read(table)
+    ranges = max(1, math.ceil(estimated_bytes(rows) / file_bytes))
+    kind(warehouse.spark, warehouse.location, clustered=True, ranges=ranges).rewrite(table, rows)
 
 
 def inspect(warehouse: Warehouse) -> DataFrame:
     """Per table and folder: its rows, and how many sort before their predecessor in the file."""
-    steps = union_labelled("table_name", {t.name: _steps(warehouse, t) for t in SORTED_TABLES})
-    return steps.groupBy("table_name", "folder_year").agg(
-        F.count("*").alias("row_count"), F.count_if("backwards").alias("out_of_order")
+    steps = {t.name: _steps(warehouse, t).select("folder_year", "backwards") for t in SORTED_TABLES}
+    return (
+        union_labelled("table_name", steps)
+        .groupBy("table_name", "folder_year")
+        .agg(F.count("*").alias("row_count"), F.count_if("backwards").alias("out_of_order"))
+    )
+
+
+def inspect_enrollment(warehouse: Warehouse) -> DataFrame:
+    """Per year of the enrollment fact: rows, ids, students, rows out of order and files."""
+    row_id = FACT_ENROLLMENT.id_column
+    return (
+        _steps(warehouse, FACT_ENROLLMENT)
+        .groupBy(FACT_ENROLLMENT.year_column)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(row_id).alias("distinct_ids"),
+            F.min(row_id).alias("min_id"),
+            F.max(row_id).alias("max_id"),
+            F.sum("numero_alunni").alias("students"),
+            F.count_if("backwards").alias("out_of_order"),
+            F.count_if(F.isnull("backwards")).alias("file_count"),
+        )
     )
 
 
 def _steps(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The stored rows with ``backwards``, which is null for the first row of each file."""
     if not warehouse.exists(table):
-        return empty_frame(warehouse.spark, "folder_year int, backwards boolean")
+        return empty_frame(warehouse.spark, f"{table.schema}, folder_year int, backwards boolean")
     nulls_last = [part for name in table.sort_by for part in (F.isnull(name), F.col(name))]
     year = F.col(table.year_column) if table.year_column else F.lit(None).cast("int")
     rows = warehouse.read(table).select(
+        "*",
         year.alias("folder_year"),
         F.xxhash64("_metadata.file_path").alias("file"),
         "_metadata.row_index",
         F.struct(*nulls_last).alias("key"),
     )
     before = F.lag("key").over(Window.partitionBy("file").orderBy("row_index"))
-    return rows.select("folder_year", (F.col("key") < before).alias("backwards"))
+    return rows.withColumn("backwards", F.col("key") < before)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from schoolmart import scratch
 from schoolmart.analytics.workforce import row_metrics
 from schoolmart.jobs import staff_analysis
-from schoolmart.jobs.csv_layout import cleaned_path, raw_path, require
+from schoolmart.jobs.csv_layout import cleaned_path, raw_path
 from schoolmart.operators.sizing import use_all_cores
 from schoolmart.parallel import for_each, run_together
-from schoolmart.sources.csv_binding import convert_numbers
+from schoolmart.sources import files
+from schoolmart.sources.csv_binding import typed_for_load
 from schoolmart.sources.csv_folder import scan_extract, write_csv
 from schoolmart.sources.extracts import (
     ENROLLMENT,
@@ -25,31 +26,50 @@ from schoolmart.sources.extracts import (
     Extract,
 )
 from schoolmart.warehouse.dimensions import repair_registry
-from schoolmart.warehouse.loads import load_tables
+from schoolmart.warehouse.loads import Loaded, extracts_for, load_tables
 from schoolmart.warehouse.store import Warehouse
-from schoolmart.warehouse.tables import DIMENSIONS, TABLES, Table
+from schoolmart.warehouse.tables import DIMENSIONS, EU_FACTS, TABLES, Table
 
 
 def import_raw(spark: SparkSession, csv_folder: str, folder: str, multiline: bool = True) -> None:
     """Convert the three raw CSV files to Parquet extracts, on which the named queries can run.
 
-    Every record is kept. One with unreadable values has nulls there and a ``reject_reason``.
+    Every record is kept. One with unreadable values has nulls there, its text and a
+    ``reject_reason``, for which a load will set it aside.
     """
     paths = {extract: raw_path(csv_folder, extract) for extract in (STAFF, ENROLLMENT, REGISTRY)}
-    require(spark, paths.values())
+    files.require(spark, paths.values())
     for extract, path in paths.items():
-        rows = convert_numbers(scan_extract(spark, path, extract, multiline), extract)
-        rows.write.parquet(extract.path(folder), mode="overwrite")
+        with scratch.scope(spark):
+            layout = FLAGGED_REGISTRY if extract is REGISTRY else extract
+            rows = typed_for_load(scan_extract(spark, path, layout, multiline), layout)
+            rows.write.parquet(extract.path(folder), mode="overwrite")
 
 
-def load(warehouse: Warehouse, folder: str, tables: Collection[Table] = TABLES) -> None:
-    """Load the chosen tables, repairing the registry on the way.
+def available_tables(spark: SparkSession, folder: str) -> list[Table]:
+    """All tables, less the EU facts whose extract is not in the folder."""
+    return [
+        table
+        for table in TABLES
+        if table not in EU_FACTS
+        or all(files.exists(spark, extract.path(folder)) for extract in extracts_for([table]))
+    ]
 
-    Facts are checked against the dimensions that are among the chosen tables.
+
+def load(
+    warehouse: Warehouse, folder: str, tables: Collection[Table] | None = None
+) -> dict[Table, Loaded]:
+    """Load the chosen or else the :func:`available_tables`, repairing the registry on the way.
+
+    Nothing is written if an input is missing. Facts are checked against the dimensions that are
+    chosen or stored already.
     """
-    dimensions = [dimension for dimension in DIMENSIONS if dimension in tables]
-    load_tables(
-        warehouse, lambda extract: extract.read(warehouse.spark, folder), tables, against=dimensions
+    spark = warehouse.spark
+    tables = tables or available_tables(spark, folder)
+    files.require(spark, [extract.path(folder) for extract in extracts_for(tables)])
+    dimensions = [dim for dim in DIMENSIONS if dim in tables or warehouse.exists(dim)]
+    return load_tables(
+        warehouse, lambda extract: extract.read_marked(spark, folder), tables, against=dimensions
     )
 
 

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from schoolmart import scratch
 from schoolmart.functions.arithmetic import total
-from schoolmart.jobs.reporting import log
+from schoolmart.jobs.reporting import report
 from schoolmart.operators.frames import union_all, union_labelled
+from schoolmart.operators.profiling import row_counts
 from schoolmart.operators.validation import REASON, Checked
 from schoolmart.parallel import for_each
-from schoolmart.scratch import materialize
 from schoolmart.sources import files
 from schoolmart.sources.extracts import EU_COST_LINES, LINE_NO, REGISTRY, Extract
 from schoolmart.warehouse.dimensions import school_candidates
@@ -38,6 +39,14 @@ class KeyCheck:
     violating: DataFrame
 
 
+@dataclass(frozen=True)
+class Rejects:
+    """The source, line and reason of each skipped row, and the ``counts`` of each source."""
+
+    rows: DataFrame
+    counts: DataFrame
+
+
 def split_by_foreign_keys(rows: DataFrame, fact: Fact, known: KnownKeys) -> KeyCheck:
     """Test each of a fact's foreign keys on its raw rows. A null key passes."""
     checked = check_keys(Checked.of(rows), fact, known)
@@ -46,7 +55,6 @@ def split_by_foreign_keys(rows: DataFrame, fact: Fact, known: KnownKeys) -> KeyC
 
 def check_foreign_keys(spark: SparkSession, extract_folder: str, output_folder: str) -> DataFrame:
     """Store each fact's violating rows under ``output_folder`` and count them per foreign key."""
-    known = _future_keys(spark, extract_folder, *DIMENSIONS)
     sources = {fact: extract.read(spark, extract_folder) for fact, extract in FACT_SOURCES.items()}
     for fund, fact in COST_FACTS.items():
         sources[fact] = EU_COST_LINES.read(spark, extract_folder).where(F.col("tipo_fondo") == fund)
@@ -62,37 +70,52 @@ def check_foreign_keys(spark: SparkSession, extract_folder: str, output_folder:
         }
         return union_labelled("dim_table", counts)
 
-    results = for_each(spark, sources, check)
+    with scratch.scope(spark):
+        known = _future_keys(spark, extract_folder, *DIMENSIONS)
+        results = for_each(spark, sources, check)
     return union_labelled("fact_table", {fact.name: counts for fact, counts in results.items()})
 
 
-def find_rejects(spark: SparkSession, extract_folder: str, output_folder: str) -> DataFrame:
+def find_rejects(spark: SparkSession, extract_folder: str, output_folder: str) -> Rejects:
     """Store, per source, the numbered rows that the loads would skip, with their values and reason.
 
-    Reports accepted and rejected counts, and returns the source, line and reason of each such row.
+    The numbers of accepted and rejected rows of each source are stored beside them, as ``counts``.
     """
-    known = _future_keys(spark, extract_folder, DIM_SCHOOL)
     facts = {extract: fact for fact, extract in FACT_SOURCES.items()}
+    sources = {e: e.read_marked(spark, extract_folder) for e in [*facts, REGISTRY]}
 
     def check(extract: Extract) -> DataFrame:
-        rows = extract.read(spark, extract_folder)
         if extract in facts:
-            checked = check_fact(rows, facts[extract], known)
+            checked = check_fact(sources[extract], facts[extract], known)
         else:
-            checked = school_candidates(rows)
+            checked = school_candidates(sources[extract])
         rejects = _store(checked.rejected(), files.join(output_folder, extract.name))
-        rejected = rejects.count()
-        log.info("%s: %d accepted, %d rejected", extract.name, rows.count() - rejected, rejected)
         return rejects.select(F.lit(extract.name).alias("source_table"), LINE_NO, REASON)
 
-    return union_all(for_each(spark, [*facts, REGISTRY], check).values())
+    with scratch.scope(spark):
+        known = _future_keys(spark, extract_folder, DIM_SCHOOL)
+        rows = union_all(for_each(spark, sources, check).values())
+    sizes = row_counts({extract.name: source for extract, source in sources.items()})
+    counts = (
+        union_all([sizes.toDF("source_table", "row_count"), rows])
+        .groupBy("source_table")
+        .agg(
+            (F.sum("row_count") - F.count(REASON)).alias("accepted"),
+            F.count(REASON).alias("rejected"),
+        )
+    )
+    counts = _store(counts, files.join(output_folder, "counts"))
+    report(rejects=counts)
+    return Rejects(rows, counts)
 
 
 def _future_keys(spark: SparkSession, extract_folder: str, *dimensions: Dimension) -> KnownKeys:
     """The keys that the dimensions would hold after a load, computed once for all facts."""
     star = VirtualStar(spark, extract_folder)
     members = {DIM_TIME: star.years, DIM_PROVINCE: star.provinces, DIM_SCHOOL: star.schools}
-    return for_each(spark, dimensions, lambda dim: materialize(members[dim]().select(dim.key)))
+    return for_each(
+        spark, dimensions, lambda dim: scratch.materialize(members[dim]().select(dim.key))
+    )
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:

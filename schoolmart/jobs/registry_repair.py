@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from schoolmart import scratch
 from schoolmart.analytics.registry import code_coverage, students_at_risk
 from schoolmart.functions.parsing import to_integer
-from schoolmart.jobs.csv_layout import cleaned_path, raw_path, require
+from schoolmart.jobs.csv_layout import cleaned_path, raw_path
 from schoolmart.jobs.reporting import Report, report
 from schoolmart.operators.frames import without_nulls
 from schoolmart.operators.ranking import top
 from schoolmart.operators.reconcile import orphan_rows
-from schoolmart.operators.validation import REASON
-from schoolmart.parallel import run_together
+from schoolmart.parallel import for_each, run_together
 from schoolmart.sources import files
-from schoolmart.sources.csv_folder import read_csv, scan_extract, write_csv
-from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, REGISTRY, SCHOOL_CODE
+from schoolmart.sources.csv_folder import for_export, read_csv, scan_extract, write_csv
+from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, REGISTRY, SCHOOL_CODE, Extract
 from schoolmart.warehouse.dimensions import repair_registry
 
 
@@ -32,22 +31,27 @@ def run(
 ) -> Report:
     """Repair ``school_registry.csv`` against ``enrollment.csv`` and replace the exports of both.
 
-    Reports the coverage of school codes before and after, the students that were at risk, and the
-    ten largest of the missing schools.
+    The exports keep every input column and the text of overlong records. Reports the coverage of
+    school codes before and after, the students that were at risk, and the ten largest of the
+    missing schools.
     """
     paths = {extract: raw_path(input_folder, extract) for extract in (ENROLLMENT, REGISTRY)}
-    require(spark, paths.values())
-    enrollment = scan_extract(spark, paths[ENROLLMENT], ENROLLMENT, multiline).drop(REASON)
-    registry = scan_extract(spark, paths[REGISTRY], REGISTRY, multiline).drop(REASON)
-    per_school = enrollment.groupBy(SCHOOL_CODE).agg(F.sum(to_integer("alunni")).alias("alunni"))
-    with scratch.temporary_folder(spark, "repair") as parsed:
-        schools, registry, _ = run_together(
+    files.require(spark, paths.values())
+
+    def parse(extract: Extract) -> DataFrame:
+        records = scan_extract(spark, paths[extract], extract, multiline, other_columns=True)
+        return for_export(scratch.materialize(records))
+
+    with scratch.scope(spark):
+        enrollment, registry = for_each(spark, paths, parse).values()
+        students = F.sum(to_integer("alunni")).alias("alunni")
+        schools = scratch.materialize(enrollment.groupBy(SCHOOL_CODE).agg(students))
+        repaired = repair_registry(registry, schools)
+        run_together(
             spark,
-            partial(scratch.materialize, per_school, files.join(parsed, "schools")),
-            partial(scratch.materialize, registry, files.join(parsed, "registry")),
             partial(write_csv, enrollment, cleaned_path(output_folder, ENROLLMENT)),
+            partial(write_csv, repaired, cleaned_path(output_folder, FLAGGED_REGISTRY)),
         )
-        write_csv(repair_registry(registry, schools), cleaned_path(output_folder, FLAGGED_REGISTRY))
         exported = read_repaired(spark, output_folder)
         missing = orphan_rows(without_nulls(schools, SCHOOL_CODE), registry, SCHOOL_CODE)
         findings = report(

@@ -11,15 +11,14 @@ from schoolmart import scratch
 from schoolmart.analytics import workforce
 from schoolmart.analytics.workforce import MEN, WOMEN
 from schoolmart.functions.parsing import to_integer
-from schoolmart.jobs.csv_layout import cleaned_path, raw_path, require
+from schoolmart.jobs.csv_layout import cleaned_path, raw_path
 from schoolmart.jobs.reporting import Report, report
 from schoolmart.operators.frames import union_labelled
 from schoolmart.operators.profiling import profile_columns
-from schoolmart.operators.validation import REASON
 from schoolmart.parallel import for_each, run_together
 from schoolmart.sources import files
 from schoolmart.sources.csv_binding import convert_numbers
-from schoolmart.sources.csv_folder import read_csv, scan_extract, write_csv
+from schoolmart.sources.csv_folder import for_export, read_csv, scan_extract, write_csv
 from schoolmart.sources.extracts import STAFF
 
 # The summary files, each with the column it groups by.
@@ -41,16 +40,17 @@ def run(
 ) -> Report:
     """Profile ``staff.csv`` and write the four exports, replacing earlier ones."""
     path = raw_path(input_folder, STAFF)
-    require(spark, [path])
-    with scratch.temporary_folder(spark, "staff") as parsed:
-        records = scratch.materialize(scan_extract(spark, path, STAFF, multiline), parsed)
+    files.require(spark, [path])
+    with scratch.scope(spark):
+        scanned = scan_extract(spark, path, STAFF, multiline, other_columns=True)
+        records = scratch.materialize(scanned)
         staff = convert_numbers(records, STAFF).select(*STAFF.columns)
         # The fields go out as they came in, so the load can still tell a bad number from a gap.
         metrics = workforce.row_metrics(to_integer(MEN), to_integer(WOMEN))
         profile, _, _ = run_together(
             spark,
             partial(report, staff_profile=profile_columns({STAFF.name: staff})),
-            partial(write_cleaned, records.drop(REASON).withColumns(metrics), output_folder),
+            lambda: write_cleaned(for_export(records).withColumns(metrics), output_folder),
             partial(write_summaries, staff, output_folder),
         )
     return profile

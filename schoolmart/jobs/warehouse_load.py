@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart import scratch
 from schoolmart.functions.arithmetic import total
-from schoolmart.jobs.csv_layout import CLEANED_FILES, cleaned_path, require
-from schoolmart.jobs.reporting import report
+from schoolmart.jobs.csv_layout import CLEANED_FILES, cleaned_path
+from schoolmart.jobs.reporting import Report, report
 from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.frames import union_labelled
 from schoolmart.operators.joins import without_keys
-from schoolmart.operators.validation import REASON
 from schoolmart.parallel import for_each, run_together
 from schoolmart.sources import files
-from schoolmart.sources.csv_binding import convert_numbers
+from schoolmart.sources.csv_binding import typed_for_load
 from schoolmart.sources.csv_folder import scan_extract
-from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, REGISTRY, STAFF, Extract
-from schoolmart.warehouse import loads, views
+from schoolmart.sources.extracts import FLAGGED_REGISTRY, REGISTRY, Extract
+from schoolmart.warehouse import catalog, loads, views
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import (
     DIM_PROVINCE,
-    DIM_SCHOOL,
     DIMENSIONS,
     FACT_ENROLLMENT,
     FACT_STAFF,
@@ -37,25 +36,29 @@ PEOPLE = {FACT_STAFF: "totale_docenti", FACT_ENROLLMENT: "numero_alunni"}
 LOADED_TABLES = (*DIMENSIONS, *PEOPLE)
 
 
-def run(warehouse: Warehouse, csv_folder: str, multiline: bool = True) -> DataFrame:
-    """Load, publish the views, and report the stored counts and three rankings as a check.
+@dataclass(frozen=True)
+class Outcome:
+    """A run's :func:`load_summary`, and three top-five ``rankings`` as a check of the warehouse."""
 
-    Returns the :func:`load_summary`.
-    """
-    load(warehouse, csv_folder, multiline=multiline)
+    summary: DataFrame
+    rankings: Report
+
+
+def run(warehouse: Warehouse, csv_folder: str, multiline: bool = True) -> Outcome:
+    """Load, publish the views to this session, and report what is stored."""
+    loaded = load(warehouse, csv_folder, multiline=multiline)
     teachers = views.teachers_by_province(warehouse.read(FACT_STAFF), warehouse.read(DIM_PROVINCE))
-    summary, _, _ = run_together(
+    summary, rankings, _ = run_together(
         warehouse.spark,
-        lambda: scratch.materialize(load_summary(warehouse)),
-        lambda: views.publish(warehouse),
+        lambda: scratch.materialize(load_summary(warehouse, loaded)),
         lambda: report(
             top_areas=views.top_areas_by_teachers(teachers),
             top_levels=views.top_levels_by_students(warehouse.read(FACT_ENROLLMENT)),
             top_province_years=views.top_province_years(teachers),
         ),
+        lambda: catalog.publish_to_session(warehouse),
     )
-    report(stored=summary)
-    return summary
+    return Outcome(summary, rankings)
 
 
 def load(
@@ -63,7 +66,7 @@ def load(
     csv_folder: str,
     facts: Sequence[Fact] = (FACT_STAFF, FACT_ENROLLMENT),
     multiline: bool = True,
-) -> None:
+) -> dict[Table, loads.Loaded]:
     """Load the dimensions and then the chosen facts. Nothing is written if an input is missing.
 
     Dimensions only gain absent keys and facts replace the years being loaded. A load that stopped
@@ -71,53 +74,53 @@ def load(
     """
     spark = warehouse.spark
     paths = {extract: cleaned_path(csv_folder, extract) for extract in CLEANED_FILES}
-    require(spark, paths.values())
-    # The text is parsed once into Parquet, so each pass of the load reads only what it needs.
-    with scratch.temporary_folder(spark, "load") as landing:
+    files.require(spark, paths.values())
 
-        def land(extract: Extract) -> DataFrame:
-            rows = _typed(scan_extract(spark, paths[extract], extract, multiline), extract)
-            return scratch.materialize(rows, files.join(landing, extract.name))
+    def land(extract: Extract) -> DataFrame:
+        records = scan_extract(spark, paths[extract], extract, multiline)
+        return scratch.materialize(typed_for_load(records, extract))
 
+    # The text is parsed once into Parquet, so each pass of the load reads only what it needs.
+    with scratch.scope(spark):
         landed = for_each(spark, paths, land)
         landed[REGISTRY] = landed.pop(FLAGGED_REGISTRY)
-        loads.load_tables(warehouse, landed.get, [*DIMENSIONS, *facts])
+        return loads.load_tables(warehouse, landed.get, [*DIMENSIONS, *facts], repaired=True)
 
 
-def _typed(records: DataFrame, extract: Extract) -> DataFrame:
-    """Convert the numbers. Where that fails, the row's text is kept ``as_delivered``."""
-    with_text = records.withColumn("as_delivered", F.struct(*extract.columns))
-    if_faulty = F.when(F.isnotnull(REASON), F.to_csv("as_delivered"))
-    return convert_numbers(with_text, extract).withColumn("as_delivered", if_faulty)
+def people(table: Table) -> Column:
+    """Aggregate: the teachers or students of a fact, null for a dimension."""
+    return (total(PEOPLE[table]) if table in PEOPLE else F.lit(None).cast("bigint")).alias("people")
 
 
-def _people(table: Table) -> Column:
-    people = total(PEOPLE[table]) if table in PEOPLE else F.lit(None).cast("bigint")
-    return people.alias("people")
+def _left_out(warehouse: Warehouse, table: Table, rejected: DataFrame | None) -> DataFrame:
+    if rejected is None:
+        return warehouse.spark.range(0).select()
+    if not isinstance(table, Dimension):
+        return rejected.select()
+    keys = distinct_keys(rejected, table.source_of(table.key)).toDF(table.key)
+    return without_keys(keys, warehouse.keys(table), table.key).select()
 
 
-def _keys_left_out(warehouse: Warehouse, dimension: Dimension, source: str) -> DataFrame:
-    keys = distinct_keys(warehouse.rejects(source), dimension.source_of(dimension.key))
-    return without_keys(keys.toDF(dimension.key), warehouse.keys(dimension), dimension.key)
+def load_summary(warehouse: Warehouse, loaded: Mapping[Table, loads.Loaded]) -> DataFrame:
+    """Per table: stored rows and people, and what this load left out and inserted.
 
-
-def load_summary(warehouse: Warehouse) -> DataFrame:
-    """Per table: stored rows and people, and the fact rows or dimension keys that were left out."""
+    Left out are the rows of a fact and the keys of a dimension.
+    """
     stored = {
-        table.name: warehouse.read(table).agg(F.count("*").alias("rows_loaded"), _people(table))
-        for table in LOADED_TABLES
-    }
-    left_out = {
-        DIM_PROVINCE.name: _keys_left_out(warehouse, DIM_PROVINCE, loads.PROVINCE_SOURCE),
-        DIM_SCHOOL.name: _keys_left_out(warehouse, DIM_SCHOOL, REGISTRY.name),
-        FACT_STAFF.name: warehouse.rejects(STAFF.name),
-        FACT_ENROLLMENT.name: warehouse.rejects(ENROLLMENT.name),
+        table.name: warehouse.read(table).agg(
+            F.count("*").alias("rows_loaded"),
+            people(table),
+            F.lit(outcome.inserted).cast("bigint").alias("rows_inserted"),
+        )
+        for table, outcome in loaded.items()
     }
+    left_out = {t.name: _left_out(warehouse, t, outcome.rejected) for t, outcome in loaded.items()}
     rejected = union_labelled("table_name", left_out).groupBy("table_name").count()
     return (
         union_labelled("table_name", stored)
         .join(rejected, "table_name", "left")
-        .select("table_name", "rows_loaded", F.zeroifnull("count").alias("rows_rejected"), "people")
+        .withColumn("rows_rejected", F.zeroifnull("count"))
+        .select("table_name", "rows_loaded", "rows_rejected", "people", "rows_inserted")
     )
 
 
@@ -132,7 +135,7 @@ def stored_state(warehouse: Warehouse) -> DataFrame:
             .agg(
                 F.count("*").alias("row_count"),
                 F.count_distinct(table.id_column).alias("distinct_ids"),
-                _people(table),
+                people(table),
             )
         )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from schoolmart.parallel import for_each
-from schoolmart.warehouse import views
+from schoolmart.warehouse import catalog
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import DIMENSIONS, FACTS
 
@@ -15,4 +15,4 @@ def run(warehouse: Warehouse) -> None:
     """
     for tables in (FACTS, DIMENSIONS):
         for_each(warehouse.spark, tables, warehouse.recreate)
-    views.publish(warehouse)
+    catalog.publish_to_session(warehouse)

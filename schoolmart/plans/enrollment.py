@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from schoolmart.analytics import closure_risk, enrollment
 from schoolmart.jobs.reporting import log
@@ -63,9 +66,26 @@ def enrollment_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def school_closure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each school's learned risk of vanishing from the registry. The model's quality is logged."""
+    """Each school's learned risk of vanishing from the registry.
+
+    The model's held-out quality is logged, and travels with the result as the metadata of ``risk``.
+    """
     scores = closure_risk.score_schools(
         ENROLLMENT.read(spark, data_dir), REGISTRY.read(spark, data_dir)
     )
-    log.info("Closure risk on held-out schools: %s", closure_risk.held_out_quality(scores))
-    return scores
+    quality = closure_risk.held_out_quality(scores)
+    log.info("Closure risk on held-out schools: %s", quality)
+    return scores.withMetadata("risk", asdict(quality))
+
+
+def school_closure_risk_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closure model's held-out area under the curve, next to that of size alone."""
+    scores = school_closure_risk(spark, data_dir)
+    quality = scores.schema["risk"].metadata
+    summary = scores.agg(
+        F.count("*").alias("schools"),
+        F.count_if("vanished").alias("vanished_schools"),
+        F.avg("risk").alias("mean_risk"),
+        *[F.lit(area).alias(name) for name, area in sorted(quality.items())],
+    )
+    return summary.where("schools > 0")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmart import scratch
-from schoolmart.jobs import ingest
+from schoolmart.jobs import ingest, office_cleaning
 from schoolmart.operators.frames import union_all
-from schoolmart.sources.csv_text import audit_headers
+from schoolmart.operators.profiling import profile_text
+from schoolmart.sources.csv_text import audit_headers, delivered_fields
 from schoolmart.sources.extracts import CSV_FILES
 
 
@@ -36,3 +37,17 @@ def ingest_registry_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: its absent and unknown columns, and its records of the wrong width."""
     return audit_headers(CSV_FILES.read(spark, data_dir))
+
+
+def profile_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset and delivered column: its inferred type, and a summary of the numbers in it."""
+    fields = delivered_fields(CSV_FILES.read(spark, data_dir))
+    profile = profile_text(fields.withColumnRenamed("dataset", "table_name"))
+    return profile.withColumnRenamed("table_name", "dataset")
+
+
+def office_files_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the files into one CSV export per dataset and a quarantine, and read all of it back."""
+    output = scratch.new_folder(spark, "cleaned")
+    office_cleaning.run(CSV_FILES.read(spark, data_dir), output)
+    return office_cleaning.read_back(spark, output)

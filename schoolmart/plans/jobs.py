@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolmart import scratch
@@ -11,21 +15,33 @@ from schoolmart.jobs import (
     eu_funds_load,
     integrity,
     layout,
+    office_delivery,
     parquet_extracts,
+    publication,
     registry_repair,
     staff_analysis,
     warehouse_load,
     warehouse_reset,
 )
-from schoolmart.operators.frames import union_labelled
+from schoolmart.operators.frames import literal_frame, union_labelled
 from schoolmart.operators.profiling import row_counts
-from schoolmart.sources import jdbc
-from schoolmart.sources.extracts import ENROLLMENT, EU_COST_LINES, EU_PROJECTS, REGISTRY, STAFF
-from schoolmart.warehouse import views
+from schoolmart.sources import files, jdbc
+from schoolmart.sources.extracts import (
+    CSV_FILES,
+    ENROLLMENT,
+    ENROLLMENT_FEED,
+    EU_COST_LINES,
+    EU_PROJECTS,
+    REGISTRY,
+    REGISTRY_UPDATES,
+    STAFF,
+)
+from schoolmart.warehouse import catalog, deliveries, views
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import (
     DIM_PROVINCE,
     DIM_SCHOOL,
+    DIM_TIME,
     FACT_ENROLLMENT,
     FACT_EU_PROJECTS,
     FACT_STAFF,
@@ -69,7 +85,7 @@ def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     with scratch.temporary_folder(spark, "cleaned") as cleaned:
         parquet_extracts.export_cleaned(spark, data_dir, cleaned)
-        return warehouse_load.run(warehouse, cleaned)
+        return warehouse_load.run(warehouse, cleaned).summary.drop("rows_inserted")
 
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,16 +147,10 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four views over a loaded warehouse and query each by name in SQL."""
     tables = [DIM_PROVINCE, DIM_SCHOOL, FACT_STAFF, FACT_ENROLLMENT, FACT_EU_PROJECTS]
-    views.publish(parquet_extracts.trial_load(spark, data_dir, tables))
-    measures = {
-        views.TEACHERS_VIEW: "totale_docenti",
-        views.STUDENTS_VIEW: "totale_alunni",
-        views.FUNDS_VIEW: "numero_progetti",
-        views.RATIO_VIEW: "totale_studenti",
-    }
+    catalog.publish_to_session(parquet_extracts.trial_load(spark, data_dir, tables))
     totals = {
         view: spark.sql(f"SELECT count(*) AS row_count, sum({measure}) AS total FROM {view}")
-        for view, measure in measures.items()
+        for view, measure in publication.VIEW_MEASURES.items()
     }
     return union_labelled("view_name", totals)
 
@@ -152,8 +162,67 @@ def database_export(spark: SparkSession, data_dir: str, url: str | None = None)
     database embedded in the local Spark process is used.
     """
     warehouse = parquet_extracts.trial_load(spark, data_dir, [DIM_SCHOOL, FACT_ENROLLMENT])
-    url = url or spark.conf.get(JDBC_URL_SETTING, None)
-    if url:
-        return database_job.run(warehouse, jdbc.Database(url))
-    with jdbc.embedded_database(spark) as database:
+    with _database(spark, url) as database:
         return database_job.run(warehouse, database)
+
+
+def database_star_deploy_job(
+    spark: SparkSession, data_dir: str, url: str | None = None
+) -> DataFrame:
+    """Create and fill the whole star in a relational database, and describe what it holds.
+
+    The database is chosen as for :func:`database_export`.
+    """
+    warehouse = parquet_extracts.trial_load(spark, data_dir, TABLES)
+    with _database(spark, url) as database:
+        return database_job.deploy(warehouse, database)
+
+
+@contextmanager
+def _database(spark: SparkSession, url: str | None) -> Iterator[jdbc.Database]:
+    if url := url or spark.conf.get(JDBC_URL_SETTING, None):
+        yield jdbc.Database(url)
+    else:
+        with jdbc.embedded_database(spark) as database:
+            yield database
+
+
+def warehouse_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a warehouse once, and show what a new session finds in it after each delivery."""
+    warehouse = parquet_extracts.trial_load(spark, data_dir, TABLES)
+    feed, updates = ENROLLMENT_FEED.read(spark, data_dir), REGISTRY_UPDATES.read(spark, data_dir)
+    database = f"schoolmart_trial_{uuid.uuid4().hex[:12]}"
+    stages = {
+        "loaded": lambda: catalog.publish(warehouse, database),
+        "appended": lambda: deliveries.load_returns(warehouse, feed, append=True),
+        "replaced": lambda: deliveries.load_returns(warehouse, feed, append=False),
+        "upserted": lambda: deliveries.upsert_schools(warehouse, updates),
+    }
+    seen = []
+    for stage, action in stages.items():
+        action()
+        contents = publication.contents(spark.newSession(), database).collect()
+        seen += [{"stage": stage, **row.asDict()} for row in contents]
+    return literal_frame(spark, f"stage string, {publication.CONTENTS}", seen)
+
+
+def fact_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: stop a compaction midway, append a delivery, compact and count."""
+    tables = [DIM_TIME, DIM_SCHOOL, FACT_ENROLLMENT]
+    location = parquet_extracts.trial_load(spark, data_dir, tables).location
+    layout.interrupt_compaction(Warehouse(spark, location), FACT_ENROLLMENT)
+    warehouse = Warehouse(spark, location)
+    deliveries.load_returns(warehouse, ENROLLMENT_FEED.read(spark, data_dir), append=True)
+    layout.compact(warehouse, FACT_ENROLLMENT)
+    return layout.inspect_enrollment(warehouse)
+
+
+def office_delivery_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extracts, then the offices' files twice over, and show what each run changed."""
+    files.require(spark, [CSV_FILES.path(data_dir)])
+    warehouse = _new_warehouse(spark)
+    loaded = parquet_extracts.load(warehouse, data_dir, warehouse_load.LOADED_TABLES)
+    office_delivery.record_run(warehouse, loaded)
+    for _ in range(2):
+        office_delivery.run(warehouse, CSV_FILES.read(spark, data_dir))
+    return office_delivery.runs(warehouse)

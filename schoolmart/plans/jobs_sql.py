@@ -1,7 +1,8 @@
 """The results of the whole jobs in DuckDB SQL."""
 
+from schoolmart.plans.loads_sql import ACCEPTED_RETURNS, DIM_SCHOOL_UPSERT
 from schoolmart.plans.star_sql import STAR, STAR_FROM_CSV, euros
-from schoolmart.plans.views_sql import VIEWS
+from schoolmart.plans.views_sql import VIEW_DEFINITIONS, VIEWS
 
 EXPORT_CLEANED_STAFF = f"""
 {STAR_FROM_CSV}
@@ -163,3 +164,60 @@ SELECT 'fact_alunni' AS table_name, count(*) AS row_count, count(DISTINCT codice
 FROM fact_alunni
 UNION ALL SELECT 'dim_scuole', count(*), count(DISTINCT codice_scuola), NULL FROM dim_scuole
 """
+
+# A year has one file as long as the whole fact is smaller than the size that compaction aims for.
+FACT_COMPACTION_JOB = f"""
+{STAR}, {ACCEPTED_RETURNS}
+SELECT anno_scolastico, count(*) AS row_count, count(DISTINCT id_alunni) AS distinct_ids,
+       min(id_alunni) AS min_id, max(id_alunni) AS max_id, sum(numero_alunni)::BIGINT AS students,
+       0::BIGINT AS out_of_order, 1::BIGINT AS file_count
+FROM (FROM fact_alunni
+      UNION ALL BY NAME
+      SELECT (SELECT count(*) FROM fact_alunni) + row_number() OVER (ORDER BY record_id)
+                 AS id_alunni, *
+      FROM returns)
+GROUP BY anno_scolastico
+"""
+
+
+def _published(stage: str, years: str, schools: str, enrollment: str) -> str:
+    """What the twelve objects hold when three of the tables have these rows."""
+    tables = ["dim_tempo", "dim_province", "dim_scuole", "fact_personale", "fact_progetti_eu"]
+    tables += ["fact_importi_fesr", "fact_importi_fse"]
+    measures = {**dict.fromkeys(tables, "NULL"), "fact_alunni": "numero_alunni", **_VIEW_MEASURES}
+    selects = []
+    for name, measure in measures.items():
+        unplaced = f"coalesce(sum({measure}) FILTER (provincia = 'NON DISPONIBILE'), 0)"
+        selects.append(f"""
+            SELECT '{stage}' AS stage, '{name}' AS object_name, count(*) AS row_count,
+                   sum({measure})::BIGINT AS total,
+                   {unplaced if measure in ("totale_alunni", "totale_studenti") else "NULL"}::BIGINT
+                       AS unplaced_students
+            FROM {name}
+        """)
+    return f"""
+    FROM (WITH dim_tempo AS (FROM {years}), dim_scuole AS (FROM {schools}),
+               fact_alunni AS (FROM {enrollment}), {VIEW_DEFINITIONS}
+          {" UNION ALL ".join(selects)})
+    """
+
+
+WAREHOUSE_CATALOG_JOB = f"""
+{STAR}, {ACCEPTED_RETURNS},
+first_years AS (FROM dim_tempo), first_schools AS (FROM dim_scuole),
+first_rows AS (FROM fact_alunni),
+fact_importi_fesr AS (FROM checked_cost_lines WHERE loaded AND tipo_fondo = 'FESR'),
+fact_importi_fse AS (FROM checked_cost_lines WHERE loaded AND tipo_fondo = 'FSE'),
+all_years AS (
+    SELECT anno_scolastico FROM dim_tempo
+    UNION SELECT annoscolastico FROM enrollment_feed WHERE annoscolastico IS NOT NULL
+), appended AS (
+    FROM fact_alunni UNION ALL BY NAME FROM returns
+), replaced AS (
+    FROM returns UNION ALL BY NAME FROM fact_alunni ANTI JOIN returns USING (anno_scolastico)
+), upserted AS ({DIM_SCHOOL_UPSERT})
+{_published("loaded", "first_years", "first_schools", "first_rows")}
+UNION ALL {_published("appended", "all_years", "first_schools", "appended")}
+UNION ALL {_published("replaced", "all_years", "first_schools", "replaced")}
+UNION ALL {_published("upserted", "all_years", "upserted", "replaced")}
+"""

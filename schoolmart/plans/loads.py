@@ -10,7 +10,6 @@ from schoolmart.jobs import parquet_extracts, preflight
 from schoolmart.operators.frames import union_labelled
 from schoolmart.sources.extracts import ENROLLMENT_FEED, LINE_NO, REGISTRY_UPDATES
 from schoolmart.warehouse import deliveries
-from schoolmart.warehouse.loads import highest_id
 from schoolmart.warehouse.tables import (
     COST_FACTS,
     DIM_PROVINCE,
@@ -73,7 +72,7 @@ def load_fact_eu_cost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numbered source row that the loads skip, with the reason, for correction."""
-    return preflight.find_rejects(spark, data_dir, scratch.new_folder(spark, "rejects"))
+    return preflight.find_rejects(spark, data_dir, scratch.new_folder(spark, "rejects")).rows
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +83,9 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_school_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The school dimension after the registry updates have added only their unseen codes."""
     warehouse = parquet_extracts.trial_load(spark, data_dir, [DIM_SCHOOL])
-    last_old_id = highest_id(warehouse.read(DIM_SCHOOL), DIM_SCHOOL)
-    deliveries.add_new_schools(warehouse, REGISTRY_UPDATES.read(spark, data_dir))
-    return warehouse.read(DIM_SCHOOL).withColumn(
-        "inserted", F.col(DIM_SCHOOL.id_column) > last_old_id
-    )
+    loaded = deliveries.add_new_schools(warehouse, REGISTRY_UPDATES.read(spark, data_dir))
+    inserted = F.col(DIM_SCHOOL.id_column) > loaded.after
+    return warehouse.read(DIM_SCHOOL).withColumn("inserted", inserted)
 
 
 def dim_school_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +101,9 @@ def _after_returns(spark: SparkSession, data_dir: str, append: bool) -> DataFram
     warehouse = parquet_extracts.trial_load(
         spark, data_dir, [DIM_TIME, DIM_SCHOOL, FACT_ENROLLMENT]
     )
-    last_old_id = deliveries.load_returns(
-        warehouse, ENROLLMENT_FEED.read(spark, data_dir), append=append
-    )
-    delivered = F.col(FACT_ENROLLMENT.id_column) > last_old_id
+    feed = ENROLLMENT_FEED.read(spark, data_dir)
+    loaded = deliveries.load_returns(warehouse, feed, append=append)
+    delivered = F.col(FACT_ENROLLMENT.id_column) > loaded.after
     return warehouse.read(FACT_ENROLLMENT).withColumn("from_delivery", delivered)
 
 

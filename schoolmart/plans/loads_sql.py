@@ -100,7 +100,7 @@ FROM dim_scuole AS s JOIN delivered AS d ON d.codice_scuola = s.codice_scuola
 UNION ALL SELECT *, 'inserted' FROM ({_NEW_SCHOOLS})
 """
 
-_ACCEPTED_RETURNS = f"""
+ACCEPTED_RETURNS = f"""
 returns AS (
     SELECT DISTINCT record_id, {AS_ENROLLMENT_FACT}
     FROM enrollment_feed WHERE {ENROLLMENT_REASON} IS NULL
@@ -108,7 +108,7 @@ returns AS (
 """
 
 FACT_ENROLLMENT_APPEND = f"""
-{STAR}, {_ACCEPTED_RETURNS}
+{STAR}, {ACCEPTED_RETURNS}
 SELECT record_id,
        (SELECT count(*) FROM fact_alunni) + row_number() OVER (ORDER BY record_id) AS id_alunni,
        * EXCLUDE (record_id)
@@ -116,7 +116,7 @@ FROM returns
 """
 
 FACT_ENROLLMENT_REPLACE_YEARS = f"""
-{STAR}, {_ACCEPTED_RETURNS}
+{STAR}, {ACCEPTED_RETURNS}
 SELECT anno_scolastico, codice_scuola, count(*) AS row_count,
        sum(numero_alunni)::BIGINT AS students,
        from_delivery

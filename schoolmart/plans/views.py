@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolmart.analytics import dashboards, successors
 from schoolmart.plans.registry import closed_school_successor_match
+from schoolmart.scratch import materialize
 from schoolmart.warehouse import views
 from schoolmart.warehouse.virtual import VirtualStar
 
@@ -23,7 +24,8 @@ def students_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eu_funds_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """EU projects, schools, amounts and mean absorption per fund, funding zone and year."""
-    return views.eu_funds_by_area(VirtualStar(spark, data_dir).projects())
+    star = VirtualStar(spark, data_dir)
+    return views.eu_funds_by_area(star.projects(star.schools()))
 
 
 def student_teacher_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +75,14 @@ def top_schools_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_disparity_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """North, Centre, South and Islands compared year by year on students, teachers and EU funds."""
     star = VirtualStar(spark, data_dir)
-    students = views.students_by_school(star.school_totals(views.YEAR))
+    schools = materialize(star.schools().select("codice_scuola", "regione"))
+    totals = views.school_totals(star.complete_enrollment(), schools, views.YEAR)
+    students = totals.withColumnRenamed("numero_alunni", "totale_alunni")
     teachers = views.teachers_by_province(star.staff(), star.provinces())
-    return dashboards.area_scorecard(students, teachers, star.projects(), star.schools())
+    return dashboards.area_scorecard(students, teachers, star.projects(schools), schools)
+
+
+def grade_delay_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students younger and older than is usual for their grade, by province, year and level."""
+    grain = [views.YEAR, "ordine_scuola", "anno_corso", "fascia_eta"]
+    return dashboards.grade_delay(VirtualStar(spark, data_dir).school_totals(*grain, positive=True))

@@ -2,8 +2,8 @@
 
 from schoolmart.plans.star_sql import STAR, area_of, euros, two_places
 
-VIEWS = f"""
-{STAR}, view_docenti_per_provincia AS (
+VIEW_DEFINITIONS = f"""
+view_docenti_per_provincia AS (
     SELECT provincia, regione, area_geografica, anno_scolastico,
            sum(totale_docenti)::BIGINT AS totale_docenti,
            sum(docenti_femmine)::BIGINT AS totale_femmine,
@@ -37,6 +37,8 @@ VIEWS = f"""
 )
 """
 
+VIEWS = f"{STAR}, {VIEW_DEFINITIONS}"
+
 TEACHERS_BY_PROVINCE = f"{VIEWS} SELECT * FROM view_docenti_per_provincia"
 
 STUDENTS_BY_SCHOOL = f"{VIEWS} SELECT * FROM view_alunni_per_scuola"
@@ -125,3 +127,22 @@ SELECT area, start_year, coalesce(sum(numero_alunni), 0)::BIGINT AS students,
        if(authorised > 0, 100 * disbursed / authorised, NULL) AS absorption_pct
 FROM figures GROUP BY area, start_year
 """
+
+GRADE_DELAY_BY_PROVINCE = f"""
+{STAR}, aged AS (
+    SELECT *, regexp_extract(fascia_eta, '[0-9]+')::INT
+              + (fascia_eta LIKE 'oltre%')::INT - (fascia_eta LIKE 'meno%')::INT AS age
+    FROM fact_alunni JOIN dim_scuole USING (codice_scuola)
+    WHERE anno_corso IS NOT NULL AND numero_alunni > 0
+      AND regexp_full_match(fascia_eta, '(meno di |oltre )?[0-9][0-9]? anni')
+), usual AS (
+    SELECT ordine_scuola, anno_corso, age AS usual_age FROM aged GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY ordine_scuola, anno_corso
+                               ORDER BY sum(numero_alunni) DESC, age) = 1
+)
+SELECT provincia, anno_scolastico, ordine_scuola, sum(numero_alunni)::BIGINT AS students,
+       sum(if(age < usual_age, numero_alunni, 0))::BIGINT AS early_students,
+       sum(if(age > usual_age, numero_alunni, 0))::BIGINT AS late_students,
+       100 * late_students / students AS late_pct
+FROM aged JOIN usual USING (ordine_scuola, anno_corso) GROUP BY 1, 2, 3
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -86,6 +86,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def computed(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``build``, and remove every working table that it needed on the way."""
+    path = new_folder(spark, "result")
+    with scope(spark):
+        return materialize(build(), path)
+
+
 def clear(spark: SparkSession) -> None:
     """Remove the working folders of this process. Results not yet consumed become unreadable."""
     files.remove(spark, _run_folder(spark))
