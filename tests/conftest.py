@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample extracts at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,6 +61,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def any_size(request: pytest.FixtureRequest) -> None:
+    """Run a test with the plans of small tables and with those of large ones."""
+    if request.param == "shuffled":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_extracts())

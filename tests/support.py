@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import importlib
 import math
-from collections.abc import Iterable, Mapping
+import re
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -117,3 +120,35 @@ def _close(got: object, wanted: object) -> bool:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def working_files(spark: SparkSession) -> set[Path]:
+    """The data files of all working tables in the shared folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet"))
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the final physical plan of every Spark action that the block starts."""
+    label, plans = uuid.uuid4().hex, []
+    store = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    newest_first = store.executionsList().reverseIterator()
+    while newest_first.hasNext() and (execution := newest_first.next()).description() == label:
+        plans.append(execution.physicalPlanDescription())
+
+
+def scans_of(plans: Iterable[str], extract: Extract) -> int:
+    """How often the plans of :func:`executed_plans` read an extract's files."""
+    count = 0
+    for plan in plans:
+        tree, _, details = plan.partition("\n\n")
+        for number in re.findall(r"Scan parquet +\((\d+)\)", tree.split("== Initial Plan ==")[0]):
+            scan = details.split(f"({number}) Scan parquet")[1].split("\n\n")[0]
+            count += f"/{extract.name}.parquet" in scan
+    return count

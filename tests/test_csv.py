@@ -4,22 +4,27 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 import re
+import statistics
+from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from schoolmart.functions.geography import REGIONS_BY_AREA
-from schoolmart.jobs import ingest
+from schoolmart.jobs import ingest, office_delivery, parquet_extracts
 from schoolmart.plans import ingest as queries
 from schoolmart.session import session_settings
 from schoolmart.sources import csv_text
 from schoolmart.sources.csv_binding import convert_numbers
-from schoolmart.sources.csv_folder import read_csv, scan_extract, write_csv
+from schoolmart.sources.csv_folder import read_csv, scan_extract, scan_fields, write_csv
 from schoolmart.sources.extracts import CSV_FILES, ENROLLMENT, REGISTRY
+from schoolmart.warehouse.tables import DIM_SCHOOL, FACT_ENROLLMENT
 from tests.awkward import TRICKY_TEXT
-from tests.support import rows_of, table, write_extracts
+from tests.support import frame, rows_of, table, write_extracts
 
 HEADER = "ANNOSCOLASTICO,CODICESCUOLA,ORDINESCUOLA,ANNOCORSO,FASCIAETA,ALUNNI"
 
@@ -191,3 +196,109 @@ def test_parts_with_different_headers_fail_instead_of_being_misread(spark, tmp_p
     (tmp_path / "b.csv").write_text("REGIONE,CODICESCUOLA\nLAZIO,B\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         scan_extract(spark, str(tmp_path), REGISTRY).collect()
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, ending):
+    choose = random.Random(ending)
+    plain = ["", "a", '5" disk', " x "]
+    quoted = ["a,b", "x\r\ny", '"', '\n\n"",\n', '",\n"', "long\n" * 900, "A,B,C\n"]
+    weights = [9] * 4 + [2] * 5 + [0.1, 2]
+    records = [choose.choices(plain + quoted, weights, k=3) for _ in range(900)]
+
+    def written(field):
+        return field if field in plain else '"{}"'.format(field.replace('"', '""'))
+
+    for name, part in (("a.csv", records[:800]), ("b.csv", records[800:])):
+        lines = [",".join(map(written, record)) + ending * choose.randint(1, 2) for record in part]
+        (tmp_path / name).write_bytes("".join(["A,B,C", ending, *lines]).encode("utf-8-sig"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert spark.read.text(str(tmp_path / "a.csv")).rdd.getNumPartitions() > 10
+        fields = scan_fields(spark, str(tmp_path))
+    found = rows_of(fields.rows.select("record_no", *map(fields.__getitem__, "ABC")))
+    assert found == [(n, *[text or None for text in record]) for n, record in enumerate(records, 1)]
+
+
+@pytest.mark.parametrize(
+    ("other", "message"), [('A,B\n1,"open\n2,3\n', "never closed"), ("B,A\n", "header differs")]
+)
+def test_files_that_cannot_be_split_into_records_fail_clearly(spark, tmp_path, other, message):
+    (tmp_path / "a.csv").write_text('A,B\n"two\nlines",x\n')
+    (tmp_path / "b.csv").write_text(other)
+    with pytest.raises(Exception, match=message):
+        scan_fields(spark, str(tmp_path)).rows.collect()
+
+
+def test_the_raw_profile_matches_a_field_by_field_count(spark, delivery):
+    texts = defaultdict(list)
+    for _, dataset, header, records in split_files(delivery):
+        for place, name in enumerate(header):
+            texts[dataset, name] += [r[place] for r in records if place < len(r) <= len(header)]
+    found = {row[:2]: row[2:] for row in rows_of(queries.profile_raw_csv(spark, delivery))}
+    assert found.keys() == texts.keys()
+    for column, fields in texts.items():
+        filled = list(filter(None, fields))
+        numbers = [float(t) for t in filled if re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", t)]
+        kind = "decimal" if any("." in text for text in filled) else "integer"
+        kind = "empty" if not filled else "text" if len(numbers) < len(filled) else kind
+        summary = [None] * 7
+        if numbers:
+            spread = statistics.stdev(numbers) if len(numbers) > 1 else None
+            summary = [statistics.mean(numbers), spread, *np.percentile(numbers, range(0, 101, 25))]
+        assert found[column] == pytest.approx((kind, len(filled), len(numbers), *summary))
+
+
+def test_cleaned_office_files_hold_every_field_and_every_broken_record(spark, delivery):
+    cleaned = queries.office_files_cleaning_job(spark, delivery)
+    found = {row[:2]: row[2:] for row in rows_of(cleaned)}
+    for file_id, dataset, header, records in split_files(delivery):
+        for number, record in enumerate(records, 1):
+            kind, names, values, raw_text, teachers, share = found.pop((file_id, number))
+            if len(record) > len(header):
+                assert (names, values) == (None, None) and next(csv.reader([raw_text])) == record
+            else:
+                filled = sorted(pair for pair in zip(header, record) if pair[1])
+                assert list(zip(names, values)) == filled and raw_text is None
+            counts = typed_record(dataset, header, record)[5:7] if kind == "staff" else [None]
+            assert teachers == (None if None in counts else sum(counts)) and kind == dataset
+            assert share == (100 * counts[1] / teachers if teachers else None)
+    assert not found
+
+
+OFFICE_FILES = [
+    ("registry", "CODICESCUOLA,PROVINCIA,SCUOLA_ATTIVA_2025\nA,ROMA,\nCLOSED,ROMA,NO\n,BARI,\n"),
+    ("enrollment", f"{HEADER}\n202324,A,P,1,,5\n202324,A,P,1,,5\n202324,NEW,P,1,,n.d.\n"),
+    ("enrollment", f"{HEADER}\n202425,GONE,P,1,,7\n202324,A,{'P' * 101},1,,1\n"),
+]
+
+
+def office_files(spark, files):
+    rows = [{"file_id": n, "dataset": kind, "csv_text": text} for n, (kind, text) in files]
+    return frame(spark, CSV_FILES, *rows)
+
+
+def test_an_ingested_registry_keeps_its_flags_and_gains_placeholders(spark, warehouse, tmp_path):
+    ingest.run_all(office_files(spark, enumerate(OFFICE_FILES)), str(tmp_path / "extracts"))
+    parquet_extracts.load(warehouse, str(tmp_path / "extracts"))
+    flags = rows_of(warehouse.read(DIM_SCHOOL), "codice_scuola", "scuola_attiva_2025")
+    assert flags == [("A", "SI"), ("CLOSED", "NO"), ("GONE", "NO")]
+
+
+def test_office_deliveries_add_up_and_a_repeated_one_changes_nothing(spark, warehouse):
+    first = office_files(spark, enumerate(OFFICE_FILES))
+    for files in (first, office_files(spark, [(7, OFFICE_FILES[1])]), first.repartition(2)):
+        office_delivery.run(warehouse, files)
+    runs = {row[:2]: row[2:] for row in rows_of(office_delivery.runs(warehouse))}
+    assert [runs[n, "fact_alunni"] for n in (1, 2, 3)] == [
+        (3, 3, 2, 17, None),
+        (2, 5, 3, 27, None),
+        (0, 5, 3, 27, None),
+    ]
+    assert [runs[n, "dim_scuole"] for n in (1, 3)] == [(3, 3, None, None, 2), (0, 3, None, None, 2)]
+    assert rows_of(warehouse.read(FACT_ENROLLMENT), "id_alunni") == [(n,) for n in range(1, 6)]
+    assert rows_of(warehouse.rejects("enrollment"), "file_id", "record_no", "reject_reason") == [
+        (1, 3, "bad_number"),
+        (2, 2, "too_long"),
+        (7, 3, "bad_number"),
+    ]
+    assert rows_of(warehouse.rejects("school_registry"), "as_delivered") == [(",BARI,",)]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from schoolmart.analytics import closure_risk, successors
 from schoolmart.analytics.registry import registered_schools
-from schoolmart.plans import profiling, views, workforce
+from schoolmart.plans import named_queries, profiling, views, workforce
 from schoolmart.sources.extracts import ENROLLMENT, ENROLLMENT_FEED, REGISTRY
-from tests.support import assert_same_result, frame, rows_of, run_sql
+from tests.support import assert_same_result, frame, rows_of, run_sql, table
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -154,6 +154,8 @@ def test_successors_follow_the_strongest_rule_that_applies(spark):
         "rmpr009/B ": {202223: 1},
         "BASS500": {202324: 70},
         "???": {None: 5},
+        "RMPR008": {202223: 90},
+        "bapr400": {202223: 3},
     }
     rows = [
         {"codicescuola": code, "annoscolastico": year, "alunni": students}
@@ -174,11 +176,13 @@ def test_successors_follow_the_strongest_rule_that_applies(spark):
         frame(spark, ENROLLMENT, *rows), registry, frame(spark, ENROLLMENT_FEED)
     )
     assert rows_of(found) == [
-        ("???", None, None, None, None, None, None, None),
-        ("BASS500", 2023, 70, "BAPR400", "BARI", "same_territory", 100, None),
-        ("RMPR010", 2022, 50, "RMPR011", "ROMA", "same_type", 1, 45),
-        ("RMPR021", 2022, 20, "RMPR011", "ROMA", "same_type", 10, 45),
-        ("rmpr009/B ", 2022, 1, "RMPR009", "ROMA", "same_code", 0, None),
+        ("???", None, None, None, None, None, None, None, None),
+        ("BASS500", 2023, 70, None, "BARI", "same_territory", 100, None, "province_only"),
+        ("RMPR008", 2022, 90, None, "ROMA", "same_type", 1, 5, "province_only"),
+        ("RMPR010", 2022, 50, "RMPR011", "ROMA", "same_type", 1, 45, "medium"),
+        ("RMPR021", 2022, 20, "RMPR011", "ROMA", "same_type", 10, 45, "medium"),
+        ("bapr400", 2022, 3, None, "BARI", "same_code", 0, None, "province_only"),
+        ("rmpr009/B ", 2022, 1, "RMPR009", "ROMA", "same_code", 0, None, "high"),
     ]
 
 
@@ -208,3 +212,27 @@ def test_recovering_students_only_moves_them_out_of_the_placeholders(spark, medi
     assert {name: students for name, students in own.items() if name in loaded} == loaded
     assert sum(recovered.values()) + still_unplaced == in_placeholders
     assert still_unplaced < 0.02 * in_placeholders
+
+
+def test_both_ratios_of_a_province_that_recovers_students(spark):
+    students = table(
+        spark,
+        "codice_scuola string, provincia string, anno_scolastico int, totale_alunni bigint",
+        [("A", "ROMA", 1, 100), ("X", "NON DISPONIBILE", 1, 20), ("Y", "NON DISPONIBILE", 1, 5)],
+    )
+    staff = table(
+        spark, "provincia string, anno_scolastico int, totale_docenti bigint", [("ROMA", 1, 4)] * 2
+    )
+    moves = table(spark, "codicescuola string, provincia string", [("X", "ROMA"), ("Y", None)])
+    assert rows_of(successors.ratio_with_successors(students, staff, moves)) == [
+        ("NON DISPONIBILE", 1, 5, 0, None, None, None),
+        ("ROMA", 1, 100, 20, 8, 12.5, 15.0),
+    ]
+
+
+def test_the_model_s_held_out_quality_is_a_result_of_its_own(spark, medium_data, scores):
+    (reported,) = named_queries()["school_closure_risk_quality"](spark, medium_data).collect()
+    _, vanished, sizes, risks = zip(*scores.collect())
+    areas = area_under_curve(risks, vanished), area_under_curve([-s for s in sizes], vanished)
+    assert (reported.model_auc, reported.size_only_auc) == pytest.approx(areas, abs=0.005)
+    assert (reported.schools, reported.vanished_schools) == (len(risks), sum(vanished))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from pathlib import Path
 
 import pytest
@@ -137,13 +139,19 @@ def test_a_load_that_stored_half_a_fact_is_finished_by_running_it_again(
         warehouse_load.load(warehouse, cleaned)
     schools = rows_of(warehouse.read(DIM_SCHOOL))
 
-    assert rows_of(warehouse_load.run(warehouse, cleaned)) == [
-        ("dim_province", 2, 0, None),
-        ("dim_scuole", 3, 0, None),
-        ("dim_tempo", 2, 0, None),
-        ("fact_alunni", 3, 1, 95),
-        ("fact_personale", 2, 1, 6),
+    outcome = warehouse_load.run(warehouse, cleaned)
+    assert rows_of(outcome.summary) == [
+        ("dim_province", 2, 0, None, 0),
+        ("dim_scuole", 3, 0, None, 0),
+        ("dim_tempo", 2, 0, None, 0),
+        ("fact_alunni", 3, 1, 95, 3),
+        ("fact_personale", 2, 1, 6, 2),
     ]
+    assert outcome.rankings == {
+        "top_areas": [(1, "Centro", 4), (2, "Sud", 2)],
+        "top_levels": [(1, "PRIMARIA", 95)],
+        "top_province_years": [(1, "ROMA", 202324, 4, 75.0), (2, "BARI", 202223, 2, 0.0)],
+    }
     assert rows_of(warehouse.read(DIM_SCHOOL)) == schools
     found = rows_of(warehouse.read(FACT_ENROLLMENT), "id_alunni", "line_no")
     assert found == [(1, 1), (2, 2), (3, 3)]
@@ -152,6 +160,59 @@ def test_a_load_that_stored_half_a_fact_is_finished_by_running_it_again(
     ]
 
 
+def test_faulty_records_reach_the_same_rejects_through_csv_and_through_parquet(spark, tmp_path):
+    extra = {
+        "staff.csv": "BARI,202223,MEDIA,SOSTEGNO,FINO A 34,2,0,9\n",
+        "enrollment.csv": "202324,A,P,1,6,12,5\n",
+        "school_registry.csv": "D,Via Roma, 1,70100,BARI,PUGLIA\n",
+    }
+    for name, text in RAW.items():
+        (tmp_path / name).write_bytes((text + extra[name]).replace("\n", "\r\n").encode())
+    raw, cleaned, extracts = str(tmp_path), str(tmp_path / "cleaned"), str(tmp_path / "extracts")
+    by_csv, by_parquet = (Warehouse(spark, str(tmp_path / name)) for name in ("csv", "parquet"))
+    end_to_end.run(by_csv, raw, cleaned)
+    assert cli.main(["import-csv", raw, extracts]) == 0
+    assert cli.main(["load-parquet", extracts, by_parquet.location]) == 0
+
+    for stored in warehouse_load.LOADED_TABLES:
+        assert rows_of(by_csv.read(stored)) == rows_of(by_parquet.read(stored))
+    names = rows_of(by_csv.read(DIM_SCHOOL), "codice_scuola", "denominazione_scuola")
+    assert names[0] == ("A", 'Scuola "Prima",\r\nsede')
+    for name, record in extra.items():
+        one, other = (
+            rows_of(route.rejects(name.removesuffix(".csv")), "reject_reason", "as_delivered")
+            for route in (by_csv, by_parquet)
+        )
+        assert one == other and len(one) == 2 and one[1] == ("extra_fields", record.strip())
+
+
+def test_the_cleaned_exports_keep_columns_that_the_load_does_not_know(spark, tmp_path):
+    (tmp_path / "staff.csv").write_text("Nota.1,PROVINCIA,TOTALE_DOCENTI\ncheck,ROMA,stale\n")
+    (tmp_path / "enrollment.csv").write_text("CODICESCUOLA,NOTE\nB,late\n")
+    (tmp_path / "school_registry.csv").write_text('NOTE,CODICESCUOLA\n"two\nlines",A\n')
+    cleaned = str(tmp_path / "cleaned")
+    staff_analysis.run(spark, str(tmp_path), cleaned)
+    registry_repair.run(spark, str(tmp_path), cleaned)
+
+    def column(name, header):
+        parts = Path(cleaned, name).glob("*.csv")
+        texts = [io.StringIO(part.read_text()) for part in parts]
+        return sorted(record[header] for text in texts for record in csv.DictReader(text))
+
+    assert column("personale_cleaned.csv", "Nota.1") == ["check"]
+    assert column("personale_cleaned.csv", "TOTALE_DOCENTI") == ["0"]
+    assert column("alunni_cleaned.csv", "NOTE") == ["late"]
+    assert column("anagrafica_scuole_completa.csv", "NOTE") == ["", "two\nlines"]
+
+
+def test_a_parquet_load_writes_nothing_if_an_input_is_missing(spark, raw, warehouse, tmp_path):
+    extracts = str(tmp_path / "extracts")
+    assert cli.main(["import-csv", raw, extracts]) == 0
+    tables = ["--tables", "dim_scuole", "fact_progetti_eu"]
+    assert cli.main(["load-parquet", extracts, warehouse.location, *tables]) == 1
+    assert not Path(warehouse.location).exists()
+
+
 def test_a_failed_stage_stops_the_later_ones(warehouse, tmp_path):
     (tmp_path / "staff.csv").write_text(RAW["staff.csv"])
     with pytest.raises(end_to_end.StageError) as failure:
@@ -176,7 +237,7 @@ def test_the_command_line_goes_from_raw_files_to_sql(spark, raw, tmp_path, capsy
 def test_the_command_line_profiles_and_queries_raw_files(spark, raw, tmp_path, capsys):
     extracts, result = str(tmp_path / "extracts"), str(tmp_path / "result")
     assert cli.main(["profile", f"{raw}/enrollment.csv"]) == 0
-    assert "|ALUNNI|int|4|4|4|" in capsys.readouterr().out.replace(" ", "")
+    assert "|ALUNNI|int|4|4|4|25.0|" in capsys.readouterr().out.replace(" ", "")
     assert cli.main(["import-csv", raw, extracts]) == 0
     assert cli.main(["query", "national_gender", extracts, "--save", result]) == 0
     assert rows_of(spark.read.parquet(result)) == [(3, 7, 10, 70.0)]
@@ -194,6 +255,8 @@ def test_an_unreachable_database_gives_a_clear_error_without_its_password(spark)
         jdbc.DatabaseError, match="Cannot reach the database at jdbc:derby:memory:absent or"
     ):
         jdbc.create_table(database, "t", spark.range(1))
+    with pytest.raises(jdbc.DatabaseError, match=r"database at jdbc:derby:memory:absent\.$"):
+        jdbc.Connection(spark, database)
     assert jdbc.Database(
         "jdbc:mysql://me:hunter2@db.example:3306/x?y=1"
     ).address == "jdbc:mysql://db.example:3306/x"

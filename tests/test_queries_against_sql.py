@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from schoolmart.plans import named_queries
 from tests.support import assert_same_result, plan_of, run_sql, sql_of
@@ -19,24 +19,49 @@ WITHOUT_SQL = {
     "approx_distinct_schools",
     "closed_school_successor_match",
     "csv_header_audit",
+    "database_star_deploy_job",
     "ingest_enrollment_csv",
     "ingest_registry_csv",
     "ingest_staff_csv",
     "load_fact_eu_cost_lines",
+    "office_delivery_load_job",
+    "office_files_cleaning_job",
+    "profile_raw_csv",
     "province_workforce_clusters",
     "ratio_with_recovered_students",
     "school_closure_risk",
+    "school_closure_risk_quality",
 }
+# These describe the warehouse's objects, which exist even when they are empty.
+ROWS_WHEN_EMPTY = {"database_star_deploy_job": 102, "office_delivery_load_job": 15}
 
 
-def _check(spark: SparkSession, name: str, folder: str, dataset: str) -> None:
-    result = QUERIES[name](spark, folder)
-    plan = plan_of(result)
+def _assert_no_slow_operator(rows: DataFrame) -> None:
+    plan = plan_of(rows)
     for slow_operator in ("Python", "CartesianProduct", "NestedLoopJoin"):
         assert slow_operator not in plan
+
+
+@pytest.fixture(scope="module", autouse=True)
+def guarded_writes() -> Iterator[None]:
+    """Check the plan of everything that a query stores on its way, and not only of its result."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *args, **options) -> None:
+        _assert_no_slow_operator(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
+def _check(spark: SparkSession, name: str, folder: str, dataset: str) -> None:
+    result = QUERIES[name](spark, folder)
+    _assert_no_slow_operator(result)
     if name in WITHOUT_SQL:
         rows = result.collect()
-        assert dataset != "empty_data" or not rows
+        assert dataset != "empty_data" or len(rows) == ROWS_WHEN_EMPTY.get(name, 0)
     else:
         assert_same_result(result, run_sql(sql_of(QUERIES[name]), folder))
 

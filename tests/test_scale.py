@@ -10,12 +10,21 @@ from types import SimpleNamespace
 import pytest
 
 from schoolmart import scratch
+from schoolmart.jobs import parquet_extracts
 from schoolmart.parallel import run_together
 from schoolmart.plans import named_queries
 from schoolmart.session import session_settings
-from schoolmart.sources.extracts import REGISTRY
+from schoolmart.sources.extracts import ENROLLMENT, REGISTRY
 from schoolmart.warehouse.dimensions import school_candidates
-from tests.support import assert_same_result, plan_of, run_sql, sql_of
+from tests.support import (
+    assert_same_result,
+    executed_plans,
+    plan_of,
+    run_sql,
+    scans_of,
+    sql_of,
+    working_files,
+)
 
 QUERIES = named_queries()
 
@@ -81,6 +90,34 @@ def test_working_tables_go_to_the_shared_folder_and_temporary_ones_are_removed(s
     assert not Path(folder).exists() and Path(shared).exists()
 
 
+def test_a_scope_removes_the_tables_of_all_its_threads_even_after_a_failure(spark):
+    before = working_files(spark)
+    with pytest.raises(ZeroDivisionError), scratch.scope(spark):
+        run_together(spark, lambda: scratch.materialize(spark.range(3)), lambda: 1 / 0)
+    assert working_files(spark) == before
+
+
+def test_a_load_of_any_size_leaves_no_working_table(spark, any_size, warehouse, awkward_data):
+    before = working_files(spark)
+    loaded = parquet_extracts.load(warehouse, awkward_data)
+    QUERIES["eu_funds_by_area"](spark, awkward_data).collect()
+    assert working_files(spark) == before
+    assert all(done.inserted == warehouse.read(table).count() for table, done in loaded.items())
+
+
+@pytest.mark.parametrize(
+    ("name", "enrollment_scans"),
+    [("build_dim_school", 1), ("area_disparity_scorecard", 2), ("load_fact_enrollment", 3)],
+)
+def test_large_extracts_are_read_only_a_few_times(
+    spark, as_if_large, small_data, name, enrollment_scans
+):
+    with executed_plans(spark) as plans:
+        QUERIES[name](spark, small_data).collect()
+    assert scans_of(plans, ENROLLMENT) == enrollment_scans
+    assert 1 <= scans_of(plans, REGISTRY) <= 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

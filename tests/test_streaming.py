@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,11 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from schoolmart.sources.extracts import ENROLLMENT, REGISTRY
 from schoolmart.streaming.enrollment import DailyOrphanImpact, EnrollmentLoad, ProvinceTotals
-from schoolmart.streaming.inbox import Inbox, StreamJob, replay
+from schoolmart.streaming.inbox import Inbox, StreamJob, replay, without_nearby_copies
 from schoolmart.streaming.registry import RegistryUpsert
 from schoolmart.streaming.revised_table import RevisedTable, added_up
 from schoolmart.warehouse.loads import load_schools
-from tests.support import arrow_table, frame, rows_of, table
+from tests.support import arrow_table, frame, rows_of, table, working_files
 
 
 def record(record_id, day, code, students):
@@ -124,7 +125,7 @@ def test_a_very_late_record_revises_its_own_day(registry, inbox, tmp_path):
 
 def test_an_older_update_never_overwrites_a_newer_one(spark, registry, inbox, tmp_path):
     def new_job():
-        job = RegistryUpsert(spark, str(tmp_path / "job"), buckets=4)
+        job = RegistryUpsert(spark, str(tmp_path / "job"), deferred=1)
         job.initialise(registry)
         return job
 
@@ -143,16 +144,38 @@ def test_an_older_update_never_overwrites_a_newer_one(spark, registry, inbox, tm
     ]
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches_and_drops_superseded_ones(spark, tmp_path):
+def test_small_merges_store_only_their_changes_and_restarts_leave_storage_level(spark, tmp_path):
     schema = "key int, n bigint"
-    counts = RevisedTable(spark, str(tmp_path), schema, ["key"], buckets=4)
-    counts.merge(0, table(spark, schema, [(key, 1) for key in range(40)]), added_up("n"))
-    for revision in (1, 2, 3, 3):
-        counts.merge(revision, table(spark, schema, [(7, 1)]), added_up("n"))
-    assert rows_of(counts.read()) == [(key, 4 if key == 7 else 1) for key in range(40)]
-    assert [len(list(tmp_path.glob(f"revision={n}/bucket*"))) for n in range(4)] == [3, 0, 1, 1]
-    with pytest.raises(ValueError, match="not written with 8 buckets"):
-        RevisedTable(spark, str(tmp_path), schema, ["key"], buckets=8).read()
+
+    def reopened():
+        return RevisedTable(spark, str(tmp_path), schema, ["key"], added_up("n"), deferred=3)
+
+    reopened().merge(0, table(spark, schema, [(key, 1) for key in range(40)]))
+    stored_rows = []
+    for revision in (1, 2, 3, 3, 4, 4, *range(5, 13)):
+        reopened().merge(revision, table(spark, schema, [(7, 1)]))
+        assert rows_of(reopened().read()) == [(k, 1 + revision * (k == 7)) for k in range(40)]
+        stored_rows.append(sum(pq.read_metadata(p).num_rows for p in tmp_path.rglob("*.parquet")))
+    assert stored_rows == [41, 42, 43, 43, *[83] * 10]
+
+
+def test_copies_of_one_record_are_dropped_in_the_task_that_reads_them(spark):
+    records = spark.range(0, 90_000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS record_id")
+    thinned = without_nearby_copies(records, "record_id")
+    assert rows_of(thinned.selectExpr("count_if(record_id = -1)", "count(*)")) == [(2, 60_002)]
+
+
+def test_batches_of_any_size_leave_no_working_table(
+    spark, any_size, warehouse, registry, inbox, tmp_path
+):
+    load_schools(warehouse, registry, None)
+    job, before = EnrollmentLoad(warehouse, str(tmp_path / "job")), working_files(spark)
+    for n in range(10):
+        batch = arrow_table(job.extract, [record(n, 0, "A", 1), record(10 + n, 0, "GONE", 1)])
+        pq.write_table(batch, Path(inbox.path, f"{n}.parquet"))
+    job.start(replace(inbox, files_per_batch=1)).awaitTermination()
+    assert rows_of(job.accepted(), "record_id") == [(n,) for n in range(10)]
+    assert job.quarantine().count() == 10 and working_files(spark) == before
 
 
 def test_an_interrupted_replay_delivers_every_row_once_in_stored_order(spark, small_data, tmp_path):

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from contextlib import closing
 from decimal import Decimal
 from pathlib import Path
 
@@ -30,7 +31,7 @@ from schoolmart.sources.extracts import (
     REGISTRY_UPDATES,
     STAFF,
 )
-from schoolmart.warehouse import deliveries, dimensions, loads, views
+from schoolmart.warehouse import catalog, deliveries, dimensions, loads, views
 from schoolmart.warehouse.facts import check_fact, conform
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import (
@@ -223,7 +224,7 @@ def test_an_upsert_that_dies_while_replacing_the_table_loses_nothing(spark, load
         )
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
-        patch.setattr(Warehouse, "overwrite", die_midway)
+        patch.setattr(Warehouse, "_replace_files", die_midway)
         deliveries.upsert_schools(loaded, frame(spark, REGISTRY_UPDATES, update(1, 1, "A", "new")))
     rescued = schools_in(loaded)
     assert [row[0] for row in rescued] == ["A", "B"] and rescued[0][2] == "new"
@@ -264,11 +265,99 @@ def test_restated_years_replace_only_themselves_and_can_be_repeated(spark, loade
 
 def test_appended_returns_continue_the_ids(spark, loaded):
     before = rows_of(loaded.read(FACT_ENROLLMENT))
-    assert deliveries.load_returns(loaded, returns(spark), append=True) == 4
+    assert deliveries.load_returns(loaded, returns(spark), append=True).after == 4
     after = rows_of(loaded.read(FACT_ENROLLMENT))
     assert after[:4] == before and [row[:2] for row in after[4:]] == [(5, 202425), (6, 202324)]
 
 
+def feed(spark, *records):
+    return frame(spark, ENROLLMENT_FEED, *[pupils(code, record_id=n) for n, code in records])
+
+
+def test_overlapping_deliveries_store_or_reject_every_record_exactly_once(spark, loaded):
+    first, second = [(1, "A"), (2, "X"), (3, "A")], [(2, "X"), (3, "A"), (4, "Y"), (5, "B")]
+    runs = [feed(spark, *records) for records in (first, second, second)]
+    assert [deliveries.load_returns(loaded, run, append=True).inserted for run in runs] == [2, 1, 0]
+    added = loaded.read(FACT_ENROLLMENT).where("id_alunni > 4")
+    assert rows_of(added, "id_alunni", "line_no") == [(5, 1), (6, 3), (7, 5)]
+    assert rows_of(loaded.rejects("enrollment_feed"), "record_id") == [(2,), (4,)]
+
+
+def test_a_receipt_without_its_row_does_not_bar_the_record(spark, loaded, monkeypatch):
+    append = Warehouse.append
+
+    def die_at_the_fact(self, stored, rows):
+        if stored is FACT_ENROLLMENT:
+            raise ConnectionError("cluster lost")
+        append(self, stored, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "append", die_at_the_fact)
+        deliveries.load_returns(loaded, feed(spark, (1, "A")), append=True)
+    assert deliveries.load_returns(loaded, feed(spark, (1, "A")), append=True).inserted == 1
+
+
+def test_each_school_delivery_keeps_its_own_rejects(spark, loaded):
+    for number, merge in enumerate([deliveries.add_new_schools, deliveries.upsert_schools]):
+        merge(loaded, frame(spark, REGISTRY_UPDATES, update(number, 1, "C", "x" * 501)))
+    assert rows_of(loaded.rejects("registry_updates"), "update_id") == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("append", [True, False])
+def test_a_load_after_an_interrupted_compaction_keeps_all_other_rows(spark, loaded, append):
+    before = rows_of(loaded.read(FACT_ENROLLMENT))
+    layout.interrupt_compaction(loaded, FACT_ENROLLMENT)
+    assert spark.read.parquet(loaded.path(FACT_ENROLLMENT)).count() < len(before)
+    reopened = Warehouse(spark, loaded.location)
+    assert rows_of(reopened.read(FACT_ENROLLMENT)) == before
+    deliveries.load_returns(reopened, feed(spark, (9, "A")), append=append)
+    staying = before if append else before[:2]
+    expected = [*staying, (len(staying) + 1, 202324, "A", "P", None, None, 10, 9)]
+    assert rows_of(reopened.read(FACT_ENROLLMENT)) == expected
+    layout.compact(reopened, FACT_ENROLLMENT)
+    assert rows_of(reopened.read(FACT_ENROLLMENT)) == expected
+    assert len(files_of(loaded.path(FACT_ENROLLMENT))) == 2
+    assert not files_of(f"{loaded.location}/pending")
+
+
+def test_published_views_follow_every_write_without_being_published_again(spark, loaded):
+    def students():
+        query = "SELECT sum(totale_alunni), max(denominazione_scuola) FROM {}view_alunni_per_scuola"
+        here, elsewhere = spark.sql(query.format("")), spark.newSession().sql(query.format("live."))
+        assert rows_of(here) == rows_of(elsewhere)
+        return rows_of(here)[0]
+
+    for _ in range(2):
+        catalog.publish(loaded, "live")
+    catalog.publish_to_session(loaded)
+    writer = Warehouse(spark, loaded.location)
+    assert students() == (40, "old")
+    deliveries.load_returns(writer, returns(spark), append=True)
+    assert students() == (43, "old")
+    deliveries.load_returns(writer, returns(spark), append=False)
+    assert students() == (23, "old")
+    deliveries.upsert_schools(writer, frame(spark, REGISTRY_UPDATES, update(1, 1, "A", "renamed")))
+    assert students() == (23, "renamed")
+    warehouse_reset.run(writer)
+    assert students() == (None, None)
+
+
+def test_the_published_sql_gives_the_rows_of_the_view_functions(spark, warehouse, awkward_data):
+    parquet_extracts.load(warehouse, awkward_data)
+    catalog.publish(warehouse, "awkward")
+    for name in views.VIEWS:
+        expected = views.relations(warehouse)[name].toArrow()
+        assert_same_result(spark.table(f"awkward.{name}"), expected)
+
+
+def test_publishing_never_drops_a_table_that_holds_its_own_rows(spark, loaded):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable("taken.dim_tempo")
+    with pytest.raises(catalog.CatalogError, match="not an external table"):
+        catalog.publish(loaded, "taken")
+    assert spark.table("taken.dim_tempo").count() == 3
+
+
 def test_reset_leaves_typed_empty_tables_and_other_objects(spark, loaded):
     notes = Path(loaded.location, "notes.txt")
     notes.write_text("keep")
@@ -308,7 +397,8 @@ def test_reclustering_gives_files_separate_ranges_and_splits_a_large_school(
     )
     loads.load_fact(warehouse, FACT_ENROLLMENT, rows, "enrollment", against=[])
     before = rows_of(warehouse.read(FACT_ENROLLMENT))
-    layout.recluster(warehouse, FACT_ENROLLMENT)
+    stored_bytes = sum(path.stat().st_size for path in files_of(warehouse.path(FACT_ENROLLMENT)))
+    layout.compact(warehouse, FACT_ENROLLMENT, file_bytes=stored_bytes // 8)
     parts = [
         pq.read_table(path)["codice_scuola"].to_pylist()
         for path in files_of(warehouse.path(FACT_ENROLLMENT))
@@ -385,3 +475,45 @@ def test_all_tables_and_views_can_be_delivered_to_a_database(spark, two_years):
         ("view_alunni_per_scuola", 4, 2, None),
         ("view_ratio_studenti_docenti", 4, None, None),
     ]
+
+
+def test_the_deployed_star_has_its_lengths_and_enforces_its_keys(spark, loaded):
+    deliveries.add_new_schools(loaded, frame(spark, REGISTRY_UPDATES, update(1, 1, "A  ", None)))
+    deliveries.load_returns(loaded, feed(spark, (1, "A  ")), append=True)
+    insert = (
+        'INSERT INTO fact_alunni ("id_alunni", "anno_scolastico", "codice_scuola", "ordine_scuola")'
+    )
+    with jdbc.embedded_database(spark) as database:
+        database_export.run(loaded, database)
+        described = {row[:2]: row[2:] for row in rows_of(database_export.deploy(loaded, database))}
+        with closing(jdbc.Connection(spark, database)) as connection:
+            for values in ("1, 202324, 'A', 'P'", "9, 202324, 'a', 'P'", "9, 202324, 'A', NULL"):
+                with pytest.raises(jdbc.DatabaseError, match="refuses"):
+                    connection.execute(f"{insert} VALUES ({values})")
+            connection.execute(f"{insert} VALUES (9, 202324, 'A', 'P')")
+            indexed = [
+                (name,) in connection.describe("getIndexInfo", t.name, ["COLUMN_NAME"], False, True)
+                for t in TABLES
+                for name in filter(None, (t.year_column, *t.sort_by))
+            ]
+        arrived = spark.read.format("jdbc").options(**database.options("fact_alunni")).load()
+        newest = rows_of(arrived, "id_alunni", "codice_scuola", "numero_alunni")[-2:]
+    assert newest == [(5, "A  ", 10), (9, "A", 0)]
+    assert indexed == [True] * 12
+    assert sum(role == "foreign" for _, role, _, _ in described.values()) == 7
+    assert described["dim_scuole", "codice_scuola"] == (20, "unique", True, 2)
+    assert described["dim_scuole", "scuola_attiva_2025"] == (None, None, False, 2)
+    assert described["fact_alunni", "id_alunni"] == (None, "primary", True, 5)
+    assert described["fact_alunni", "codice_scuola"] == (20, "foreign", True, 5)
+    assert described["fact_alunni", "fascia_eta"] == (50, None, False, 0)
+    assert described["fact_alunni", "numero_alunni"] == (None, None, False, 5)
+    assert ("fact_alunni", "line_no") not in described
+
+
+def test_the_preflight_counts_account_for_every_source_row(spark, small_data, tmp_path):
+    found = preflight.find_rejects(spark, small_data, str(tmp_path))
+    listed = dict(found.rows.groupBy("source_table").count().collect())
+    assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [
+        (e.name, e.read(spark, small_data).count() - listed[e.name], listed[e.name])
+        for e in (ENROLLMENT, EU_PROJECTS, REGISTRY, STAFF)
+    ]
