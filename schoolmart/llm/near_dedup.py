@@ -6,8 +6,9 @@
    *neighbourhood*, so that a text travels once and not once for every band.
 3. Neighbourhoods are verified exactly in *tiles* of bounded size, each giving a spanning forest
    and never all pairs. A large neighbourhood is dealt into blocks twice over, which connects a
-   dense group of any size in linear work. What is then still outside its largest class is checked
-   against every block, so no link is lost.
+   dense group of any size in linear work. Members with too many shingles of their own to be
+   similar to any other leave it; those are the texts that only share a common passage. What is
+   then still outside its largest class is checked against every block, so no link is lost.
 4. The classes are the connected components of the verified links.
 
 Odd input: a null text is empty, and empty texts are copies of each other. A row without ``doc_id``
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 from schoolmart import scratch
 from schoolmart.llm import probminhash
+from schoolmart.llm.arrays import mix, owners_of
+from schoolmart.llm.buckets import Entries, bucket_count, through_buckets
 from schoolmart.llm.corpus import key_table, stored, whole_text
 from schoolmart.llm.tasks import Columns, map_groups, per_text
 from schoolmart.operators.graph import connected_groups
@@ -33,6 +36,7 @@ from schoolmart.operators.joins import lookup_join
 
 # Each text counts this much more than its bytes, which also bounds the texts in a block.
 _ROW_BYTES = 512
+_WORD_BYTES = 5
 
 
 @dataclass(frozen=True)
@@ -130,11 +134,42 @@ def _verified_roots(texts: DataFrame, members: DataFrame, similarity: Similarity
     roots = connected_groups(_verify(texts, dealt, similarity), "node", "root")
     if large.isEmpty():
         return roots
-    classed = stored(_with_classes(sized.where("blocks > 1"), roots))
+    hopeful = _without_loners(texts, sized.where("blocks > 1"), similarity)
+    classed = stored(_with_classes(hopeful, roots))
     further = _verify(texts, _remaining_tiles(classed, similarity.block_bytes), similarity)
     return roots if further.isEmpty() else connected_groups(roots.union(further), "node", "root")
 
 
+def _without_loners(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """A text's similarity to any other is at most the weight of the shingles that it shares."""
+    nodes = members.select(F.col("node").alias("doc_id"), "bytes").distinct()
+    buckets = bucket_count(texts.sparkSession, nodes.agg(F.sum("bytes")).first()[0] // _WORD_BYTES)
+
+    def list_shingles(rows: pa.RecordBatch) -> Entries:
+        """Each shingle once. One that is shared already here is no text's own, and weighs 0."""
+        shingles = probminhash.weighted_shingles(rows["text"], similarity.shingle_words)
+        hashes, first, holders = np.unique(shingles.hashes, return_index=True, return_counts=True)
+        return {
+            "bucket": mix(hashes).view(np.int64) % buckets,
+            "shingle": hashes.view(np.int64),
+            "node": rows["doc_id"].to_numpy()[owners_of(shingles.bounds)[first]],
+            "weight": shingles.weights[first] * (holders == 1),
+        }
+
+    def weigh_own(bucket: int, entries: Entries) -> Columns:
+        _, first, holders = np.unique(entries["shingle"], return_index=True, return_counts=True)
+        own = first[holders == 1]
+        owners, places = np.unique(entries["node"][own], return_inverse=True)
+        return {"node": owners, "weight": np.bincount(places, entries["weight"][own])}
+
+    chosen = texts.join(key_table(nodes), "doc_id", "left_semi")
+    types = {"shingle": "bigint", "node": "bigint", "weight": "double"}
+    own = through_buckets(chosen, list_shingles, types, weigh_own, "node bigint, weight double")
+    shared = own.groupBy("node").agg((1 - F.sum("weight")).alias("shared"))
+    loners = stored(shared.where(F.col("shared") < similarity.threshold - probminhash.ROUNDING))
+    return members.join(loners, "node", "left_anti")
+
+
 def _block(count: str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(seed)), F.col(count))
 

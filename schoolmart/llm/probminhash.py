@@ -17,7 +17,7 @@ import xxhash
 from schoolmart.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges, run_bounds
 from schoolmart.llm.words import split_words
 
-_ROUNDING = 1e-9
+ROUNDING = 1e-9
 _LONGEST_BURST = 32
 
 
@@ -121,8 +121,8 @@ def spanning_links(
     ids, weights = ids[shared], shingles.weights[shared]
     bounds = np.searchsorted(shared, shingles.bounds)
     sizes = np.diff(bounds)
-    allowance = 1 / threshold + 1 + _ROUNDING
-    costs = 1 / np.bincount(owners_of(bounds), weights, len(sizes)).clip(min=_ROUNDING)
+    allowance = 1 / threshold + 1 + ROUNDING
+    costs = 1 / np.bincount(owners_of(bounds), weights, len(sizes)).clip(min=ROUNDING)
     order = np.argsort(costs, kind="stable")
     stops = np.searchsorted(costs[order], allowance - costs[order], "right")
 
@@ -139,12 +139,12 @@ def spanning_links(
         mine = own_weights[ids[entries]]
         own_weights[ids[own]] = 0
         theirs = weights[entries] * (mine > 0)
-        shares = [np.add.reduceat(side, starts[:-1]).clip(min=_ROUNDING) for side in (mine, theirs)]
+        shares = [np.add.reduceat(side, starts[:-1]).clip(min=ROUNDING) for side in (mine, theirs)]
         for number in np.flatnonzero(1 / shares[0] + 1 / shares[1] <= allowance):
             other = others[number]
             if classes[other] == classes[text]:
                 continue
             common = starts[number] + np.flatnonzero(mine[starts[number] : starts[number + 1]])
-            if probability_jaccard(mine[common], theirs[common]) >= threshold - _ROUNDING:
+            if probability_jaccard(mine[common], theirs[common]) >= threshold - ROUNDING:
                 classes[classes == classes[other]] = classes[text]
                 yield text, other

@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 from schoolmart import scratch
 from schoolmart.llm import arrays
 from schoolmart.llm.arrays import bounds_of, mix, ranges, run_bounds, utf8
-from schoolmart.llm.corpus import key_table, shuffle_partitions, stored, whole_text
+from schoolmart.llm.buckets import Entries, bucket_count, through_buckets
+from schoolmart.llm.corpus import key_table, stored, whole_text
 from schoolmart.llm.run_length_index import earlier_matches
 from schoolmart.llm.tasks import Columns, map_groups, map_slices, per_text
 from schoolmart.operators.joins import lookup_join
@@ -44,13 +45,10 @@ SHARD_BYTES = 2**20
 
 _INDEX_BYTES = 2**18
 _PIECE_WINDOWS = 1024
-_ANCHORS_PER_BUCKET = 400_000
 # An anchor is crowded if one document in ``_SAMPLED`` shows it this often. It is then not grouped.
 _SAMPLED, _CROWDED, _MAX_CROWDED = 256, 16, 1_000_000
 
-_ANCHORS = (
-    "bucket bigint, key array<int>, doc_id array<bigint>, start array<int>, windows array<int>"
-)
+_ANCHOR_TYPES = {"key": "int", "doc_id": "bigint", "start": "int", "windows": "int"}
 _PIECES = "doc_id bigint, text_key bigint, start int, shard bigint, text binary"
 _SPANS = "array<struct<start:int, end:int>>"
 
@@ -133,28 +131,26 @@ def _shared_stretches(texts: DataFrame, length: int) -> DataFrame:
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED)) == 0).select("text")
     counts = stored(map_slices(sample, list_anchors, "key bigint").groupBy("key").count())
     expected = _SAMPLED * (counts.agg(F.sum("count")).first()[0] or 0)
-    buckets = max(4 * shuffle_partitions(texts.sparkSession), expected // _ANCHORS_PER_BUCKET)
     frequent = counts.where(F.col("count") >= _CROWDED).orderBy(F.desc("count"), "key")
     crowded = frequent.limit(_MAX_CROWDED).toArrow()["key"].to_numpy()
 
     deal = partial(
         _deal_anchors,
         length=length,
-        buckets=buckets,
+        buckets=bucket_count(texts.sparkSession, expected),
         crowded=texts.sparkSession.sparkContext.broadcast(np.sort(crowded)),
     )
-    dealt = map_slices(texts.select("doc_id", "text"), deal, _ANCHORS)
     schema = "doc_id bigint, start int, windows int, shard bigint"
     return (
-        map_groups(dealt, ["bucket"], _keep_shared, schema)
+        through_buckets(texts.select("doc_id", "text"), deal, _ANCHOR_TYPES, _keep_shared, schema)
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "windows", "shard")).alias("stretches"))
     )
 
 
-def _deal_anchors(rows: pa.RecordBatch, length: int, buckets: int, crowded: Broadcast) -> Columns:
-    """One row of arrays for each bucket. Crowded anchors are spread over the negative buckets."""
+def _deal_anchors(rows: pa.RecordBatch, length: int, buckets: int, crowded: Broadcast) -> Entries:
+    """Send each anchor to the bucket of its hash. Crowded ones are spread over negative buckets."""
     found = _by_anchor(*utf8(rows["text"]), length, _anchor_bytes(length))
     doc_ids = rows["doc_id"].to_numpy()[found.row]
     bucket = (found.key >> 32) % buckets
@@ -162,24 +158,19 @@ def _deal_anchors(rows: pa.RecordBatch, length: int, buckets: int, crowded: Broa
         nearest = crowded.value.take(crowded.value.searchsorted(found.key), mode="clip")
         spread = nearest == found.key
         bucket[spread] = -1 - mix(doc_ids[spread]).view(np.int64) % buckets
-    order = np.argsort(bucket, kind="stable")
-    bounds = run_bounds(bucket[order])
-    columns = {
+    return {
+        "bucket": bucket,
         "key": found.key.astype(np.int32),
         "doc_id": doc_ids,
         "start": found.start.astype(np.int32),
         "windows": found.windows.astype(np.int32),
     }
-    lists = {name: pa.ListArray.from_arrays(bounds, each[order]) for name, each in columns.items()}
-    return {"bucket": bucket[order[bounds[:-1]]], **lists}
 
 
-def _keep_shared(bucket: pa.Table) -> Columns:
-    key, doc_id, start, windows = (
-        bucket[name].combine_chunks().flatten().to_numpy()
-        for name in ("key", "doc_id", "start", "windows")
-    )
-    if bucket["bucket"][0].as_py() < 0:
+def _keep_shared(bucket: int, anchors: Entries) -> Columns:
+    """The anchors that several documents hold, each with the shard of its first occurrence."""
+    key, doc_id, start, windows = anchors.values()
+    if bucket < 0:
         kept, shard = slice(None), mix(key.astype(np.int64))
     else:
         order = np.argsort(key)

@@ -105,6 +105,20 @@ def test_classes_equal_brute_force_however_small_the_blocks(spark, block_bytes):
     assert rows_of(found) == [(key, of, sizes[of], key == of) for key, of in expected]
 
 
+def test_texts_that_only_share_a_passage_are_not_checked_block_against_block(spark, monkeypatch):
+    verify, tiled = near_dedup._verify, []
+
+    def counting(texts, tiles, settings):
+        tiled.append(tiles.count())
+        return verify(texts, tiles, settings)
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    rows = documents(spark, [(n, f"{prose('shared', 70)} {prose(n, 30)}") for n in range(300)])
+    found = near_dedup.find_near_copies(rows, near_dedup.Similarity(block_bytes=9000))
+    assert found.where("kept").count() == 300
+    assert 300 < tiled[0] < 900 and tiled[1] == 0
+
+
 def test_one_whole_row_of_each_class_stays_without_any_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", 0)
     long = prose("long", 100_000)
