@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolmart.analytics import registry, successors
+from schoolmart import scratch
+from schoolmart.analytics import registry, successors, transfers
 from schoolmart.functions.geography import macro_area
 from schoolmart.operators import reconcile
 from schoolmart.sources.extracts import (
+    CLASS_CENSUS,
     ENROLLMENT,
     ENROLLMENT_FEED,
     LINE_NO,
@@ -78,3 +80,9 @@ def closed_school_successor_match(spark: SparkSession, data_dir: str) -> DataFra
     """For each vanished school, the registered one that probably absorbed it, and so a province."""
     feed = ENROLLMENT_FEED.read(spark, data_dir)
     return successors.suggest_successors(*_enrollment_and_registry(spark, data_dir), feed)
+
+
+def closed_school_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each school that closed between two head counts, the one whose classes grew to match."""
+    census = CLASS_CENSUS.read(spark, data_dir)
+    return scratch.computed(spark, lambda: transfers.trace_transfers(census))

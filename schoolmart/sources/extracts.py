@@ -175,6 +175,20 @@ REGISTRY_UPDATES = Extract(
     "registry_updates", {"update_id": "bigint", "issued_at": "timestamp_ntz"}, REGISTRY.columns
 )
 
+CLASS_CENSUS = Extract(
+    "class_census",
+    _NUMBERED,
+    {
+        "codicescuola": "string",
+        "codice_distretto": "bigint",
+        "ordinescuola": "string",
+        "annocorso": "int",
+        "sesso": "string",
+        "alunni_prima": "int",
+        "alunni_dopo": "int",
+    },
+)
+
 CSV_FILES = Extract(
     "csv_files",
     {"file_id": "bigint"},

@@ -30,6 +30,7 @@ EXTRACTS = (
     extracts.ENROLLMENT_FEED,
     extracts.REGISTRY_UPDATES,
     extracts.CSV_FILES,
+    extracts.CLASS_CENSUS,
 )
 
 

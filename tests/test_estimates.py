@@ -8,10 +8,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from schoolmart.analytics import closure_risk, successors
+from schoolmart.analytics import closure_risk, successors, transfers
 from schoolmart.analytics.registry import registered_schools
 from schoolmart.plans import named_queries, profiling, views, workforce
-from schoolmart.sources.extracts import ENROLLMENT, ENROLLMENT_FEED, REGISTRY
+from schoolmart.sources.extracts import CLASS_CENSUS, ENROLLMENT, ENROLLMENT_FEED, REGISTRY
 from tests.support import assert_same_result, frame, rows_of, run_sql, table
 
 
@@ -236,3 +236,29 @@ def test_the_model_s_held_out_quality_is_a_result_of_its_own(spark, medium_data,
     areas = area_under_curve(risks, vanished), area_under_curve([-s for s in sizes], vanished)
     assert (reported.model_auc, reported.size_only_auc) == pytest.approx(areas, abs=0.005)
     assert (reported.schools, reported.vanished_schools) == (len(risks), sum(vanished))
+
+
+def test_students_are_traced_to_the_school_whose_classes_grew_to_match(spark):
+    # District, and the three classes at the first and at the second count.
+    counts = {
+        "CLOSED": (1, [10, 20, 30], [0, None, 0]),
+        "heir ": (1, [50, 50, 50], [60, 70, 80]),
+        "FASHIONABLE": (1, [50, 50, 50], [90, 90, 90]),
+        "ELSEWHERE": (2, [5, 5, 5], [15, 25, 35]),
+        "SPLIT": (3, [20, 20, 20], [0, 0, 0]),
+        "LARGER HALF": (3, [9, 9, 9], [19, 19, 19]),
+        "SMALLER HALF": (3, [9, 9, 9], [17, 17, 17]),
+        "SCATTERED": (4, [20, 20, 20], [0, 0, 0]),
+        "STEADY": (4, [30, 30, 30], [31, 29, 30]),
+        None: (1, [1, 1, 1], [0, 0, 0]),
+    }
+    lines = [
+        dict(zip(CLASS_CENSUS.columns, (code, district, "P", grade, "F", before, after)))
+        for code, (district, *both) in counts.items()
+        for grade, (before, after) in enumerate(zip(*both))
+    ]
+    assert rows_of(transfers.trace_transfers(frame(spark, CLASS_CENSUS, *lines, lines[0]))) == [
+        ("CLOSED", 1, 60, "HEIR", 1.0, 1.0, "high"),
+        ("SCATTERED", 4, 60, None, None, None, None),
+        ("SPLIT", 3, 60, "LARGER HALF", 0.5, 0.75, "medium"),
+    ]

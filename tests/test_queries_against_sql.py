@@ -18,6 +18,7 @@ WITHOUT_SQL = {
     "approx_amount_quartiles",
     "approx_distinct_schools",
     "closed_school_successor_match",
+    "closed_school_transfers",
     "csv_header_audit",
     "database_star_deploy_job",
     "ingest_enrollment_csv",
