@@ -37,10 +37,8 @@ def csv_records(text: Column | str) -> Column:
     return F.regexp_extract_all(without_byte_order_mark(text), F.lit(_RECORD), 0)
 
 
-def _raw_fields(record: Column | str) -> Column:
-    record = as_column(record)
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+def _quoted_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
 def _unquote(field: Column) -> Column:
@@ -52,12 +50,16 @@ def _unquote(field: Column) -> Column:
 
 def csv_fields(record: Column | str) -> Column:
     """Split a record into its fields, without their enclosing and doubled quotes."""
-    return F.transform(_raw_fields(record), _unquote)
+    record = as_column(record)
+    unquoted = F.transform(_quoted_fields(record), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def csv_width(record: Column | str) -> Column:
     """The number of fields in a record."""
-    return F.size(_raw_fields(record))
+    record = as_column(record)
+    fields = F.when(record.contains('"'), _quoted_fields(record)).otherwise(F.split(record, ","))
+    return F.size(fields)
 
 
 def to_integer(text: Column | str) -> Column:

@@ -15,7 +15,7 @@ from schoolmart.jobs.reporting import Report, report
 from schoolmart.operators.frames import without_nulls
 from schoolmart.operators.ranking import top
 from schoolmart.operators.reconcile import orphan_rows
-from schoolmart.parallel import for_each, run_together
+from schoolmart.parallel import run_together
 from schoolmart.sources import files
 from schoolmart.sources.csv_folder import for_export, read_csv, scan_extract, write_csv
 from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, REGISTRY, SCHOOL_CODE, Extract
@@ -42,16 +42,19 @@ def run(
         records = scan_extract(spark, paths[extract], extract, multiline, other_columns=True)
         return for_export(scratch.materialize(records))
 
-    with scratch.scope(spark):
-        enrollment, registry = for_each(spark, paths, parse).values()
+    def export_enrollment() -> DataFrame:
+        enrollment = parse(ENROLLMENT)
         students = F.sum(to_integer("alunni")).alias("alunni")
-        schools = scratch.materialize(enrollment.groupBy(SCHOOL_CODE).agg(students))
-        repaired = repair_registry(registry, schools)
-        run_together(
+        per_school, _ = run_together(
             spark,
+            partial(scratch.materialize, enrollment.groupBy(SCHOOL_CODE).agg(students)),
             partial(write_csv, enrollment, cleaned_path(output_folder, ENROLLMENT)),
-            partial(write_csv, repaired, cleaned_path(output_folder, FLAGGED_REGISTRY)),
         )
+        return per_school
+
+    with scratch.scope(spark):
+        schools, registry = run_together(spark, export_enrollment, partial(parse, REGISTRY))
+        write_csv(repair_registry(registry, schools), cleaned_path(output_folder, FLAGGED_REGISTRY))
         exported = read_repaired(spark, output_folder)
         missing = orphan_rows(without_nulls(schools, SCHOOL_CODE), registry, SCHOOL_CODE)
         findings = report(

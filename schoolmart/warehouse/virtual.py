@@ -95,9 +95,9 @@ class VirtualStar:
         """Join rows to their code's first registry row, which must be valid, or a placeholder."""
         flagged = dimensions.with_flag(self._read(REGISTRY))
         registry = without_nulls(check_constraints(flagged, DIM_SCHOOL).labelled(), SCHOOL_CODE)
-        listed = registry.groupBy(SCHOOL_CODE).agg(
-            *[F.min_by(name, LINE_NO).alias(name) for name in registry.drop(SCHOOL_CODE).columns]
-        )
+        details = registry.drop(SCHOOL_CODE, LINE_NO).columns
+        firsts = [F.expr(f"min_by({name}, {LINE_NO}) AS {name}") for name in details]
+        listed = registry.groupBy(SCHOOL_CODE).agg(*firsts)
         stand_ins = {
             name: F.when(F.isnull(ACTIVE_FLAG), value).otherwise(F.col(name))
             for name, value in dimensions.PLACEHOLDER.items()
