@@ -1,7 +1,8 @@
 """Score toxicity by comparing a toxic and an ordinary :mod:`Kneser-Ney model <.kneser_ney>`.
 
-A text's evidence is the difference of its two log-likelihoods for each word. A logistic curve,
-fitted on the labelled texts, turns that into a probability. Only the text enters a score.
+A text's evidence is the difference of its two log-likelihoods for each word, less that of
+ordinary text. A logistic curve, fitted on the labelled texts, turns it into a probability. Only the
+text enters a score.
 
 Odd input: a null or empty text has no evidence and gets the score of a neutral one. Null labels
 are ignored. Without examples of both classes every text gets the smoothed share of toxic labels,
@@ -20,28 +21,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolmart import scratch
-from schoolmart.llm import kneser_ney
+from schoolmart.llm import kneser_ney, probminhash
 from schoolmart.llm.arrays import sigmoid
-from schoolmart.llm.corpus import labelled_texts
-from schoolmart.llm.tasks import per_text
+from schoolmart.llm.corpus import key_table, labelled_texts, stored
+from schoolmart.llm.tasks import Columns, map_slices, per_text
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 50_000
 MAX_ENTRIES = 300_000
 
-# Neutral words added to every length, so that one word does not decide a very short text alone.
+# Ordinary words added to every length, so that one word does not decide a very short text alone.
 _PRIOR_WORDS = 100
 # Evidence, in nats a word, counts in proportion up to here and logarithmically beyond.
 _LINEAR_RANGE = 0.02
+# Texts with half of their shingles in common share one of these bands 99 times in 100.
+_SHINGLE_WORDS, _BANDS, _BAND_SIZE = 3, 16, 2
+
+
+@dataclass(frozen=True)
+class Curve:
+    """From a text's log-likelihood ratio and length to its score."""
+
+    ordinary_ratio: float
+    slope: float = 0.0
+    intercept: float = 0.0
+
+    def evidence(self, log_ratios: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The ratio for each word beyond the ordinary, with very large values drawn in."""
+        excess = (log_ratios - self.ordinary_ratio * words) / (words + _PRIOR_WORDS)
+        return np.arcsinh(excess / _LINEAR_RANGE)
+
+    def scores(self, log_ratios: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The probability that each text is toxic."""
+        return sigmoid(self.slope * self.evidence(log_ratios, words) + self.intercept)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The broadcast language models, of bounded size, and the curve from evidence to score."""
+    """The broadcast language models, of bounded size, and their curve."""
 
     models: Broadcast
-    slope: float
-    intercept: float
+    curve: Curve
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, for the whole ``text``."""
@@ -52,7 +72,10 @@ class ToxicityModel:
         return documents.where(self._probability(documents.sparkSession) < threshold)
 
     def _probability(self, spark: SparkSession) -> Column:
-        return 1 / (1 + F.exp(-self.intercept - self.slope * _evidence(spark, self.models)))
+        def scores(texts: pa.Array) -> np.ndarray:
+            return self.curve.scores(*self.models.value.log_ratios(texts))
+
+        return per_text(spark, F.col("text"), scores, "double")
 
 
 def train(
@@ -66,24 +89,45 @@ def train(
     ``max_entries`` bounds each of the three levels of the models, and so what is broadcast.
     """
     spark = documents.sparkSession
+
+    def weigh(rows: pa.RecordBatch) -> Columns:
+        log_ratios, words = models.value.log_ratios(rows["text"])
+        return {"log_ratio": log_ratios, "words": words, "label": rows["label"]}
+
     with scratch.scope(spark):
-        labelled = labelled_texts(documents, labels, max_rows)
+        sample = stored(labelled_texts(documents, labels, max_rows))
+        labelled = _without_copies(sample).select("text", "label")
         models = spark.sparkContext.broadcast(kneser_ney.fit(labelled, max_entries))
-        judged = labelled.select(_evidence(spark, models).alias("evidence"), "label").toArrow()
-    judged = judged.sort_by([("evidence", "ascending"), ("label", "ascending")])
-    return ToxicityModel(models, *_fit_curve(*(column.to_numpy() for column in judged.columns)))
+        judged = map_slices(labelled, weigh, "log_ratio double, words bigint, label int").toArrow()
+    judged = judged.sort_by([(name, "ascending") for name in judged.column_names])
+    return ToxicityModel(models, _fit_curve(*(column.to_numpy() for column in judged.columns)))
 
 
-def _evidence(spark: SparkSession, models: Broadcast) -> Column:
-    def weigh(texts: pa.Array) -> np.ndarray:
-        log_ratios, words = models.value.log_ratios(texts)
-        return np.arcsinh(log_ratios / (words + _PRIOR_WORDS) / _LINEAR_RANGE)
-
-    return per_text(spark, F.col("text"), weigh, "double")
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """The texts that share no band of a short signature with an earlier text of their class.
 
+    Otherwise the harmless word pairs of one much-copied text would pass for typical of its class.
+    """
 
-def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method, with Platt's softened targets and a slight ridge."""
+    def sign(texts: pa.Array) -> list[np.ndarray]:
+        shingles = probminhash.weighted_shingles(texts, _SHINGLE_WORDS)
+        return list(probminhash.band_keys(shingles, _BANDS, _BAND_SIZE))
+
+    bands = per_text(labelled.sparkSession, F.col("text"), sign, "array<bigint>")
+    firsts = (
+        labelled.select("doc_id", "label", bands.alias("bands"))
+        .withColumn("band", F.explode("bands"))
+        .groupBy("label", "band")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") >= _BANDS)
+    return labelled.join(key_table(originals.select("doc_id")), "doc_id", "left_semi")
+
+
+def _fit_curve(log_ratios: np.ndarray, words: np.ndarray, labels: np.ndarray) -> Curve:
+    """Logistic regression by Newton's method, with Platt's softened targets and a slight ridge."""
+    ordinary_ratio = log_ratios[labels == 0].sum() / max(words[labels == 0].sum(), 1)
+    evidence = Curve(ordinary_ratio).evidence(log_ratios, words)
     toxic = labels.sum()
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
     inputs = np.column_stack([evidence, np.ones(len(evidence))])
@@ -93,4 +137,4 @@ def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
         curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + ridge * np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (targets - predicted) - ridge * weights)
         weights += step / max(1.0, np.abs(step).max())
-    return float(weights[0]), float(weights[1])
+    return Curve(ordinary_ratio, *weights)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from schoolmart.llm import kneser_ney, queries, toxicity
-from tests.llm.support import area_under_curve, documents, prose, read_rows
+from tests.llm.support import area_under_curve, documents, prose, read_rows, reworded
 from tests.support import rows_of, table
 
 INSULTS = [f"grumbol{ending}" for ending in "abcdefghijklmnop"]
@@ -36,6 +36,15 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert [n for n, _, score in rows_of(scored) if score >= 0.7] == list(range(1000, 1100, 5))
 
 
+def test_a_much_copied_toxic_text_does_not_taint_its_harmless_words(spark):
+    copies = [(1000 + n, reworded(text_of(0), n, 2)) for n in range(300)]
+    rows = documents(spark, [*[(n, text_of(n)) for n in range(400)], *copies])
+    known = [(n, int(n % 5 == 0 or n >= 1000)) for n in range(1300)]
+    tested = documents(spark, [(1, prose(0, 40)), (2, text_of(5000))])
+    kept = toxicity.train(rows, labels(spark, known)).drop_toxic(tested)
+    assert rows_of(kept, "doc_id") == [(1,)]
+
+
 def test_both_models_are_distributions_after_any_word(model):
     models = model.models.value
     keys, _ = kneser_ney.expression_keys(pa.array(["ba snarf neverseen ce"]))
