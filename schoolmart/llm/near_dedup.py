@@ -11,7 +11,7 @@
    then still outside its largest class is checked against every block, so no link is lost.
 4. The classes are the connected components of the verified links.
 
-Odd input: a null text is empty, and empty texts are copies of each other. A row without ``doc_id``
+Odd input: a null text is empty, and blank texts are copies of each other. A row without ``doc_id``
 is compared with nothing, has no class and is kept. Rows with the same id are one document to all
 others. Every input row gives one result row. Other columns are ignored. No rows give no rows.
 """

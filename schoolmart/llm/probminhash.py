@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from schoolmart.llm.arrays import GOLDEN, bounds_of, mix, owners_of, ranges, run_bounds
 from schoolmart.llm.words import split_words
@@ -32,9 +31,9 @@ class Shingles(NamedTuple):
 def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
     """Every run of ``width`` words, weighted by one plus the logarithm of its count in the text.
 
-    A shorter text is one shingle. So is a text without words, which then equals only itself.
+    Words are in lower case and end at white space. A shorter or blank text is one shingle.
     """
-    words = split_words(texts)
+    words = split_words(texts, with_punctuation=True)
     word_counts = np.diff(words.bounds)
     padded = np.insert(words.hashes, np.repeat(words.bounds[1:], width), 0)
     rolling = np.zeros(len(padded) - width + 1, np.uint64)
@@ -44,8 +43,6 @@ def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
     counts = np.maximum(word_counts - width + 1, 1)
     hashes = rolling[ranges(bounds_of(word_counts + width)[:-1], counts)]
     bounds = bounds_of(counts)
-    for row in np.flatnonzero(word_counts == 0):
-        hashes[bounds[row]] = xxhash.xxh64_intdigest((texts[row].as_py() or "").encode())
     for own in np.split(hashes, bounds[1:-1]):
         own.sort()
 

@@ -32,11 +32,15 @@ class Words(NamedTuple):
         return mix(self.heads & _FIRST_BYTES[length])
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find and hash every word of every text. A null text has none."""
+def split_words(texts: pa.Array, with_punctuation: bool = False) -> Words:
+    """Find and hash every word of every text. A null text has none.
+
+    ``with_punctuation``, only spaces and ASCII control characters end a word.
+    """
     lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
     data, text_bounds = utf8(pc.binary_join_element_wise(lowered, "", " "))
-    edges = np.flatnonzero(np.diff(_letters(data), prepend=False))
+    in_word = data > 0x20 if with_punctuation else _letters(data)
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
 
     eight = octets(data)

@@ -17,7 +17,7 @@ CLEAN = {n: prose(n, 150) for n in range(150)} | {150: None, 151: prose("long",
 DROPPED = {
     "toxicity": {n: f"{prose(n, 50)} snarf {prose(-n, 50)} grumbolt" for n in range(200, 230)},
     "exact_dedup": {300: CLEAN[0], 301: CLEAN[1].replace(" ", "\n"), 302: ""},
-    "near_dedup": {400: reworded(CLEAN[2], 0, 2), 401: CLEAN[3].replace(" ", ", ")},
+    "near_dedup": {400: reworded(CLEAN[2], 0, 2), 401: CLEAN[3].replace("a", "A")},
     "decontamination": {500: f"{prose(500, 90)} {ITEM}", 501: reworded(ITEM, 0, 8)},
 }
 EXTRA_COLUMNS = ("score", "row", "kept", "leaks", "label", "length")

@@ -14,10 +14,11 @@ TEXTS = st.lists(st.none() | st.text("abAB1éÉ字 ,\n\xa0—。", max_size=60),
 
 
 @settings(deadline=None)
-@given(TEXTS)
-def test_words_get_equal_hashes_exactly_when_they_are_equal(texts):
-    expected = [re.findall(r"\w+", (text or "").lower()) for text in texts]
-    found = split_words(pa.array(texts, pa.string()))
+@given(TEXTS, st.booleans())
+def test_words_get_equal_hashes_exactly_when_they_are_equal(texts, with_punctuation):
+    word = r"[^ \n]+" if with_punctuation else r"\w+"
+    expected = [re.findall(word, (text or "").lower()) for text in texts]
+    found = split_words(pa.array(texts, pa.string()), with_punctuation)
     assert np.diff(found.bounds).tolist() == list(map(len, expected))
     pairs = set(zip(sum(expected, []), found.hashes.tolist()))
     assert len(pairs) == len({word for word, _ in pairs}) == len({code for _, code in pairs})
