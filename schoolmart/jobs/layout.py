@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from schoolmart.operators.frames import empty_frame, union_labelled
 from schoolmart.operators.sizing import estimated_bytes
+from schoolmart.sources import files
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import FACT_ENROLLMENT, TABLES, Table
 
@@ -26,8 +27,7 @@ class _StoppingWarehouse(Warehouse):
 
     def _replace_files(self, table: Table, rows: DataFrame) -> None:
         writer = self._writer(table, rows.where(F.spark_partition_id() == 0))
-        uncommitted = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        uncommitted.parquet(self.path(table), mode="overwrite")
+        writer.options(**files.UNMARKED_COMMIT).parquet(self.path(table), mode="overwrite")
         raise CompactionStopped(table.name)
 
 

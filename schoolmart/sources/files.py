@@ -15,6 +15,7 @@ PLAIN_COMMIT = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+UNMARKED_COMMIT = {**PLAIN_COMMIT, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def join(folder: str, *names: str) -> str:

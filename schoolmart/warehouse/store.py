@@ -8,7 +8,7 @@ under which the table is published up to date.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -83,7 +83,7 @@ class Warehouse:
     def recreate(self, table: Table) -> None:
         """Drop the table and leave an empty file that records its columns and types."""
         with self._changing(table):
-            self._write_empty(table, self.path(table))
+            self._write_empty(table, self.path(table), files.PLAIN_COMMIT)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows with others that were not computed from this table."""
@@ -123,8 +123,10 @@ class Warehouse:
         """Finish an interrupted :meth:`rewrite`. Call this before computing rows from a table."""
         if self._half_rewritten(table):
             self._replace_files(table, self.read(table))
-            self._write_empty(table, self._pending(table))
             self._announce(table)
+        if files.is_complete(self.spark, self._pending(table)):
+            # Without its marker, the staged copy can never be taken for the table again.
+            self._write_empty(table, self._pending(table), files.UNMARKED_COMMIT)
 
     def keep_rejects(self, source: str, delivery: str, rows: DataFrame) -> DataFrame:
         """Store and return a delivery's rejected rows. Only a rerun of it replaces them."""
@@ -186,8 +188,8 @@ class Warehouse:
     def _replace_files(self, table: Table, rows: DataFrame) -> None:
         self._writer(table, rows).parquet(self.path(table), mode="overwrite")
 
-    def _write_empty(self, table: Table, path: str) -> None:
-        writer = empty_frame(self.spark, table.schema).write.options(**files.PLAIN_COMMIT)
+    def _write_empty(self, table: Table, path: str, commit: Mapping[str, str]) -> None:
+        writer = empty_frame(self.spark, table.schema).write.options(**commit)
         writer.parquet(path, mode="overwrite")
 
     def _scan(self, table: Table, path: str) -> DataFrame:
