@@ -2,7 +2,7 @@
 
 See Deerwester et al. (1990), and Halko, Martinsson and Tropp, "Finding Structure with Randomness"
 (2011). A passage is a window of words. Its terms are its distinct words, hashed to a fixed number
-of features, so nothing that reaches the driver grows with the corpus.
+of features, so nothing that is collected or broadcast grows with the corpus.
 """
 
 from __future__ import annotations
