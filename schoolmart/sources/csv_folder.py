@@ -164,7 +164,7 @@ def scan_fields(spark: SparkSession, path: str, multiline: bool = True) -> Field
     """
     untyped = spark.read.options(**DIALECT, multiLine=multiline).csv(path)
     header = untyped.columns
-    if multiline and csv_lines.has_quoted_breaks(spark, path):
+    if multiline and not csv_lines.lines_are_records(spark, path):
         records = csv_lines.read_records(spark, path).withColumn("fields", csv_fields("record"))
         values = [F.nullif(F.get("fields", place), F.lit("")) for place in range(len(header))]
         overlong = F.when(F.size("fields") > len(header), F.col("record"))

@@ -22,10 +22,14 @@ _STRETCH = ["file", "offset"]
 _CASES = {"outside": False, "inside": True}
 
 
-def has_quoted_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any record of the files goes on beyond the end of its line."""
+def lines_are_records(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's reader finds every record if it takes the files line by line.
+
+    It does not if a quoted field holds a line break, or if a record is nothing but white space.
+    """
     line = without_byte_order_mark("value")
-    return spark.read.text(path).where(line.contains('"') & ends_in_quotes(line)).count() > 0
+    trouble = (line.contains('"') & ends_in_quotes(line)) | line.rlike(r"\A[\x00-\x20]++\z")
+    return spark.read.text(path).where(trouble).count() == 0
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -17,12 +17,13 @@ import pytest
 from schoolmart.functions.geography import REGIONS_BY_AREA
 from schoolmart.jobs import ingest, office_delivery, parquet_extracts
 from schoolmart.plans import ingest as queries
+from schoolmart.plans.jobs import office_delivery_load_job
 from schoolmart.session import session_settings
 from schoolmart.sources import csv_text
 from schoolmart.sources.csv_binding import convert_numbers
 from schoolmart.sources.csv_folder import read_csv, scan_extract, scan_fields, write_csv
 from schoolmart.sources.extracts import CSV_FILES, ENROLLMENT, REGISTRY
-from schoolmart.warehouse.tables import DIM_SCHOOL, FACT_ENROLLMENT
+from schoolmart.warehouse.tables import DIM_SCHOOL, FACT_ENROLLMENT, FACT_STAFF
 from tests.awkward import TRICKY_TEXT
 from tests.support import frame, rows_of, table, write_extracts
 
@@ -160,6 +161,15 @@ def test_an_export_comes_back_unchanged_except_for_empty_text(spark, tmp_path):
     )
     back = read_csv(spark, str(tmp_path / "out"), "n int, z string, a string")
     assert rows_of(back) == [(n, text or None, text or None) for n, text in enumerate(texts)]
+    fields = scan_fields(spark, str(tmp_path / "out"))
+    scanned = fields.rows.select(fields["N"].cast("int"), fields["Z"], fields["A"])
+    assert rows_of(scanned) == rows_of(back)
+
+
+def test_a_record_of_white_space_keeps_its_line_number(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("CODICESCUOLA,REGIONE\nA,LAZIO\n \n\nB,LAZIO\n")
+    found = rows_of(scan_extract(spark, str(tmp_path), REGISTRY), "line_no", "codicescuola")
+    assert found == [(1, "A"), (2, " "), (3, "B")]
 
 
 def test_a_raw_file_binds_by_name_and_marks_what_it_cannot_read(spark, tmp_path):
@@ -302,3 +312,57 @@ def test_office_deliveries_add_up_and_a_repeated_one_changes_nothing(spark, ware
         (7, 3, "bad_number"),
     ]
     assert rows_of(warehouse.rejects("school_registry"), "as_delivered") == [(",BARI,",)]
+
+
+def load_by_hand(state, staff, enrollment, registry):
+    """Apply the load rules, record by record, to sets of keys and lists of people."""
+
+    def loads(row, stored):
+        filled = all(row[name] is not None for name in stored.required)
+        return filled and all(len(row[name] or "") <= n for name, n in stored.limits.items())
+
+    state["dim_tempo"] |= {row["annoscolastico"] for row in staff + enrollment} - {None}
+    provinces = {row["provincia"] for row in staff} - {None}
+    state["dim_province"] |= {name for name in provinces if len(name) <= 100}
+    firsts = {row["codicescuola"]: row for row in reversed(registry)}
+    flags = {code: row.get("flag", "SI") for code, row in firsts.items() if loads(row, DIM_SCHOOL)}
+    unlisted = {row["codicescuola"] for row in enrollment} - {None, *firsts}
+    stand_ins = {code: "NO" for code in unlisted if len(code) <= 20}
+    state["dim_scuole"] = schools = flags | stand_ins | state["dim_scuole"]
+    state["fact_personale"] += [
+        row["docentititolarimaschi"] + row["docentititolarifemmine"]
+        for row in staff
+        if loads(row, FACT_STAFF)
+    ]
+    state["fact_alunni"] += [
+        row["alunni"]
+        for row in enrollment
+        if loads(row, FACT_ENROLLMENT) and row["codicescuola"] in schools
+    ]
+
+
+def test_the_three_runs_on_the_sample_match_a_load_by_hand(spark, medium_data):
+    extracts = {
+        dataset: pq.read_table(extract.path(medium_data)).sort_by("line_no").to_pylist()
+        for dataset, extract in csv_text.DATASETS.items()
+    }
+    readable, delivered = defaultdict(list), {name: len(rows) for name, rows in extracts.items()}
+    for _, dataset, header, records in sorted(split_files(medium_data)):
+        delivered[dataset] += len(records)
+        names = [*csv_text.DATASETS[dataset].columns, "flag"]
+        typed = [typed_record(dataset, header, record) for record in records]
+        readable[dataset] += [dict(zip(names, row[:-1])) for row in typed if row[-1] is None]
+    state = {"dim_tempo": set(), "dim_province": set(), "dim_scuole": {}}
+    state |= {"fact_personale": [], "fact_alunni": []}
+    load_by_hand(state, **extracts)
+    first = {name: len(rows) for name, rows in state.items()}
+    load_by_hand(state, **readable)
+
+    runs = {row[:2]: row[2:] for row in rows_of(office_delivery_load_job(spark, medium_data))}
+    sources = {"fact_personale": "staff", "fact_alunni": "enrollment"}
+    for name, rows in state.items():
+        fact = (delivered[sources[name]] - len(rows), sum(rows)) if name in sources else [None] * 2
+        inactive = list(rows.values()).count("NO") if name == "dim_scuole" else None
+        assert runs[1, name][:2] == (first[name], first[name])
+        assert runs[2, name] == (len(rows) - first[name], len(rows), *fact, inactive)
+        assert runs[3, name] == (0, len(rows), *fact, inactive)

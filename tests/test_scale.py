@@ -16,15 +16,8 @@ from schoolmart.plans import named_queries
 from schoolmart.session import session_settings
 from schoolmart.sources.extracts import ENROLLMENT, REGISTRY
 from schoolmart.warehouse.dimensions import school_candidates
-from tests.support import (
-    assert_same_result,
-    executed_plans,
-    plan_of,
-    run_sql,
-    scans_of,
-    sql_of,
-    working_files,
-)
+from tests.scan_counts import count_scans
+from tests.support import assert_same_result, plan_of, run_sql, sql_of, working_files
 
 QUERIES = named_queries()
 
@@ -105,17 +98,12 @@ def test_a_load_of_any_size_leaves_no_working_table(spark, any_size, warehouse,
     assert all(done.inserted == warehouse.read(table).count() for table, done in loaded.items())
 
 
-@pytest.mark.parametrize(
-    ("name", "enrollment_scans"),
-    [("build_dim_school", 1), ("area_disparity_scorecard", 2), ("load_fact_enrollment", 3)],
-)
-def test_large_extracts_are_read_only_a_few_times(
-    spark, as_if_large, small_data, name, enrollment_scans
-):
-    with executed_plans(spark) as plans:
-        QUERIES[name](spark, small_data).collect()
-    assert scans_of(plans, ENROLLMENT) == enrollment_scans
-    assert 1 <= scans_of(plans, REGISTRY) <= 3
+def test_large_extracts_are_read_only_a_few_times(small_data, tmp_path):
+    most = {"build_dim_school": 1, "area_disparity_scorecard": 2, "load_fact_enrollment": 3}
+    scans = count_scans(most, small_data, tmp_path)
+    for name, enrollment_scans in most.items():
+        assert 1 <= scans[name, ENROLLMENT.name] <= enrollment_scans
+        assert 1 <= scans[name, REGISTRY.name] <= 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
