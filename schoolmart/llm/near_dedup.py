@@ -119,14 +119,14 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 
 
 def _with_classes(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    placed = lookup_join(rows, roots, "node")
+    placed = rows.join(roots, "node", "left")
     return placed.withColumn("class_id", F.coalesce("root", "node")).drop("root")
 
 
 def _verified_roots(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = F.ceil(F.sum("bytes") / similarity.block_bytes).alias("blocks")
-    large = stored(members.groupBy("hood").agg(blocks).where("blocks > 1"))
-    sized = lookup_join(members, large, "hood")
+    large = key_table(members.groupBy("hood").agg(blocks).where("blocks > 1"))
+    sized = members.join(large, "hood", "left")
     deals = [_tile(F.lit(deal), _block("blocks", deal)) for deal in range(2)]
     whole = _tile(F.lit(0), F.lit(0))
     tiles = F.when(F.isnull("blocks"), F.array(whole)).otherwise(F.array(*deals))
@@ -196,20 +196,22 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
         F.sequence(first_partner, F.col("other_blocks") - 1),
         lambda block: _tile(F.least(own, block), F.greatest(own, block)),
     )
-    placed = lookup_join(members, layout.where("other_blocks > 0"), "hood", "inner")
+    placed = members.join(key_table(layout.where("other_blocks > 0")), "hood")
     return placed.select("hood", "node", "class_id", F.inline(tiles))
 
 
 def _verify(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Fetch the texts of each tile, and link its classes where two of them are similar."""
+    """Fetch the texts of each tile, and link each class to the smallest that it joins there."""
 
     def link(tile: pa.Table) -> Columns:
         classes = tile["class_id"].to_numpy()
         texts = tile["text"].combine_chunks()
         shingles = probminhash.weighted_shingles(texts, similarity.shingle_words)
-        pairs = list(probminhash.spanning_links(shingles, classes, similarity.threshold))
-        ends = classes[np.array(pairs, np.int64).reshape(-1, 2)]
-        return {"node": ends[:, 0], "root": ends[:, 1]}
+        # Stars, unlike chains, leave few passes for the connected components.
+        roots = classes.copy()
+        for one, other in probminhash.spanning_links(shingles, classes, similarity.threshold):
+            roots[roots == max(roots[one], roots[other])] = min(roots[one], roots[other])
+        return {"node": classes[roots < classes], "root": roots[roots < classes]}
 
     filled = texts.withColumnRenamed("doc_id", "node").join(key_table(tiles), "node")
     return stored(map_groups(filled, ["hood", "one", "other"], link, "node bigint, root bigint"))
