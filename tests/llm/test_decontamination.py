@@ -55,8 +55,10 @@ def test_the_distributed_svd_finds_the_leading_singular_values(spark):
     assert np.linalg.norm(embedded, axis=0) == pytest.approx(exact[:6], rel=0.01)
 
 
-@pytest.mark.parametrize("block_bytes", [2**20, 6000])
-def test_copies_and_paraphrases_are_found_and_the_rest_is_left_alone(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "blocks_per_pass"), [(2**20, 1), (6000, 4), (6000, 1)])
+def test_copies_and_paraphrases_are_found_and_the_rest_is_left_alone(
+    spark, block_bytes, blocks_per_pass
+):
     def hidden(text):
         return f"{prose(text, 130)} {text} {prose(len(text), 70)}"
 
@@ -74,14 +76,16 @@ def test_copies_and_paraphrases_are_found_and_the_rest_is_left_alone(spark, bloc
         9: (None, []),
         10: ("too short", []),
         **{n: (prose(n, 300), []) for n in range(11, 60)},
+        60: (hidden(ITEMS[0]), [0]),
     }
     items = [(n, text, f"answer {n}") for n, text in enumerate(ITEMS)]
     found = decontamination.find_leaks(
         documents(spark, [(key, text) for key, (text, _) in cases.items()], "leaks", "terms"),
         benchmark(spark, [*items, items[0], (90, None, None), (None, "too short", None)]),
-        decontamination.Search(block_bytes=block_bytes),
+        decontamination.Search(block_bytes=block_bytes, blocks_per_pass=blocks_per_pass),
     )
     assert leaks_of(found) == {key: expected for key, (_, expected) in cases.items()}
+    assert rows_of(found, "terms") == [("terms",)] * len(cases)
 
 
 def test_empty_tables_leave_everything_as_it_is(spark):
