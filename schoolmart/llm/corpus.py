@@ -65,8 +65,10 @@ def key_table(keys: DataFrame) -> DataFrame:
     return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "shuffle_hash")
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` (0 or 1) of at most ``max_rows`` labelled documents.
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, max_rows: int | None = None
+) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` (0 or 1) of all labelled documents, or of ``max_rows``.
 
     ``labels`` holds ``doc_id`` and ``label``. Null labels are ignored, and of several labels for
     one document the largest counts. The sample follows a hash of the id, so it is repeatable.
@@ -76,9 +78,9 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_rows: int) -> Da
         .groupBy("doc_id")
         .agg(F.max(F.col("label").cast("int") > 0).cast("int").alias("label"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    if max_rows is not None:
+        chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return documents.select("doc_id", whole_text().alias("text")).join(key_table(chosen), "doc_id")
 
 

@@ -27,7 +27,7 @@ from schoolmart.llm.corpus import key_table, labelled_texts, stored
 from schoolmart.llm.tasks import Columns, map_slices, per_text
 
 THRESHOLD = 0.7
-MAX_TRAINING_ROWS = 50_000
+MAX_CURVE_ROWS = 50_000
 MAX_ENTRIES = 300_000
 
 # Ordinary words added to every length, so that one word does not decide a very short text alone.
@@ -81,25 +81,26 @@ class ToxicityModel:
 def train(
     documents: DataFrame,
     labels: DataFrame,
-    max_rows: int = MAX_TRAINING_ROWS,
+    max_curve_rows: int = MAX_CURVE_ROWS,
     max_entries: int = MAX_ENTRIES,
 ) -> ToxicityModel:
-    """Learn from the whole texts of at most ``max_rows`` documents whose ``label`` is given.
+    """Learn from the whole texts of all documents whose ``label`` is given; copies count once.
 
-    ``max_entries`` bounds each of the three levels of the models, and so what is broadcast.
+    ``max_entries`` bounds each of the three levels of the models, and so what is broadcast. Only
+    the curve is fitted on a sample, of at most ``max_curve_rows`` texts.
     """
     spark = documents.sparkSession
 
     def weigh(rows: pa.RecordBatch) -> Columns:
         log_ratios, words = models.value.log_ratios(rows["text"])
-        return {"log_ratio": log_ratios, "words": words, "label": rows["label"]}
+        return {"lot": rows["lot"], "log_ratio": log_ratios, "words": words, "label": rows["label"]}
 
     with scratch.scope(spark):
-        sample = stored(labelled_texts(documents, labels, max_rows))
-        labelled = _without_copies(sample).select("text", "label")
+        originals = _without_copies(stored(labelled_texts(documents, labels)))
+        labelled = originals.select(F.xxhash64("doc_id").alias("lot"), "text", "label")
         models = spark.sparkContext.broadcast(kneser_ney.fit(labelled, max_entries))
-        judged = map_slices(labelled, weigh, "log_ratio double, words bigint, label int").toArrow()
-    judged = judged.sort_by([(name, "ascending") for name in judged.column_names])
+        rows = map_slices(labelled, weigh, "lot bigint, log_ratio double, words bigint, label int")
+        judged = rows.orderBy(*rows.columns).limit(max_curve_rows).toArrow().drop_columns("lot")
     return ToxicityModel(models, _fit_curve(*(column.to_numpy() for column in judged.columns)))
 
 

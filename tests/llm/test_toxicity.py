@@ -45,6 +45,14 @@ def test_a_much_copied_toxic_text_does_not_taint_its_harmless_words(spark):
     assert rows_of(kept, "doc_id") == [(1,)]
 
 
+def test_the_counts_cover_all_labelled_texts_however_few_the_curve_sees(spark, model):
+    rows = documents(spark, [(n, text_of(n)) for n in range(400)])
+    known = labels(spark, [(n, int(n % 5 == 0)) for n in range(400)])
+    sampled = toxicity.train(rows, known, max_curve_rows=50)
+    assert sampled.curve != model.curve
+    assert set(sampled.models.value.pairs.keys) == set(model.models.value.pairs.keys)
+
+
 def test_both_models_are_distributions_after_any_word(model):
     models = model.models.value
     keys, _ = kneser_ney.expression_keys(pa.array(["ba snarf neverseen ce"]))
