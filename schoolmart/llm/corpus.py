@@ -14,6 +14,7 @@ LAST_ID = 2**63 - 1
 MAX_BROADCAST_KEYS = 1_000_000
 
 _COMPACT_FILE_BYTES = 32 * 2**20
+_SPARE_LOTS = 100
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -65,6 +66,17 @@ def key_table(keys: DataFrame) -> DataFrame:
     return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "shuffle_hash")
 
 
+def draw(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """A repeatable sample: at most ``size`` rows, those whose ``key`` has the smallest hash.
+
+    Hashes are uniform, so a bound on them leaves the last task about twice as many rows to choose
+    from, however many partitions there are. Rows with a null key are never drawn.
+    """
+    keyed, lot = rows.where(F.isnotnull(key)), F.xxhash64(key)
+    share = (2 * size + _SPARE_LOTS) / max(keyed.count(), 1)
+    return keyed.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, key).limit(size)
+
+
 def labelled_texts(
     documents: DataFrame, labels: DataFrame, max_rows: int | None = None
 ) -> DataFrame:
@@ -80,7 +92,7 @@ def labelled_texts(
         .join(documents.select("doc_id"), "doc_id", "left_semi")
     )
     if max_rows is not None:
-        chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+        chosen = draw(chosen, "doc_id", max_rows)
     return documents.select("doc_id", whole_text().alias("text")).join(key_table(chosen), "doc_id")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from schoolmart import scratch
 from schoolmart.llm import dom, tree_model
 from schoolmart.llm.arrays import bounds_of, owners_of
-from schoolmart.llm.corpus import collect_sample, key_table, stored, whole_text
+from schoolmart.llm.corpus import collect_sample, draw, key_table, stored, whole_text
 from schoolmart.llm.page_features import FEATURES, Page
 from schoolmart.llm.tasks import per_text
 
@@ -71,7 +71,7 @@ def label_by_landmarks(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) ->
 
     The label is the text inside the ``<article>`` or ``<main>``, less any furniture there.
     """
-    chosen = pages.select("page_id").dropna().orderBy(F.xxhash64("page_id")).limit(max_pages)
+    chosen = draw(pages.select("page_id"), "page_id", max_pages)
     sample = pages.join(key_table(chosen), "page_id", "left_semi")
     label = per_text(pages.sparkSession, F.col("html"), _landmark_texts, "string")
     return sample.select("html", label.alias("main_text")).dropna()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from schoolmart import scratch
 from schoolmart.llm import kneser_ney, probminhash
 from schoolmart.llm.arrays import sigmoid
-from schoolmart.llm.corpus import key_table, labelled_texts, stored
+from schoolmart.llm.corpus import draw, key_table, labelled_texts, stored
 from schoolmart.llm.tasks import Columns, map_slices, per_text
 
 THRESHOLD = 0.7
@@ -93,19 +93,23 @@ def train(
 
     def weigh(rows: pa.RecordBatch) -> Columns:
         log_ratios, words = models.value.log_ratios(rows["text"])
-        return {"lot": rows["lot"], "log_ratio": log_ratios, "words": words, "label": rows["label"]}
+        return {"log_ratio": log_ratios, "words": words, "label": rows["label"]}
 
     with scratch.scope(spark):
-        originals = _without_copies(stored(labelled_texts(documents, labels)))
-        labelled = originals.select(F.xxhash64("doc_id").alias("lot"), "text", "label")
-        models = spark.sparkContext.broadcast(kneser_ney.fit(labelled, max_entries))
-        rows = map_slices(labelled, weigh, "lot bigint, log_ratio double, words bigint, label int")
-        judged = rows.orderBy(*rows.columns).limit(max_curve_rows).toArrow().drop_columns("lot")
+        labelled = stored(labelled_texts(documents, labels))
+        originals = key_table(_original_ids(labelled))
+        counted, sample = (
+            labelled.join(ids, "doc_id", "left_semi").select("text", "label")
+            for ids in (originals, key_table(draw(originals, "doc_id", max_curve_rows)))
+        )
+        models = spark.sparkContext.broadcast(kneser_ney.fit(counted, max_entries))
+        judged = map_slices(sample, weigh, "log_ratio double, words bigint, label int").toArrow()
+    judged = judged.sort_by([(name, "ascending") for name in judged.column_names])
     return ToxicityModel(models, _fit_curve(*(column.to_numpy() for column in judged.columns)))
 
 
-def _without_copies(labelled: DataFrame) -> DataFrame:
-    """The texts that share no band of a short signature with an earlier text of their class.
+def _original_ids(labelled: DataFrame) -> DataFrame:
+    """The ids of the texts that share no band of a short signature with an earlier text of their class.
 
     Otherwise the harmless word pairs of one much-copied text would pass for typical of its class.
     """
@@ -121,8 +125,7 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
         .groupBy("label", "band")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") >= _BANDS)
-    return labelled.join(key_table(originals.select("doc_id")), "doc_id", "left_semi")
+    return firsts.groupBy("doc_id").count().where(F.col("count") >= _BANDS).select("doc_id")
 
 
 def _fit_curve(log_ratios: np.ndarray, words: np.ndarray, labels: np.ndarray) -> Curve:
