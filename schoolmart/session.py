@@ -15,6 +15,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates several hundred classes, and the next table or micro-batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to a session, so the compiler need not ask a remote class loader for any.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the plan anew after every stage, even with its web page off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
