@@ -51,4 +51,5 @@ def use_all_cores(stored: DataFrame, by: Column) -> DataFrame:
     """
     tasks = tasks_for(stored)
     splits = max(1, estimated_bytes(stored) // _SMALLEST_SPLIT)
-    return stored.repartition(tasks, by) if tasks > splits else stored
+    too_few = splits < tasks and len(stored.inputFiles()) < tasks
+    return stored.repartition(tasks, by) if too_few else stored

@@ -17,6 +17,7 @@ from schoolmart import scratch
 from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.joins import without_keys
 from schoolmart.operators.numbering import number_by_position, number_sorted, number_unordered
+from schoolmart.operators.sizing import use_all_cores
 from schoolmart.operators.validation import REASON, Checked
 from schoolmart.parallel import for_each, run_together
 from schoolmart.sources.extracts import (
@@ -186,7 +187,8 @@ def load_fact(
         return inserted, after
 
     with scratch.scope(warehouse.spark):
-        checked = check_fact(rows, fact, stored_keys(warehouse, *parents)).for_reuse()
+        spread = use_all_cores(rows, F.shiftright(LINE_NO, 12))
+        checked = check_fact(spread, fact, stored_keys(warehouse, *parents)).for_reuse()
         counts, rejected = run_together(
             warehouse.spark, store, partial(keep_rejects, warehouse, source, checked, delivery)
         )
