@@ -8,12 +8,16 @@ module says what becomes of other odd input.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolmart import scratch
-from schoolmart.llm import decontamination, exact_dedup, near_dedup, packing, toxicity
+from schoolmart.llm import decontamination, exact_dedup, near_dedup, packing, stages, toxicity
 from schoolmart.llm.corpus import read_labels, read_table, shared_out, stored
+from schoolmart.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with scratch.scope(spark):
                 docs = stored(stage(spark, docs, sf_dir), path)
         return stored(last_stage(spark, docs, sf_dir), result)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages and keep their tables. The same command finishes a run that stopped."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="Spark master; by default left to spark-submit")
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the table of each stage")
+    arguments = parser.parse_args(argv)
+    others = ("labels", "benchmark")
+    with build_session("schoolmart-pipeline", arguments.master) as spark:
+        for done in stages.resume(spark, STAGES, arguments.corpus, arguments.output, others):
+            state = "reused" if done.reused else "written"
+            print(done.name, done.rows, state, done.path, sep="\t", flush=True)
+
+
+if __name__ == "__main__":
+    main()
