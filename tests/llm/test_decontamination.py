@@ -127,3 +127,25 @@ def test_the_query_flags_the_sample_documents_that_hold_an_item(spark, medium_da
         held = [item_id for item_id, item in items.items() if item in text]
         expected.append((row["doc_id"], bool(held), held, float(bool(held))))
     assert rows_of(queries.benchmark_leaks(spark, medium_data)) == expected
+
+
+def test_verbatim_copies_of_every_length_are_found_in_a_full_block(spark):
+    sizes = [6, 8, 12, 20, 30, 60]
+    items = [(n, prose(f"full {n}", sizes[n % 6]), None) for n in range(17_000)]
+    filled = sum(len(text.encode()) for _, text, _ in items) / decontamination.Search.block_bytes
+    assert 0.9 < filled <= 1
+    rows = [(n, f"{prose(n, 50 + n % 49)} {text} {prose(-n, 60)}") for n, text, _ in items[:300]]
+    found = leaks_of(decontamination.find_leaks(documents(spark, rows), benchmark(spark, items)))
+    lost = [sizes[n % 6] for n, _ in rows if n not in found[n]]
+    assert [lost.count(size) for size in sizes] == [0] * 6
+
+
+def test_a_short_item_is_found_reworded_but_not_scattered(spark):
+    item = "one two three four five six seven eight"
+    scattered = " ".join(f"{word} {prose(word, 5)}" for word in item.split())
+    texts = [reworded(item, 0, 2), scattered]
+    rows = [(n, f"{prose(n, 72)} {text} {prose(-n, 60)}") for n, text in enumerate(texts)]
+    without_cosine = decontamination.Search(min_cosine=2.0)
+    items = benchmark(spark, [(0, item, None)])
+    found = decontamination.find_leaks(documents(spark, rows), items, without_cosine)
+    assert leaks_of(found) == {0: [0], 1: []}
