@@ -7,14 +7,13 @@ grow too, but not in that pattern.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart.functions.geography import strip_white_space
 from schoolmart.operators.dedupe import keep_first
 from schoolmart.operators.frames import without_nulls
 from schoolmart.operators.joins import lookup_join
-from schoolmart.operators.nearest import neighbours
 from schoolmart.scratch import materialize
 from schoolmart.sources.extracts import SCHOOL_CODE
 
@@ -38,6 +37,7 @@ def trace_transfers(census: DataFrame) -> DataFrame:
         classes.groupBy(SCHOOL_CODE).agg(
             F.mode(_DISTRICT, True).alias(_DISTRICT),
             F.sum("before").alias("students"),
+            F.sum(_squared(F.col("before"))).alias("squares"),
             (F.sum("after") == 0).alias("closed"),
         )
     )
@@ -45,12 +45,13 @@ def trace_transfers(census: DataFrame) -> DataFrame:
     emptied = classes.where("closed AND before > 0").withColumn("moved", F.col("before"))
     grown = classes.where("after > before").withColumn("moved", F.expr("after - before"))
 
-    scored = _scored(_shortlist(emptied, grown), emptied, grown)
+    scored = _scored(emptied, grown)
     plausible = scored.where(F.col("absorbed_share") >= MEDIUM_SHARE)
     order = [F.desc("fit"), F.desc("absorbed_share"), "successor_code"]
     confidence = F.when(F.col("fit") >= HIGH_FIT, "high").otherwise("medium")
     best = keep_first(plausible, SCHOOL_CODE, *order).withColumn("confidence", confidence)
-    return schools.where("closed AND students > 0").drop("closed").join(best, SCHOOL_CODE, "left")
+    closed = schools.where("closed AND students > 0").drop("closed", "squares")
+    return closed.join(best, SCHOOL_CODE, "left")
 
 
 def _classes(census: DataFrame) -> DataFrame:
@@ -71,32 +72,27 @@ def _classes(census: DataFrame) -> DataFrame:
     )
 
 
-def _shortlist(emptied: DataFrame, grown: DataFrame) -> DataFrame:
-    """For each emptied class, the two of its district whose gains are nearest; never all pairs."""
+def _squared(count: Column) -> Column:
+    """As a decimal, so that sums are exact and equal fits are true ties."""
+    return (count * count).cast("decimal(20,0)")
 
-    def in_blocks(classes: DataFrame) -> DataFrame:
-        block = F.concat_ws("/", _DISTRICT, "class").alias("block")
-        return without_nulls(classes, _DISTRICT).select(SCHOOL_CODE, block, "moved")
 
-    pairs = neighbours(in_blocks(emptied), in_blocks(grown), "block", "moved", SCHOOL_CODE)
-    successor = F.col("candidate")[SCHOOL_CODE].alias("successor_code")
-    return pairs.select(SCHOOL_CODE, successor).distinct()
+def _scored(emptied: DataFrame, grown: DataFrame) -> DataFrame:
+    """Score each closed school against all of its district that grew in one of its classes.
 
-
-def _scored(pairs: DataFrame, emptied: DataFrame, grown: DataFrame) -> DataFrame:
-    wanted = materialize(
-        pairs.join(emptied, SCHOOL_CODE).select(
-            *pairs.columns, "moved", F.concat_ws("/", "successor_code", "class").alias("place")
-        )
-    )
-    gains = grown.select(F.concat_ws("/", SCHOOL_CODE, "class"), "moved").toDF("place", "gain")
-    moved, gain = F.col("moved").cast("double"), F.zeroifnull("gain")
-    unexplained = F.sum((moved - gain) ** 2) / F.sum(moved**2)
+    A class without a gain absorbs and explains nothing, so only the shared classes are paired.
+    """
+    gains = grown.select(_DISTRICT, "class", SCHOOL_CODE, "moved")
+    gains = gains.toDF(_DISTRICT, "class", "successor_code", "gain")
+    moved, gain, squares = F.col("moved"), F.col("gain"), F.col("squares")
+    explained = F.sum(_squared(moved) - _squared(moved - gain))
+    unexplained = (squares - explained).cast("double") / squares.cast("double")
     return (
-        lookup_join(wanted, gains, "place")
-        .groupBy(*pairs.columns)
+        emptied.join(gains, [_DISTRICT, "class"])
+        .groupBy(SCHOOL_CODE, "successor_code", "students", "squares")
         .agg(
-            (F.sum(F.least(moved, gain)) / F.sum(moved)).alias("absorbed_share"),
+            (F.sum(F.least(moved, gain)) / F.col("students")).alias("absorbed_share"),
             F.greatest(1 - unexplained, F.lit(0.0)).alias("fit"),
         )
+        .drop("students", "squares")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -262,3 +263,28 @@ def test_students_are_traced_to_the_school_whose_classes_grew_to_match(spark):
         ("SCATTERED", 4, 60, None, None, None, None),
         ("SPLIT", 3, 60, "LARGER HALF", 0.5, 0.75, "medium"),
     ]
+
+
+def test_the_successor_is_the_best_of_a_whole_district_with_many_equal_gains(spark, any_size):
+    choose = random.Random(0)
+    closed = {f"C{n:02}": choose.choices(range(1, 5), k=4) for n in range(40)}
+    grown = {f"G{n:03}": choose.choices(range(5), k=4) for n in range(150)}
+    counts = {code: [(size, 0) for size in sizes] for code, sizes in closed.items()}
+    counts |= {code: [(9, 9 + gain) for gain in gains] for code, gains in grown.items()}
+    lines = [
+        dict(zip(CLASS_CENSUS.columns, (code, 1, "P", grade, "F", *both)))
+        for code, classes in counts.items()
+        for grade, both in enumerate(classes)
+    ]
+
+    def best(sizes):
+        scores = []
+        for code, gains in grown.items():
+            missed = sum((size - gain) ** 2 for size, gain in zip(sizes, gains))
+            fit = max(1 - missed / sum(size**2 for size in sizes), 0)
+            if (share := sum(map(min, sizes, gains)) / sum(sizes)) >= transfers.MEDIUM_SHARE:
+                scores.append((code, share, fit))
+        return max(scores, key=lambda score: (score[2], score[1]))
+
+    found = rows_of(transfers.trace_transfers(frame(spark, CLASS_CENSUS, *lines)))
+    assert sum(row[3:6] == best(closed[row[0]]) for row in found) == len(found) == len(closed)
