@@ -149,3 +149,12 @@ def test_a_short_item_is_found_reworded_but_not_scattered(spark):
     items = benchmark(spark, [(0, item, None)])
     found = decontamination.find_leaks(documents(spark, rows), items, without_cosine)
     assert leaks_of(found) == {0: [0], 1: []}
+
+
+def test_a_long_excerpt_of_a_long_item_is_a_leak(spark):
+    words = prose("long item", 250).split()
+    parts = [words[:100], words[85:145], words[-48:], words[100:112]]
+    rows = [(n, " ".join([prose(n, 70), *part, prose(-n, 70)])) for n, part in enumerate(parts)]
+    items = [(n, text, None) for n, text in enumerate([" ".join(words), *ITEMS])]
+    found = decontamination.find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert leaks_of(found) == {0: [0], 1: [0], 2: [0], 3: []}
