@@ -158,3 +158,17 @@ def test_a_long_excerpt_of_a_long_item_is_a_leak(spark):
     items = [(n, text, None) for n, text in enumerate([" ".join(words), *ITEMS])]
     found = decontamination.find_leaks(documents(spark, rows), benchmark(spark, items))
     assert leaks_of(found) == {0: [0], 1: [0], 2: [0], 3: []}
+
+
+def test_benchmark_texts_stay_in_the_tasks(spark, monkeypatch):
+    rows, fetched = documents(spark, [(1, ITEMS[3])]), set()
+    to_arrow = type(rows).toArrow
+
+    def recorded(frame):
+        fetched.update(frame.columns)
+        return to_arrow(frame)
+
+    monkeypatch.setattr(type(rows), "toArrow", recorded)
+    items = benchmark(spark, [(n, text, None) for n, text in enumerate(ITEMS)])
+    assert leaks_of(decontamination.find_leaks(rows, items)) == {1: [3]}
+    assert "text" not in fetched
