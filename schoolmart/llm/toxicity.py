@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from schoolmart import scratch
 from schoolmart.llm import kneser_ney, probminhash
-from schoolmart.llm.arrays import sigmoid
+from schoolmart.llm.arrays import sigmoid, slices
 from schoolmart.llm.corpus import draw, key_table, labelled_texts, stored
 from schoolmart.llm.tasks import Columns, map_slices, per_text
+from schoolmart.operators.joins import lookup_join
 
 THRESHOLD = 0.7
 MAX_CURVE_ROWS = 50_000
@@ -36,6 +37,7 @@ _PRIOR_WORDS = 100
 _LINEAR_RANGE = 0.02
 # Texts with half of their shingles in common share one of these bands 99 times in 100.
 _SHINGLE_WORDS, _BANDS, _BAND_SIZE = 3, 16, 2
+_COPY_SIMILARITY = 0.5
 
 
 @dataclass(frozen=True)
@@ -109,9 +111,10 @@ def train(
 
 
 def _original_ids(labelled: DataFrame) -> DataFrame:
-    """The ids of the texts that share no band of a short signature with an earlier text of their class.
+    """The ids of the texts that are no near copy of an earlier text of their class.
 
     Otherwise the harmless word pairs of one much-copied text would pass for typical of its class.
+    A text is compared exactly with the first text of each of its bands, and stays unless similar.
     """
 
     def sign(texts: pa.Array) -> list[np.ndarray]:
@@ -119,13 +122,44 @@ def _original_ids(labelled: DataFrame) -> DataFrame:
         return list(probminhash.band_keys(shingles, _BANDS, _BAND_SIZE))
 
     bands = per_text(labelled.sparkSession, F.col("text"), sign, "array<bigint>")
-    firsts = (
-        labelled.select("doc_id", "label", bands.alias("bands"))
-        .withColumn("band", F.explode("bands"))
-        .groupBy("label", "band")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
-    return firsts.groupBy("doc_id").count().where(F.col("count") >= _BANDS).select("doc_id")
+    signed = stored(labelled.select("doc_id", "label", bands.alias("bands")))
+    banded = signed.withColumn("band", F.explode("bands"))
+    banded = banded.select("doc_id", F.col("band").bitwiseXOR(F.col("label")).alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    led = lookup_join(banded, stored(buckets.where("n > 1").drop("n")), "band", "inner")
+    pairs = stored(led.where("leader < doc_id").select("doc_id", "leader").distinct())
+    return signed.select("doc_id").subtract(stored(_verified_copies(labelled, pairs)))
+
+
+def _verified_copies(labelled: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each of the pairs whose text is similar to that of its ``leader``."""
+
+    def verify(rows: pa.RecordBatch) -> Columns:
+        similar = np.zeros(len(rows), bool)
+        for part in slices(rows["earlier"]):
+            found = _similarities(rows["text"][part], rows["earlier"][part])
+            similar[part] = found >= _COPY_SIMILARITY - probminhash.ROUNDING
+        return {"doc_id": rows["doc_id"].filter(similar)}
+
+    leaders = labelled.select(F.col("doc_id").alias("leader"), F.col("text").alias("earlier"))
+    leaders = leaders.join(key_table(pairs.select("leader").distinct()), "leader", "left_semi")
+    followers = labelled.select("doc_id", "text").join(key_table(pairs), "doc_id")
+    both = lookup_join(followers, stored(leaders), "leader", "inner")
+    return map_slices(both, verify, pairs.select("doc_id").schema.toDDL())
+
+
+def _similarities(texts: pa.Array, others: pa.Array) -> np.ndarray:
+    """The exact probability Jaccard of each text with the other text of its row."""
+    one, other = (probminhash.weighted_shingles(side, _SHINGLE_WORDS) for side in (texts, others))
+    found = np.zeros(len(texts))
+    for row in range(len(texts)):
+        own, its = (slice(*side.bounds[row : row + 2]) for side in (one, other))
+        _, mine, theirs = np.intersect1d(
+            one.hashes[own], other.hashes[its], assume_unique=True, return_indices=True
+        )
+        weights = one.weights[own][mine], other.weights[its][theirs]
+        found[row] = probminhash.probability_jaccard(*weights)
+    return found
 
 
 def _fit_curve(log_ratios: np.ndarray, words: np.ndarray, labels: np.ndarray) -> Curve:

@@ -96,3 +96,12 @@ def test_held_out_documents_of_the_sample_are_classified_well(spark, medium_data
     tested = [row for row in rows if row.held_out and row.doc_id in truth]
     assert area_under_curve((row.score, truth[row.doc_id]) for row in tested) > 0.9
     assert sum(row.predicted == truth[row.doc_id] for row in tested) > 0.95 * len(tested)
+
+
+def test_texts_that_only_share_a_passage_all_count_but_copies_count_once(spark):
+    rows = [(n, f"{prose('footer', 30)} {prose(n, 60)}", 0) for n in range(200)]
+    copies = [(200, rows[7][1], 0), (201, reworded(rows[9][1], 0, 2), 0), (202, rows[7][1], 1)]
+    labelled = table(spark, "doc_id bigint, text string, label int", rows + copies)
+    kept = [n for (n,) in rows_of(toxicity._original_ids(labelled))]
+    assert len(kept) == 201
+    assert sorted(kept) == [*range(200), 202]
