@@ -8,13 +8,15 @@ show that it is typical of class 1, or if it backs off to one that is. So a rare
 to occur in one class is no evidence, while an unseen form of a typical stem is.
 
 An expression is one 64-bit key: hashes of stem, ending and previous word, from the high bits down.
-Backing off drops the low bits.
+Backing off drops the low bits and so keeps the stem. Large models are therefore divided by stem
+into shards, whose log-likelihood ratios add up to that of the whole.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,7 @@ from schoolmart.llm.arrays import owners_of, run_bounds
 from schoolmart.llm.corpus import stored
 from schoolmart.llm.tasks import Columns, map_slices
 from schoolmart.llm.words import split_words
+from schoolmart.operators.joins import lookup_join
 
 DISCOUNT = 0.75
 STEM_BYTES = 6
@@ -37,6 +40,8 @@ _SHARED_WEIGHT = 0.05
 # G statistic on its counts and on the number of documents that hold it.
 _MIN_RATIO, _MIN_G_OF_COUNTS, _MIN_G_OF_DOCUMENTS = 4, 20, 6
 _COUNT_SLICE_BYTES = 4 * 2**20
+# Each level with the bits that its keys have below the stem.
+_LEVELS = {"stems": 0, "words": ENDING_BITS, "pairs": ENDING_BITS + CONTEXT_BITS}
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,7 @@ class Table:
 
 @dataclass(frozen=True)
 class ClassModels:
-    """At each level, the discounted probabilities and the mass left for backing off."""
+    """One shard: at each level, the discounted probabilities and the mass left for backing off."""
 
     stems: Table
     stem_backoff: np.ndarray
@@ -64,6 +69,8 @@ class ClassModels:
     word_backoff: np.ndarray
     pairs: Table
     pair_backoff: Table
+    shard: int
+    shards: int
 
     def probabilities(self, keys: np.ndarray) -> np.ndarray:
         """For each word and class, the probability of the word after its predecessor."""
@@ -73,11 +80,39 @@ class ClassModels:
         return self.pairs[keys] + self.pair_backoff[_context(keys)] * of_word
 
     def log_ratios(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's log-likelihood in class 1 less that in class 0, and its number of words."""
+        """Each text's log-likelihood in class 1 less that in class 0, and its number of words.
+
+        Both cover the words whose stems belong to this shard.
+        """
         keys, bounds = expression_keys(texts)
-        likelihoods = self.probabilities(keys)
+        own = np.flatnonzero((keys >> CONTEXT_BITS + ENDING_BITS) % self.shards == self.shard)
+        likelihoods, owners = self.probabilities(keys[own]), owners_of(bounds)[own]
         ratios = np.log(likelihoods[:, 1] / likelihoods[:, 0])
-        return np.bincount(owners_of(bounds), ratios, len(texts)), np.diff(bounds)
+        return np.bincount(owners, ratios, len(texts)), np.bincount(owners, minlength=len(texts))
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """The discounted counts of all levels in a table, and each level's class totals and backoffs.
+
+    Those are kept by context, of which there is a fixed number at most.
+    """
+
+    entries: DataFrame
+    totals: list[Table]
+    backoffs: list[Table]
+    shards: int
+
+    def load(self, shard: int) -> ClassModels:
+        """Fetch one shard."""
+        own, parts = self.entries.where(F.pmod("stem", F.lit(self.shards)) == shard), []
+        for level, totals, backoff in zip(_LEVELS, self.totals, self.backoffs):
+            rows = own.where(F.col("level") == level).select("key", "context", "mass0", "mass1")
+            keys, contexts, *masses = (column.to_numpy() for column in rows.toArrow().columns)
+            direct = np.vstack([np.column_stack(masses) / totals[contexts], np.zeros(2)])
+            parts.append(Table(keys, direct.astype(np.float32)))
+            parts.append(backoff if level == "pairs" else backoff.values[0])
+        return ClassModels(*parts, shard, self.shards)
 
 
 def expression_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,10 +125,11 @@ def expression_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (keys | previous[:-1]).view(np.int64), words.bounds
 
 
-def fit(labelled: DataFrame, max_entries: int) -> ClassModels:
+def fit(labelled: DataFrame, max_entries: int, path: str) -> StoredModels:
     """Count all expressions of the ``text`` of both classes of ``label``, and estimate the models.
 
-    Each level keeps its ``max_entries`` most useful expressions; the mass of the others backs off.
+    They are stored whole at ``path``, in shards of at most ``max_entries`` a level on average.
+    An expression seen only once has no entry of its own, and its mass backs off.
     """
     sizes = dict(labelled.groupBy("label").count().collect())
     documents = sizes.get(0, 0), sizes.get(1, 0)
@@ -111,15 +147,15 @@ def fit(labelled: DataFrame, max_entries: int) -> ClassModels:
     words = stored(_continuations(pairs, CONTEXT_BITS, "words0", "words1", "stems0", "stems1"))
     stems = stored(_continuations(words, ENDING_BITS, "stems0", "stems1"))
 
-    stem_level = _Level.select(stems, "stems", documents, max_entries)
-    word_level = _Level.select(words, "words", documents, max_entries)
-    pair_level = _Level.select(pairs, "pairs", documents, max_entries)
-    word_level.inherit(stem_level, ENDING_BITS)
-    pair_level.inherit(word_level, CONTEXT_BITS)
-    contexts = pairs.groupBy(F.pmod("key", F.lit(2**CONTEXT_BITS))).sum("shared").toArrow()
-    return ClassModels(
-        *stem_level.unconditional(), *word_level.unconditional(), *pair_level.conditional(contexts)
-    )
+    stems = _marked(stems, "stems", documents)
+    words = _inheriting(_marked(words, "words", documents), stems, ENDING_BITS)
+    pairs = _inheriting(_marked(pairs, "pairs", documents), words, CONTEXT_BITS)
+    levels = list(map(_discounted, (stems, words, pairs), _LEVELS))
+    entries = reduce(DataFrame.union, levels).where("repeated")
+    entries = stored(entries.drop("repeated", "total0", "total1"), path)
+    totals, backoffs = map(list, zip(*map(_by_context, levels)))
+    shards = math.ceil(entries.count() / (len(_LEVELS) * max_entries))
+    return StoredModels(entries, totals, backoffs, max(shards, 1))
 
 
 def _context(keys: np.ndarray) -> np.ndarray:
@@ -157,61 +193,57 @@ def _g_statistic(name: str, totals: tuple[int, int]) -> Column:
     return 2 * (terms[0] + terms[1]) * F.signum(counts[1] - expected[1])
 
 
-@dataclass
-class _Level:
-    """The kept expressions of one level. ``own`` counts are scaled to the total of the shared."""
-
-    keys: np.ndarray
-    own: np.ndarray
-    shared: np.ndarray
-    typical: np.ndarray
-    total: float
-
-    @classmethod
-    def select(
-        cls, counts: DataFrame, name: str, documents: tuple[int, int], max_entries: int
-    ) -> _Level:
-        sums = counts.agg(F.sum("count0"), F.sum("count1"), F.sum("shared")).first()
-        total0, total1, total = (value or 0 for value in sums)
-        typical = F.lit(False)
-        if total0 and total1:
-            typical = (
-                (F.col("count1") / total1 >= _MIN_RATIO * F.col("count0") / total0)
-                & (_g_statistic("count", (total0, total1)) >= _MIN_G_OF_COUNTS)
-                & (_g_statistic(name, documents) >= _MIN_G_OF_DOCUMENTS)
-            )
-        kept = (
-            counts.where("shared > 1")
-            .select("key", "count0", "count1", "shared", typical.alias("typical"))
-            .orderBy(F.desc("typical"), F.desc("shared"), "key")
-            .limit(max_entries)
-            .toArrow()
+def _marked(counts: DataFrame, level: str, documents: tuple[int, int]) -> DataFrame:
+    """Mark the ``typical`` expressions. ``own`` counts are scaled to the total of the shared."""
+    sums = counts.agg(F.sum("count0"), F.sum("count1"), F.sum("shared")).first()
+    total0, total1, total = (value or 0 for value in sums)
+    typical = F.lit(False)
+    if total0 and total1:
+        typical = (
+            (F.col("shared") > 1)
+            & (F.col("count1") / total1 >= _MIN_RATIO * F.col("count0") / total0)
+            & (_g_statistic("count", (total0, total1)) >= _MIN_G_OF_COUNTS)
+            & (_g_statistic(level, documents) >= _MIN_G_OF_DOCUMENTS)
         )
-        keys, count0, count1, shared, flags = (column.to_numpy() for column in kept.columns)
-        own = np.column_stack([count0 / max(total0, 1), count1 / max(total1, 1)]) * total
-        return cls(keys, own, shared[:, None], flags, total)
-
-    def inherit(self, shorter: _Level, bits: int) -> None:
-        self.typical = self.typical | np.isin(self.keys >> bits, shorter.keys[shorter.typical])
-
-    def unconditional(self) -> tuple[Table, np.ndarray]:
-        table, backoff = self._discounted(np.zeros(len(self.keys), int), np.array([self.total]))
-        return table, backoff[0]
-
-    def conditional(self, context_totals: pa.Table) -> tuple[Table, Table]:
-        totals = np.zeros(2**CONTEXT_BITS)
-        totals[context_totals[0].to_numpy()] = context_totals[1].to_numpy()
-        contexts, groups = np.unique(_context(self.keys), return_inverse=True)
-        table, backoff = self._discounted(groups, totals[contexts])
-        return table, Table(contexts, np.vstack([backoff, np.ones(2, np.float32)]))
-
-    def _discounted(self, groups: np.ndarray, totals: np.ndarray) -> tuple[Table, np.ndarray]:
-        change = (1 - _SHARED_WEIGHT) * (self.own - self.shared) * self.typical[:, None]
-        class_totals = np.repeat(totals[:, None].astype(float), 2, axis=1)
-        np.add.at(class_totals, groups, change)
+    own = [
+        (F.col(f"count{label}") / max(size, 1) * total).alias(f"own{label}")
+        for label, size in enumerate((total0, total1))
+    ]
+    return counts.select("key", "shared", *own, typical.alias("typical"))
+
+
+def _inheriting(longer: DataFrame, shorter: DataFrame, bits: int) -> DataFrame:
+    parents = shorter.where("typical").select("key", "typical").toDF("parent", "inherited")
+    children = longer.withColumn("parent", F.shiftright("key", bits))
+    typical = F.col("typical") | F.isnotnull("inherited") & (F.col("shared") > 1)
+    joined = lookup_join(children, stored(parents), "parent")
+    return joined.withColumn("typical", typical).select(*longer.columns)
+
+
+def _discounted(marked: DataFrame, level: str) -> DataFrame:
+    """Each expression's ``total`` count in each class, and the ``mass`` that it keeps of it."""
+    shared, counts = F.col("shared"), []
+    for label in (0, 1):
+        change = (1 - _SHARED_WEIGHT) * (F.col(f"own{label}") - shared)
+        total = shared + F.when(F.col("typical"), change).otherwise(0.0)
         # The discount is taken from the shared count, and each class bears its part of it.
-        direct = (self.shared + change) * (1 - DISCOUNT / self.shared) / class_totals[groups]
-        backoff = np.ones_like(class_totals)
-        np.subtract.at(backoff, groups, direct)
-        values = np.vstack([direct, np.zeros(2)]).astype(np.float32)
-        return Table(self.keys, values), backoff.astype(np.float32)
+        mass = F.when(shared > 1, total * (1 - DISCOUNT / shared)).otherwise(0.0)
+        counts += [total.alias(f"total{label}"), mass.alias(f"mass{label}")]
+    return marked.select(
+        F.lit(level).alias("level"),
+        "key",
+        F.shiftright("key", _LEVELS[level]).alias("stem"),
+        F.pmod("key", F.lit(2**CONTEXT_BITS if level == "pairs" else 1)).alias("context"),
+        (shared > 1).alias("repeated"),
+        *counts,
+    )
+
+
+def _by_context(level: DataFrame) -> tuple[Table, Table]:
+    """The class totals of each context that has entries, and the share left for backing off."""
+    sums = level.groupBy("context").sum("total0", "total1", "mass0", "mass1")
+    sums = sums.where(F.col("sum(mass0)") > 0).toArrow()
+    contexts, *columns = (column.to_numpy() for column in sums.columns)
+    totals, masses = np.column_stack(columns[:2]), np.column_stack(columns[2:])
+    backoff = np.vstack([1 - masses / totals, np.ones(2)]).astype(np.float32)
+    return Table(contexts, np.vstack([totals, np.ones(2)])), Table(contexts, backoff)

@@ -2,7 +2,7 @@
 
 A text's evidence is the difference of its two log-likelihoods for each word, less that of
 ordinary text. A logistic curve, fitted on the labelled texts, turns it into a probability. Only the
-text enters a score.
+text enters a score. Models too large for one broadcast take a pass over the texts for each shard.
 
 Odd input: a null or empty text has no evidence and gets the score of a neutral one. Null labels
 are ignored. Without examples of both classes every text gets the smoothed share of toxic labels,
@@ -13,17 +13,18 @@ all others pass through.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart import scratch
 from schoolmart.llm import kneser_ney, probminhash
 from schoolmart.llm.arrays import sigmoid, slices
-from schoolmart.llm.corpus import draw, key_table, labelled_texts, stored
+from schoolmart.llm.corpus import draw, key_table, labelled_texts, stored, whole_text
 from schoolmart.llm.tasks import Columns, map_slices, per_text
 from schoolmart.operators.joins import lookup_join
 
@@ -60,24 +61,39 @@ class Curve:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The broadcast language models, of bounded size, and their curve."""
+    """The language models, broadcast if they are a single shard, and their curve."""
 
-    models: Broadcast
+    models: Broadcast | kneser_ney.StoredModels
     curve: Curve
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, for the whole ``text``."""
-        return documents.withColumn("score", self._probability(documents.sparkSession))
+        return self._with_probability(documents, "score")
 
     def drop_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The documents, with all their columns, that score below the threshold."""
-        return documents.where(self._probability(documents.sparkSession) < threshold)
+        name = _unused_name(documents, "score")
+        return self._with_probability(documents, name).where(F.col(name) < threshold).drop(name)
 
-    def _probability(self, spark: SparkSession) -> Column:
-        def scores(texts: pa.Array) -> np.ndarray:
-            return self.curve.scores(*self.models.value.log_ratios(texts))
+    def _with_probability(self, documents: DataFrame, name: str) -> DataFrame:
+        spark, models, curve = documents.sparkSession, self.models, self.curve
 
-        return per_text(spark, F.col("text"), scores, "double")
+        def of_texts(texts: pa.Array) -> np.ndarray:
+            return curve.scores(*models.value.log_ratios(texts))
+
+        def of_sums(log_ratios: pa.Array, words: pa.Array) -> pa.Array:
+            return pa.array(curve.scores(log_ratios.to_numpy(), words.to_numpy()))
+
+        if isinstance(models, Broadcast):
+            return documents.withColumn(name, per_text(spark, F.col("text"), of_texts, "double"))
+        key, found = _unused_name(documents, "digest"), _unused_name(documents, "probability")
+        probability = F.arrow_udf(of_sums, "double")("log_ratio", "words")
+        path = scratch.new_folder(spark, "scores")
+        with scratch.scope(spark):
+            sums = _weighed(documents, _digest(), models)
+            scores = stored(sums.select("id", probability).toDF(key, found), path)
+        joined = lookup_join(documents.withColumn(key, _digest()), scores, key)
+        return joined.withColumn(name, F.col(found)).drop(key, found)
 
 
 def train(
@@ -88,28 +104,63 @@ def train(
 ) -> ToxicityModel:
     """Learn from the whole texts of all documents whose ``label`` is given; copies count once.
 
-    ``max_entries`` bounds each of the three levels of the models, and so what is broadcast. Only
+    ``max_entries`` a level sizes what is broadcast at once, and has no effect on the scores. Only
     the curve is fitted on a sample, of at most ``max_curve_rows`` texts.
     """
     spark = documents.sparkSession
-
-    def weigh(rows: pa.RecordBatch) -> Columns:
-        log_ratios, words = models.value.log_ratios(rows["text"])
-        return {"log_ratio": log_ratios, "words": words, "label": rows["label"]}
-
+    path = scratch.new_folder(spark, "models")
     with scratch.scope(spark):
         labelled = stored(labelled_texts(documents, labels))
         originals = key_table(_original_ids(labelled))
         counted, sample = (
-            labelled.join(ids, "doc_id", "left_semi").select("text", "label")
+            labelled.join(ids, "doc_id", "left_semi")
             for ids in (originals, key_table(draw(originals, "doc_id", max_curve_rows)))
         )
-        models = spark.sparkContext.broadcast(kneser_ney.fit(counted, max_entries))
-        judged = map_slices(sample, weigh, "log_ratio double, words bigint, label int").toArrow()
+        models = kneser_ney.fit(counted, max_entries, path)
+        if models.shards == 1:
+            models = spark.sparkContext.broadcast(models.load(0))
+        sums = _weighed(sample, F.struct("doc_id", "label", _digest().alias("digest")), models)
+        judged = sums.select("log_ratio", "words", "id.label").toArrow()
     judged = judged.sort_by([(name, "ascending") for name in judged.column_names])
     return ToxicityModel(models, _fit_curve(*(column.to_numpy() for column in judged.columns)))
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def _unused_name(rows: DataFrame, name: str) -> str:
+    return name + "_" * max(map(len, rows.columns))
+
+
+def _weighed(
+    texts: DataFrame, identity: Column, models: Broadcast | kneser_ney.StoredModels
+) -> DataFrame:
+    """``log_ratio`` and ``words`` over all shards, by an ``id`` that determines the text."""
+    texts = texts.select(identity.alias("id"), "text")
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, log_ratio double, words bigint"
+
+    def one_pass(shard: Broadcast) -> DataFrame:
+        def weigh(rows: pa.RecordBatch) -> Columns:
+            log_ratios, words = shard.value.log_ratios(rows["text"])
+            return {"id": rows["id"], "log_ratio": log_ratios, "words": words}
+
+        return map_slices(texts, weigh, schema)
+
+    if isinstance(models, Broadcast):
+        return one_pass(models).dropDuplicates(["id"])
+    passes = []
+    for number in range(models.shards):
+        shard = texts.sparkSession.sparkContext.broadcast(models.load(number))
+        passes.append(stored(one_pass(shard).dropDuplicates(["id"])))
+        shard.destroy()
+    # Adding in a fixed order makes the rounding repeatable.
+    ratios = F.sort_array(F.collect_list("log_ratio"))
+    log_ratio = F.aggregate(ratios, F.lit(0.0), lambda total, part: total + part).alias("log_ratio")
+    parts = reduce(DataFrame.union, passes)
+    return parts.groupBy("id").agg(log_ratio, F.sum("words").alias("words"))
+
+
 def _original_ids(labelled: DataFrame) -> DataFrame:
     """The ids of the texts that are no near copy of an earlier text of their class.
 

@@ -105,3 +105,18 @@ def test_texts_that_only_share_a_passage_all_count_but_copies_count_once(spark):
     kept = [n for (n,) in rows_of(toxicity._original_ids(labelled))]
     assert len(kept) == 201
     assert sorted(kept) == [*range(200), 202]
+
+
+def test_models_beyond_the_broadcast_bound_give_the_same_scores(spark, model):
+    rows = documents(spark, [*[(n, text_of(n)) for n in range(400)], (400, None)])
+    known = labels(spark, [*[(n, int(n % 5 == 0)) for n in range(400)], (400, 0)])
+    sharded = toxicity.train(rows, known, max_entries=1500)
+    texts = [(n, text_of(n)) for n in range(1000, 1050)]
+    tested = documents(spark, [*texts, texts[1], (None, None), (1, "grumbolest")], "score")
+    found, whole = (
+        [score for _, score in rows_of(one.score(tested), "doc_id", "score")]
+        for one in (sharded, model)
+    )
+    assert found == pytest.approx(whole, abs=1e-6)
+    assert sharded.models.shards > 1
+    assert rows_of(sharded.drop_toxic(tested)) == rows_of(model.drop_toxic(tested))
