@@ -9,7 +9,8 @@ conversation's first system turn and a few turns of history. The loss mask cover
 text only in the window where it is new, so each is learned once. Nothing is truncated: a turn too
 long for the budget gets a window of its own, marked ``over_budget``.
 
-A long conversation is split by turn number into segments that are formatted in different tasks.
+A long conversation is split into segments that are formatted in different tasks. They follow the
+rank of the turn numbers, so gaps in the numbering change nothing.
 
 Odd input: a null role or text is empty. Turns without a number come last, and ties are ordered by
 role and text. Repeated rows are repeated turns. Rows without ``conv_id`` are one conversation.
@@ -27,12 +28,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolmart.llm import tokens
 from schoolmart.llm.arrays import slices
-from schoolmart.llm.corpus import whole_text
+from schoolmart.llm.corpus import stored, whole_text
 from schoolmart.llm.tasks import arrow_schema
 from schoolmart.operators.joins import lookup_join
 
@@ -168,7 +169,7 @@ def _segments(turns: DataFrame, history: int) -> DataFrame:
         whole_text().alias("text"),
         F.struct(F.col("conv_id").cast("bigint")).alias("conversation"),
     )
-    turn = F.col("turn")
+    rows, turn = _without_gaps(rows), F.col("turn")
     own_segment = F.floor(F.greatest(turn, F.lit(0)) / SEGMENT_TURNS)
     last = rows.groupBy("conversation").agg(F.max(own_segment).alias("segment"))
     numbered = rows.where(turn.isNotNull()).withColumn("segment", own_segment)
@@ -194,6 +195,26 @@ def _segments(turns: DataFrame, history: int) -> DataFrame:
     )
 
 
+def _without_gaps(rows: DataFrame) -> DataFrame:
+    """Replace ``turn`` by its dense rank from 0 in conversations that pass the first segment.
+
+    Numbers are ranked within ranges of bounded size; only the ranges' counts meet in one task.
+    """
+    turn = F.col("turn")
+    long = rows.where(turn >= SEGMENT_TURNS).select("conversation").distinct()
+    numbers = rows.where(turn.isNotNull()).select("conversation", "turn")
+    numbers = lookup_join(numbers, stored(long), "conversation", "inner").distinct()
+    numbers = numbers.withColumn("range", F.struct("conversation", F.floor(turn / SEGMENT_TURNS)))
+    so_far = F.sum("count").over(Window.partitionBy("range.conversation").orderBy("range"))
+    sizes = numbers.groupBy("range").count()
+    offsets = stored(sizes.select("range", (so_far - F.col("count")).alias("offset")))
+    rank = F.col("offset") + F.row_number().over(Window.partitionBy("range").orderBy("turn")) - 1
+    place = F.struct("conversation", "turn").alias("place")
+    ranks = stored(lookup_join(numbers, offsets, "range").select(place, rank.alias("rank")))
+    ranked = lookup_join(rows.select("*", place), ranks, "place")
+    return ranked.withColumn("turn", F.coalesce("rank", "turn")).select(*rows.columns)
+
+
 def _counted(batches: Iterator[pa.RecordBatch], encoder: tokens.Encoder) -> Iterator[_Turn]:
     for batch in batches:
         for part in slices(batch["line"], tokens.SLICE_BYTES):

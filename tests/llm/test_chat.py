@@ -105,3 +105,20 @@ def test_digests_are_those_of_the_input(formatted):
 
 def test_no_turns_give_no_rows(spark):
     assert rows_of(chat.transcript_digests(chat.format_windows(turns_table(spark, [])))) == []
+
+
+@pytest.mark.parametrize(
+    "numbers",
+    [range(0, 6000, 1000), [*range(505), *range(520, 600)], range(-700, 7000, 7)],
+    ids=["sparse", "gap", "long"],
+)
+def test_gaps_in_the_turn_numbers_change_no_window(spark, numbers):
+    def windows_of(numbering):
+        turns = list(zip(numbering, CONVERSATIONS[1]))
+        rows = [(key, n, *turn) for key in (1, None) for n, turn in turns]
+        found = chat.format_windows(turns_table(spark, rows), budget=BUDGET)
+        return found.orderBy("conv_id", "segment", "window").collect()
+
+    found, expected = windows_of(numbers), windows_of(range(len(numbers)))
+    assert len(found) == len(expected)
+    assert found == expected
