@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from schoolmart.operators.joins import null_safe_join
-from schoolmart.operators.sizing import measured
+from schoolmart.operators.sizing import measured, sort_tasks
 from schoolmart.scratch import materialize
 
 _BLOCK_BITS = 14
@@ -25,13 +25,19 @@ def _sum_before(value: str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def number_by_position(rows: DataFrame, position: str, name: str, after: int = 0) -> DataFrame:
+def number_by_position(
+    rows: DataFrame, position: str, name: str, after: int = 0, row_count: int | None = None
+) -> DataFrame:
     """Number rows from ``after + 1`` in the order of a unique integer column that may have gaps.
 
     The high bits of the position name a block, and those of the block a section. Whatever the
     values, no window then sees more than 2^14 rows or 2^25 summaries. The rows are shuffled once
     and nothing is stored, which makes this the choice for fact tables. Null positions come last.
+
+    The partitions of the result are small enough to sort in memory. Their number follows the
+    ``row_count``; without it the rows are counted first.
     """
+    tasks = sort_tasks(rows.sparkSession, rows.count() if row_count is None else row_count)
     block = F.shiftright(F.coalesce(position, F.lit(_LAST_POSITION)), _BLOCK_BITS)
     blocked = rows.withColumn("_block", block)
     blocks = blocked.groupBy("_block").count()
@@ -49,7 +55,8 @@ def number_by_position(rows: DataFrame, position: str, name: str, after: int = 0
     )
     place = F.row_number().over(Window.partitionBy("_block").orderBy(position))
     return (
-        blocked.withColumn("_place", place)
+        blocked.repartition(tasks, "_block")
+        .withColumn("_place", place)
         .join(offsets, "_block")
         .select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
     )

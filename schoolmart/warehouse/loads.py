@@ -178,12 +178,13 @@ def load_fact(
             held = warehouse.read(fact).select(*receipt)
             done = warehouse.receipts(series).join(held, held.columns, "left_semi")
             valid = scratch.materialize(valid.join(done, LINE_NO, "left_anti"))
-        after = _last_staying_id(warehouse, fact, None if append else valid)
-        numbered = number_by_position(valid, LINE_NO, fact.id_column, after)
+        last_id = partial(_last_staying_id, warehouse, fact, None if append else valid)
+        inserted, after = run_together(warehouse.spark, valid.count, last_id)
+        numbered = number_by_position(valid, LINE_NO, fact.id_column, after, inserted)
         if series:
             warehouse.keep_receipts(series, numbered.select(*receipt))
         write = warehouse.append if append else warehouse.replace_years
-        inserted, _ = run_together(warehouse.spark, valid.count, partial(write, fact, numbered))
+        write(fact, numbered)
         return inserted, after
 
     with scratch.scope(warehouse.spark):

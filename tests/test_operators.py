@@ -16,6 +16,7 @@ from schoolmart.operators.kmeans import kmeans
 from schoolmart.operators.nearest import neighbours
 from schoolmart.operators.numbering import number_by_position, number_sorted, number_unordered
 from schoolmart.operators.validation import Checked
+from schoolmart.session import session_settings
 from tests.support import plan_of, rows_of, table
 
 
@@ -57,6 +58,16 @@ def test_number_by_position_is_gapless_over_any_gaps(spark, as_if_large):
     assert rows_of(numbered, "id", "line") == list(enumerate([*positions, None], 11))
 
 
+def test_no_task_numbers_millions_of_rows_however_well_they_compress(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        numbered = number_by_position(spark.range(3_000_000), "id", "number")
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(
+            F.count_if(F.col("number") == F.col("id") + 1).alias("right")
+        )
+        sizes = [size for (size,) in rows_of(tasks, "right")]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 1_500_000
+
+
 def test_number_sorted_ranks_and_accumulates_within_groups(spark, as_if_large):
     rng = random.Random(2)
     data = [(rng.choice(["a", "a", "a", "b", None]), rng.randrange(5), n) for n in range(600)]
