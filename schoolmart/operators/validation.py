@@ -84,7 +84,7 @@ class Checked:
 
     def for_reuse(self) -> Checked:
         """Prepare for several passes: run the checks once and store the rows with their reasons."""
-        return Checked.of(materialize(self.labelled()))
+        return Checked.of(materialize(self.labelled(), dense=True))
 
     def labelled(self) -> DataFrame:
         """All rows with a ``reject_reason``, which is null for those that passed."""

@@ -88,10 +88,11 @@ def load_returns(
     unknown schools are rejected. A record's id is stored as its ``line_no``. An append passes over
     records that are stored already, or that another delivery has set aside.
     """
+    distinct = feed.distinct().withColumn(LINE_NO, F.col("record_id"))
     with scratch.scope(warehouse.spark):
         records, _ = run_together(
             warehouse.spark,
-            lambda: scratch.materialize(feed.distinct().withColumn(LINE_NO, F.col("record_id"))),
+            lambda: scratch.materialize(distinct, dense=True),
             lambda: loads.load_years(warehouse, feed),
         )
         delivery = loads.delivery_name(records)

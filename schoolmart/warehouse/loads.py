@@ -174,14 +174,16 @@ def load_fact(
     def store() -> tuple[int, int]:
         warehouse.recover(fact)
         valid = conform(checked.accepted(), fact)
-        if append and series:
+        if append and series and warehouse.has_receipts(series):
             held = warehouse.read(fact).select(*receipt)
             done = warehouse.receipts(series).join(held, held.columns, "left_semi")
-            valid = scratch.materialize(valid.join(done, LINE_NO, "left_anti"))
+            valid = scratch.materialize(valid.join(done, LINE_NO, "left_anti"), dense=True)
         last_id = partial(_last_staying_id, warehouse, fact, None if append else valid)
         inserted, after = run_together(warehouse.spark, valid.count, last_id)
         numbered = number_by_position(valid, LINE_NO, fact.id_column, after, inserted)
         if series:
+            # Receipts and rows are two writes, and each would shuffle the delivery to number it.
+            numbered = scratch.materialize(numbered, dense=True)
             warehouse.keep_receipts(series, numbered.select(*receipt))
         write = warehouse.append if append else warehouse.replace_years
         write(fact, numbered)

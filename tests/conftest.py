@@ -5,12 +5,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from schoolmart.session import build_session, session_settings
 from schoolmart.warehouse.store import Warehouse
 from tests.awkward import awkward_extracts
-from tests.support import write_extracts
+from tests.support import plan_of, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +61,19 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of the Parquet writes from here on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    return plans
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def any_size(request: pytest.FixtureRequest) -> None:
     """Run a test with the plans of small tables and with those of large ones."""

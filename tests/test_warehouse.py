@@ -283,6 +283,13 @@ def test_overlapping_deliveries_store_or_reject_every_record_exactly_once(spark,
     assert rows_of(loaded.rejects("enrollment_feed"), "record_id") == [(2,), (4,)]
 
 
+def test_a_delivery_is_numbered_once_and_stored_densely(spark, loaded, written_plans):
+    deliveries.load_returns(loaded, feed(spark, (1, "A"), (2, "B")), append=True)
+    assert sum("row_number()" in plan for plan in written_plans) == 1
+    for path in files_of(loaded.path(FACT_ENROLLMENT)):
+        assert pq.read_metadata(path).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_a_receipt_without_its_row_does_not_bar_the_record(spark, loaded, monkeypatch):
     append = Warehouse.append
 
