@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import math
 from contextlib import suppress
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolmart.operators.frames import empty_frame, union_labelled
-from schoolmart.operators.sizing import estimated_bytes
-from schoolmart.sources import files
-from schoolmart.warehouse.store import Warehouse
+from schoolmart.operators.id_counts import count_ids
+from schoolmart.operators.sizing import estimated_bytes, sort_tasks
+from schoolmart.warehouse.store import FileGroups, Warehouse
 from schoolmart.warehouse.tables import FACT_ENROLLMENT, TABLES, Table
 
 SORTED_TABLES = tuple(table for table in TABLES if table.sort_by)
 FILE_BYTES = 128 * 2**20
 
+_STRETCH_BITS = 14
+
 
 class CompactionStopped(RuntimeError):
     """A drill has stopped a compaction on purpose."""
@@ -25,9 +28,8 @@ class CompactionStopped(RuntimeError):
 class _StoppingWarehouse(Warehouse):
     """Stops when the old files of a table are gone and only some of the new ones are there."""
 
-    def _replace_files(self, table: Table, rows: DataFrame) -> None:
-        writer = self._writer(table, rows.where(F.spark_partition_id() == 0))
-        writer.options(**files.UNMARKED_COMMIT).parquet(self.path(table), mode="overwrite")
+    def _copy_files(self, table: Table, groups: FileGroups) -> None:
+        super()._copy_files(table, {folder: groups[folder][:1] for folder in islice(groups, 1)})
         raise CompactionStopped(table.name)
 
 
@@ -48,13 +50,15 @@ def interrupt_compaction(warehouse: Warehouse, table: Table) -> None:
 def _compact(kind: type[Warehouse], warehouse: Warehouse, table: Table, file_bytes: int) -> None:
     warehouse.recover(table)
     rows = warehouse.read(table)
-    ranges = max(1, math.ceil(estimated_bytes(rows) / file_bytes))
-    kind(warehouse.spark, warehouse.location, clustered=True, ranges=ranges).rewrite(table, rows)
+    by_size = math.ceil(estimated_bytes(rows) / file_bytes)
+    ranges = max(by_size, sort_tasks(warehouse.spark, rows.count()))
+    compacting = kind(warehouse.spark, warehouse.location, ranges=ranges, file_bytes=file_bytes)
+    compacting.rewrite(table, rows)
 
 
 def inspect(warehouse: Warehouse) -> DataFrame:
     """Per table and folder: its rows, and how many sort before their predecessor in the file."""
-    steps = {t.name: _steps(warehouse, t).select("folder_year", "backwards") for t in SORTED_TABLES}
+    steps = {table.name: _steps(warehouse, table) for table in SORTED_TABLES}
     return (
         union_labelled("table_name", steps)
         .groupBy("table_name", "folder_year")
@@ -64,34 +68,42 @@ def inspect(warehouse: Warehouse) -> DataFrame:
 
 def inspect_enrollment(warehouse: Warehouse) -> DataFrame:
     """Per year of the enrollment fact: rows, ids, students, rows out of order and files."""
-    row_id = FACT_ENROLLMENT.id_column
-    return (
-        _steps(warehouse, FACT_ENROLLMENT)
-        .groupBy(FACT_ENROLLMENT.year_column)
+    fact, year = FACT_ENROLLMENT, FACT_ENROLLMENT.year_column
+    ids = count_ids(warehouse.read(fact), fact.id_column, [year], students=F.sum("numero_alunni"))
+    order = (
+        _steps(warehouse, fact)
+        .groupBy(F.col("folder_year").alias(year))
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(row_id).alias("distinct_ids"),
-            F.min(row_id).alias("min_id"),
-            F.max(row_id).alias("max_id"),
-            F.sum("numero_alunni").alias("students"),
             F.count_if("backwards").alias("out_of_order"),
             F.count_if(F.isnull("backwards")).alias("file_count"),
         )
     )
+    return ids.join(order, year)
 
 
 def _steps(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The stored rows with ``backwards``, which is null for the first row of each file."""
+    """Each stored row's ``folder_year`` and ``backwards``, which is null for the first of a file.
+
+    Files are checked in short stretches, each of which also gets the last row of the one before.
+    """
     if not warehouse.exists(table):
-        return empty_frame(warehouse.spark, f"{table.schema}, folder_year int, backwards boolean")
-    nulls_last = [part for name in table.sort_by for part in (F.isnull(name), F.col(name))]
+        return empty_frame(warehouse.spark, "folder_year int, backwards boolean")
     year = F.col(table.year_column) if table.year_column else F.lit(None).cast("int")
-    rows = warehouse.read(table).select(
-        "*",
+    stored = warehouse.read(table)
+    rows = stored.select(
+        *table.sort_by,
         year.alias("folder_year"),
         F.xxhash64("_metadata.file_path").alias("file"),
         "_metadata.row_index",
-        F.struct(*nulls_last).alias("key"),
     )
-    before = F.lag("key").over(Window.partitionBy("file").orderBy("row_index"))
-    return rows.withColumn("backwards", F.col("key") < before)
+    own, of_next = (F.shiftright(F.col("row_index") + n, _STRETCH_BITS) for n in (0, 1))
+    key = F.struct(*[part for name in table.sort_by for part in (F.isnull(name), F.col(name))])
+    before = F.lag("key").over(Window.partitionBy("stretch", "file").orderBy("row_index"))
+    return (
+        rows.withColumn("stretch", F.explode(F.sequence(own, of_next)))
+        .repartition(sort_tasks(warehouse.spark, stored.count()), "stretch", "file")
+        .withColumn("key", key)
+        .withColumn("backwards", F.col("key") < before)
+        .where(F.col("stretch") == own)
+        .select("folder_year", "backwards")
+    )

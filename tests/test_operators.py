@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from schoolmart.operators import profiling, reconcile
 from schoolmart.operators.dedupe import flag_repeats, keep_first
 from schoolmart.operators.graph import connected_groups, follow_chains
+from schoolmart.operators.id_counts import count_ids
 from schoolmart.operators.joins import salted_join
 from schoolmart.operators.kmeans import kmeans
 from schoolmart.operators.nearest import neighbours
@@ -68,6 +69,14 @@ def test_no_task_numbers_millions_of_rows_however_well_they_compress(spark):
     assert sum(sizes) == 3_000_000 and max(sizes) < 1_500_000
 
 
+def test_ids_are_counted_exactly_whatever_their_values(spark):
+    ids = [*range(-70, 130), 5, 5, 63, None, -(2**63), 2**63 - 1]
+    rows = table(spark, "id bigint", [(n,) for n in ids]).repartition(3)
+    counted = count_ids(rows, "id", filled=F.count("id"))
+    assert rows_of(counted) == [(206, 202, -(2**63), 2**63 - 1, 205)]
+    assert rows_of(count_ids(rows.limit(0), "id")) == [(0, 0, None, None)]
+
+
 def test_number_sorted_ranks_and_accumulates_within_groups(spark, as_if_large):
     rng = random.Random(2)
     data = [(rng.choice(["a", "a", "a", "b", None]), rng.randrange(5), n) for n in range(600)]

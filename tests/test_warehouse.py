@@ -416,6 +416,33 @@ def test_reclustering_gives_files_separate_ranges_and_splits_a_large_school(
     assert rows_of(warehouse.read(FACT_ENROLLMENT)) == before
 
 
+def test_a_compaction_sorts_once_in_short_ranges_and_joins_them(spark, warehouse, written_plans):
+    rows = spark.range(100_000).selectExpr(
+        "id AS id_alunni",
+        "202324 AS anno_scolastico",
+        "string(id * 7919 % 5003) AS codice_scuola",
+        "'P' AS ordine_scuola",
+        "1 AS anno_corso",
+        "'6 anni' AS fascia_eta",
+        "2 AS numero_alunni",
+        "id AS line_no",
+    )
+    warehouse.overwrite(FACT_ENROLLMENT, rows)
+    layout.compact(warehouse, FACT_ENROLLMENT)
+    (sorting,) = [plan for plan in written_plans[1:] if "Sort" in plan or "Exchange" in plan]
+    assert "rangepartitioning" in sorting
+    expected = (202324, 100_000, 100_000, 0, 99_999, 200_000, 0, 1)
+    assert rows_of(layout.inspect_enrollment(warehouse)) == [expected]
+
+
+def test_layout_inspection_counts_every_step_back_in_a_long_file(spark, warehouse):
+    rows = spark.range(40_000, numPartitions=1).selectExpr(
+        "202324 AS anno_scolastico", "string(99999 - id) AS codice_scuola"
+    )
+    rows.write.partitionBy("anno_scolastico").parquet(warehouse.path(FACT_ENROLLMENT))
+    assert rows_of(layout.inspect(warehouse)) == [("fact_alunni", 202324, 40_000, 39_999)]
+
+
 def test_layout_inspection_notices_an_unsorted_file(spark, loaded):
     shuffled = loaded.read(FACT_ENROLLMENT).coalesce(1).sortWithinPartitions(
         "anno_scolastico", F.desc("codice_scuola")
