@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from schoolmart.functions.arithmetic import as_column
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A quote counts only at the start of a field, so a stray one cannot swallow the records after it.
 _QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
 _LONE_RETURN = r"\r(?!\n)"
@@ -24,7 +24,7 @@ _INTEGER = r"\A *+([+-]?+[0-9]++)(?:\.[0-9]++)?+ *+\z"
 
 def without_byte_order_mark(text: Column | str) -> Column:
     """The text without the mark with which some programs begin a file."""
-    return F.ltrim(text, F.lit(_BYTE_ORDER_MARK))
+    return F.ltrim(text, F.lit(BYTE_ORDER_MARK))
 
 
 def ends_in_quotes(line: Column) -> Column:

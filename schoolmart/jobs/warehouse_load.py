@@ -14,13 +14,14 @@ from schoolmart.jobs.csv_layout import CLEANED_FILES, cleaned_path
 from schoolmart.jobs.reporting import Report, report
 from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.frames import union_labelled
+from schoolmart.operators.id_counts import count_ids
 from schoolmart.operators.joins import without_keys
 from schoolmart.parallel import for_each, run_together
 from schoolmart.sources import files
 from schoolmart.sources.csv_binding import typed_for_load
 from schoolmart.sources.csv_folder import scan_extract
-from schoolmart.sources.extracts import FLAGGED_REGISTRY, REGISTRY, Extract
-from schoolmart.warehouse import catalog, loads, views
+from schoolmart.sources.extracts import ENROLLMENT, FLAGGED_REGISTRY, REGISTRY, Extract
+from schoolmart.warehouse import catalog, dimensions, loads, views
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import (
     DIM_PROVINCE,
@@ -77,8 +78,10 @@ def load(
     files.require(spark, paths.values())
 
     def land(extract: Extract) -> DataFrame:
-        records = scan_extract(spark, paths[extract], extract, multiline)
-        return scratch.materialize(typed_for_load(records, extract))
+        rows = typed_for_load(scan_extract(spark, paths[extract], extract, multiline), extract)
+        if extract is ENROLLMENT and FACT_ENROLLMENT not in facts:
+            rows = dimensions.school_years(rows)
+        return scratch.materialize(rows, dense=True)
 
     # The text is parsed once into Parquet, so each pass of the load reads only what it needs.
     with scratch.scope(spark):
@@ -129,15 +132,7 @@ def stored_state(warehouse: Warehouse) -> DataFrame:
 
     def measure(table: Table) -> DataFrame:
         year = [table.year_column] if table.year_column else []
-        return (
-            warehouse.read(table)
-            .groupBy(*year)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct(table.id_column).alias("distinct_ids"),
-                people(table),
-            )
-        )
+        return count_ids(warehouse.read(table), table.id_column, year, people=people(table))
 
     state = union_labelled("table_name", {table.name: measure(table) for table in LOADED_TABLES})
     return state.select("table_name", views.YEAR, "row_count", "distinct_ids", "people")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from schoolmart.functions.parsing import ends_in_quotes, without_byte_order_mark
+from schoolmart.functions.parsing import BYTE_ORDER_MARK, ends_in_quotes, without_byte_order_mark
 from schoolmart.operators.sizing import measured
 from schoolmart.scratch import materialize
 
@@ -29,7 +29,10 @@ def lines_are_records(spark: SparkSession, path: str) -> bool:
     """
     line = without_byte_order_mark("value")
     trouble = (line.contains('"') & ends_in_quotes(line)) | line.rlike(r"\A[\x00-\x20]++\z")
-    return spark.read.text(path).where(trouble).count() == 0
+    # These plain tests spare nearly all lines the trimming and the patterns.
+    text = F.col("value")
+    suspect = text.contains('"') | (text < "!") | text.startswith(BYTE_ORDER_MARK)
+    return spark.read.text(path).where(suspect & trouble).count() == 0
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

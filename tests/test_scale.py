@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 
 from schoolmart import scratch
-from schoolmart.jobs import parquet_extracts
+from schoolmart.jobs import parquet_extracts, warehouse_load
 from schoolmart.parallel import run_together
 from schoolmart.plans import named_queries
 from schoolmart.session import session_settings
@@ -106,6 +106,21 @@ def test_large_extracts_are_read_only_a_few_times(small_data, tmp_path):
         assert 1 <= scans[name, REGISTRY.name] <= 3
 
 
+def test_a_load_without_the_enrollment_fact_stores_only_the_years_of_its_rows(
+    spark, warehouse, awkward_data, tmp_path, monkeypatch
+):
+    parquet_extracts.export_cleaned(spark, awkward_data, str(tmp_path))
+    stored, materialize = [], scratch.materialize
+
+    def noted(rows, *args, **options):
+        stored.append(rows.columns)
+        return materialize(rows, *args, **options)
+
+    monkeypatch.setattr(scratch, "materialize", noted)
+    warehouse_load.load(warehouse, str(tmp_path), facts=[])
+    assert ["annoscolastico"] in stored and not any("alunni" in columns for columns in stored)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
