@@ -29,16 +29,22 @@ class StageError(RuntimeError):
 
 
 def run(
-    warehouse: Warehouse, raw_folder: str, output_folder: str, multiline: bool = True
+    warehouse: Warehouse,
+    raw_folder: str,
+    output_folder: str,
+    multiline: bool = True,
+    gzip: bool = False,
 ) -> DataFrame:
     """Clean the extracts, reset the warehouse, load it and publish its views.
 
     The warehouse is not touched until both cleaning jobs have succeeded. Returns :func:`reconcile`.
+    With ``gzip`` the cleaned files are compressed.
     """
     spark = warehouse.spark
+    cleaning = (spark, raw_folder, output_folder, multiline, gzip)
     stages = {
-        "staff analysis": lambda: staff_analysis.run(spark, raw_folder, output_folder, multiline),
-        "registry repair": lambda: registry_repair.run(spark, raw_folder, output_folder, multiline),
+        "staff analysis": lambda: staff_analysis.run(*cleaning),
+        "registry repair": lambda: registry_repair.run(*cleaning),
         "warehouse reset": lambda: warehouse_reset.run(warehouse),
         "warehouse load": lambda: warehouse_load.run(warehouse, output_folder),
     }

@@ -85,11 +85,13 @@ def _spread(rows: DataFrame) -> DataFrame:
     return use_all_cores(rows, F.shiftright(LINE_NO, 12))
 
 
-def export_raw(spark: SparkSession, folder: str, csv_folder: str, *extracts: Extract) -> None:
+def export_raw(
+    spark: SparkSession, folder: str, csv_folder: str, *extracts: Extract, gzip: bool = False
+) -> None:
     """Write whole extracts as the raw CSV files that the cleaning jobs take."""
 
     def export(extract: Extract) -> None:
-        write_csv(_spread(extract.read(spark, folder)), raw_path(csv_folder, extract))
+        write_csv(_spread(extract.read(spark, folder)), raw_path(csv_folder, extract), gzip=gzip)
 
     for_each(spark, extracts, export)
 

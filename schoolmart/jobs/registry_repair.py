@@ -27,20 +27,24 @@ class RepairError(RuntimeError):
 
 
 def run(
-    spark: SparkSession, input_folder: str, output_folder: str, multiline: bool = True
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    multiline: bool = True,
+    gzip: bool = False,
 ) -> Report:
     """Repair ``school_registry.csv`` against ``enrollment.csv`` and replace the exports of both.
 
     The exports keep every input column and the text of overlong records. Reports the coverage of
     school codes before and after, the students that were at risk, and the ten largest of the
-    missing schools.
+    missing schools. With ``gzip`` both exports are compressed.
     """
     paths = {extract: raw_path(input_folder, extract) for extract in (ENROLLMENT, REGISTRY)}
     files.require(spark, paths.values())
 
     def parse(extract: Extract) -> DataFrame:
         records = scan_extract(spark, paths[extract], extract, multiline, other_columns=True)
-        return for_export(scratch.materialize(records))
+        return for_export(scratch.materialize(records, dense=True))
 
     def export_enrollment() -> DataFrame:
         enrollment = parse(ENROLLMENT)
@@ -48,13 +52,14 @@ def run(
         per_school, _ = run_together(
             spark,
             partial(scratch.materialize, enrollment.groupBy(SCHOOL_CODE).agg(students)),
-            partial(write_csv, enrollment, cleaned_path(output_folder, ENROLLMENT)),
+            partial(write_csv, enrollment, cleaned_path(output_folder, ENROLLMENT), gzip=gzip),
         )
         return per_school
 
     with scratch.scope(spark):
         schools, registry = run_together(spark, export_enrollment, partial(parse, REGISTRY))
-        write_csv(repair_registry(registry, schools), cleaned_path(output_folder, FLAGGED_REGISTRY))
+        repaired = repair_registry(registry, schools)
+        write_csv(repaired, cleaned_path(output_folder, FLAGGED_REGISTRY), gzip=gzip)
         exported = read_repaired(spark, output_folder)
         missing = orphan_rows(without_nulls(schools, SCHOOL_CODE), registry, SCHOOL_CODE)
         findings = report(

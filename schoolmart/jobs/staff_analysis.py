@@ -36,29 +36,36 @@ _AGE_HEADERS = {**_SUMMARY_HEADERS, "pct_female": "PERC_FEMMINE", "pct_of_total"
 
 
 def run(
-    spark: SparkSession, input_folder: str, output_folder: str, multiline: bool = True
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    multiline: bool = True,
+    gzip: bool = False,
 ) -> Report:
-    """Profile ``staff.csv`` and write the four exports, replacing earlier ones."""
+    """Profile ``staff.csv`` and write the four exports, replacing earlier ones.
+
+    With ``gzip`` the cleaned rows are compressed; the summaries never are.
+    """
     path = raw_path(input_folder, STAFF)
     files.require(spark, [path])
     with scratch.scope(spark):
         scanned = scan_extract(spark, path, STAFF, multiline, other_columns=True)
-        records = scratch.materialize(scanned)
+        records = scratch.materialize(scanned, dense=True)
         staff = convert_numbers(records, STAFF).select(*STAFF.columns)
         # The fields go out as they came in, so the load can still tell a bad number from a gap.
         metrics = workforce.row_metrics(to_integer(MEN), to_integer(WOMEN))
         profile, _, _ = run_together(
             spark,
             partial(report, staff_profile=profile_columns({STAFF.name: staff})),
-            lambda: write_cleaned(for_export(records).withColumns(metrics), output_folder),
+            lambda: write_cleaned(for_export(records).withColumns(metrics), output_folder, gzip),
             partial(write_summaries, staff, output_folder),
         )
     return profile
 
 
-def write_cleaned(staff_with_metrics: DataFrame, folder: str) -> None:
+def write_cleaned(staff_with_metrics: DataFrame, folder: str, gzip: bool = False) -> None:
     """Export every staff row with its total and female share."""
-    write_csv(staff_with_metrics, cleaned_path(folder, STAFF), _CLEANED_HEADERS)
+    write_csv(staff_with_metrics, cleaned_path(folder, STAFF), _CLEANED_HEADERS, gzip=gzip)
 
 
 def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ from schoolmart.sources.extracts import AS_DELIVERED, LINE_NO, Extract
 RECORDS_PER_FILE = 1_000_000
 
 DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 _MISSHAPEN = "_misshapen_record"
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
 # The key of the column metadata that holds the header name of a column outside the extract.
@@ -52,11 +53,14 @@ def _header(column: str, headers: Mapping[str, str] | None) -> str:
     return (headers or {}).get(column, column.upper())
 
 
-def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
+def write_csv(
+    rows: DataFrame, path: str, headers: Mapping[str, str] | None = None, *, gzip: bool = False
+) -> None:
     """Export rows without altering any text, replacing an earlier export.
 
     Column names are upper-cased unless ``headers`` names them otherwise. The other columns of a
     scanned file keep their own names, and give way to a computed column of the same name.
+    With ``gzip`` the parts are ``.csv.gz`` files, which the readers here take like plain ones.
     """
     names = {f.name: _header(f.name, headers) for f in rows.schema if _OWN_HEADER not in f.metadata}
     taken = {name.upper() for name in names.values()}
@@ -69,6 +73,7 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
         emptyValue="",
         lineSep="\n",
         maxRecordsPerFile=RECORDS_PER_FILE,
+        **(_GZIP if gzip else {}),
     ).csv(path, mode="overwrite")
 
 

@@ -40,7 +40,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Reading fails if the files' headers differ, or if one ends inside quotes.
     """
-    lines = materialize(_traced_lines(spark, path))
+    lines = materialize(_traced_lines(spark, path), dense=True)
     placed = lines.join(measured(_settled_stretches(lines)), _STRETCH)
     begins_inside = F.col("begins_inside")
     in_file = F.col("records_before") + _case("starts", begins_inside)

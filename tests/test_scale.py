@@ -10,14 +10,14 @@ from types import SimpleNamespace
 import pytest
 
 from schoolmart import scratch
-from schoolmart.jobs import parquet_extracts, warehouse_load
+from schoolmart.jobs import parquet_extracts, registry_repair, warehouse_load
 from schoolmart.parallel import run_together
 from schoolmart.plans import named_queries
 from schoolmart.session import session_settings
 from schoolmart.sources.extracts import ENROLLMENT, REGISTRY
 from schoolmart.warehouse.dimensions import school_candidates
 from tests.scan_counts import count_scans
-from tests.support import assert_same_result, plan_of, run_sql, sql_of, working_files
+from tests.support import assert_same_result, plan_of, rows_of, run_sql, sql_of, working_files
 
 QUERIES = named_queries()
 
@@ -121,6 +121,17 @@ def test_a_load_without_the_enrollment_fact_stores_only_the_years_of_its_rows(
     assert ["annoscolastico"] in stored and not any("alunni" in columns for columns in stored)
 
 
+def test_compressed_files_are_cleaned_to_the_same_rows_as_plain_ones(spark, awkward_data, tmp_path):
+    found = {}
+    for suffix, gzip in {".csv": False, ".gz": True}.items():
+        raw, cleaned = (tmp_path / f"{name}-{gzip}" for name in ("raw", "cleaned"))
+        parquet_extracts.export_raw(spark, awkward_data, str(raw), ENROLLMENT, REGISTRY, gzip=gzip)
+        registry_repair.run(spark, str(raw), str(cleaned), gzip=gzip)
+        assert {path.suffix for path in tmp_path.glob(f"*-{gzip}/*/part-*")} == {suffix}
+        found[suffix] = rows_of(registry_repair.read_repaired(spark, str(cleaned)))
+    assert found[".gz"] == found[".csv"] != []
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
