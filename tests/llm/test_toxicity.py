@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from schoolmart.llm import kneser_ney, queries, toxicity
 from tests.llm.support import area_under_curve, documents, prose, read_rows, reworded
-from tests.support import rows_of, table
+from tests.support import rows_of, table, working_files
 
 INSULTS = [f"grumbol{ending}" for ending in "abcdefghijklmnop"]
 
@@ -120,3 +121,21 @@ def test_models_beyond_the_broadcast_bound_give_the_same_scores(spark, model):
     assert found == pytest.approx(whole, abs=1e-6)
     assert sharded.models.shards > 1
     assert rows_of(sharded.drop_toxic(tested)) == rows_of(model.drop_toxic(tested))
+
+
+def test_the_tables_of_many_shards_do_not_pile_up(spark, model, monkeypatch):
+    rows = documents(spark, [*[(n, text_of(n)) for n in range(400)], (400, None)])
+    known = labels(spark, [*[(n, int(n % 5 == 0)) for n in range(400)], (400, 0)])
+    trained = toxicity.train(rows, known, max_entries=1500)
+    sharded = replace(trained, models=replace(trained.models, shards=12))
+    before, held, load = working_files(spark), [], kneser_ney.StoredModels.load
+
+    def noted_load(models, shard):
+        held.append(len({path.parent for path in working_files(spark) - before}))
+        return load(models, shard)
+
+    monkeypatch.setattr(kneser_ney.StoredModels, "load", noted_load)
+    tested = documents(spark, [(n, text_of(n // 2)) for n in range(2000, 2020)])
+    found, whole = (dict(rows_of(one.score(tested), "doc_id", "score")) for one in (sharded, model))
+    assert found == pytest.approx(whole, abs=1e-6)
+    assert len(held) == 12 and max(held) <= 8
