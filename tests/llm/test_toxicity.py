@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 
 from schoolmart.llm import kneser_ney, queries, toxicity
+from schoolmart.session import session_settings
 from tests.llm.support import area_under_curve, documents, prose, read_rows, reworded
-from tests.support import rows_of, table, working_files
+from tests.support import plan_of, rows_of, table, working_files
 
 INSULTS = [f"grumbol{ending}" for ending in "abcdefghijklmnop"]
 
@@ -121,6 +122,8 @@ def test_models_beyond_the_broadcast_bound_give_the_same_scores(spark, model):
     assert found == pytest.approx(whole, abs=1e-6)
     assert sharded.models.shards > 1
     assert rows_of(sharded.drop_toxic(tested)) == rows_of(model.drop_toxic(tested))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange hashpartitioning" not in plan_of(sharded.drop_toxic(tested))
 
 
 def test_the_tables_of_many_shards_do_not_pile_up(spark, model, monkeypatch):
