@@ -54,10 +54,11 @@ def number_by_position(
         .select("_block", (F.col("_earlier") + F.col("_within") + after).alias("_offset"))
     )
     place = F.row_number().over(Window.partitionBy("_block").orderBy(position))
+    # Compressed rows look smaller than their offsets. Without the hint, Spark may broadcast them.
     return (
         blocked.repartition(tasks, "_block")
         .withColumn("_place", place)
-        .join(offsets, "_block")
+        .join(offsets.hint("shuffle_hash"), "_block")
         .select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
     )
 

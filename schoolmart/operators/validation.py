@@ -16,6 +16,7 @@ from schoolmart.operators.sizing import fits_broadcast
 from schoolmart.scratch import materialize, shared_root
 
 REASON = "reject_reason"
+MAX_BROADCAST_KEYS = 500_000
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -69,7 +70,8 @@ class Checked:
         """
         shared_root(self.rows.sparkSession)
         known = known.toDF(column)
-        if fits_broadcast(known):
+        # File sizes say little about the keys of a wide, compressed table, so they are counted too.
+        if fits_broadcast(known) and known.count() <= MAX_BROADCAST_KEYS:
             listed, unlisted = known.withColumn(reason, F.lit(False)), F.isnotnull(column)
         else:
             unknown = materialize(without_keys(distinct_keys(self.rows, column), known, column))

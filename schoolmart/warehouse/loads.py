@@ -17,7 +17,7 @@ from schoolmart import scratch
 from schoolmart.operators.dedupe import distinct_keys
 from schoolmart.operators.joins import without_keys
 from schoolmart.operators.numbering import number_by_position, number_sorted, number_unordered
-from schoolmart.operators.sizing import use_all_cores
+from schoolmart.operators.sizing import sized_for, use_all_cores
 from schoolmart.operators.validation import REASON, Checked
 from schoolmart.parallel import for_each, run_together
 from schoolmart.sources.extracts import (
@@ -109,9 +109,9 @@ def insert_if_absent(
         stored = warehouse.read(dimension)
         after = highest_id(stored, dimension)
         new = number_new_members(dimension, stored, conform(checked.accepted(), dimension), after)
-        inserted, _ = run_together(
-            warehouse.spark, new.count, partial(warehouse.append, dimension, new)
-        )
+        inserted = new.count()
+        with sized_for(new, inserted):
+            warehouse.append(dimension, new)
         return inserted, after
 
     with scratch.scope(warehouse.spark):
