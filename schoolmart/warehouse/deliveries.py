@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from schoolmart import scratch
 from schoolmart.operators.dedupe import keep_first
+from schoolmart.operators.sizing import sized_for
 from schoolmart.parallel import run_together
 from schoolmart.sources.extracts import (
     ACTIVE_FLAG,
@@ -90,11 +91,11 @@ def load_returns(
     """
     distinct = feed.distinct().withColumn(LINE_NO, F.col("record_id"))
     with scratch.scope(warehouse.spark):
-        records, _ = run_together(
-            warehouse.spark,
-            lambda: scratch.materialize(distinct, dense=True),
-            lambda: loads.load_years(warehouse, feed),
+        delivered, _ = run_together(
+            warehouse.spark, feed.count, lambda: loads.load_years(warehouse, feed)
         )
+        with sized_for(feed, delivered):
+            records = scratch.materialize(distinct, dense=True)
         delivery = loads.delivery_name(records)
         if append and warehouse.has_rejects(source):
             set_aside = warehouse.rejects(source, f"record_id bigint, {DELIVERY} string")

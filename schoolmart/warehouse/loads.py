@@ -7,6 +7,7 @@ checks its rows once, and its working tables end with it.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -186,7 +187,9 @@ def load_fact(
             numbered = scratch.materialize(numbered, dense=True)
             warehouse.keep_receipts(series, numbered.select(*receipt))
         write = warehouse.append if append else warehouse.replace_years
-        write(fact, numbered)
+        # Stored rows are read back by their compressed size, not in the tasks that numbered them.
+        with sized_for(numbered, inserted) if series else nullcontext():
+            write(fact, numbered)
         return inserted, after
 
     with scratch.scope(warehouse.spark):

@@ -14,9 +14,9 @@ from schoolmart.operators.numbering import number_by_position
 from schoolmart.operators.validation import Checked
 from schoolmart.parallel import for_each
 from schoolmart.session import session_settings
-from schoolmart.sources.extracts import REGISTRY
-from schoolmart.warehouse import loads
-from schoolmart.warehouse.tables import DIM_SCHOOL
+from schoolmart.sources.extracts import ENROLLMENT_FEED, REGISTRY
+from schoolmart.warehouse import deliveries, loads
+from schoolmart.warehouse.tables import DIM_SCHOOL, FACT_ENROLLMENT
 from tests.support import frame, plan_of, rows_of, table
 
 
@@ -28,6 +28,17 @@ def small_tasks(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def one_school(spark, warehouse):
+    loads.load_schools(warehouse, frame(spark, REGISTRY, {"codicescuola": "A"}), None)
+    return warehouse
+
+
+def returns(spark, count):
+    values = {"annoscolastico": 202425, "codicescuola": "A", "ordinescuola": "P", "alunni": 1}
+    return frame(spark, ENROLLMENT_FEED, *[{"record_id": n * 5000, **values} for n in range(count)])
+
+
 def rows_per_file(folder):
     return [pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet")]
 
@@ -70,3 +81,18 @@ def test_loads_side_by_side_get_their_tasks_and_leave_the_settings_as_they_were(
     before = spark.conf.getAll
     assert for_each(spark, [2, 30, 500], shuffle_parts) == {2: 8, 30: 30, 500: 500}
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("append", [False, True])
+def test_a_large_delivery_is_thinned_and_sorted_in_many_tasks(
+    spark, one_school, small_tasks, append
+):
+    records = returns(spark, 6000)
+    feed = scratch.materialize(records.union(records.limit(60)).repartition(13))
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    guarded = feed.withColumn("guard", F.assert_true(place_in_task < 1000).cast("string"))
+    deliveries.load_returns(one_school, guarded, append=append)
+    sizes = rows_per_file(one_school.path(FACT_ENROLLMENT))
+    assert max(sizes) <= 1000
+    stored = rows_of(one_school.read(FACT_ENROLLMENT), "id_alunni", "line_no")
+    assert stored == [(n + 1, n * 5000) for n in range(6000)]
