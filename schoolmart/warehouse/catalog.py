@@ -88,11 +88,12 @@ def _view_queries(prefix: str) -> dict[str, str]:
             LEFT JOIN {prefix}dim_province USING (provincia)
         """,
         STUDENTS_VIEW: f"""
-            SELECT codice_scuola, denominazione_scuola, provincia, regione, area_geografica,
+            SELECT /*+ MERGE(schools) */
+                   codice_scuola, denominazione_scuola, provincia, regione, area_geografica,
                    tipologia_grado, anno_scolastico, totale_alunni
             FROM (SELECT codice_scuola, anno_scolastico, sum(numero_alunni) AS totale_alunni
                   FROM {prefix}fact_alunni GROUP BY codice_scuola, anno_scolastico)
-            JOIN {prefix}dim_scuole USING (codice_scuola)
+            JOIN {prefix}dim_scuole AS schools USING (codice_scuola)
         """,
         FUNDS_VIEW: f"""
             SELECT tipo_fondo, descrizione_area_territoriale, anno_avviso,

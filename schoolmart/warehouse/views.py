@@ -33,11 +33,15 @@ PLACE = ("provincia", "regione", "area_geografica")
 
 
 def school_totals(enrollment: DataFrame, schools: DataFrame, *grain: str) -> DataFrame:
-    """``numero_alunni`` per known school and ``grain``, with all the school's attributes."""
+    """``numero_alunni`` per known school and ``grain``, with all the school's attributes.
+
+    The sums are merged with the schools. Spark would take a few columns of the compressed dimension
+    for small, and broadcast millions of schools.
+    """
     totals = enrollment.groupBy(DIM_SCHOOL.key, *grain).agg(
         F.sum("numero_alunni").alias("numero_alunni")
     )
-    return totals.join(schools, DIM_SCHOOL.key)
+    return totals.join(schools.hint("merge"), DIM_SCHOOL.key)
 
 
 def teachers_by_province(staff: DataFrame, provinces: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from schoolmart.operators.validation import Checked
 from schoolmart.parallel import for_each
 from schoolmart.session import session_settings
 from schoolmart.sources.extracts import ENROLLMENT_FEED, REGISTRY
-from schoolmart.warehouse import deliveries, loads
+from schoolmart.warehouse import catalog, deliveries, loads, views
 from schoolmart.warehouse.tables import DIM_SCHOOL, FACT_ENROLLMENT
 from tests.support import frame, plan_of, rows_of, table
 
@@ -96,3 +96,13 @@ def test_a_large_delivery_is_thinned_and_sorted_in_many_tasks(
     assert max(sizes) <= 1000
     stored = rows_of(one_school.read(FACT_ENROLLMENT), "id_alunni", "line_no")
     assert stored == [(n + 1, n * 5000) for n in range(6000)]
+
+
+@pytest.mark.parametrize("name", [views.STUDENTS_VIEW, views.RATIO_VIEW])
+def test_the_views_do_not_broadcast_the_schools(spark, one_school, name):
+    deliveries.load_returns(one_school, returns(spark, 3), append=True)
+    catalog.publish_to_session(one_school)
+    published, computed = spark.table(name), views.relations(one_school)[name]
+    for view in (published, computed):
+        assert "SortMergeJoin [codice_scuola" in plan_of(view)
+    assert rows_of(published) == rows_of(computed) != []
