@@ -6,11 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schoolmart import scratch
-from schoolmart.operators.frames import union_labelled
+from schoolmart.operators.frames import union_all, union_labelled
+from schoolmart.operators.id_counts import count_ids
 from schoolmart.operators.validation import Checked
 from schoolmart.warehouse.store import Warehouse
 from schoolmart.warehouse.tables import TABLES, Dimension, Fact, Table
 
+_COUNTS = (
+    "row_count",
+    "repeated_ids",
+    "repeated_keys",
+    "missing_values",
+    "too_long",
+    "unknown_keys",
+)
+
 
 def audit(warehouse: Warehouse) -> DataFrame:
     """Per table, its rows and how many break each kind of constraint.
@@ -39,12 +49,15 @@ def _audit_table(warehouse: Warehouse, table: Table) -> DataFrame:
         for column, dimension in table.foreign_keys.items():
             known = warehouse.keys(dimension).distinct()
             linked = linked.foreign_key(column, known, dimension.unknown_reason)
-    repeated_keys = _surplus(table.key) if isinstance(table, Dimension) else F.lit(0).cast("bigint")
-    return linked.rows.agg(
-        F.count("*").alias("row_count"),
-        _surplus(table.id_column).alias("repeated_ids"),
-        repeated_keys.alias("repeated_keys"),
-        F.count_if(~filled.passed).alias("missing_values"),
-        F.count_if(~fitting.passed).alias("too_long"),
-        F.count_if(~linked.passed).alias("unknown_keys"),
+    counts = count_ids(
+        linked.rows,
+        table.id_column,
+        missing_values=F.count_if(~filled.passed),
+        too_long=F.count_if(~fitting.passed),
+        unknown_keys=F.count_if(~linked.passed),
+    ).withColumns(
+        {"repeated_ids": F.col("row_count") - F.col("distinct_ids"), "repeated_keys": F.lit(0)}
     )
+    if isinstance(table, Dimension):
+        counts = union_all([counts, rows.rows.agg(_surplus(table.key).alias("repeated_keys"))])
+    return counts.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS])

@@ -219,19 +219,17 @@ def load_cost_lines(warehouse: Warehouse, lines: DataFrame) -> dict[Table, Loade
     """
 
     def store(fund: str, fact: Fact) -> int:
-        rows = numbered.where(F.col("_fund") == fund)
-        warehouse.overwrite(fact, rows.withColumnRenamed("_id", fact.id_column))
+        # Numbering both funds at once would have each task sort all the lines that it reads.
+        rows = checked.accepted().where(F.col("tipo_fondo") == fund)
+        warehouse.overwrite(fact, number_unordered(rows, fact.id_column))
         return warehouse.read(fact).count()
 
     with scratch.scope(warehouse.spark):
-        checked = check_cost_lines(lines, stored_keys(warehouse, DIM_SCHOOL)).labelled()
-        routed = checked.withColumn("_fund", F.when(F.col(REASON).isNull(), F.col("tipo_fondo")))
-        numbered = number_unordered(routed, "_id", by=["_fund"])
-        labelled = Checked.of(numbered.select(*checked.columns))
+        checked = check_cost_lines(lines, stored_keys(warehouse, DIM_SCHOOL)).for_reuse()
         *counts, rejected = run_together(
             warehouse.spark,
             *[partial(store, fund, fact) for fund, fact in COST_FACTS.items()],
-            partial(keep_rejects, warehouse, EU_COST_LINES.name, labelled),
+            partial(keep_rejects, warehouse, EU_COST_LINES.name, checked),
         )
     unrouted = F.col(REASON) == UNKNOWN_FUND
     return {

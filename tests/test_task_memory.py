@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from schoolmart import scratch
+from schoolmart.jobs import integrity
 from schoolmart.operators import sizing
 from schoolmart.operators.numbering import number_by_position
 from schoolmart.operators.validation import Checked
 from schoolmart.parallel import for_each
 from schoolmart.session import session_settings
-from schoolmart.sources.extracts import ENROLLMENT_FEED, REGISTRY
+from schoolmart.sources.extracts import ENROLLMENT_FEED, EU_COST_LINES, REGISTRY
 from schoolmart.warehouse import catalog, deliveries, loads, views
-from schoolmart.warehouse.tables import DIM_SCHOOL, FACT_ENROLLMENT
+from schoolmart.warehouse.tables import COST_FACTS, DIM_SCHOOL, FACT_ENROLLMENT
 from tests.support import frame, plan_of, rows_of, table
 
 
@@ -106,3 +108,24 @@ def test_the_views_do_not_broadcast_the_schools(spark, one_school, name):
     for view in (published, computed):
         assert "SortMergeJoin [codice_scuola" in plan_of(view)
     assert rows_of(published) == rows_of(computed) != []
+
+
+def test_the_audit_finds_repeated_ids_without_an_entry_for_each(spark, one_school, written_plans):
+    ids = [*range(1, 200), 64, 64, None, -1]
+    rows = [(row_id, 202425, "A", "P", 1, None, 5, 1) for row_id in ids]
+    one_school.append(FACT_ENROLLMENT, table(spark, FACT_ENROLLMENT.schema, rows))
+    found = {name: counts for name, *counts in rows_of(integrity.audit(one_school))}
+    assert found["fact_alunni"] == [203, 3, 0, 0, 0, 203]
+    assert found["dim_scuole"] == [1, 0, 0, 0, 0, 0]
+    assert found["dim_tempo"] == found["fact_personale"] == [0] * 6
+    assert not re.search(r"keys=\[id_alunni#", written_plans[-1])
+
+
+def test_cost_lines_are_numbered_by_fund_without_being_sorted(spark, one_school, written_plans):
+    lines = [{"tipo_fondo": fund, "codice_istituto": "A"} for fund in ["FSE", "FESR", "X"] * 4]
+    loads.load_cost_lines(one_school, frame(spark, EU_COST_LINES, *lines))
+    for fund, fact in COST_FACTS.items():
+        stored = rows_of(one_school.read(fact), fact.id_column, "tipo_fondo")
+        assert stored == [(n, fund) for n in range(1, 5)]
+    numbering = [plan for plan in written_plans if "tipo_fondo" in plan and "AS _slot" in plan]
+    assert numbering and not any("Sort [" in plan for plan in numbering)
