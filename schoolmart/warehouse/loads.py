@@ -177,8 +177,10 @@ def load_fact(
         valid = conform(checked.accepted(), fact)
         if append and series and warehouse.has_receipts(series):
             held = warehouse.read(fact).select(*receipt)
-            done = warehouse.receipts(series).join(held, held.columns, "left_semi")
-            valid = scratch.materialize(valid.join(done, LINE_NO, "left_anti"), dense=True)
+            # Two columns of a compressed fact look small enough to broadcast at millions of rows.
+            done = warehouse.receipts(series).join(held.hint("merge"), held.columns, "left_semi")
+            with sized_for(held, held.count()):
+                valid = scratch.materialize(valid.join(done, LINE_NO, "left_anti"), dense=True)
         last_id = partial(_last_staying_id, warehouse, fact, None if append else valid)
         inserted, after = run_together(warehouse.spark, valid.count, last_id)
         numbered = number_by_position(valid, LINE_NO, fact.id_column, after, inserted)

@@ -129,3 +129,12 @@ def test_cost_lines_are_numbered_by_fund_without_being_sorted(spark, one_school,
         assert stored == [(n, fund) for n in range(1, 5)]
     numbering = [plan for plan in written_plans if "tipo_fondo" in plan and "AS _slot" in plan]
     assert numbering and not any("Sort [" in plan for plan in numbering)
+
+
+def test_a_repeated_delivery_is_known_without_broadcasting_the_fact(
+    spark, one_school, written_plans
+):
+    runs = [deliveries.load_returns(one_school, returns(spark, n), append=True) for n in (3, 5)]
+    assert [run.inserted for run in runs] == [3, 2]
+    joins = re.findall(r"(\w+Join) \[line_no#\w+, checksum#", "".join(written_plans))
+    assert joins == ["SortMergeJoin"]
