@@ -7,7 +7,6 @@ checks its rows once, and its working tables end with it.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -184,13 +183,13 @@ def load_fact(
         last_id = partial(_last_staying_id, warehouse, fact, None if append else valid)
         inserted, after = run_together(warehouse.spark, valid.count, last_id)
         numbered = number_by_position(valid, LINE_NO, fact.id_column, after, inserted)
-        if series:
-            # Receipts and rows are two writes, and each would shuffle the delivery to number it.
-            numbered = scratch.materialize(numbered, dense=True)
-            warehouse.keep_receipts(series, numbered.select(*receipt))
         write = warehouse.append if append else warehouse.replace_years
-        # Stored rows are read back by their compressed size, not in the tasks that numbered them.
-        with sized_for(numbered, inserted) if series else nullcontext():
+        # A task buffers the stored rows that it reads, whether to shuffle or to sort them.
+        with sized_for(numbered, inserted):
+            if series:
+                # Receipts and rows are two writes, and each would shuffle the rows to number them.
+                numbered = scratch.materialize(numbered, dense=True)
+                warehouse.keep_receipts(series, numbered.select(*receipt))
             write(fact, numbered)
         return inserted, after
 

@@ -138,3 +138,18 @@ def test_a_repeated_delivery_is_known_without_broadcasting_the_fact(
     assert [run.inserted for run in runs] == [3, 2]
     joins = re.findall(r"(\w+Join) \[line_no#\w+, checksum#", "".join(written_plans))
     assert joins == ["SortMergeJoin"]
+
+
+def test_a_large_extract_is_scanned_in_many_parts_to_be_numbered(
+    spark, one_school, small_tasks, monkeypatch
+):
+    parts, write = [], one_school.replace_years
+
+    def noted_write(fact, rows):
+        parts.append(int(spark.conf.get("spark.sql.files.minPartitionNum")))
+        write(fact, rows)
+
+    monkeypatch.setattr(one_school, "replace_years", noted_write)
+    rows = returns(spark, 6000).withColumnRenamed("record_id", "line_no")
+    loads.load_fact(one_school, FACT_ENROLLMENT, rows, "enrollment", against=[DIM_SCHOOL])
+    assert parts == [12] and one_school.read(FACT_ENROLLMENT).count() == 6000
